@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockferry.functions.numbers import or_zero
@@ -40,7 +40,7 @@ def profile_columns(database: Database) -> DataFrame:
             F.sum(F.when(value.isNull(), copies)).alias("null_count"),
             F.count(value).alias("distinct_count"),
             F.sum(F.when(value == "", copies)).alias("empty_count"),
-            F.sum(F.when(value != strip(value), copies)).alias("padded_count"),
+            F.sum(F.when(value != strip("value"), copies)).alias("padded_count"),
             F.max(F.length(value)).cast(INTEGER).alias("max_length"),
         )
     )
@@ -53,45 +53,52 @@ def profile_columns(database: Database) -> DataFrame:
     )
 
 
-def _text_values(database: Database, side: str) -> tuple[DataFrame, DataFrame]:
-    """The stripped, non-empty cells of all text columns, and each column's full name, both keyed by `side`."""
-    tables = {table: database.read(table) for table in database.table_names()}
+def _text_columns(database: Database, side: str) -> dict[str, DataFrame]:
+    tables = {f"{side}:{table}": database.read(table) for table in database.table_names()}
     names = {table: [field.name for field in rows.schema if field.dataType == TEXT] for table, rows in tables.items()}
-    cells, labels = _cells({table: rows.select(*names[table]) for table, rows in tables.items() if names[table]})
-    column_no = F.col("column_no").alias(side)
-    return (
-        cells.select(column_no, strip("value").alias("value")).where(F.col("value") != ""),
-        labels.select(column_no, F.concat_ws(".", "table_name", "column_name").alias(f"{side}_column")),
-    )
+    return {table: rows.select(*names[table]) for table, rows in tables.items() if names[table]}
 
 
 def column_overlaps(source: Database, target: Database) -> DataFrame:
     """For each source text column, the target text columns ranked by the distinct stripped values they share.
 
-    Each value is reduced to the set of columns it occurs in, which the schemas bound, and values with equal sets are
-    counted together. Columns are paired only after that, so the data is shuffled once.
+    Each value is reduced to a bit set of the columns it occurs in, and values with equal sets are counted together.
+    Columns are paired only after that, so the data is shuffled once.
     """
-    source_values, source_names = _text_values(source, "source")
-    target_values, target_names = _text_values(target, "target")
-    # The extra null stands for "any column" and yields each column's own number of values.
-    with_any = {side: F.array_append(F.sort_array(F.collect_set(side)), None) for side in ("source", "target")}
-    shared = (
-        union_all([source_values, target_values])
-        .distinct()
+    sources, targets = _text_columns(source, "source"), _text_columns(target, "target")
+    cells, labels = _cells({**sources, **targets})
+    source_count = sum(len(rows.columns) for rows in sources.values())
+    column_count = source_count + sum(len(rows.columns) for rows in targets.values())
+
+    bit = F.expr("shiftleft(1L, int(column_no % 64))")
+    words = (F.when(F.shiftright("column_no", 6) == word, bit).otherwise(0) for word in range(column_count // 64 + 1))
+    occurrences = (
+        cells.select("column_no", strip("value").alias("value"))
+        .where(F.col("value") != "")
         .groupBy("value")
-        .agg(with_any["source"].alias("sources"), with_any["target"].alias("targets"))
-        .groupBy("sources", "targets")
+        .agg(F.array(*map(F.bit_or, words)).alias("bits"))
+        .groupBy("bits")
         .count()
-        .select(F.explode("sources").alias("source"), "targets", "count")
-        .select("source", F.explode("targets").alias("target"), "count")
-        .groupBy("source", "target")
-        .agg(F.sum("count").alias("shared_values"))
     )
-    own = {f"{side}_values": F.max("shared_values").over(Window.partitionBy(side)) for side in with_any}
-    best_first = Window.partitionBy("source_column").orderBy(F.desc("shared_values"), "target_column")
+
+    def each_column(numbers: range) -> Column:
+        """The numbers whose bit is set, and a null for "any column", which yields the other side's own count."""
+        present = F.filter(F.lit(list(numbers)), lambda no: F.getbit(F.col("bits")[F.shiftright(no, 6)], no % 64) == 1)
+        return F.explode(F.array_append(present, None))
+
+    def names(side: str) -> DataFrame:
+        full_name = F.concat_ws(".", F.substring_index("table_name", ":", -1), "column_name")
+        return labels.select(F.col("column_no").alias(side), full_name.alias(f"{side}_column"))
+
+    own = {f"{side}_values": F.max("shared_values").over(Window.partitionBy(side)) for side in ("source", "target")}
+    best_first = Window.partitionBy("source").orderBy(F.desc("shared_values"), "target_column")
     return (
-        shared.withColumns(own)
-        .join(source_names, "source")
-        .join(target_names, "target")
+        occurrences.withColumn("source", each_column(range(source_count)))
+        .withColumn("target", each_column(range(source_count, column_count)))
+        .groupBy("source", "target")
+        .agg(F.sum("count").alias("shared_values"))
+        .withColumns(own)
+        .join(names("source"), "source")
+        .join(names("target"), "target")
         .select("source_column", "target_column", "shared_values", *own, F.row_number().over(best_first).alias("place"))
     )

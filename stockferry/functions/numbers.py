@@ -10,7 +10,7 @@ from stockferry.functions.text import as_column, strip
 from stockferry.schemas import MONEY, QUANTITY
 
 
-def plain_number(cell: Column | str, data_type: DecimalType) -> Column:
+def plain_number(cell: str, data_type: DecimalType) -> Column:
     """The value of a cell such as ' -12.5', or null for '12 pcs', '1,200', '1e3' and more decimals than fit."""
     text = strip(cell)
     return F.when(text.rlike(rf"\A-?[0-9]{{1,12}}(\.[0-9]{{1,{data_type.scale}}})?\z"), text.cast(data_type))

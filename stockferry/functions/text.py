@@ -27,9 +27,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def strip(text: Column | str) -> Column:
-    """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITESPACE))
+def strip(column: str) -> Column:
+    """The named column without white space at either end.
+
+    Trimming by a set of characters is slow, and nearly all values start and end with a visible ASCII character, so
+    those are recognised by their outer bytes and passed through.
+    """
+    text = f"`{column}`"
+    is_bare = F.expr(f"{text} BETWEEN '!' AND '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'")
+    return F.when(is_bare, F.col(text)).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -42,7 +48,7 @@ def null_to_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def slug(name: Column | str) -> Column:
+def slug(name: str) -> Column:
     """The code made from a name: stripped, lower-cased, each space a hyphen. Runs and punctuation stay."""
     return F.lower(F.replace(strip(name), F.lit(" "), F.lit("-")))
 
@@ -54,7 +60,7 @@ def squeeze(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of characters between white space."""
-    return F.array_remove(F.split(F.lower(text), f"[{WHITESPACE}]+"), "")
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{WHITESPACE}]+"), 0)
 
 
 def composed(text: Column | str) -> Column:

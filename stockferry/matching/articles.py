@@ -34,14 +34,11 @@ def code_suggestions(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def similar_articles(products: DataFrame, threshold: Fraction = Fraction(7, 10), min_shingles: int = 8) -> DataFrame:
     """All pairs of items whose names and descriptions share at least `threshold` of their runs of three words."""
-    texts = (
-        products.where(F.col("item_no").isNotNull())
-        .select(strip("item_no").alias("owner"), words(F.concat_ws(" ", "name", "description")).alias("words"))
+    texts = products.where(F.col("item_no").isNotNull()).select(
+        strip("item_no").alias("owner"), words(F.concat_ws(" ", "name", "description")).alias("words")
     )
     last_start = F.size("words") - SHINGLE_WORDS
-    shingles = F.transform(
-        F.when(last_start >= 0, F.sequence(F.lit(0), last_start)),
-        lambda start: F.xxhash64(*(F.col("words")[start + offset] for offset in range(SHINGLE_WORDS))),
-    )
-    elements = texts.select("owner", F.explode(shingles).alias("element"))
+    starts = F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start)))
+    shingle = F.xxhash64(*(F.col("words")[F.col("start") + offset] for offset in range(SHINGLE_WORDS)))
+    elements = texts.withColumn("start", starts).select("owner", shingle.alias("element"))
     return similar_sets(elements, threshold, min_shingles).toDF("item_a", "item_b", "similarity")

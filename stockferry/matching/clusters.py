@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockferry.functions.text import squeeze, strip
 from stockferry.operators.components import attach_component, connected_components, link_by_key
 from stockferry.operators.joins import lookup_join
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 
 # Shorter numbers are placeholders or extensions.
 MIN_PHONE_DIGITS = 7
@@ -36,7 +36,7 @@ def cut_over_groups(receipts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("receipts"))
     )
     # Each item is counted once, at the producer that is the hub of its star.
-    links = pin(
+    links = stash(
         link_by_key(supplies, "producer", "item_no")
         .groupBy("a", "b")
         .agg(F.count_if(F.col("a") == F.col("b")).alias("items"), F.sum("receipts").alias("receipts"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stockferry.functions.text import composed, squeeze, strip
 from stockferry.operators.edit_distance import slip_signatures
 from stockferry.operators.joins import lookup_join
-from stockferry.runtime import concurrently, pin
+from stockferry.runtime import concurrently, stash
 
 FIELDS = ("name", "address", "description")
 
@@ -88,11 +88,11 @@ def link_clients(clients: DataFrame, stored: DataFrame, threshold: float = 0.5)
     legacy, targets = concurrently(
         clients.sparkSession,
         [
-            lambda: pin(_with_forms(legacy, "mine").withColumn("client", F.monotonically_increasing_id())),
-            lambda: pin(_with_forms(targets, "theirs").select("target_id", F.col("name").alias("target_name"), "theirs")),
+            lambda: stash(_with_forms(legacy, "mine").withColumn("client", F.monotonically_increasing_id())),
+            lambda: stash(_with_forms(targets, "theirs").select("target_id", F.col("name").alias("target_name"), "theirs")),
         ],
     )
-    pairs = pin(_compared_pairs(legacy, targets))
+    pairs = stash(_compared_pairs(legacy, targets))
 
     levels = [f"{field}_match" for field in FIELDS]
     first_guesses = _likeliest(pairs, LinkModel(0.5, PRIOR_RATES))
@@ -140,7 +140,7 @@ def _compared_pairs(legacy: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy("theirs")
         .agg(F.min("target_id").alias("target_id"), F.min_by("target_name", "target_id").alias("target_name"))
     )
-    records = pin(records)
+    records = stash(records)
     population = max(records.count(), 1)
     oldest = (
         records.select(F.explode(_blocking_keys(F.col("theirs"))).alias("key"), "target_id")

@@ -12,7 +12,7 @@ from stockferry.plans import catalog, parties
 from stockferry.plans.change_set import ChangeSet
 from stockferry.plans.receipts import plan_receipt_headers
 from stockferry.plans.shipments import plan_shipment_details, plan_shipment_headers
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 from stockferry.schemas import (
     CATEGORIES,
     CLIENTS,
@@ -54,7 +54,7 @@ def predict_rejects(source: LegacySource, target: Target) -> DataFrame:
     # A receipt's detail and inventory stand or fall with its header, so the largest join is made only once.
     producer_ids = parties.producer_ids(source.producers, after(producers))
     receipt_headers = plan_receipt_headers(source.receipts, target.read(RECEIPT_HEADERS), producer_ids)
-    headless = pin(receipt_headers.rejects().select("id", "reason"))
+    headless = stash(receipt_headers.rejects().select("id", "reason"))
     received = source.receipts.join(headless, "id", "left_anti").select(F.col("product").alias("product_id"))
     stocked = union_all(rows.select("product_id") for rows in (received, *map(target.read, (RECEIPT_DETAILS, INVENTORY))))
 

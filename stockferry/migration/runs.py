@@ -46,8 +46,7 @@ def migrate(
     migration = Migration(source, loader, unique_keys)
     loads = migration.master_data()
     if movements:
-        loads += migration.receipts()
-        loads += migration.shipments()
+        loads += migration.movements()
     if lines is not None:
         loads += migration.stock_sheet(lines)
     return loads

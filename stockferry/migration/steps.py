@@ -101,8 +101,9 @@ class Migration:
         return [*concurrently(self.loader.target.spark, [self.units, self.categories]), self.products()]
 
     def master_data(self) -> list[Load]:
-        """The catalogue, then producers and clients side by side."""
-        return [*self.catalog(), *concurrently(self.loader.target.spark, [self.producers, self.clients])]
+        """The catalogue, producers and clients. None of the three reads another's tables, so they run side by side."""
+        catalogue, *others = concurrently(self.loader.target.spark, [self.catalog, self.producers, self.clients])
+        return [*catalogue, *others]
 
     def receipts(self) -> list[Load]:
         """Headers, the details that carry their ids, and inventory for products not stocked yet."""
@@ -112,6 +113,11 @@ class Migration:
         """Headers and details of all shipments, or of those that meet the condition `only`."""
         return [self.shipment_headers(only), self.shipment_details(only)]
 
+    def movements(self) -> list[Load]:
+        """Receipts and shipments. Only the shipments' details have to wait for the inventory that receipts open."""
+        received, headers = concurrently(self.loader.target.spark, [self.receipts, self.shipment_headers])
+        return [*received, headers, self.shipment_details()]
+
     def stock_sheet(self, lines: DataFrame) -> list[Load]:
         """Products for unknown codes, then inventory for all codes, from raw sheet lines.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.numbers import or_zero
 from stockferry.reports.items import with_category
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 
 # A category's own seasonal pattern and the shared one count equally at this many shipments in a calendar month.
 SEASON_PRIOR_SHIPMENTS = 100
@@ -25,7 +25,7 @@ def forecast_demand(
     """
     month = (F.year("shipped_date") - first_month.year) * 12 + F.month("shipped_date") - first_month.month
     wanted = shipments.where((F.col("quantity") > 0) & month.between(0, training_months + horizon - 1))
-    monthly = pin(
+    monthly = stash(
         with_category(wanted, "item_no", products)
         .where(F.col("category").isNotNull())
         .groupBy("category", month.alias("month"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.sampling import drawn
 from stockferry.functions.text import strip
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import lookup_join, salted_join
 from stockferry.reports.items import by_item
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 
 # How many observations the broader group's markup is worth when it is blended with a narrower group's.
 PRIOR_WEIGHT = 0.5
@@ -30,14 +30,14 @@ def propose_prices(receipts: DataFrame, products: DataFrame, held_out_share: flo
 
     observed = by_item(training, "product").agg(_summary(F.log(price.cast("double") / cost)).alias("of_item"))
     listed = by_item(products, "item_no").agg(F.min("category").alias("category"))
-    items = pin(observed.join(listed, "item_no", "full"))
+    items = stash(observed.join(listed, "item_no", "full"))
     overall = F.lit(items.agg(_summary(F.col("of_item.median"))).first()[0].median or 0.0)
     categories = items.groupBy("category").agg(_summary(F.col("of_item.median")).alias("of_category"))
     markup = _blend(F.col("of_item"), _blend(F.col("of_category"), overall))
     markups = lookup_join(items, categories, "category").select("item_no", markup.alias("markup"))
 
     predicted = F.when(cost > 0, cost * F.exp(F.coalesce("markup", overall)))
-    priced = lookup_join(rows.withColumn("item_no", strip("product")), markups, "item_no")
+    priced = salted_join(rows.withColumn("item_no", strip("product")), markups, "item_no")
     return priced.select("id", cost, price, "held_out", predicted.alias("predicted"))
 
 

@@ -5,16 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import total
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import lookup_join, salted_join
 from stockferry.reports.items import by_item, has_status
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 
 # A category's rejection rate is blended with the overall one as if that came from this many shipments.
 RATE_PRIOR_SHIPMENTS = 20
@@ -48,19 +48,21 @@ def rejection_risk(shipments: DataFrame, products: DataFrame, test_from: date) -
     if rejected in (0, size):
         return rows.select("id", "split", "was_rejected", F.lit(base_rate).alias("probability"))
 
-    described = lookup_join(rows, pin(_item_profiles(rows.where(is_training), products, base_rate)), "item_no")
-    features = [
-        _log_odds(F.coalesce("category_rate", F.lit(base_rate))),
-        F.coalesce("log_quantity", F.lit(mean_quantity)),
-        F.coalesce("usual_price", "log_price", F.lit(mean_price)),
-        F.tanh(or_zero(F.col("log_price") - F.col("usual_price"))),
-    ]
-    training = described.where(is_training).select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("was_rejected").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=REGULARISATION).fit(training)
-    margin = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
-    return described.select("id", "split", "was_rejected", (1 / (1 + F.exp(-margin))).alias("probability"))
+    features = {
+        "category_odds": _log_odds(F.coalesce("category_rate", F.lit(base_rate))),
+        "log_quantity": F.coalesce("log_quantity", F.lit(mean_quantity)),
+        "usual_price": F.coalesce("usual_price", "log_price", F.lit(mean_price)),
+        "overpricing": F.tanh(or_zero(F.col("log_price") - F.col("usual_price"))),
+    }
+    profiles = _item_profiles(rows.where(is_training), products, base_rate)
+    described = salted_join(rows, profiles, "item_no").withColumns(features)
+    described = stash(described.select("id", "split", "was_rejected", *features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    training = described.where(is_training).withColumn("label", F.col("was_rejected").cast("double"))
+    model = LogisticRegression(regParam=REGULARISATION).fit(assembler.transform(training))
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
+    probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return described.select("id", "split", "was_rejected", probability.alias("probability"))
 
 
 def _item_profiles(training: DataFrame, products: DataFrame, base_rate: float) -> DataFrame:
@@ -70,7 +72,7 @@ def _item_profiles(training: DataFrame, products: DataFrame, base_rate: float) -
         F.count_if("was_rejected").alias("rejections"),
         F.avg("log_price").alias("usual_price"),
     )
-    items = pin(shipped.join(by_item(products, "item_no").agg(F.min("category").alias("category")), "item_no", "full"))
+    items = stash(shipped.join(by_item(products, "item_no").agg(F.min("category").alias("category")), "item_no", "full"))
     rate = (total("rejections") + base_rate * RATE_PRIOR_SHIPMENTS) / (total("shipments") + RATE_PRIOR_SHIPMENTS)
     rates = items.groupBy("category").agg(rate.alias("category_rate"))
     return lookup_join(items, rates, "category").select("item_no", "usual_price", "category_rate")

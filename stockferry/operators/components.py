@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.operators.joins import lookup_join
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 
 
 def link_by_key(members: DataFrame, node: str, key: str) -> DataFrame:
@@ -23,11 +23,11 @@ def link_by_key(members: DataFrame, node: str, key: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` linked to another by the edges (`a`, `b`) with the smallest node of its `component`."""
     moves = []
-    edges = pin(_simplified(edges))
+    edges = stash(_simplified(edges))
     while not edges.isEmpty():
-        move = pin(_choose_leaders(edges, seed=len(moves)))
+        move = stash(_choose_leaders(edges, seed=len(moves)))
         moves.append(move)
-        edges = pin(_simplified(_follow(_follow(edges, "a", move), "b", move)))
+        edges = stash(_simplified(_follow(_follow(edges, "a", move), "b", move)))
     if not moves:
         return edges.toDF("node", "component")
 
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders = moves.pop()
     for move in reversed(moves):
         leaders = _follow(move, "leader", leaders)
-    leaders = pin(leaders)
+    leaders = stash(leaders)
     smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(leaders, smallest, "leader", "inner").drop("leader")
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from stockferry.errors import DuplicateKeyError
 from stockferry.functions.aggregates import total
 from stockferry.functions.text import as_column
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import salted_join
 
 
 def duplicate_rows(rows: DataFrame, key: str) -> DataFrame:
     """Every row whose non-null key repeats, the first included, with the key's number of `occurrences`."""
     repeated = rows.groupBy(key).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
-    return lookup_join(rows, repeated, key, "inner").select(*rows.columns, "occurrences")
+    return salted_join(rows, repeated, key, "inner").select(*rows.columns, "occurrences")
 
 
 def key_uniqueness(rows: DataFrame, key: Column | str) -> DataFrame:

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from stockferry.functions.text import as_column
 
 
-def _around(text: Column, gap: int) -> Column:
-    """Every way to cut `gap` characters out of the text, as structs of the `head` before and the `tail` after."""
-    return F.transform(
-        F.sequence(F.lit(0), F.greatest(F.length(text) - gap, F.lit(0))),
-        lambda cut: F.struct(F.left(text, cut).alias("head"), F.substr(text, cut + gap + 1).alias("tail")),
-    )
+def _cuts(text: Column) -> Column:
+    """The places before, between and after the characters."""
+    return F.sequence(F.lit(0), F.length(text))
 
 
-def _wildcards(text: Column, gap: int) -> Column:
-    return F.transform(_around(text, gap), lambda cut: F.xxhash64(cut["head"], cut["tail"]))
+def _dropped(text: Column, cut: Column) -> Column:
+    """A hash of the text less the character after `cut`; of the whole text if that is its end."""
+    return F.xxhash64(F.overlay(text, F.lit(""), cut + 1, F.lit(1)))
 
 
-def _deletions(text: Column) -> Column:
-    return F.transform(_around(text, 1), lambda cut: F.xxhash64(F.concat(cut["head"], cut["tail"])))
+def _wildcard(text: Column, cut: Column, covers: int) -> Column:
+    """A hash of the text with one unknown character in place of the `covers` characters after `cut`."""
+    return F.xxhash64(F.left(text, cut), F.substr(text, cut + covers + 1))
 
 
 def slip_signatures(text: Column | str) -> Column:
@@ -30,7 +29,7 @@ def slip_signatures(text: Column | str) -> Column:
     Two texts share one if they are equal or differ by an added, dropped or changed character or by swapped neighbours.
     """
     text = as_column(text)
-    return F.array_union(F.array(F.xxhash64(text)), _deletions(text))
+    return F.transform(_cuts(text), lambda cut: _dropped(text, cut))
 
 
 def within_one_edit(typed: DataFrame, typed_text: str, known: DataFrame, known_text: str) -> DataFrame:
@@ -40,14 +39,14 @@ def within_one_edit(typed: DataFrame, typed_text: str, known: DataFrame, known_t
     itself, itself less one character, and itself with a wildcard put over or between characters. Known texts under
     one pattern differ in a single character, so the alphabet bounds their number, and each of them is a true match.
     """
-    mine, theirs = F.col(typed_text), F.col(known_text)
-    asked = F.concat(F.array(F.xxhash64(mine)), _deletions(mine), _wildcards(mine, 1), _wildcards(mine, 0))
-    indexed = F.concat(F.array(F.xxhash64(theirs)), _wildcards(theirs, 1))
+    mine, theirs, cut = F.col(typed_text), F.col(known_text), F.col("_cut")
+    asked = F.explode(F.array(_dropped(mine, cut), _wildcard(mine, cut, 1), _wildcard(mine, cut, 0)))
+    indexed = F.when(cut < F.length(theirs), _wildcard(theirs, cut, 1)).otherwise(_dropped(theirs, cut))
+    probes = typed.withColumn("_cut", F.explode(_cuts(mine))).select(*typed.columns, asked.alias("_pattern"))
+    index = known.withColumn("_cut", F.explode(_cuts(theirs))).select(*known.columns, indexed.alias("_pattern"))
     # Spark's size estimates ignore how far `explode` multiplies rows, so it must not be left to pick a broadcast.
-    index = known.withColumn("_pattern", F.explode(indexed)).hint("merge")
     return (
-        typed.withColumn("_pattern", F.explode(asked))
-        .join(index, "_pattern")
+        probes.join(index.hint("merge"), "_pattern")
         .select(*typed.columns, *known.columns, F.levenshtein(mine, theirs).alias("distance"))
         .where(F.col("distance") <= 1)
         .distinct()

@@ -8,21 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.text import as_column
+from stockferry.operators.skew import hot_keys, is_hot
+from stockferry.runtime import shuffle_partitions
 
 TILE_ROWS = 2_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a lookup with few rows per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", hot: Sequence = ()
+) -> DataFrame:
+    """Left, inner, semi or anti join of `rows`, in which a key may be hot, to a lookup with few rows per key.
 
-    Spark broadcasts the lookup if it finds it small, and otherwise shuffles both sides and splits the oversized
-    partitions. It gives up on that split, though, when the join shares its shuffle with an aggregate or a window on
-    the same key, and most lookups are such aggregates. Joining on the key's hash as well as the key gives the join a
-    shuffle of its own, so the split always applies.
+    Rows whose first key is among the `hot` values are salted by the partition they come from, and their lookup rows
+    are repeated for every salt. Other skew is left to Spark, which broadcasts a lookup that it finds small and
+    otherwise splits oversized partitions. It cannot split a join that shares its shuffle with an aggregate or window
+    on the same key, as most lookups would; the salt, a hash of the key for ordinary rows, rules that sharing out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys).alias("_key_hash")
-    return rows.select("*", key_hash).join(lookup.select("*", key_hash), [*keys, "_key_hash"], how).drop("_key_hash")
+    salt = every_salt = F.hash(*keys)
+    if hot:
+        heat, salts = is_hot(keys[0], hot), shuffle_partitions(rows.sparkSession)
+        every_salt = F.explode(F.when(heat, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(salt)))
+        salt = F.when(heat, F.spark_partition_id() % salts).otherwise(salt)
+    salted, repeated = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """`lookup_join` after sampling `rows` for hot keys; for large tables that are cheap to scan once more."""
+    return lookup_join(rows, lookup, on, how, hot_keys(rows, on))
 
 
 def distinct_keys(rows: DataFrame, key: Column | str, name: str) -> DataFrame:

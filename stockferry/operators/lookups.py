@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ def default_member_id(members: DataFrame, code: str, table: str) -> int:
     return found[0].id
 
 
-def attach_id(rows: DataFrame, key: Column | str, parents: DataFrame, parent_key: str, into: str) -> DataFrame:
+def attach_id(
+    rows: DataFrame, key: Column | str, parents: DataFrame, parent_key: str, into: str, hot: Sequence = ()
+) -> DataFrame:
     """Add the id of the parent with exactly this key: the smallest if there are several, null if there is none."""
     ids = parents.groupBy(F.col(parent_key).alias("_key")).agg(F.min("id").alias(into))
-    return lookup_join(rows.withColumn("_key", as_column(key)), ids, "_key").drop("_key")
+    return lookup_join(rows.withColumn("_key", as_column(key)), ids, "_key", hot=hot).drop("_key")
 
 
 def crosswalk(old: DataFrame, old_name: str, new: DataFrame, new_name: str) -> DataFrame:
@@ -41,8 +45,10 @@ def crosswalk(old: DataFrame, old_name: str, new: DataFrame, new_name: str) -> D
     )
 
 
-def remap(rows: DataFrame, foreign_key: str, ids: DataFrame, into: str, default: int | None = None) -> DataFrame:
+def remap(
+    rows: DataFrame, foreign_key: str, ids: DataFrame, into: str, default: int | None = None, hot: Sequence = ()
+) -> DataFrame:
     """Add the new id that the crosswalk `ids` gives for `foreign_key`, or `default` where it gives none."""
     known = ids.where(F.col("new_id").isNotNull())
-    remapped = lookup_join(rows, known.select(F.col("old_id").alias(foreign_key), "new_id"), foreign_key)
+    remapped = lookup_join(rows, known.select(F.col("old_id").alias(foreign_key), "new_id"), foreign_key, hot=hot)
     return remapped.select(*rows.columns, F.coalesce("new_id", F.lit(default)).alias(into))

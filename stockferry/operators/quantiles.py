@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.operators.joins import lookup_join
-from stockferry.operators.running import hot_keys, running_by_key, sum_so_far
+from stockferry.operators.running import running_by_key, sum_so_far
+from stockferry.runtime import stash
 
 
 def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -17,11 +18,10 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
     Percentile p is the value at position p/100 * n, rounded up, in rising order. It is found by counting along the
     key's histogram, so the values are never gathered in a list.
     """
-    values = rows.select(key, value).where(F.col(value).isNotNull())
-    histogram = values.groupBy(key, value).agg(F.count("*").alias("_copies"))
-    ranked = running_by_key(histogram, key, [value], {"_reached": sum_so_far("_copies")}, hot_keys(values, key))
+    histogram = stash(rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("copies")))
+    ranked = running_by_key(histogram, key, [value], {"_reached": sum_so_far("copies")})
     group = F.struct(key).alias("_group")
-    sizes = values.groupBy(key).agg(F.count("*").alias("size")).select(group, "size")
+    sizes = histogram.groupBy(key).agg(F.sum("copies").alias("size")).select(group, "size")
     picks = (
         F.min(F.when(F.col("_reached") * 100 >= F.col("size") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,10 +17,8 @@ from pyspark.sql import functions as F
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import as_column
 from stockferry.operators.numbering import SLICE, range_slices
-from stockferry.runtime import pin, shuffle_partitions
-
-HOT_KEY_SETTING = "spark.stockferry.hotKeyRows"
-HOT_KEY_ROWS = 100_000
+from stockferry.operators.skew import hot_keys, is_hot
+from stockferry.runtime import pin
 
 
 class Measure(NamedTuple):
@@ -45,58 +44,52 @@ def max_so_far(value: Column | str) -> Measure:
     return Measure(as_column(value), F.max, F.greatest)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys too large for one task; at most one per shuffle partition, so the list is always small.
+Accumulate = Callable[[DataFrame, Sequence[Column | str], Mapping[str, Measure]], DataFrame]
+
+
+def in_key_order(rows: DataFrame, key: str, job: Callable[[DataFrame, Accumulate], DataFrame]) -> DataFrame:
+    """Run `job` once on the ordinary keys and once on the hot ones, and stack the results.
 
-    Any key left out has no more rows than `spark.stockferry.hotKeyRows` or than an average partition.
+    The job is handed its rows and a function `accumulate(rows, order, measures)` that adds each measure, accumulated
+    per `key` in `order`. However often it is called, the ordinary keys are shuffled only once.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    large = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    return [row[key] for row in large.orderBy(F.desc("_rows")).take(shuffle_partitions(spark))]
+    in_windows, in_slices = partial(_in_windows, [key]), partial(_in_slices, key)
+    hot = hot_keys(rows, key)
+    if not hot:
+        return job(rows, in_windows)
+    heat = is_hot(key, hot)
+    return job(rows.where(~heat), in_windows).unionByName(job(rows.where(heat), in_slices))
 
 
 def running_by_key(
-    rows: DataFrame, key: str, order: Sequence[Column | str], measures: Mapping[str, Measure], hot: list | None = None
+    rows: DataFrame, key: str, order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add each measure, accumulated per `key` in `order`.
-
-    Pass `hot` if the hot keys are known already; it changes how the work is spread, never the result.
-    """
-    hot = hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return _in_windows(rows, [key], order, measures)
-    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(hot).eqNullSafe(True))
-    ordinary = _in_windows(rows.where(~is_hot), [key], order, measures)
-    return ordinary.unionByName(_in_slices(rows.where(is_hot), [key], order, measures))
+    """Add each measure, accumulated per `key` in `order`."""
+    return in_key_order(rows, key, lambda part, accumulate: accumulate(part, order, measures))
 
 
 def running_overall(rows: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
     """Add each measure, accumulated over the whole table in `order`."""
-    return _in_slices(rows.withColumn("_table", F.lit(0)), ["_table"], order, measures).drop("_table")
+    return _in_slices("_table", rows.withColumn("_table", F.lit(0)), order, measures).drop("_table")
 
 
 def _in_windows(
-    rows: DataFrame, keys: list[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
+    keys: list[str], rows: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({name: each.aggregate(each.value).over(so_far) for name, each in measures.items()})
 
 
-def _in_slices(
-    rows: DataFrame, keys: list[str], order: Sequence[Column | str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    sliced = pin(range_slices(rows, [*keys, *order]))
-    piece = F.struct(*keys, SLICE).alias("_piece")
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
-        .select(piece, *(each.aggregate(F.col(name)).over(earlier).alias(f"_{name}") for name, each in measures.items()))
-    )
-    # Slices are consecutive, so `carried` has at most one row per slice plus one per hot key.
-    local = _in_windows(sliced, [*keys, SLICE], order, measures).select("*", piece).join(F.broadcast(carried), "_piece")
+def _in_slices(key: str, rows: DataFrame, order: Sequence[Column | str], measures: Mapping[str, Measure]) -> DataFrame:
+    sliced = pin(range_slices(rows, [key, *order]))
+    piece = F.struct(key, SLICE).alias("_piece")
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = (each.aggregate(each.value).alias(name) for name, each in measures.items())
+    carries = (each.aggregate(F.col(name)).over(earlier).alias(f"_{name}") for name, each in measures.items())
+    # Slices are consecutive, so this has at most one row per slice plus one per hot key.
+    carried = F.broadcast(sliced.groupBy(key, SLICE).agg(*totals).select(piece, *carries))
     corrected = (
         F.coalesce(each.combine(F.col(f"_{name}"), F.col(name)), name).alias(name) for name, each in measures.items()
     )
-    return local.select(*rows.columns, *corrected)
+    local = _in_windows([key, SLICE], sliced, order, measures)
+    return local.select("*", piece).join(carried, "_piece").select(*rows.columns, *corrected)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import multiset_digest
-from stockferry.operators.joins import lookup_join, tiled_join
+from stockferry.operators.joins import lookup_join, salted_join, tiled_join
 from stockferry.operators.running import count_so_far, running_by_key
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 
 
 def similar_sets(elements: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -26,12 +26,13 @@ def similar_sets(elements: DataFrame, threshold: Fraction, min_size: int = 1) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
-    elements = pin(elements.select("owner", "element").distinct())
-    owners = pin(_group_equal_sets(elements, min_size))
-    leaders = owners.where(F.col("owner") == F.col("leader"))
-    shared = pin(_shared_elements(lookup_join(elements, leaders.select("owner", "size", "bitmap"), "owner", "inner")))
-    alike = _verified(_candidates(shared, threshold), shared, threshold)
-    equal = leaders.where(F.col("copies") > 1).select(
+    elements = stash(elements.select("owner", "element").distinct())
+    owners = stash(_group_equal_sets(elements, min_size))
+    is_leader = F.col("owner") == F.col("leader")
+    elements = lookup_join(elements, stash(owners.where(~is_leader).select("owner")), "owner", "left_anti")
+    prefixes = stash(_prefixes(elements, owners.select("owner", "size", "bitmap"), threshold))
+    alike = _verified(stash(_candidates(prefixes, threshold)), elements, threshold)
+    equal = owners.where(is_leader & (F.col("copies") > 1)).select(
         F.col("owner").alias("a"), F.col("owner").alias("b"), F.lit(1.0).alias("similarity")
     )
     return _expand_leaders(alike.unionByName(equal), owners)
@@ -56,23 +57,26 @@ def _group_equal_sets(elements: DataFrame, min_size: int) -> DataFrame:
     return lookup_join(sets, groups, "digest", "inner").drop("digest")
 
 
-def _shared_elements(elements: DataFrame) -> DataFrame:
-    """Drop elements that only one set holds, and give the others their number of `holders`."""
-    holders = elements.groupBy("element").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    return lookup_join(elements, holders, "element", "inner")
-
+def _prefixes(elements: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rarest elements of each set, of which a similar set must hold one. Those that no other set holds are skipped.
 
-def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    # `reach` counts this element and all commoner ones: the most two sets can share if it is the rarest they share.
+    `reach` counts an element and all commoner ones: the most that two sets share if it is the rarest they share.
+    """
+    holders = elements.groupBy("element").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    shared = stash(salted_join(elements, holders, "element", "inner"))
     ranked = running_by_key(shared, "owner", [F.desc("holders"), "element"], {"reach": count_so_far()})
-    reach, size = F.col("reach"), F.col("size")
+    reach = F.col("reach")
+    return lookup_join(ranked, sets, "owner", "inner").where(_enough(reach, reach, F.col("size"), threshold))
+
 
-    def prefix(side: str, condition: Column) -> DataFrame:
-        figures = (F.col(name).alias(f"{name}_{side}") for name in ("size", "bitmap", "reach"))
-        return ranked.where(condition).select("element", "holders", F.col("owner").alias(side), *figures)
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        figures = (F.col(figure).alias(f"{figure}_{name}") for figure in ("size", "bitmap", "reach"))
+        return rows.select("element", "holders", F.col("owner").alias(name), *figures)
 
-    smaller = prefix("a", _enough(reach, size, size, threshold))
-    larger = prefix("b", _enough(reach, reach, size, threshold))
+    # The smaller set of a pair must share more of itself, so a shorter prefix does for it.
+    smaller = side(prefixes.where(_enough(F.col("reach"), F.col("size"), F.col("size"), threshold)), "a")
+    larger = side(prefixes, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     # Each bit in which the bitmaps differ proves an element that only one of the sets holds.
     unshared = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))

@@ -1 +1 @@
-"""What each load should add to the target, declared as lazy DataFrames. Nothing here writes."""
+"""What each load should add to the target, declared as DataFrames. Nothing here writes."""

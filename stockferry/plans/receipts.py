@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stockferry.functions.aggregates import first_present, total
 from stockferry.functions.codes import document_code, document_source_id
 from stockferry.functions.numbers import line_total
-from stockferry.operators.joins import distinct_keys, lookup_join, missing_rows
+from stockferry.operators.joins import distinct_keys, lookup_join, missing_rows, salted_join
 from stockferry.operators.lookups import attach_id, remap
+from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, with_reason
 from stockferry.schemas import INVENTORY, RECEIPT_DETAILS, RECEIPT_HEADERS
 
@@ -31,8 +32,9 @@ def unbilled_receipts(receipts: DataFrame, headers: DataFrame) -> DataFrame:
 
 def plan_receipt_headers(receipts: DataFrame, stored: DataFrame, producers: DataFrame) -> ChangeSet:
     """One header per receipt. A receipt may lack a producer, but one it names must be in the crosswalk `producers`."""
+    unbilled = unbilled_receipts(receipts, stored)
     pending = with_reason(
-        remap(unbilled_receipts(receipts, stored), "producer", producers, "producer_id"),
+        remap(unbilled, "producer", producers, "producer_id", hot=hot_keys(receipts, "producer")),
         null_key=F.col("product").isNull(),
         no_producer=F.col("producer").isNotNull() & F.col("producer_id").isNull(),
     )
@@ -55,7 +57,8 @@ def plan_receipt_inventory(details: DataFrame, stored: DataFrame, headers: DataF
     The area is the first location in order of receipt. Detail ids follow that order only within one run, so it is
     read from the headers' codes, and a migration done in several runs ends like one done at once.
     """
-    unstocked = missing_rows(details.where(F.col("product_id").isNotNull()), "product_id", stored, "product_id")
+    stocked = distinct_keys(stored, "product_id", "product_id")
+    unstocked = salted_join(details.where(F.col("product_id").isNotNull()), stocked, "product_id", "left_anti")
     receipt_ids = headers.select(F.col("id").alias("batch_entry_id"), document_source_id("bill_code").alias("receipt"))
     received_order = F.struct(F.col("receipt").isNull(), "receipt", "id")
     stock = (
@@ -81,8 +84,8 @@ def enriched(
     products = stored_products.select(
         F.col("item_no").alias("product"), F.col("name").alias("product_name"), "category_id", "unit_id"
     )
-    joined = lookup_join(receipts, lookup_join(legacy, migrated, "producer_name"), "producer")
-    return lookup_join(joined, products, "product").select(
+    joined = salted_join(receipts, lookup_join(legacy, migrated, "producer_name"), "producer")
+    return lookup_join(joined, products, "product", hot=hot_keys(receipts, "product")).select(
         F.col("id").alias("receipt_id"),
         bill_code().alias("batch_code"),
         "product",

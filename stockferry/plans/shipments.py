@@ -9,6 +9,7 @@ from stockferry.functions.codes import document_code, status_id
 from stockferry.functions.numbers import or_zero
 from stockferry.operators.joins import missing_rows
 from stockferry.operators.lookups import attach_id
+from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, with_reason
 from stockferry.schemas import SHIPMENT_DETAILS, SHIPMENT_HEADERS
 
@@ -46,7 +47,7 @@ def plan_shipment_details(
     linked = attach_id(shipments, batch_code(), headers, "batch_code", "shipping_id")
     pending = missing_rows(linked, "shipping_id", stored, "shipping_id")
     pending = with_reason(
-        attach_id(pending, "item_no", inventory, "product_id", "shipping_product_id"),
+        attach_id(pending, "item_no", inventory, "product_id", "shipping_product_id", hot_keys(shipments, "item_no")),
         no_header=F.col("shipping_id").isNull(),
         no_inventory=F.col("shipping_product_id").isNull(),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import total
 from stockferry.functions.text import strip
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import salted_join
 
 
 def has_status(status: str) -> Column:
@@ -28,4 +28,4 @@ def received_per_item(receipts: DataFrame) -> DataFrame:
 def with_category(rows: DataFrame, item_column: str, products: DataFrame) -> DataFrame:
     """Set the stripped `item_no` and add its legacy `category`: the smallest that the catalogue gives it, else null."""
     categories = by_item(products, "item_no").agg(F.min("category").alias("category"))
-    return lookup_join(rows.withColumn("item_no", strip(item_column)), categories, "item_no")
+    return salted_join(rows.withColumn("item_no", strip(item_column)), categories, "item_no")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockferry.operators.running import count_so_far, running_overall, sum_so_far
 from stockferry.plans.receipts import bill_total
 from stockferry.reports.items import by_item, with_category
-from stockferry.runtime import pin
+from stockferry.runtime import stash
 from stockferry.schemas import AMOUNT_TOTAL
 
 # An item is in the first class whose share of all spend, in percent, the items before it have not yet reached.
@@ -38,7 +38,7 @@ def top_producers(receipts: DataFrame, products: DataFrame, producers: DataFrame
 
 def abc_classes(receipts: DataFrame) -> DataFrame:
     """Items with a positive spend, ranked by it and classed by their place in the running total."""
-    items = pin(by_item(receipts, "product").agg(F.sum(bill_total()).alias("spend")).where(F.col("spend") > 0))
+    items = stash(by_item(receipts, "product").agg(F.sum(bill_total()).alias("spend")).where(F.col("spend") > 0))
     overall = F.lit(items.agg(F.sum("spend")).first()[0]).cast(AMOUNT_TOTAL)
     measures = {"place": count_so_far(), "running_spend": sum_so_far("spend")}
     before = F.col("running_spend") - F.col("spend")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockferry.functions.aggregates import first_present, total
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import salted_join
 from stockferry.reports.items import by_item, has_status, received_per_item
 from stockferry.schemas import STOCK_TOTAL
 from stockferry.sources.sheets import typed_lines
@@ -22,7 +22,7 @@ def with_product_totals(receipts: DataFrame) -> DataFrame:
         total("quantity").alias("total_quantity"),
         first_present("location_code", "id").alias("first_location"),
     )
-    return lookup_join(rows, totals, "product").select(*rows.columns, *totals.columns[1:])
+    return salted_join(rows, totals, "product").select(*rows.columns, *totals.columns[1:])
 
 
 def balances(receipts: DataFrame, shipments: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import total
-from stockferry.functions.numbers import line_total, or_zero
+from stockferry.functions.numbers import line_total
 from stockferry.functions.text import strip
-from stockferry.operators.joins import lookup_join
-from stockferry.operators.running import count_so_far, hot_keys, max_so_far, running_by_key, sum_so_far
+from stockferry.operators.joins import salted_join
+from stockferry.operators.running import Accumulate, in_key_order, max_so_far, sum_so_far
 from stockferry.operators.shaping import union_all
 from stockferry.reports.items import by_item, has_status
 from stockferry.schemas import AMOUNT_TOTAL, QUANTITY, STOCK
@@ -22,7 +22,7 @@ def inventory_value(inventory: DataFrame, products: DataFrame, receipts: DataFra
     costs = by_item(bought, "product").agg((spend.cast("double") / units.cast("double")).alias("unit_cost"))
     categories = by_item(products, "item_no").agg(F.min("category_id").alias("category_id"))
     held = inventory.where(F.col("quantity") > 0).select(strip("product_id").alias("item_no"), "area", "quantity")
-    valued = lookup_join(held, costs.join(categories, "item_no", "full"), "item_no")
+    valued = salted_join(held, costs.join(categories, "item_no", "full"), "item_no")
 
     figures = {
         "stock_rows": F.count("*"),
@@ -47,19 +47,24 @@ def fifo_costs(receipts: DataFrame, shipments: DataFrame) -> DataFrame:
     stretch of that line. Its cost is the cost of the line up to its end less the cost up to its start. Each of these
     two points needs only the one receipt it falls in, so shipments are never paired with the receipts they use.
     """
-    quantity = F.col("quantity")
-    supply = receipts.where(quantity > 0).dropna(subset=["product", "cost_price"])
-    supply = supply.select(strip("product").alias("item_no"), "id", "cost_price", quantity)
-    demand = shipments.where(has_status("accepted") & (quantity > 0) & F.col("item_no").isNotNull())
-    demand = demand.select(strip("item_no").alias("item_no"), "id", "shipped_date", quantity)
-    hot = hot_keys(supply.select("item_no").union(demand.select("item_no")), "item_no")
+    supply = receipts.where(F.col("cost_price").isNotNull()).select("id", "product", "quantity", "cost_price")
+    demand = shipments.where(has_status("accepted")).select("id", "item_no", "quantity", "shipped_date")
+    movements = (
+        union_all([supply.withColumnRenamed("product", "item_no"), demand])
+        .where(F.col("item_no").isNotNull() & (F.col("quantity") > 0))
+        .withColumn("item_no", strip("item_no"))
+    )
+    return in_key_order(movements, "item_no", _cost_shipments)
+
 
-    line = union_all([_lots(supply, hot), _shipment_ends(demand, hot)])
-    is_end = F.col("lot").isNull()
-    ends = running_by_key(line, "item_no", ["position", is_end], {"within": max_so_far("lot")}, hot).where(is_end)
+def _cost_shipments(movements: DataFrame, accumulate: Accumulate) -> DataFrame:
+    position, is_end = F.col("position"), F.col("lot").isNull()
+    # Wide decimals are slow to compare; the double settles nearly every comparison and the decimal the rest.
+    along_line = [position.cast("double"), position, is_end]
+    ends = accumulate(_line_of_units(movements, accumulate), along_line, {"within": max_so_far("lot")}).where(is_end)
 
     lot = F.col("within")
-    taken = F.least(F.col("position") - lot["start"], lot["quantity"]).cast(QUANTITY)
+    taken = F.least(position - lot["start"], lot["quantity"]).cast(QUANTITY)
     # A shipment's start has used up a lot only if it lies at or past the lot's end; its end as soon as it lies inside.
     touched = F.when(F.col("is_last"), taken > 0).otherwise(taken == lot["quantity"])
     return ends.groupBy("id", "item_no", "quantity").agg(
@@ -69,29 +74,33 @@ def fifo_costs(receipts: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def _lots(supply: DataFrame, hot: list) -> DataFrame:
-    """Each receipt at the `position` where its units start, with the cost and number of the receipts before it."""
-    cost = line_total("cost_price", "quantity")
-    measures = {"units": sum_so_far("quantity"), "spent": sum_so_far(cost), "lots": count_so_far()}
-    start = (F.col("units") - F.col("quantity")).cast(STOCK)
+def _line_of_units(movements: DataFrame, accumulate: Accumulate) -> DataFrame:
+    """Each receipt as a `lot` at the `position` where its units start; each shipment at its start and at its end."""
+    quantity, cost = F.col("quantity"), line_total("cost_price", "quantity")
+    is_receipt = F.col("cost_price").isNotNull()
+    measures = {
+        "received": sum_so_far(F.when(is_receipt, quantity)),
+        "shipped": sum_so_far(F.when(~is_receipt, quantity)),
+        "spent": sum_so_far(cost),
+        "lots": sum_so_far(is_receipt.cast("int")),
+    }
+    placed = accumulate(movements, [F.asc_nulls_last("shipped_date"), "id"], measures)
+
+    end = F.when(is_receipt, F.col("received")).otherwise(F.col("shipped")).cast(STOCK)
+    start = (end - quantity).cast(STOCK)
     lot = F.struct(
+        (F.col("lots") - 1).alias("lots_before"),
+        (F.col("spent") - cost).alias("cost_before"),
         start.alias("start"),
-        "quantity",
+        quantity,
         "cost_price",
-        (F.col("spent") - cost).alias("cost_before"),
-        (F.col("lots") - 1).alias("lots_before"),
     )
-    placed = running_by_key(supply, "item_no", ["id"], measures, hot)
-    return placed.select("item_no", start.alias("position"), lot.alias("lot"))
-
-
-def _shipment_ends(demand: DataFrame, hot: list) -> DataFrame:
-    """Two rows per shipment: the `position` of its start and, marked `is_last`, of its end."""
-    order = [F.asc_nulls_last("shipped_date"), "id"]
-    placed = running_by_key(demand, "item_no", order, {"units": sum_so_far("quantity")}, hot)
-    positions = F.array((F.col("units") - F.col("quantity")).cast(STOCK), F.col("units").cast(STOCK))
-    ends = placed.select("item_no", "id", "quantity", F.posexplode(positions).alias("is_last", "position"))
-    return ends.withColumn("is_last", F.col("is_last") == 1)
+    is_last = F.explode(F.when(is_receipt, F.lit([False])).otherwise(F.lit([False, True])))
+    return placed.withColumn("is_last", is_last).select(
+        *("item_no", "id", "quantity", "is_last"),
+        F.when(F.col("is_last"), end).otherwise(start).alias("position"),
+        F.when(is_receipt, lot).alias("lot"),
+    )
 
 
 def _end_less_start(value: Column) -> Column:
