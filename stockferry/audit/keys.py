@@ -9,18 +9,15 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.text import as_column, slug, strip
 from stockferry.operators.duplicates import duplicate_rows
-from stockferry.operators.joins import distinct_keys
+from stockferry.operators.joins import missing_groups
 from stockferry.operators.shaping import union_all
 
 
 def orphans(children: DataFrame, reference: Column | str, parents: DataFrame, key: Column | str) -> DataFrame:
     """Each non-null reference that no parent has as its key, as `missing_value`, with its `row_count`."""
     used = children.groupBy(as_column(reference).alias("value")).agg(F.count("*").alias("row_count"))
-    return (
-        used.where(F.col("value").isNotNull())
-        .join(distinct_keys(parents, key, "value"), "value", "left_anti")
-        .select(F.col("value").cast("string").alias("missing_value"), "row_count")
-    )
+    missing = missing_groups(used.where(F.col("value").isNotNull()), "value", parents, key)
+    return missing.select(F.col("value").cast("string").alias("missing_value"), "row_count")
 
 
 def key_presence(places: Mapping[str, DataFrame], key: str) -> DataFrame:

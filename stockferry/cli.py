@@ -1,0 +1,122 @@
+"""The command line: `python -m stockferry migrate | master-data | export | sql | job`."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockferry.errors import MigrationError
+from stockferry.migration.loader import load_report
+from stockferry.migration.runs import migrate, migrate_master_data
+from stockferry.schemas import TARGET, VARIANT_TARGET
+from stockferry.session import get_session
+from stockferry.sources.csv_files import export_tables
+from stockferry.sources.databases import Database, ParquetDatabase
+from stockferry.sources.jdbc import JdbcDatabase
+from stockferry.sources.legacy import LegacySource
+from stockferry.sources.sheets import PLAIN_HEADER, read_sheets
+from stockferry.sources.targets import FileTarget, JdbcTarget, Target
+
+_JOB_PACKAGES = ("migration", "sources", "audit", "maintenance", "reports", "matching", "models", "plans")
+_LOCATION = "a folder of Parquet tables, or a .json file with a JDBC connection's name, url and options"
+
+
+def snapshot_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job that runs on a snapshot folder, by name."""
+    modules = (import_module(f"stockferry.{package}.queries") for package in _JOB_PACKAGES)
+    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: job for name, job in functions if "data_dir" in inspect.signature(job).parameters}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A migration that cannot go on exits with its reason and a non-zero status."""
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stockferry").setLevel(logging.INFO)
+    try:
+        result = options.run(get_session(), options)
+    except MigrationError as error:
+        raise SystemExit(f"stockferry: {error}") from error
+    if result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(truncate=60)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stockferry", description="Migrate and reconcile an inventory database.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *locations: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+        added.set_defaults(run=run)
+        for location in locations:
+            added.add_argument(f"--{location}", required=True, help=_LOCATION)
+        if "target" in locations:
+            added.add_argument("--work-dir", required=True, help="folder for the export, scripts and rejected rows")
+            added.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+        added.add_argument("--output", required=run is _export, help="folder to write the result to")
+        return added
+
+    whole = command("migrate", _migrate, "source", "target")
+    whole.add_argument("--sheet", help="stock sheet CSV file or folder")
+    whole.add_argument("--sheet-header", nargs="+", default=PLAIN_HEADER, help="the sheet's columns, in order")
+    whole.add_argument("--movements", action="store_true", help="also migrate receipts and shipments")
+    whole.add_argument("--unique-keys", action="store_true", help="fail a load whose natural key repeats")
+    command("master-data", _master_data, "source", "target")
+    command("export", _export, "source")
+    command("sql", _sql, "source").add_argument("query")
+
+    jobs, job = snapshot_jobs(), command("job", _job)
+    job.add_argument("name", choices=jobs, metavar="NAME")
+    job.add_argument("snapshot", help="the snapshot folder")
+    job.epilog = "jobs:\n" + "\n".join(f"  {name}: {each.__doc__}" for name, each in jobs.items())
+    return parser
+
+
+def _database(spark: SparkSession, location: str) -> Database:
+    if location.endswith(".json"):
+        return JdbcDatabase(spark, **json.loads(Path(location).read_text(encoding="utf-8")))
+    return ParquetDatabase(spark, location.rstrip("/").rpartition("/")[2], location)
+
+
+def _endpoints(spark: SparkSession, options: argparse.Namespace, schemas=TARGET) -> tuple[LegacySource, Target]:
+    stored = _database(spark, options.target)
+    target = JdbcTarget(stored, schemas) if isinstance(stored, JdbcDatabase) else FileTarget.over(stored, schemas)
+    return LegacySource(_database(spark, options.source)), target
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """export the legacy database, load it into the target and fold in a stock sheet"""
+    lines = read_sheets(spark, options.sheet, options.sheet_header) if options.sheet else None
+    switches = {"movements": options.movements, "unique_keys": options.unique_keys}
+    return load_report(migrate(*_endpoints(spark, options), lines, options.run_time, options.work_dir, **switches))
+
+
+def _master_data(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """load master data into the variant target and show the receipts that match it"""
+    _, receipts = migrate_master_data(*_endpoints(spark, options, VARIANT_TARGET), options.run_time, options.work_dir)
+    return receipts
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """write every table of a database as CSV"""
+    export_tables(_database(spark, options.source), options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """run a query over the tables of a database"""
+    return _database(spark, options.source).query(options.query)
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """run an audit, report, model or rehearsal on a snapshot"""
+    return snapshot_jobs()[options.name](spark, options.snapshot)

@@ -41,4 +41,5 @@ def is_null_literal(literal: Column) -> Column:
 def literal_value(literal: Column, data_type: DataType) -> Column:
     """The value a literal stands for; null if it is NULL or does not fit the type."""
     quoted_text = _replace_each(literal.substr(F.lit(2), F.length(literal) - 2), _UNESCAPES)
-    return F.when(literal.startswith("'"), quoted_text).when(~is_null_literal(literal), literal).try_cast(data_type)
+    is_number_or_flag = literal.rlike(r"(?i)\A(?:[-+]?[0-9.]+(?:e[-+]?[0-9]+)?|true|false)\z")
+    return F.when(literal.startswith("'"), quoted_text).when(is_number_or_flag, literal).try_cast(data_type)

@@ -21,6 +21,9 @@ _WHITESPACE_RANGES = (
 )
 WHITESPACE = "".join(chr(point) for first, last in _WHITESPACE_RANGES for point in range(first, last + 1))
 
+# The same characters for a regular expression, which matches the property several times faster than a list.
+_WHITESPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -55,12 +58,12 @@ def slug(name: str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Lower-case and drop all white space."""
-    return F.regexp_replace(F.lower(text), f"[{WHITESPACE}]+", "")
+    return F.regexp_replace(F.lower(text), f"[{_WHITESPACE_CLASS}]+", "")
 
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of characters between white space."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{WHITESPACE}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{_WHITESPACE_CLASS}]+"), 0)
 
 
 def composed(text: Column | str) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -79,20 +80,10 @@ def link_clients(clients: DataFrame, stored: DataFrame, threshold: float = 0.5)
 
     The `*_match` columns give the evidence, and `probability` is 0 for a client that resembles nobody.
     """
-    legacy = (
-        clients.where(strip("client_name") != "")
-        .groupBy(*(strip(column).alias(field) for field, column in zip(FIELDS, clients.columns, strict=True)))
-        .agg(F.count("*").alias("source_rows"))
+    legacy, records = concurrently(
+        clients.sparkSession, [lambda: stash(_legacy_records(clients)), lambda: stash(_target_records(stored))]
     )
-    targets = stored.select(F.col("id").alias("target_id"), "name", F.col("billing_address").alias("address"), FIELDS[2])
-    legacy, targets = concurrently(
-        clients.sparkSession,
-        [
-            lambda: stash(_with_forms(legacy, "mine").withColumn("client", F.monotonically_increasing_id())),
-            lambda: stash(_with_forms(targets, "theirs").select("target_id", F.col("name").alias("target_name"), "theirs")),
-        ],
-    )
-    pairs = stash(_compared_pairs(legacy, targets))
+    pairs = stash(_compared(_candidates(legacy, records), records))
 
     levels = [f"{field}_match" for field in FIELDS]
     first_guesses = _likeliest(pairs, LinkModel(0.5, PRIOR_RATES))
@@ -111,6 +102,18 @@ def link_clients(clients: DataFrame, stored: DataFrame, threshold: float = 0.5)
     )
 
 
+def _legacy_records(clients: DataFrame) -> DataFrame:
+    cleaned = (strip(column).alias(field) for field, column in zip(FIELDS, ("client_name", "address", "client_desc")))
+    distinct = clients.where(strip("client_name") != "").groupBy(*cleaned).agg(F.count("*").alias("source_rows"))
+    return _with_forms(distinct, "mine").withColumn("client", F.unhex(F.md5(F.to_json(F.struct(*FIELDS)))))
+
+
+def _target_records(stored: DataFrame) -> DataFrame:
+    named = stored.where(strip("name") != "").withColumnRenamed("billing_address", "address")
+    alike = _with_forms(named, "theirs").groupBy("theirs")
+    return alike.agg(F.min("id").alias("target_id"), F.min_by("name", "id").alias("target_name"))
+
+
 def _with_forms(rows: DataFrame, into: str) -> DataFrame:
     """Add a struct of the fields as they are compared: Unicode form, case and spacing aside, and null if blank."""
     forms = (F.when(strip(field) != "", squeeze(composed(field))).alias(field) for field in FIELDS)
@@ -133,40 +136,57 @@ def _blocking_keys(forms: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*map(keys, details))))
 
 
-def _compared_pairs(legacy: DataFrame, targets: DataFrame) -> DataFrame:
-    """Candidate pairs with how each field compares, and the `rarity`: minus the log of chance agreements expected."""
-    records = (
-        targets.where(F.col("theirs.name").isNotNull())
-        .groupBy("theirs")
-        .agg(F.min("target_id").alias("target_id"), F.min_by("target_name", "target_id").alias("target_name"))
-    )
-    records = stash(records)
-    population = max(records.count(), 1)
+def _candidates(legacy: DataFrame, records: DataFrame) -> DataFrame:
     oldest = (
         records.select(F.explode(_blocking_keys(F.col("theirs"))).alias("key"), "target_id")
         .groupBy("key")
         .agg(F.min("target_id").alias("target_id"))
     )
     asked = legacy.select("client", F.explode(_blocking_keys(F.col("mine"))).alias("key"))
-    candidates = lookup_join(asked, oldest.hint("merge"), "key", "inner").select("client", "target_id").distinct()
+    found = lookup_join(asked, oldest.hint("merge"), "key", "inner").select("client", "target_id").distinct()
+    return found.join(legacy.select("client", "mine"), "client")
 
-    described = records.select("*", "theirs.*")
-    for field in FIELDS:
-        holders = records.groupBy(F.col("theirs")[field].alias(field)).agg(F.count("*").alias(f"{field}_holders"))
-        described = lookup_join(described, holders, field)
-    pairs = lookup_join(candidates.join(legacy.select("client", "mine"), "client"), described, "target_id", "inner")
 
+def _compared(candidates: DataFrame, records: DataFrame) -> DataFrame:
+    """How each field of a pair compares, and its `rarity`: minus the log of the strangers expected to agree as well."""
+    holders = {field: _holders(records, field) for field in FIELDS}
+    spellings = holders["name"].select(F.explode(F.array_distinct(slip_signatures("name"))).alias("signature"))
+    population, close_names, *coincidences = concurrently(
+        records.sparkSession,
+        [
+            lambda: max(records.count(), 1),
+            spellings.groupBy("signature").count().where(F.col("count") > 1).count,
+            *(partial(_coincidence, counts) for counts in holders.values()),
+        ],
+    )
+    described = records.select("*", "theirs.*")
     levels, rarity = [], F.lit(-math.log(population))
-    for field in FIELDS:
+    for field, coincidence in zip(FIELDS, coincidences, strict=True):
+        described = lookup_join(described, holders[field].withColumnRenamed("count", f"{field}_holders"), field)
         mine, theirs = F.col("mine")[field], F.col("theirs")[field]
-        level = F.when(mine == theirs, "same")
+        level, strangers = F.when(mine == theirs, "same"), F.col(f"{field}_holders") - 1 + coincidence
         if "close" in PRIOR_RATES[field]:
             level = level.when(F.arrays_overlap(slip_signatures(mine), slip_signatures(theirs)), "close")
-        rarity += F.when(level.isNotNull(), F.log(population / F.col(f"{field}_holders"))).otherwise(0.0)
+            strangers += F.when(mine != theirs, 2 * close_names / population).otherwise(0.0)
+        rarity += F.when(level.isNotNull(), F.log(population / strangers)).otherwise(0.0)
         levels.append(level.when(mine != theirs, "differs").otherwise("missing").alias(f"{field}_match"))
+    pairs = lookup_join(candidates, described, "target_id", "inner")
     return pairs.select("client", "target_id", "target_name", *levels, rarity.alias("rarity"))
 
 
+def _holders(records: DataFrame, field: str) -> DataFrame:
+    """The `count` of target clients with each value. Rows that also agree on another field are one client."""
+    other = "address" if field == "name" else "name"
+    with_value = records.select("theirs.*").where(F.col(field).isNotNull())
+    return with_value.groupBy(field).agg(F.greatest(F.count_distinct(other), F.lit(1)).alias("count"))
+
+
+def _coincidence(counts: DataFrame) -> float:
+    """How many other clients can be expected to have a value that only one is known to have (Good and Turing)."""
+    once, twice = counts.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
+    return min((2 * twice + 1) / (once + 1), 1.0)
+
+
 def _likeliest(pairs: DataFrame, model: LinkModel) -> DataFrame:
     scored = pairs.withColumn("log_odds", model.log_odds())
     best = F.min_by(F.struct(*scored.columns), F.struct(-F.col("log_odds"), "target_id"))

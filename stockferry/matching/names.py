@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.text import loose_form, strip
-from stockferry.operators.joins import distinct_keys, lookup_join
+from stockferry.operators.joins import distinct_keys, lookup_join, missing_groups
 
 _CLIENT_FIELDS = {"name": "client_name", "address": "address", "description": "client_desc"}
 
 
 def near_misses(source: DataFrame, name: str, stored: DataFrame) -> DataFrame:
     """The stripped source names that a load would add although `stored` has them in another case or spacing."""
-    unknown = (
-        source.where(strip(name) != "")
-        .groupBy(strip(name).alias("name"))
-        .agg(F.count("*").alias("source_rows"))
-        .join(distinct_keys(stored, strip("name"), "name"), "name", "left_anti")
-    )
+    named = source.where(strip(name) != "").groupBy(strip(name).alias("name")).agg(F.count("*").alias("source_rows"))
+    unknown = missing_groups(named, "name", stored, strip("name"))
     forms = (
         stored.withColumn("form", loose_form("name"))
         .groupBy("form")

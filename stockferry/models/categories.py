@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockferry.errors import MigrationError
 from stockferry.functions.sampling import drawn
 from stockferry.functions.text import null_to_empty, words
-from stockferry.operators.joins import lookup_join, missing_rows
+from stockferry.operators.joins import lookup_join, missing_groups
 from stockferry.operators.shaping import union_all
 from stockferry.plans.stock_sheet import consolidate
 
@@ -42,7 +42,7 @@ def propose_categories(
         catalog = catalog.withColumn("held_out", F.lit(False))
         if catalog.where(teaches).isEmpty():
             raise MigrationError("no product has a valid category to learn from")
-    unknown = missing_rows(consolidate(lines), "code", products, "item_no").select(
+    unknown = missing_groups(consolidate(lines), "code", products, "item_no").select(
         F.lit("sheet").alias("origin"), F.col("code").alias("item_no"), "name", F.lit(False).alias("held_out")
     )
 

@@ -54,9 +54,18 @@ def matching_rows(rows: DataFrame, key: Column | str, stored: DataFrame, stored_
     return _filter_by_keys(rows, key, stored, stored_key, "left_semi")
 
 
+def missing_groups(groups: DataFrame, key: str, stored: DataFrame, stored_key: Column | str) -> DataFrame:
+    """The rows of an aggregate by `key` whose key `stored` does not hold.
+
+    This is an outer join and a filter, since Spark would move an anti join below the aggregate, where keys are hot.
+    """
+    held = distinct_keys(stored, stored_key, key).withColumn("_held", F.lit(True))
+    return groups.join(held, key, "left").where(F.col("_held").isNull()).select(*groups.columns)
+
+
 def key_difference(rows: DataFrame, key: str, stored: DataFrame, stored_key: Column | str) -> DataFrame:
     """The distinct non-null values of `key` that `stored` does not hold."""
-    return distinct_keys(rows, key, key).join(distinct_keys(stored, stored_key, key), key, "left_anti")
+    return missing_groups(distinct_keys(rows, key, key), key, stored, stored_key)
 
 
 def _filter_by_keys(

@@ -23,6 +23,7 @@ def equal_runs(rows: DataFrame, id_column: str, block_bits: int = BLOCK_BITS) ->
         F.lit(1).alias("copies"),
         F.struct(*(name for name in rows.columns if name != id_column)).alias("shared"),
         F.lit(True).alias("open"),
+        F.lit(True).alias("leads"),
     )
     for shift in range(block_bits, _ID_BITS, block_bits):
         runs = _join_neighbours(runs, F.shiftright("first_id", shift))
@@ -31,27 +32,30 @@ def equal_runs(rows: DataFrame, id_column: str, block_bits: int = BLOCK_BITS) ->
 
 
 def _join_neighbours(runs: DataFrame, block: Column) -> DataFrame:
-    """Join the equal open neighbours of each block. Closed runs pass through alone, and closed single rows drop out."""
+    """Join the equal neighbours among each block's `open` runs. Closed runs pass through, and closed single rows go.
+
+    Only a run that `leads` its earlier, narrower block directly follows the open run before it.
+    """
     in_block = Window.partitionBy("open", "block").orderBy("first_id")
-    before, after = F.lag("shared").over(in_block), F.lead("shared").over(in_block)
+    shared, before, after = F.col("shared"), F.lag("shared").over(in_block), F.lead("shared").over(in_block)
     marked = runs.withColumn("block", F.when(F.col("open"), block).otherwise(F.col("first_id"))).withColumns(
         {
-            "starts": ~before.eqNullSafe(F.col("shared")),
-            "ends": ~after.eqNullSafe(F.col("shared")),
+            "continues": F.col("leads") & before.eqNullSafe(shared),
+            "is_continued": after.eqNullSafe(shared),
+            "is_first": before.isNull(),
             "at_edge": before.isNull() | after.isNull(),
         }
     )
-    is_single = F.col("starts") & F.col("ends") & (F.col("copies") == 1)
     return (
-        marked.where(F.col("at_edge") | ~is_single)
-        .withColumn("run", F.max(F.when(F.col("starts"), F.col("first_id"))).over(in_block))
+        marked.where(F.col("at_edge") | F.col("continues") | F.col("is_continued") | (F.col("copies") > 1))
+        .withColumn("run", F.max(F.when(~F.col("continues"), F.col("first_id"))).over(in_block))
         .groupBy("open", "block", "run", "shared")
-        .agg(F.max("last_id").alias("last_id"), F.sum("copies").alias("copies"), F.max("at_edge").alias("at_edge"))
-        .select(
-            F.col("run").alias("first_id"),
-            "last_id",
-            "copies",
-            "shared",
-            (F.col("open") & F.col("at_edge")).alias("open"),
+        .agg(
+            F.max("last_id").alias("last_id"),
+            F.sum("copies").alias("copies"),
+            F.bool_or("is_first").alias("leads"),
+            F.bool_or("at_edge").alias("at_edge"),
         )
+        .withColumns({"first_id": F.col("run"), "open": F.col("open") & F.col("at_edge")})
+        .select(*runs.columns)
     )

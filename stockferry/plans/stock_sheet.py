@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import first_present, total
-from stockferry.operators.joins import missing_rows
+from stockferry.operators.joins import missing_groups
 from stockferry.plans.change_set import ChangeSet, with_reason
 from stockferry.schemas import INVENTORY, PRODUCTS
 from stockferry.sources.sheets import typed_lines
@@ -40,7 +40,7 @@ def plan_sheet_products(stock: DataFrame, stored: DataFrame, unit_id: int, categ
         "image_url": F.lit(""),
         "unit_id": F.lit(unit_id),
     }
-    pending = with_reason(missing_rows(stock, "code", stored, "item_no"))
+    pending = with_reason(missing_groups(stock, "code", stored, "item_no"))
     return ChangeSet("sheet_products", PRODUCTS, stock, pending, values)
 
 

@@ -15,6 +15,7 @@ from stockferry.sources.folders import VersionedFolder, readable_paths
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",

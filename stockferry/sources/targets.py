@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from stockferry.operators.shaping import conform
 from stockferry.schemas import TARGET
+from stockferry.sources.databases import ParquetDatabase
 from stockferry.sources.jdbc import JdbcDatabase
 from stockferry.sources.tables import FileTable
 
@@ -55,6 +57,12 @@ class FileTarget(Target):
         self.path = path.rstrip("/")
         self._seeds = seeds or {}
 
+    @classmethod
+    def over(cls, database: ParquetDatabase, schemas: Mapping[str, StructType] = TARGET) -> FileTarget:
+        """A target that starts from the database's Parquet tables and keeps its changes in folders beside them."""
+        seeds = {table: partial(database.read, table) for table in database.table_names()}
+        return cls(database.spark, database.path, schemas, seeds)
+
     def table(self, name: str) -> FileTable:
         """The table itself, for jobs that rewrite it."""
         return FileTable(self.spark, f"{self.path}/{name}", self.schemas[name], self._seeds.get(name))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import lookup_join, missing_groups
 from stockferry.operators.running import max_so_far, running_by_key, sum_so_far
 from stockferry.operators.shaping import conform
 from stockferry.reports.items import has_status, received_per_item
@@ -99,7 +99,7 @@ class OversoldAlerts(_ItemAlerts):
             .where(F.col("shipped") > F.col("received"))
             .groupBy("item_no", "received")
             .agg(F.min("id").alias("shipment_id"), F.min_by("shipped", "id").alias("shipped"))
-            .join(self.alerts.read(), "item_no", "left_anti")
         )
+        alerts = missing_groups(oversold, "item_no", self.alerts.read(), "item_no")
         items = batch.groupBy("item_no").agg(F.sum("quantity").alias("shipped_in_batch"))
-        return oversold, items.join(state, "item_no", "left").withColumn("shipped", shipped)
+        return alerts, items.join(state, "item_no", "left").withColumn("shipped", shipped)
