@@ -149,31 +149,28 @@ def _candidates(legacy: DataFrame, records: DataFrame) -> DataFrame:
 
 def _compared(candidates: DataFrame, records: DataFrame) -> DataFrame:
     """How each field of a pair compares, and its `rarity`: minus the log of the strangers expected to agree as well."""
-    holders = {field: _holders(records, field) for field in FIELDS}
-    spellings = holders["name"].select(F.explode(F.array_distinct(slip_signatures("name"))).alias("signature"))
-    population, close_names, *coincidences = concurrently(
-        records.sparkSession,
-        [
-            lambda: max(records.count(), 1),
-            spellings.groupBy("signature").count().where(F.col("count") > 1).count,
-            *(partial(_coincidence, counts) for counts in holders.values()),
-        ],
-    )
-    described = records.select("*", "theirs.*")
-    levels, rarity = [], F.lit(-math.log(population))
-    for field, coincidence in zip(FIELDS, coincidences, strict=True):
-        described = lookup_join(described, holders[field].withColumnRenamed("count", f"{field}_holders"), field)
-        mine, theirs = F.col("mine")[field], F.col("theirs")[field]
-        level, strangers = F.when(mine == theirs, "same"), F.col(f"{field}_holders") - 1 + coincidence
-        if "close" in PRIOR_RATES[field]:
-            level = level.when(F.arrays_overlap(slip_signatures(mine), slip_signatures(theirs)), "close")
-            strangers += F.when(mine != theirs, 2 * close_names / population).otherwise(0.0)
-        rarity += F.when(level.isNotNull(), F.log(population / strangers)).otherwise(0.0)
-        levels.append(level.when(mine != theirs, "differs").otherwise("missing").alias(f"{field}_match"))
-    pairs = lookup_join(candidates, described, "target_id", "inner")
+    holders = {(field, "same"): _holders(records, field) for field in FIELDS}
+    holders["name", "close"] = _close_holders(holders["name", "same"])
+    population = max(records.count(), 1)
+    weights = concurrently(records.sparkSession, [partial(_weights, counts, population) for counts in holders.values()])
+
+    described, rarity = records.select("*", "theirs.*"), F.lit(-math.log(population))
+    for (field, level), weighted in zip(holders, weights, strict=True):
+        described = lookup_join(described, weighted.withColumnRenamed("weight", f"{field}_{level}"), field)
+        rarity += F.when(F.col(f"{field}_match") == level, F.col(f"{field}_{level}")).otherwise(0.0)
+    levels = {f"{field}_match": _agreement(field) for field in FIELDS}
+    pairs = lookup_join(candidates, described, "target_id", "inner").withColumns(levels)
     return pairs.select("client", "target_id", "target_name", *levels, rarity.alias("rarity"))
 
 
+def _agreement(field: str) -> Column:
+    mine, theirs = F.col("mine")[field], F.col("theirs")[field]
+    level = F.when(mine == theirs, "same")
+    if "close" in PRIOR_RATES[field]:
+        level = level.when(F.arrays_overlap(slip_signatures(mine), slip_signatures(theirs)), "close")
+    return level.when(mine != theirs, "differs").otherwise("missing")
+
+
 def _holders(records: DataFrame, field: str) -> DataFrame:
     """The `count` of target clients with each value. Rows that also agree on another field are one client."""
     other = "address" if field == "name" else "name"
@@ -181,10 +178,23 @@ def _holders(records: DataFrame, field: str) -> DataFrame:
     return with_value.groupBy(field).agg(F.greatest(F.count_distinct(other), F.lit(1)).alias("count"))
 
 
-def _coincidence(counts: DataFrame) -> float:
-    """How many other clients can be expected to have a value that only one is known to have (Good and Turing)."""
-    once, twice = counts.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    return min((2 * twice + 1) / (once + 1), 1.0)
+def _close_holders(names: DataFrame) -> DataFrame:
+    """The `count` of target clients in the largest family of spellings that each name belongs to."""
+    spellings = names.withColumn("signature", F.explode(F.array_distinct(slip_signatures("name"))))
+    families = spellings.groupBy("signature").agg(F.sum("count").alias("family"))
+    in_families = lookup_join(spellings, families.hint("merge"), "signature", "inner")
+    return in_families.groupBy("name").agg(F.max("family").alias("count"))
+
+
+def _weights(holders: DataFrame, population: int) -> DataFrame:
+    """The `weight` of agreeing on each value: minus the log of the share of strangers who have it too.
+
+    Strangers are the value's other holders, plus those expected even for a value seen once (Good and Turing).
+    """
+    holders = stash(holders)
+    once, twice = holders.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
+    strangers = F.col("count") - 1 + min((2 * twice + 1) / (once + 1), 1.0)
+    return holders.withColumn("weight", F.log(population / strangers)).drop("count")
 
 
 def _likeliest(pairs: DataFrame, model: LinkModel) -> DataFrame:

@@ -55,8 +55,14 @@ class Loader:
         schema = self.target.schemas[change.table]
         is_sound = F.col("reason").isNull()
         if "id" in schema.names:
-            last_id = self.target.last_id(change.table)
-            pending, appended, rejected = number_rows(change.pending, change.order, NEW_ID, last_id, is_sound)
+            last_id, (pending, appended, rejected) = concurrently(
+                self.target.spark,
+                [
+                    lambda: self.target.last_id(change.table),
+                    lambda: number_rows(change.pending, change.order, NEW_ID, where=is_sound),
+                ],
+            )
+            pending = pending.withColumn(NEW_ID, F.col(NEW_ID) + last_id)
         else:
             pending = pin(change.pending)
             appended, rejected = pending.agg(F.count_if(is_sound), F.count("reason")).first()

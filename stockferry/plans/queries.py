@@ -14,9 +14,10 @@ from stockferry.functions.literals import sql_literal
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import slug, strip
 from stockferry.operators import joins
-from stockferry.operators.lookups import attach_id, remap
+from stockferry.operators.lookups import remap
 from stockferry.operators.shaping import union_all
 from stockferry.plans import catalog, parties, receipts, shipments
+from stockferry.plans.documents import with_header_id
 from stockferry.plans.stock_sheet import consolidate
 from stockferry.schemas import CATEGORIES, CLIENTS, INVENTORY, PRODUCERS, PRODUCTS, RECEIPT_HEADERS, UNITS, VARIANT_TARGET
 from stockferry.sources.snapshot import RUN_TIME, Snapshot
@@ -139,7 +140,7 @@ def attach_parent_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt with the id of its stored header, if it has one."""
     snapshot = Snapshot(spark, data_dir)
     bills = snapshot.source.receipts.select("id", receipts.bill_code().alias("bill_code"))
-    return attach_id(bills, "bill_code", snapshot.stored(RECEIPT_HEADERS), "bill_code", "batch_entry_id")
+    return with_header_id(bills, F.col("bill_code"), snapshot.stored(RECEIPT_HEADERS), "bill_code", "batch_entry_id")
 
 
 def remap_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from stockferry.functions.aggregates import first_present, total
 from stockferry.functions.codes import document_code, document_source_id
 from stockferry.functions.numbers import line_total
 from stockferry.operators.joins import distinct_keys, lookup_join, missing_rows, salted_join
-from stockferry.operators.lookups import attach_id, remap
+from stockferry.operators.lookups import remap
 from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, with_reason
+from stockferry.plans.documents import with_header_id, without_header
 from stockferry.schemas import INVENTORY, RECEIPT_DETAILS, RECEIPT_HEADERS
 
 
@@ -27,7 +28,7 @@ def bill_total() -> Column:
 
 def unbilled_receipts(receipts: DataFrame, headers: DataFrame) -> DataFrame:
     """The receipts that have no header yet, including those that cannot get one for lack of a product."""
-    return missing_rows(receipts, bill_code(), headers, "bill_code")
+    return without_header(receipts, bill_code(), headers, "bill_code")
 
 
 def plan_receipt_headers(receipts: DataFrame, stored: DataFrame, producers: DataFrame) -> ChangeSet:
@@ -44,7 +45,7 @@ def plan_receipt_headers(receipts: DataFrame, stored: DataFrame, producers: Data
 
 def plan_receipt_details(receipts: DataFrame, stored: DataFrame, headers: DataFrame) -> ChangeSet:
     """One detail per receipt whose header, old or new, has none yet."""
-    linked = attach_id(receipts, bill_code(), headers, "bill_code", "batch_entry_id")
+    linked = with_header_id(receipts, bill_code(), headers, "bill_code", "batch_entry_id")
     pending = missing_rows(linked, "batch_entry_id", stored, "batch_entry_id")
     pending = with_reason(pending, no_header=F.col("batch_entry_id").isNull())
     values = {"product_id": F.col("product"), "sale_price": F.lit(None)}

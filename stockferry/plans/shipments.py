@@ -11,6 +11,7 @@ from stockferry.operators.joins import missing_rows
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, with_reason
+from stockferry.plans.documents import with_header_id, without_header
 from stockferry.schemas import SHIPMENT_DETAILS, SHIPMENT_HEADERS
 
 # The legacy system knew a single store.
@@ -24,7 +25,7 @@ def batch_code() -> Column:
 
 def plan_shipment_headers(shipments: DataFrame, stored: DataFrame) -> ChangeSet:
     """One header per shipment whose status the target has an id for."""
-    pending = missing_rows(shipments, batch_code(), stored, "batch_code")
+    pending = without_header(shipments, batch_code(), stored, "batch_code")
     pending = with_reason(
         pending.withColumn("shipping_status_id", status_id("shipping_status")),
         null_key=F.col("item_no").isNull(),
@@ -44,7 +45,7 @@ def plan_shipment_details(
     shipments: DataFrame, stored: DataFrame, headers: DataFrame, inventory: DataFrame
 ) -> ChangeSet:
     """One detail per shipment whose header has none yet, pointing at the oldest inventory row of its item."""
-    linked = attach_id(shipments, batch_code(), headers, "batch_code", "shipping_id")
+    linked = with_header_id(shipments, batch_code(), headers, "batch_code", "shipping_id")
     pending = missing_rows(linked, "shipping_id", stored, "shipping_id")
     pending = with_reason(
         attach_id(pending, "item_no", inventory, "product_id", "shipping_product_id", hot_keys(shipments, "item_no")),

@@ -85,8 +85,7 @@ def test_a_second_run_doubles_only_sheet_inventory(migrated):
     second = migrate(snapshot.source, target, snapshot["stock_sheet"], RUN_TIME, snapshot.work_dir, movements=True)
     still_rejected = quarantined(snapshot, second)
     # The first run's sheet has stocked some items whose shipments it had to reject; these now get their details.
-    ((cause, resolved),) = (predicted - still_rejected).items()
-    assert cause == ("shipment_details", "no_inventory")
+    resolved = (predicted - still_rejected)["shipment_details", "no_inventory"]
     assert still_rejected <= predicted
     appended = {load.step: load.appended for load in second if load.appended}
     assert appended == {"sheet_inventory": first[-1].appended, "shipment_details": resolved}
