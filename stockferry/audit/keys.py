@@ -7,19 +7,39 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockferry.functions.aggregates import total
 from stockferry.functions.text import as_column, slug, strip
 from stockferry.operators.duplicates import duplicate_rows
-from stockferry.operators.joins import missing_groups
+from stockferry.operators.joins import distinct_keys
 from stockferry.operators.shaping import union_all
 
 
+def _reference_counts(children: DataFrame, reference: Column | str, parents: DataFrame, key: Column | str) -> DataFrame:
+    used = children.groupBy(as_column(reference).alias("value")).agg(F.count("*").alias("row_count"))
+    held = distinct_keys(parents, key, "parent")
+    dangles = F.col("value").isNotNull() & F.col("parent").isNull()
+    return used.join(held, F.col("value") == F.col("parent"), "left").withColumn("dangles", dangles)
+
+
 def orphans(children: DataFrame, reference: Column | str, parents: DataFrame, key: Column | str) -> DataFrame:
     """Each non-null reference that no parent has as its key, as `missing_value`, with its `row_count`."""
-    used = children.groupBy(as_column(reference).alias("value")).agg(F.count("*").alias("row_count"))
-    missing = missing_groups(used.where(F.col("value").isNotNull()), "value", parents, key)
+    missing = _reference_counts(children, reference, parents, key).where("dangles")
     return missing.select(F.col("value").cast("string").alias("missing_value"), "row_count")
 
 
+def reference_integrity(
+    children: DataFrame, reference: Column | str, parents: DataFrame, key: Column | str
+) -> DataFrame:
+    """One row: the children's `row_count`, their `null_rows` and `dangling_rows`, and `is_intact` if none dangles."""
+    rows = F.col("row_count")
+    figures = _reference_counts(children, reference, parents, key).agg(
+        total(rows).alias("row_count"),
+        total(F.when(F.col("value").isNull(), rows)).alias("null_rows"),
+        total(F.when(F.col("dangles"), rows)).alias("dangling_rows"),
+    )
+    return figures.withColumn("is_intact", F.col("dangling_rows") == 0)
+
+
 def key_presence(places: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Each non-empty value of the one-column frames in `places`, with a flag per place for whether it occurs there."""
     sightings = union_all(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from stockferry.functions.text import empty_to_null, strip
 from stockferry.operators.duplicates import key_uniqueness
 from stockferry.operators.shaping import union_all
 from stockferry.plans.receipts import bill_code
-from stockferry.schemas import CLIENTS, PRODUCERS, PRODUCTS, RECEIPT_HEADERS
+from stockferry.schemas import CATEGORIES, CLIENTS, INVENTORY, PRODUCERS, PRODUCTS, RECEIPT_HEADERS, UNITS
 from stockferry.sources.csv_files import export_table
 from stockferry.sources.snapshot import Snapshot
 from stockferry.sources.tables import save_table
@@ -72,9 +74,24 @@ def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         "old_product_entry.product": (source.receipts, strip("product"), source.products, strip("item_no")),
         "old_shipping.item_no": (source.shipments, strip("item_no"), source.products, strip("item_no")),
     }
-    return union_all(
-        keys.orphans(*reference).select(F.lit(name).alias("child_column"), "*") for name, reference in references.items()
-    )
+    return _per_reference(keys.orphans, references)
+
+
+def check_target_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the target's foreign keys still resolves after earlier runs and hand edits."""
+    stored = Snapshot(spark, data_dir).stored
+    references = {
+        "new_product.unit_id": (stored(PRODUCTS), "unit_id", stored(UNITS), "id"),
+        "new_product.category_id": (stored(PRODUCTS), "category_id", stored(CATEGORIES), "id"),
+        "new_batch_entry.producer_id": (stored(RECEIPT_HEADERS), "producer_id", stored(PRODUCERS), "id"),
+        "new_inventory.product_id": (stored(INVENTORY), "product_id", stored(PRODUCTS), "item_no"),
+    }
+    return _per_reference(keys.reference_integrity, references)
+
+
+def _per_reference(check: Callable[..., DataFrame], references: Mapping[str, tuple]) -> DataFrame:
+    results = {name: check(*reference) for name, reference in references.items()}
+    return union_all(rows.select(F.lit(name).alias("child_column"), "*") for name, rows in results.items())
 
 
 def compare_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +147,15 @@ def reconcile_bill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.bill_differences(snapshot.source.receipts, snapshot.stored(RECEIPT_HEADERS))
 
 
+def reconcile_bill_producers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored headers that would pay another producer than the legacy receipt names."""
+    snapshot = Snapshot(spark, data_dir)
+    source, stored = snapshot.source, snapshot.stored
+    return reconciliation.producer_differences(
+        source.receipts, stored(RECEIPT_HEADERS), source.producers, stored(PRODUCERS)
+    )
+
+
 def estimate_pending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a key sketch per load and side, and estimate from these how many keys each load has yet to add."""
     snapshot = Snapshot(spark, data_dir)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
+from stockferry.operators.joins import lookup_join
+from stockferry.operators.skew import hot_keys
 from stockferry.plans.catalog import product_texts
 from stockferry.plans.receipts import bill_code, bill_total
 
@@ -35,8 +37,8 @@ def product_differences(products: DataFrame, stored: DataFrame) -> DataFrame:
         F.when(paired, ~F.col("source")[field].eqNullSafe(F.col("target")[field])).alias(flag)
         for field, flag in _FLAGS.items()
     )
-    sides = per_item(products.withColumns(product_texts()), "source").join(per_item(stored, "target"), "item_no", "full")
-    return sides.select(
+    source, target = per_item(products.withColumns(product_texts()), "source"), per_item(stored, "target")
+    return source.join(target, "item_no", "full").select(
         "item_no", source_rows.alias("source_rows"), target_rows.alias("target_rows"), status.alias("status"), *flags
     )
 
@@ -55,6 +57,30 @@ def bill_differences(receipts: DataFrame, headers: DataFrame) -> DataFrame:
     )
     return (
         expected.join(stored, "bill_code", "full")
-        .select("bill_code", status.alias("status"), or_zero("headers").alias("headers"), "source_total", "target_total")
+        .withColumns({"status": status, "headers": or_zero("headers")})
+        .select("bill_code", "status", "headers", "source_total", "target_total")
         .where(F.col("status").isNotNull())
     )
+
+
+def producer_differences(
+    receipts: DataFrame, headers: DataFrame, producers: DataFrame, stored_producers: DataFrame
+) -> DataFrame:
+    """The headers that name another producer than their receipt does. Any id with the same stripped name is right.
+
+    The `status` tells whether the target `added` a producer or `lost` it, whether an id is `unresolved` on either
+    side, or whether the name `differs`.
+    """
+    bills = receipts.select(bill_code().alias("bill_code"), "producer")
+    stored = headers.select(F.col("id").alias("header_id"), "bill_code", "producer_id")
+    legacy_names = producers.select(F.col("id").alias("producer"), strip("producer_name").alias("source_name"))
+    target_names = stored_producers.select(F.col("id").alias("producer_id"), strip("name").alias("target_name"))
+    named = lookup_join(stored.join(bills, "bill_code"), legacy_names, "producer", hot=hot_keys(receipts, "producer"))
+    named = lookup_join(named, target_names, "producer_id", hot=hot_keys(headers, "producer_id"))
+
+    in_source, in_target = F.col("producer").isNotNull(), F.col("producer_id").isNotNull()
+    agrees = F.col("source_name") == F.col("target_name")
+    status = F.when(~in_source, "added").when(~in_target, "lost").when(~agrees, "differs").otherwise("unresolved")
+    return named.where((in_source | in_target) & ~agrees.eqNullSafe(True)).select(
+        "header_id", "bill_code", "producer", "source_name", "producer_id", "target_name", status.alias("status")
+    )

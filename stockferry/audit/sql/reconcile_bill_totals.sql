@@ -1,5 +1,6 @@
 WITH bills AS (
-    SELECT id, id || '__' || product AS bill_code, (cost_price::DECIMAL(19, 2) * quantity)::DECIMAL(37, 5) AS source_total
+    SELECT id, id || '__' || product AS bill_code,
+           (cost_price::DECIMAL(19, 2) * quantity)::DECIMAL(37, 5) AS source_total
     FROM old_product_entry WHERE product IS NOT NULL
 ),
 stored AS (SELECT bill_code, count(*) AS n, sum(bill_total) AS target_total FROM new_batch_entry GROUP BY bill_code)

@@ -13,14 +13,14 @@ from stockferry.functions.clock import audit_values
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
 from stockferry.maintenance.merging import differs_from, update_where, with_inserted
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import salted_join
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.numbering import number_rows
 from stockferry.operators.shaping import conform, union_all
 from stockferry.plans.receipts import bill_code, unbilled_receipts
 from stockferry.plans.stock_sheet import consolidate
 from stockferry.runtime import pin
-from stockferry.schemas import INVENTORY, QUANTITY, RECEIPT_HEADERS, TEXT, columns
+from stockferry.schemas import INVENTORY, QUANTITY, RECEIPT_HEADERS, SHIPMENT_DETAILS, TEXT, columns
 from stockferry.sources.tables import FileTable
 from stockferry.sources.targets import FileTarget, highest_id
 
@@ -98,7 +98,7 @@ def collapse_duplicates(target: FileTarget, run_time: datetime, id_map_path: str
     """Merge the inventory rows of each stripped item number into its oldest; return them with their `merged_rows`.
 
     Quantities add up, the price is the latest one above 0 and the area the first given. The table at `id_map_path`
-    gains a `removed_id` and `surviving_id` for every row that goes, for redirecting what referred to it.
+    gains a `removed_id` and `surviving_id` for every row that goes, and shipment details are redirected accordingly.
     """
     table = target.table(INVENTORY)
     stored = table.read().withColumn("item", strip("product_id"))
@@ -117,12 +117,20 @@ def collapse_duplicates(target: FileTarget, run_time: datetime, id_map_path: str
     )
 
     moves = (
-        lookup_join(stored, survivors.select("item", F.col("id").alias("surviving_id")), "item")
+        salted_join(stored, survivors.select("item", F.col("id").alias("surviving_id")), "item")
         .where(F.col("id") != F.col("surviving_id"))
         .select(F.col("id").alias("removed_id"), "surviving_id")
     )
     id_map = FileTable(target.spark, id_map_path, moves.schema)
     id_map.append(moves.join(id_map.read(), moves.columns, "left_anti"))
+    _redirect_shipments(target.table(SHIPMENT_DETAILS), moves, run_time)
 
     values = {name: F.col("combined")[name] for name in ("product_id", "quantity", "selling_price", "area")}
     return table.replace(update_where(survivors, table.schema, differs_from(values), values, run_time, "merged_rows"))
+
+
+def _redirect_shipments(details: FileTable, moves: DataFrame, run_time: datetime) -> None:
+    linked = salted_join(details.read(), moves.toDF("shipping_product_id", "surviving_id"), "shipping_product_id")
+    is_moved, values = F.col("surviving_id").isNotNull(), {"shipping_product_id": F.col("surviving_id")}
+    if not linked.where(is_moved).isEmpty():
+        details.replace(update_where(linked, details.schema, is_moved, values, run_time))

@@ -1,5 +1,7 @@
 WITH counted AS (SELECT * FROM ($group_sum) JOIN ($group_first) USING (code)),
-stock AS (SELECT *, CASE WHEN id = min(id) OVER (PARTITION BY product_id) THEN product_id END AS code FROM new_inventory),
+stock AS (
+    SELECT *, CASE WHEN id = min(id) OVER (PARTITION BY product_id) THEN product_id END AS code FROM new_inventory
+),
 merged AS (
     SELECT product_id, id, version, last_updated, coalesce(c.quantity, i.quantity) AS new_quantity,
            coalesce(c.selling_price, i.selling_price) AS new_price, coalesce(c.area, i.area) AS new_area,

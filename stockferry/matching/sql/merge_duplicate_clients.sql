@@ -14,7 +14,8 @@ votes AS (
 SELECT match_key, first(name ORDER BY for_name DESC, name) AS name,
        first(address ORDER BY for_address DESC, address) AS address,
        first(description ORDER BY for_description DESC, description) AS description, count(*) AS source_rows,
-       EXISTS (FROM old_producer WHERE regexp_replace(lower(nfc_normalize(producer_name)), $blank_run, '', 'g') = match_key)
+       EXISTS (FROM old_producer
+               WHERE regexp_replace(lower(nfc_normalize(producer_name)), $blank_run, '', 'g') = match_key)
            AS is_producer
 FROM votes
 GROUP BY match_key

@@ -56,7 +56,8 @@ def predict_rejects(source: LegacySource, target: Target) -> DataFrame:
     receipt_headers = plan_receipt_headers(source.receipts, target.read(RECEIPT_HEADERS), producer_ids)
     headless = stash(receipt_headers.rejects().select("id", "reason"))
     received = source.receipts.join(headless, "id", "left_anti").select(F.col("product").alias("product_id"))
-    stocked = union_all(rows.select("product_id") for rows in (received, *map(target.read, (RECEIPT_DETAILS, INVENTORY))))
+    held = (target.read(table).select("product_id") for table in (RECEIPT_DETAILS, INVENTORY))
+    stocked = union_all([received, *held])
 
     shipment_headers = plan_shipment_headers(source.shipments, target.read(SHIPMENT_HEADERS))
     shipment_details = plan_shipment_details(

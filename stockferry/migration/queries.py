@@ -24,7 +24,6 @@ from stockferry.plans.receipts import bill_code, enriched, unbilled_receipts
 from stockferry.plans.stock_sheet import consolidate
 from stockferry.runtime import pin
 from stockferry.schemas import (
-    AUDIT,
     CATEGORIES,
     PRODUCERS,
     PRODUCTS,

@@ -8,7 +8,8 @@ WITH categories AS (
     ORDER BY id
 )
 SELECT trim(item_no, $blanks) AS item_no, p.name, c.name AS category_name, c.code AS category_code,
-       trim(coalesce(u.name, (SELECT name FROM new_lookup WHERE kind = 'unit' AND code = 'none')), $blanks) AS unit_name,
+       trim(coalesce(u.name, (SELECT name FROM new_lookup WHERE kind = 'unit' AND code = 'none')), $blanks)
+           AS unit_name,
        is_new AS new_category
 FROM old_product p
 JOIN old_lookup o ON o.kind = 'category' AND o.id = p.category

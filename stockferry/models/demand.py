@@ -21,7 +21,7 @@ def forecast_demand(
     """The `forecast` and `actual` quantity per category for the `horizon` months after the training months.
 
     Growth and the seasons are learnt from all categories together. Each category has its own level, and departs from
-    the shared seasons only as far as its number of shipments supports. Later shipments supply `actual` and nothing else.
+    the shared seasons only as far as its number of shipments supports. Later shipments only supply `actual`.
     """
     month = (F.year("shipped_date") - first_month.year) * 12 + F.month("shipped_date") - first_month.month
     wanted = shipments.where((F.col("quantity") > 0) & month.between(0, training_months + horizon - 1))

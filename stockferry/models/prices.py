@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockferry.functions.sampling import drawn
 from stockferry.functions.text import strip
 from stockferry.operators.joins import lookup_join, salted_join
-from stockferry.reports.items import by_item
+from stockferry.reports.items import by_item, category_per_item
 from stockferry.runtime import stash
 
 # How many observations the broader group's markup is worth when it is blended with a narrower group's.
@@ -29,7 +29,7 @@ def propose_prices(receipts: DataFrame, products: DataFrame, held_out_share: flo
     training = rows.where(labelled & ~F.col("held_out"))
 
     observed = by_item(training, "product").agg(_summary(F.log(price.cast("double") / cost)).alias("of_item"))
-    listed = by_item(products, "item_no").agg(F.min("category").alias("category"))
+    listed = category_per_item(products)
     items = stash(observed.join(listed, "item_no", "full"))
     overall = F.lit(items.agg(_summary(F.col("of_item.median"))).first()[0].median or 0.0)
     categories = items.groupBy("category").agg(_summary(F.col("of_item.median")).alias("of_category"))

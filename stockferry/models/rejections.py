@@ -13,7 +13,7 @@ from stockferry.functions.aggregates import total
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
 from stockferry.operators.joins import lookup_join, salted_join
-from stockferry.reports.items import by_item, has_status
+from stockferry.reports.items import category_per_item, has_status
 from stockferry.runtime import stash
 
 # A category's rejection rate is blended with the overall one as if that came from this many shipments.
@@ -72,7 +72,7 @@ def _item_profiles(training: DataFrame, products: DataFrame, base_rate: float) -
         F.count_if("was_rejected").alias("rejections"),
         F.avg("log_price").alias("usual_price"),
     )
-    items = stash(shipped.join(by_item(products, "item_no").agg(F.min("category").alias("category")), "item_no", "full"))
+    items = stash(shipped.join(category_per_item(products), "item_no", "full"))
     rate = (total("rejections") + base_rate * RATE_PRIOR_SHIPMENTS) / (total("shipments") + RATE_PRIOR_SHIPMENTS)
     rates = items.groupBy("category").agg(rate.alias("category_rate"))
     return lookup_join(items, rates, "category").select("item_no", "usual_price", "category_rate")

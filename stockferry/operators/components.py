@@ -1,18 +1,25 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node moves into its neighbour with the smallest hash, and edges that become loops disappear. The
-graph shrinks by a constant factor on average whatever its shape, so a chain of n nodes takes about log n passes. A
-pass is one aggregate and two joins; no node's neighbours and no component are ever gathered in one place.
+In each pass every node moves into the node with the smallest hash that it is seen to be connected to, and edges that
+become loops disappear. A node's own edges are enough for the graph to shrink by a constant factor on average, so a
+chain of n nodes takes about log n passes. Each task also follows the paths within the chunk of edges it happens to
+hold, which saves most of the later passes. Edges are never grouped by node or component, so a hub costs nothing extra.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.operators.joins import lookup_join
 from stockferry.runtime import stash
 
+CHUNK_EDGES = 1_000_000
+
 
 def link_by_key(members: DataFrame, node: str, key: str) -> DataFrame:
     """Connect the nodes that share a key as a star, not pair by pair: each member `b` gets the smallest as `a`."""
@@ -20,12 +27,15 @@ def link_by_key(members: DataFrame, node: str, key: str) -> DataFrame:
     return lookup_join(members, hubs, key).withColumnRenamed(node, "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` linked to another by the edges (`a`, `b`) with the smallest node of its `component`."""
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """Label each `node` linked to another by the edges (`a`, `b`) with the smallest node of its `component`.
+
+    Nodes are 64-bit integers. A task holds at most about `chunk_edges` edges in memory.
+    """
     moves = []
     edges = stash(_simplified(edges))
     while not edges.isEmpty():
-        move = stash(_choose_leaders(edges, seed=len(moves)))
+        move = stash(_choose_leaders(edges, len(moves), chunk_edges))
         moves.append(move)
         edges = stash(_simplified(_follow(_follow(edges, "a", move), "b", move)))
     if not moves:
@@ -34,8 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # The last passes are the smallest, so composing from the back joins each large pass only once.
     leaders = moves.pop()
     for move in reversed(moves):
-        leaders = _follow(move, "leader", leaders)
-    leaders = stash(leaders)
+        leaders = stash(_follow(move, "leader", leaders))
     smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup_join(leaders, smallest, "leader", "inner").drop("leader")
 
@@ -50,13 +59,33 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(rank_a, rank_b).alias("rank"),
-    )
+def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    # Nested functions travel to the executors by value, so these need not have the package installed.
+    def contract(chunk: pa.Table) -> pa.RecordBatch:
+        a, b, rank_a, rank_b = (column.to_numpy() for column in chunk.columns)
+        ranks, first_seen, ends = np.unique(np.append(rank_a, rank_b), return_index=True, return_inverse=True)
+        nodes, root, ends = np.append(a, b)[first_seen], np.arange(len(ranks)), ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch({"node": nodes, "leader": nodes[root], "rank": ranks[root]})
+
+    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for start in range(0, len(batch), chunk_edges):
+                held.append(batch.slice(start, chunk_edges))
+                if sum(map(len, held)) >= chunk_edges:
+                    yield contract(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield contract(pa.Table.from_batches(held))
+
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
+    offers = ranked.mapInArrow(contract_chunks, "node bigint, leader bigint, rank bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 

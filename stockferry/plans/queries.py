@@ -19,7 +19,16 @@ from stockferry.operators.shaping import union_all
 from stockferry.plans import catalog, parties, receipts, shipments
 from stockferry.plans.documents import with_header_id
 from stockferry.plans.stock_sheet import consolidate
-from stockferry.schemas import CATEGORIES, CLIENTS, INVENTORY, PRODUCERS, PRODUCTS, RECEIPT_HEADERS, UNITS, VARIANT_TARGET
+from stockferry.schemas import (
+    CATEGORIES,
+    CLIENTS,
+    INVENTORY,
+    PRODUCERS,
+    PRODUCTS,
+    RECEIPT_HEADERS,
+    UNITS,
+    VARIANT_TARGET,
+)
 from stockferry.sources.snapshot import RUN_TIME, Snapshot
 
 
@@ -155,7 +164,8 @@ def remap_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     units = snapshot.stored(UNITS)
     ids = catalog.unit_ids(snapshot.source.units, units)
-    return remap(snapshot.source.products.select("item_no", "unit"), "unit", ids, "unit_id", catalog.default_unit(units))
+    products = snapshot.source.products.select("item_no", "unit")
+    return remap(products, "unit", ids, "unit_id", catalog.default_unit(units))
 
 
 def default_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,11 @@ def received_per_item(receipts: DataFrame) -> DataFrame:
     return by_item(receipts, "product").agg(total("quantity").alias("received"))
 
 
+def category_per_item(products: DataFrame) -> DataFrame:
+    """The legacy `category` of each item: the smallest that the catalogue gives it, else null."""
+    return by_item(products, "item_no").agg(F.min("category").alias("category"))
+
+
 def with_category(rows: DataFrame, item_column: str, products: DataFrame) -> DataFrame:
-    """Set the stripped `item_no` and add its legacy `category`: the smallest that the catalogue gives it, else null."""
-    categories = by_item(products, "item_no").agg(F.min("category").alias("category"))
-    return salted_join(rows.withColumn("item_no", strip(item_column)), categories, "item_no")
+    """Set `item_no` to the stripped `item_column` and add that item's `category`."""
+    return salted_join(rows.withColumn("item_no", strip(item_column)), category_per_item(products), "item_no")

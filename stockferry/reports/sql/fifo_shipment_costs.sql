@@ -5,7 +5,8 @@ WITH supply AS (
 ),
 demand AS (
     SELECT id, trim(item_no, $blanks) AS item, quantity,
-           sum(quantity) OVER (PARTITION BY item ORDER BY shipped_date NULLS LAST, id) AS upper, upper - quantity AS lower
+           sum(quantity) OVER (PARTITION BY item ORDER BY shipped_date NULLS LAST, id) AS upper,
+           upper - quantity AS lower
     FROM old_shipping WHERE shipping_status = 'accepted' AND quantity > 0 AND item_no IS NOT NULL
 ),
 taken AS (

@@ -8,7 +8,8 @@ WITH counts AS (
     )
     GROUP BY ALL
 ),
-books AS (SELECT trim(product_id, $blanks) AS item_no, coalesce(sum(quantity), 0) AS booked FROM new_inventory GROUP BY 1)
+books AS (SELECT trim(product_id, $blanks) AS item_no, coalesce(sum(quantity), 0) AS booked
+          FROM new_inventory GROUP BY 1)
 SELECT item_no, file_name, counted, booked, counted - booked AS difference,
        CASE WHEN counted IS NULL THEN 'not_counted' WHEN booked IS NULL THEN 'not_booked'
             WHEN counted > booked THEN 'surplus' WHEN counted < booked THEN 'short' ELSE 'equal' END AS status

@@ -44,7 +44,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame) -> DataFrame:
-    """Like `pin`, but as a Parquet table: later steps read only the columns they use and are planned by its true size."""
+    """Like `pin`, but as a Parquet table: later steps read only the columns they use and know its true size."""
     path = scratch_folder(rows.sparkSession, "stash")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,6 +13,7 @@ from stockferry.functions.text import empty_to_null
 from stockferry.operators.numbering import number_rows
 from stockferry.schemas import INTEGER, MONEY, QUANTITY, TEXT, columns
 from stockferry.sources.csv_files import DIALECT
+from stockferry.sources.tables import save_table
 
 PLAIN_HEADER = ("Code", "Area", "Particular", "Qty", "Rate")
 NUMBERED_HEADER = ("row_no", *PLAIN_HEADER)
@@ -59,6 +60,12 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return lines.select("row_no", *CELLS, _problem().alias("reason")).where(F.col("reason").isNotNull())
 
 
+def validate_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Store the faulty lines as the table at `quarantine_path`, and return all lines typed."""
+    save_table(faulty_lines(lines), quarantine_path)
+    return typed_lines(lines)
+
+
 def _raw_lines(lines: DataFrame) -> DataFrame:
     return lines.select("row_no", *(F.col(name).alias(name.lower()) for name in PLAIN_HEADER))
 

@@ -26,7 +26,7 @@ RUN_TIME = datetime(2024, 1, 1)
 LEGACY_PREFIX = "old_"
 TARGET_PREFIX = "new_"
 
-# For each table: the file that holds it, its `kind` if it shares the file, and the columns that the file names otherwise.
+# For each table: the file that holds it, its `kind` if it shares the file, and the columns to rename.
 _LEGACY_FILES = {
     "product_unit": ("old_lookup", "unit", {"name": "unit_name"}),
     "product_category": ("old_lookup", "category", {"name": "category_name"}),

@@ -11,7 +11,8 @@ FROM (
     UNION ALL SELECT 'old_client', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM old_client) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'old_product_entry', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM old_product_entry) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM old_product_entry)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'old_shipping', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM old_shipping) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )

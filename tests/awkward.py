@@ -7,33 +7,53 @@ needs escaping, and ids that are negative or far apart. All names, addresses and
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support import DEFAULT_MEMBERS
+from tests.support import DEFAULT_MEMBERS, EARLIER
 
-PADDING = ["", "", "", "", " ", "\t", "\r\n", "\xa0", "\u3000", "\x1f"]
+PADDING = ["", "", "", "", " ", "\t", "\r\n", "\xa0", "\N{IDEOGRAPHIC SPACE}", "\x1f"]
 TEXTS = [
-    *("", " ", "NULL", "nan", "None", "NA", "007", "#note", "a,b", "x);", "line\nbreak", "cr\ronly", "both\r\nends\r\n"),
-    *("kid's", "kid''s", "'''", '5" bag', '"', '""', '","', "back\\slash", "\\n", "tail\\", '\\"', "Écru 🎁", "\u2028"),
+    *("", " ", "NULL", "nan", "None", "NA", "007", "#note", "a,b", "x);"),
+    *("line\nbreak", "cr\ronly", "both\r\nends\r\n"),
+    *("kid's", "kid''s", "'''", '5" bag', '"', '""', '","'),
+    *("back\\slash", "\\n", "tail\\", '\\"', "Écru 🎁", "\N{LINE SEPARATOR}"),
 ]
 ITEMS = [*(f"BG-{number:03d}" for number in range(24)), "bg-001", "0042", "42", "A__1", "NA", ""]
-NAMES = ["Acme", "ACME", "Ac me", "Caf\xe9 Loom", "Cafe\u0301 Loom", "Wool  & Silk", "Wool-&-Silk", "wool & silk", "", " "]
-NAMES += ["O'Hara \\ Sons", "Мастерская", *(f"Shop {number}" for number in range(14))]
-STATUSES = ["accepted"] * 8 + ["pending", "rejected"] * 2 + ["Accepted", "pending ", "", "007", "9" * 18, "9" * 19, "4\n", "٣"]
-NUMBERS = ["1", "12", "12.00", " 7.5 ", "-3", "0", "2.125", "2.1255", "1,200", "12 pcs", "NaN", "1e3", "+4", ".5", "", " "]
-NUMBERS += ["9" * 12, "9" * 13, "5\n"]
+NAMES = [
+    *("Acme", "ACME", "Ac me", "Caf\xe9 Loom", "Cafe\N{COMBINING ACUTE ACCENT} Loom"),
+    *("Wool  & Silk", "Wool-&-Silk", "wool & silk", "", " ", "O'Hara \\ Sons", "Мастерская"),
+    *(f"Shop {number}" for number in range(14)),
+]
+PHONES = ["n/a", "12345", *(f"+999-555-01{n}" for n in range(9)), *(f"(999) 55501{n}" for n in range(30))]
+STATUSES = [
+    *["accepted"] * 8,
+    *["pending", "rejected"] * 2,
+    *("Accepted", "pending ", "", "007", "9" * 18, "9" * 19, "4\n", "\N{ARABIC-INDIC DIGIT THREE}"),
+]
+NUMBERS = [
+    *("1", "12", "12.00", " 7.5 ", "-3", "0", "2.125", "2.1255"),
+    *("1,200", "12 pcs", "NaN", "1e3", "+4", ".5", "", " ", "9" * 12, "9" * 13, "5\n"),
+]
 WORDS = "felt wool silk bag rug lamp red blue small large hand made in the hills with care".split()
-RUN_DAYS = [datetime(2023, 3, 6, 21), datetime(2023, 11, 20), datetime(2023, 11, 20, 23, 59, 59), datetime(2023, 11, 21)]
+DAYS = [date(2021, 1, 1) + timedelta(days=offset) for offset in (0, 7, 8, 29, 30, 365, 400, 730, 910, 911, 1010)]
+RUN_TIMES = [EARLIER, datetime(2023, 11, 20), datetime(2023, 11, 20, 23, 59, 59), datetime(2023, 11, 21)]
+SHEET_TIMES = [datetime(2021, 1, 8), datetime(2021, 1, 8, 23, 59), datetime(2022, 1, 1, 9)]
 
 
 class _Dice(random.Random):
     def maybe(self, value):
         return None if self.random() < 0.08 else value
 
+    def one_of(self, values):
+        return self.maybe(self.choice(values))
+
     def padded(self, text):
         return self.choice(PADDING) + text + self.choice(PADDING) if self.random() < 0.3 else text
 
     def text(self):
         return self.maybe(self.padded(self.choice(TEXTS)))
 
+    def texts(self, count):
+        return [self.text() for _ in range(count)]
+
     def item(self, hot_share=0.4):
         return ITEMS[0] if self.random() < hot_share else self.padded(self.choice(ITEMS))
 
@@ -41,26 +61,22 @@ class _Dice(random.Random):
         return self.padded(self.choice(NAMES))
 
     def price(self):
-        return self.maybe(self.choice(["0", "-1.50", "0.10", "2", "10", "10", "10", "12.34", "50", "999999999.99"]))
+        return self.one_of(["0", "-1.50", "0.10", "2", "10", "10", "10", "12.34", "50", "999999999.99"])
 
     def quantity(self):
-        return self.maybe(self.choice(["0", "-2", "0.001", "1", "1", "2", "2", "3", "7.125"]))
-
-    def ids(self, count):
-        step = [1] * 20 + [2, 70_000, 1 << 33, 1 << 50]
-        ids = [-(1 << 51)]
-        while len(ids) < count:
-            ids.append(ids[-1] + self.choice(step))
-        return ids
+        return self.one_of(["0", "-2", "0.001", "1", "1", "2", "2", "3", "7.125"])
 
     def audit(self):
-        return self.choice([0, 0, 0, 2]), self.choice(RUN_DAYS), self.choice(RUN_DAYS)
+        return self.choice([0, 0, 0, 2]), self.choice(RUN_TIMES), self.choice(RUN_TIMES)
 
     def with_repeats(self, rows):
         return [copy for row in rows for copy in [row] * self.choice([1] * 8 + [2, 4])]
 
     def numbered(self, rows):
-        numbered = [(row_id, *row) for row_id, row in zip(self.ids(len(rows)), rows)]
+        ids = [-(1 << 51)]
+        while len(ids) < len(rows):
+            ids.append(ids[-1] + self.choice([1] * 20 + [2, 70_000, 1 << 33, 1 << 50]))
+        numbered = [(row_id, *row) for row_id, row in zip(ids, rows)]
         self.shuffle(numbered)
         return numbered
 
@@ -72,71 +88,72 @@ def awkward_tables(seed):
 
 
 def _legacy(dice):
+    def product():
+        return dice.maybe(dice.item(0.1)), *dice.texts(3), dice.one_of(range(10)), dice.one_of(range(10))
+
+    def producer():
+        return dice.maybe(dice.name()), dice.text(), dice.one_of(PHONES), dice.text()
+
+    def receipt():
+        return dice.maybe(dice.item()), dice.one_of(suppliers), dice.price(), dice.price(), dice.quantity(), dice.text()
+
+    def shipment():
+        return dice.maybe(dice.item()), dice.one_of(STATUSES), dice.one_of(DAYS), dice.price(), dice.quantity()
+
     story = [dice.choice(WORDS) for _ in range(16)]
-    articles = [(f"LM-{n}", "Lamp", " ".join(story[: dice.randint(8, 16)]), dice.text(), 1, n % 9) for n in range(20)]
-    products = [
-        (dice.maybe(dice.item(0.1)), dice.text(), dice.text(), dice.text(), *(dice.maybe(dice.randint(0, 9)) for _ in "uc"))
-        for _ in range(36)
-    ]
-    phones = ["n/a", "12345", *(f"+999-555-01{n}" for n in range(9)), *(f"(999) 55501{n}" for n in range(30))]
-    producers = dice.numbered(
-        [(dice.maybe(dice.name()), dice.text(), dice.maybe(dice.choice(phones)), dice.text()) for _ in range(30)]
-    )
-    producer_ids = [row[0] for row in producers] + [producers[0][0]] * 15 + [404, 405]
-    receipts = [
-        (dice.maybe(dice.item()), dice.maybe(dice.choice(producer_ids)), dice.price(), dice.price(), dice.quantity(), dice.text())
-        for _ in range(260)
-    ]
-    days = [date(2021, 1, 1) + timedelta(days=offset) for offset in (0, 7, 8, 29, 30, 365, 400, 730, 910, 911, 1010)]
-    shipments = [
-        (dice.maybe(dice.item()), dice.maybe(dice.choice(STATUSES)), dice.maybe(dice.choice(days)), dice.price(), dice.quantity())
-        for _ in range(700)
-    ]
+    lookalikes = [(f"LM-{n}", "Lamp", " ".join(story[: dice.randint(8, 16)]), dice.text(), 1, n % 9) for n in range(20)]
+    products = [*(product() for _ in range(36)), *lookalikes, (None,) * 6, ("LONG", "x", "it's \\ " * 4000, "", 1, 1)]
+    producers = dice.numbered([producer() for _ in range(30)])
+    suppliers = [row[0] for row in producers] + [producers[0][0]] * 15 + [404, 405]
+    receipts = [receipt() for _ in range(260)] + [(None,) * 6] * 2
+    shipments = [shipment() for _ in range(700)]
     return {
         "old_lookup": [(n, kind, dice.name() if n else None) for n in range(8) for kind in ("unit", "category")],
-        "old_product": dice.with_repeats([*products, *articles, (None,) * 6, ("LONG", "x", "it's \\ " * 4000, "", 1, 1)]),
+        "old_product": dice.with_repeats(products),
         "old_producer": producers,
-        "old_client": dice.with_repeats([(dice.maybe(dice.name()), dice.text(), dice.text()) for _ in range(60)]),
-        "old_product_entry": dice.numbered(dice.with_repeats([*receipts, *[(None,) * 6] * 2])),
+        "old_client": dice.with_repeats([(dice.maybe(dice.name()), *dice.texts(2)) for _ in range(60)]),
+        "old_product_entry": dice.numbered(dice.with_repeats(receipts)),
         "old_shipping": dice.numbered(shipments),
     }
 
 
 def _sheets(dice):
     def line():
-        code = dice.choice([dice.item(), dice.item(), f"BG-{dice.randint(0, 1200):02d}"])
-        return dice.maybe(code), dice.text(), dice.text(), dice.maybe(dice.choice(NUMBERS)), dice.maybe(dice.choice(NUMBERS))
+        code = dice.one_of([dice.item(), dice.item(), f"BG-{dice.randint(0, 1200):02d}"])
+        return code, *dice.texts(2), dice.one_of(NUMBERS), dice.one_of(NUMBERS)
 
     files = [dice.with_repeats([line() for _ in range(25)]) for _ in range(6)]
     files += [files[0][::-1], [tuple(cell or None for cell in row) for row in files[1]], files[2] + files[2][:1]]
-    times = [datetime(2021, 1, 8), datetime(2021, 1, 8, 23, 59), datetime(2022, 1, 1, 9)]
-    lines = [(f"count_{9 - n}.csv", dice.choice(times), *row) for n, rows in enumerate(files) for row in rows]
+    lines = [(f"count_{9 - n}.csv", dice.choice(SHEET_TIMES), *row) for n, rows in enumerate(files) for row in rows]
     return dice.numbered(lines)
 
 
 def _target(dice, legacy):
-    def bill(receipt):
-        receipt_id, product, _, cost, _, quantity, _ = receipt
-        total = None if None in (cost, quantity) else dice.choice([f"{float(cost) * float(quantity):.5f}"] * 4 + [1, None])
-        code = dice.choice([f"{receipt_id}__{product}"] * 8 + [f"{receipt_id}__other", "BILL/7"])
-        return code, total, dice.maybe(dice.randint(0, 30)), *dice.audit()
+    def product(item, name, description, image_url, *_):
+        key = dice.padded(item), dice.one_of(range(1, 5))
+        return *key, dice.choice([description, dice.text()]), image_url, name, 1, *dice.audit()
+
+    def party(party_id, kind):
+        identity = party_id, kind, dice.name(), dice.one_of(["acme", "shop-1", f"p{party_id}"])
+        return *identity, *dice.texts(3), *dice.audit()
+
+    def bill(receipt_id, item, _producer, cost, _price, quantity, _location):
+        total = None
+        if None not in (cost, quantity):
+            total = dice.choice([f"{float(cost) * float(quantity):.5f}"] * 4 + [1, None])
+        code = dice.choice([f"{receipt_id}__{item}"] * 8 + [f"{receipt_id}__other", "BILL/7"])
+        return code, total, dice.one_of(range(31)), *dice.audit()
+
+    def stock():
+        return dice.item(0.3), dice.quantity(), dice.price(), dice.text(), "", *dice.audit()
 
     lookups = [(n + 10, kind, f"code-{n}", dice.padded(name)) for n, kind, name in legacy["old_lookup"][2:9]]
     lookups += [(n + 10, kind, code, name) for n, kind, code, name in lookups[:3]]
     migrated = [row for row in legacy["old_product"] if row[0] is not None and dice.random() < 0.4]
     return {
         "new_lookup": [*DEFAULT_MEMBERS, *lookups, (3, "unit", "None", "None")],
-        "new_product": [
-            (dice.padded(item), dice.maybe(dice.randint(1, 4)), dice.choice([text, dice.text()]), url, name, 1, *dice.audit())
-            for item, name, text, url, *_ in migrated
-        ],
-        "new_party": [
-            (n, kind, dice.name(), dice.maybe(dice.choice(["acme", "shop-1", f"p{n}"])), *(dice.text() for _ in "acd"), *dice.audit())
-            for n in range(-2, 20)
-            for kind in ("producer", "client")
-        ],
-        "new_batch_entry": dice.numbered(dice.with_repeats([bill(row) for row in legacy["old_product_entry"][:90]])),
-        "new_inventory": dice.numbered(
-            [(dice.item(0.3), dice.quantity(), dice.price(), dice.text(), "", *dice.audit()) for _ in range(36)]
-        ),
+        "new_product": [product(*row) for row in migrated],
+        "new_party": [party(n, kind) for n in range(-2, 20) for kind in ("producer", "client")],
+        "new_batch_entry": dice.numbered(dice.with_repeats([bill(*row) for row in legacy["old_product_entry"][:90]])),
+        "new_inventory": dice.numbered([stock() for _ in range(36)]),
     }

@@ -85,7 +85,10 @@ def test_pending_keys(spark, data_dir):
 
 
 def test_a_key_sketch_stays_small_and_may_be_empty(spark):
-    sides = [key_sketch(spark.range(size), "id").withColumn("side", F.lit(side)) for side, size in (("source", 10**6), ("target", 0))]
+    sides = [
+        key_sketch(spark.range(size), "id").withColumn("side", F.lit(side))
+        for side, size in (("source", 10**6), ("target", 0))
+    ]
     assert len(sides[0].first().sketch) < 70_000
     estimate = pending_keys(sides[0].union(sides[1]).withColumn("entity", F.lit("ids"))).first()
     assert estimate[1:] == pytest.approx((10**6, 0, 10**6, 10**6), rel=0.02)

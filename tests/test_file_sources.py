@@ -52,7 +52,9 @@ def test_rows_of_another_shape_are_refused(spark, tmp_path):
 
 
 def test_csv_dialect(spark, tmp_path):
-    folder = export_table(frame(spark, columns(a=TEXT, b=TEXT, c=TEXT, d=INTEGER), [(' a"b\\ ', None, "", 7)]), str(tmp_path))
+    folder = export_table(
+        frame(spark, columns(a=TEXT, b=TEXT, c=TEXT, d=INTEGER), [(' a"b\\ ', None, "", 7)]), str(tmp_path)
+    )
     assert [file.read_text() for file in Path(folder).glob("*.csv")] == ['"a","b","c","d"\n" a""b\\ ","","","7"\n']
 
 
@@ -113,7 +115,9 @@ def test_statements_that_cannot_be_applied_are_set_aside(spark, tmp_path):
 
 
 def test_sheet_cells_stay_text_and_problems_are_named(spark, tmp_path):
-    lines = ["row_no,Code,Area,Particular,Qty,Rate", '1,007,NA,"a, ""b""\nc", 2.5 ,', "2,,x,y,12 pcs,1", "3,A, , ,1,1.234"]
+    lines = [
+        "row_no,Code,Area,Particular,Qty,Rate", '1,007,NA,"a, ""b""\nc", 2.5 ,', "2,,x,y,12 pcs,1", "3,A, , ,1,1.234"
+    ]
     (tmp_path / "count.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     raw = read_sheets(spark, str(tmp_path))
     assert sorted(bag(typed_lines(raw))) == [
@@ -121,7 +125,9 @@ def test_sheet_cells_stay_text_and_problems_are_named(spark, tmp_path):
         (2, None, "x", "y", None, 1, "no_code"),
         (3, "A", " ", " ", 1, None, "bad_rate"),
     ]
-    assert set(bag(faulty_lines(raw), "qty", "rate", "reason")) == {("12 pcs", "1", "no_code"), ("1", "1.234", "bad_rate")}
+    assert set(bag(faulty_lines(raw), "qty", "rate", "reason")) == {
+        ("12 pcs", "1", "no_code"), ("1", "1.234", "bad_rate")
+    }
 
 
 @pytest.mark.parametrize("header", ["row_no,Code,Area,Particular,Qty", "row_no,Code,Area,Particular,Qty,Price"])
@@ -135,6 +141,8 @@ def test_a_sheet_without_a_declared_column_is_refused(spark, tmp_path, header):
 def test_sheets_without_line_numbers_are_ordered_by_file_and_position(spark, tmp_path, line_breaks):
     header = ["Rate", "Note", "Code", "Area", "Particular", "Qty"]
     for name, size in (("b", 300), ("a", 3)):
-        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(header), *(f"1,,{name}{n},,,1" for n in range(size))]))
+        (tmp_path / f"{name}.csv").write_text(
+            "\n".join([",".join(header), *(f"1,,{name}{n},,,1" for n in range(size))])
+        )
     lines = read_sheets(spark, str(tmp_path), header, line_breaks).orderBy("row_no").collect()
     assert [line.code for line in lines] == [f"a{n}" for n in range(3)] + [f"b{n}" for n in range(300)]

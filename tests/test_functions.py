@@ -106,7 +106,8 @@ def test_run_timestamp_ignores_time_zones(spark):
 def test_first_present_skips_nulls_and_total_defaults_to_zero(spark):
     rows = [(3, "A", "west", 3), (1, "A", None, 2), (2, "A", "", None), (4, "B", None, None)]
     lines = frame(spark, columns(line=INTEGER, code=TEXT, area=TEXT, qty=INTEGER), rows).repartition(3)
-    assert set(bag(lines.groupBy("code").agg(first_present("area", "line"), total("qty")))) == {("A", "", 5), ("B", None, 0)}
+    codes = lines.groupBy("code").agg(first_present("area", "line"), total("qty"))
+    assert set(bag(codes)) == {("A", "", 5), ("B", None, 0)}
 
 
 def test_multiset_digest_sees_repeats_and_cell_borders_but_not_order(spark):

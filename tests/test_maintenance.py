@@ -76,6 +76,15 @@ def test_collapsing_duplicates_conserves_stock_and_maps_removed_ids(spark, snaps
     assert bag(spark.read.parquet(*readable_paths(spark, str(tmp_path)))) == Counter(m for m in moves if m[0] != m[1])
 
 
+def test_shipments_follow_a_merged_inventory_row(spark, tmp_path):
+    tables = {"new_inventory": [(1, "A "), (2, "A")], "old_shipping": [(1, "A", "accepted")]}
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, **tables))
+    target = snapshot.working_target()
+    assert rehearsal(snapshot, target).shipments()[1].rows.first().shipping_product_id == 2
+    collapse_duplicates(target, LATER, f"{tmp_path}/ids")
+    assert list(bag(target.read(schemas.SHIPMENT_DETAILS), "shipping_product_id", "version")) == [(1, 1)]
+
+
 def test_history_gains_a_revision_only_when_details_change(spark, tmp_path):
     stored = frame(spark, TARGET[PRODUCERS], [(5, "Loom ", "loom", "Old Lane")])
     for address, run_time in (("New Lane ", RUN_TIME), ("New Lane", LATER), (None, LATER)):

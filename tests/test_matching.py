@@ -35,10 +35,11 @@ def edits(a, b):
     return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
+@pytest.mark.parametrize("chunk_edges", [1, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, chunk_edges):
     chain = random.Random(1).sample(range(-1000, 1000), 300)
     edges = [*zip(chain, chain[1:]), *((5000, n) for n in range(2000, 2300)), (7000, 7001), (7001, 7000)]
-    found = connected_components(frame(spark, columns(a=INTEGER, b=INTEGER), [*edges, (9000, 9000)]))
+    found = connected_components(frame(spark, columns(a=INTEGER, b=INTEGER), [*edges, (9000, 9000)]), chunk_edges)
     assert bag(found) == Counter((node, min(group)) for node, group in groups_of(edges).items())
 
 
@@ -94,9 +95,13 @@ def test_set_similarity_misses_no_pair(spark, threshold):
             kept = dice.sample(base, max(1, len(base) - dice.choice([0, 0, 1, 3])))
             sets[f"{variant}-{family}"] = {*kept, *dice.sample(range(900), dice.choice([0, 0, 1, 3]))}
     sets |= {"seven": set(range(1000, 1007)), "ten": set(range(1000, 1010))}
-    shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)}
+    shares = {
+        (a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)
+    }
     expected = Counter(
-        (a, b, float(share)) for (a, b), share in shares.items() if share >= threshold and min(len(sets[a]), len(sets[b])) >= 3
+        (a, b, float(share)) for (a, b), share in shares.items() if share >= threshold and min(
+            len(sets[a]), len(sets[b])
+        ) >= 3
     )
     rows = [(owner, element) for owner, elements in sets.items() for element in elements]
     assert bag(similar_sets(frame(spark, columns(owner=TEXT, element=INTEGER), rows * 2), threshold, 3)) == expected
@@ -119,7 +124,9 @@ def test_linkage_recovers_known_pairs_and_distrusts_common_values(spark):
 
     clients = [client(number) for number in range(900)]
     stored = [(number, *drifted(*clients[number])) for number in range(450)]
-    links = link_clients(frame(spark, LEGACY_CLIENT, [*clients, (None,)]), frame(spark, STORED_CLIENT, stored)).collect()
+    links = link_clients(
+        frame(spark, LEGACY_CLIENT, [*clients, (None,)]), frame(spark, STORED_CLIENT, stored)
+    ).collect()
     linked = {(link.name, link.address, link.description): link.target_id for link in links if link.is_match}
     right = {record for record, target in linked.items() if clients[target] == record}
     named = {record for record in clients[:450] if record[0] != "Walk-in"}

@@ -139,7 +139,9 @@ def relational_database(spark, path, tables, identity):
     types = {"string": "VARCHAR(99)", "timestamp_ntz": "TIMESTAMP", "decimal(37,5)": "DECIMAL(31,5)"}
     database = memory_database(spark)
     for name, (schema, rows) in tables.items():
-        declared = {field.name: types.get(field.dataType.simpleString(), field.dataType.simpleString()) for field in schema}
+        declared = {
+            field.name: types.get(field.dataType.simpleString(), field.dataType.simpleString()) for field in schema
+        }
         if identity and "id" in declared:
             declared["id"] += " GENERATED ALWAYS AS IDENTITY"
         database.execute(f"CREATE TABLE {name} ({', '.join(map(' '.join, declared.items()))})")
@@ -153,7 +155,9 @@ def test_database_to_database_stores_what_files_to_files_does(spark, tmp_path):
     relational_database(spark, tmp_path / "old.json", LEGACY, identity=False)
     in_database = JdbcTarget(relational_database(spark, tmp_path / "new.json", target_tables, identity=True))
     parquet_database(spark, tmp_path / "old", LEGACY)
-    in_files = FileTarget.over(parquet_database(spark, tmp_path / "new", {name: target_tables[name] for name in STORED}))
+    in_files = FileTarget.over(
+        parquet_database(spark, tmp_path / "new", {name: target_tables[name] for name in STORED})
+    )
     (tmp_path / "count.csv").write_text("Code,Area,Particular,Qty,Rate\n007,,Bell,2,10\n007,east,,3,12\n")
     for kind in ("", ".json"):
         places = {"source": f"old{kind}", "target": f"new{kind}", "sheet": "count.csv", "work-dir": f"work{kind}"}
@@ -187,7 +191,8 @@ def test_master_data_goes_to_the_variant_target(spark, tmp_path):
     assert bag(target.read(schemas.CLIENTS), "name", "is_producer") == Counter([("Acme", False)] * 2)
     assert target.read(schemas.PRODUCTS).first().date_created == datetime(2024, 5, 6, 7, 8, 9)
     receipts = spark.read.parquet(f"{tmp_path}/receipts")
-    assert set(bag(receipts, "batch_code", "new_producer_id", "product_name")) == {("11__A1", None, "Bag"), ("12__A1", 2, "Bag")}
+    matches = set(bag(receipts, "batch_code", "new_producer_id", "product_name"))
+    assert matches == {("11__A1", None, "Bag"), ("12__A1", 2, "Bag")}
 
 
 def test_a_sample_holds_whole_items(spark, small_dir):
@@ -198,7 +203,10 @@ def test_a_sample_holds_whole_items(spark, small_dir):
 
 def test_a_sample_is_repeatable_and_keeps_its_references(spark, awkward_dir, tmp_path):
     snapshot = Snapshot(spark, awkward_dir)
-    first, again, other = (write_sample(snapshot, f"{tmp_path}/{n}", 0.3, seed).source for n, seed in enumerate([1, 1, 2]))
+    first, again, other = (
+        write_sample(snapshot, f"{tmp_path}/{n}", 0.3, seed).source for n, seed in enumerate([1, 1, 2])
+    )
     assert bag(first.receipts) == bag(again.receipts) != bag(other.receipts)
-    assert set(bag(first.producers, "id")) == set(bag(first.receipts, "producer")) & set(bag(snapshot.source.producers, "id"))
+    known = set(bag(snapshot.source.producers, "id"))
+    assert set(bag(first.producers, "id")) == set(bag(first.receipts, "producer")) & known
     assert bag(first.units) == bag(snapshot.source.units)

@@ -33,8 +33,10 @@ def test_categories_beat_guessing_the_commonest(spark, medium_dir):
     assert 0.15 <= len(tested) / len(tested + learnt) <= 0.25
     assert not {row.item_no for row in tested} & {row.item_no for row in learnt}
     assert all(row.predicted in labels and 0 <= row.confidence <= 1 for row in rows)
-    assert len({((row.name or "").lower(), row.predicted) for row in rows}) == len({(row.name or "").lower() for row in rows})
-    assert sum(row.predicted != row.category for row in tested) <= 0.6 * sum(row.category != commonest for row in tested)
+    verdicts = {((row.name or "").lower(), row.predicted) for row in rows}
+    assert len(verdicts) == len(dict(verdicts))
+    errors = sum(row.predicted != row.category for row in tested)
+    assert errors <= 0.6 * sum(row.category != commonest for row in tested)
 
 
 def test_categories_need_a_labelled_row(spark, tmp_path):
@@ -65,7 +67,9 @@ def test_demand_beats_the_monthly_average(spark, data_root):
 
 def test_demand_follows_season_and_growth_and_ignores_the_future(spark):
     history = [(date(year, month, 5), month * 2 ** (year - 2021)) for year in (2021, 2022) for month in range(1, 13)]
-    rows = [(n, "A", None, day, None, quantity) for n, (day, quantity) in enumerate([*history, (date(2023, 1, 1), 999)])]
+    rows = [
+        (n, "A", None, day, None, quantity) for n, (day, quantity) in enumerate([*history, (date(2023, 1, 1), 999)])
+    ]
     products = frame(spark, LEGACY_PRODUCT, [{"item_no": "A", "category": 1}])
     forecast = forecast_demand(frame(spark, LEGACY_SHIPMENT, rows), products, date(2021, 1, 1), 24, horizon=2)
     assert sorted(map(tuple, forecast.collect())) == [
@@ -85,7 +89,9 @@ def test_rejections_are_ranked_above_acceptances(spark, medium_dir):
 def test_outcomes_of_test_rows_do_not_reach_the_rejection_model(spark, small_dir):
     source, test_from = Snapshot(spark, small_dir).source, date(2023, 7, 1)
     is_tested = (F.col("shipped_date") >= test_from) & (F.col("shipping_status") == "accepted")
-    flipped = source.shipments.withColumn("shipping_status", F.when(is_tested, "rejected").otherwise(F.col("shipping_status")))
+    flipped = source.shipments.withColumn(
+        "shipping_status", F.when(is_tested, "rejected").otherwise(F.col("shipping_status"))
+    )
     first, second = (
         dict(rejection_risk(shipments, source.products, test_from).select("id", "probability").collect())
         for shipments in (source.shipments, flipped)

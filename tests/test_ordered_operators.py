@@ -24,7 +24,9 @@ EVENTS = columns(id=INTEGER, key=TEXT, value=INTEGER)
 def events(seed, count=300):
     dice = random.Random(seed)
     keys = ["hot"] * 10 + [None] * 8 + list("abcdefgh")
-    return [(n, dice.choice(keys), dice.choice([None, dice.randint(-50, 50)])) for n in dice.sample(range(-500, 500), count)]
+    return [
+        (n, dice.choice(keys), dice.choice([None, dice.randint(-50, 50)])) for n in dice.sample(range(-500, 500), count)
+    ]
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -61,7 +63,9 @@ def test_running_measures_per_key(spark):
 def test_running_overall_in_falling_order(spark):
     rows = events(3)
     ranked = running_overall(frame(spark, EVENTS, rows), [F.desc("id")], {"place": count_so_far()})
-    assert dict(ranked.select("place", "id").collect()) == dict(enumerate(sorted((r[0] for r in rows), reverse=True), 1))
+    assert dict(ranked.select("place", "id").collect()) == dict(
+        enumerate(sorted((r[0] for r in rows), reverse=True), 1)
+    )
 
 
 def test_as_of_join_takes_the_latest_fact_at_or_before(spark):
@@ -87,7 +91,8 @@ def test_exact_percentiles(spark):
 @pytest.mark.parametrize("step", [1, 20_000, 1 << 31, 1 << 47])
 def test_runs_continue_across_blocks_of_ids(spark, step):
     dice = random.Random(step)
-    values = [value for _ in range(80) for value in [dice.choice("ab") * dice.randint(0, 1) or None] * dice.choice([1, 1, 2, 30])]
+    stretches = ([dice.choice("ab") * dice.randint(0, 1) or None] * dice.choice([1, 1, 2, 30]) for _ in range(80))
+    values = [value for stretch in stretches for value in stretch]
     ids = [-(1 << 63), *((n - len(values) // 2) * step for n in range(len(values) - 2)), (1 << 63) - 1]
     rows = list(zip(ids, values, strict=True))
     runs = [(list(run), value) for value, run in groupby(rows, lambda row: row[1])]

@@ -12,7 +12,9 @@ from tests.support import bag, plan_of
 
 def session_on(master, setting):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
 

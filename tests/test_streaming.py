@@ -94,7 +94,8 @@ def test_daily_totals_take_late_rows(snapshot, landed, run_with_crashes):
 def test_a_sheet_line_that_arrives_late_can_still_be_first(spark, tmp_path):
     (tmp_path / "in").mkdir()
     products = frame(spark, columns(item_no=TEXT), [("007",), ("007",)])
-    for name, lines in (("a", ["5,007,west,Bell,2,", "6,7,,,x,"]), ("b", ["1,007,east,,3,", "9,007,,,,4.5", "2,,,,1,1"])):
+    sheets = {"a": ["5,007,west,Bell,2,", "6,7,,,x,"], "b": ["1,007,east,,3,", "9,007,,,,4.5", "2,,,,1,1"]}
+    for name, lines in sheets.items():
         (tmp_path / "in" / f"{name}.csv").write_text("\n".join(["row_no,Code,Area,Particular,Qty,Rate", *lines]))
         stock = SheetImport(stream_sheets(spark, f"{tmp_path}/in", 1), products, f"{tmp_path}/job").catch_up()
     assert sorted(bag(stock).elements()) == [
@@ -144,7 +145,9 @@ def test_headers_match_receipts_whichever_comes_first(snapshot, landed, run_with
     assert bag(run_with_crashes(lambda: HeaderMatching(*streams, snapshot.work_dir), {4, 5}).result()) == expected
 
 
-def test_receipts_are_migrated_once_despite_crashes_and_redelivery(spark, awkward_dir, snapshot, landed, run_with_crashes):
+def test_receipts_are_migrated_once_despite_crashes_and_redelivery(
+    spark, awkward_dir, snapshot, landed, run_with_crashes
+):
     rows = snapshot.source.receipts.collect()
     stream = landed(schemas.LEGACY_RECEIPT, rows[:200] * 2, [], rows[100:])
 
