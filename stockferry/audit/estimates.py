@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockferry.functions.text import as_column
 from stockferry.operators.joins import matching_rows, missing_rows
 from stockferry.operators.quantiles import exact_percentiles
+from stockferry.runtime import shuffle_partitions
 
 # 2 ** 16 registers take 64 KB and give a standard error of about 0.4 percent.
 HLL_BITS = 16
@@ -25,9 +26,14 @@ QUANTILE_ACCURACY = 1_000
 _DOUBLE_DIGITS = 15
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Every task leaves a sketch for the final merge, so their number must not grow with the data."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
 def key_sketch(rows: DataFrame, key: Column | str) -> DataFrame:
     """One row with a HyperLogLog `sketch` of the non-null keys. Keys are hashed first, or '' would go uncounted."""
-    keyed = rows.where(as_column(key).isNotNull())
+    keyed = _in_few_tasks(rows).where(as_column(key).isNotNull())
     return keyed.agg(F.hll_sketch_agg(F.xxhash64(key), HLL_BITS).alias("sketch"))
 
 
@@ -55,7 +61,8 @@ def frequent_values(rows: DataFrame, names: Mapping[str, str], share: float = 0.
         return F.struct(F.lit(label).alias("key_column"), top.alias("top"), F.count(name).alias("total_rows"))
 
     return (
-        rows.agg(F.array(*(summary(label, name) for label, name in names.items())).alias("summaries"))
+        _in_few_tasks(rows)
+        .agg(F.array(*(summary(label, name) for label, name in names.items())).alias("summaries"))
         .select(F.inline("summaries"))
         .select("key_column", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= F.col("total_rows") * share))
@@ -70,7 +77,7 @@ def sketched_percentiles(rows: DataFrame, key: str, value: str, percents: Mappin
 
     def sketched(values: DataFrame) -> DataFrame:
         cuts = F.percentile_approx(value, [percent / 100 for percent in percents.values()], QUANTILE_ACCURACY)
-        summaries = values.groupBy(key).agg(F.count("*").alias("size"), cuts.alias("cuts"))
+        summaries = _in_few_tasks(values).groupBy(key).agg(F.count("*").alias("size"), cuts.alias("cuts"))
         return summaries.select(key, "size", *(F.col("cuts")[at].alias(name) for at, name in enumerate(percents)))
 
     known = rows.where(F.col(value).isNotNull()).select(key, value)

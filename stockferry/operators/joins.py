@@ -82,10 +82,13 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, key_rows: str, tile_
     out as a square of tiles, about `tile_rows` rows a side, and each tile is a join key of its own.
     """
     side = F.greatest(F.ceil(F.col(key_rows) / tile_rows), F.lit(1))
+    tile = [key, "_row", "_column"]
 
     def lay_out(rows: DataFrame, own: str, every: str) -> DataFrame:
         band = F.pmod(F.xxhash64(*rows.columns), side)
-        return rows.select("*", band.alias(own), F.explode(F.sequence(F.lit(0), side - 1)).alias(every)).drop(key_rows)
+        tiles = rows.select("*", band.alias(own), F.explode(F.sequence(F.lit(0), side - 1)).alias(every))
+        # A stated number of partitions stops Spark from merging them, which it would do by the size of the input.
+        return tiles.drop(key_rows).repartition(shuffle_partitions(rows.sparkSession), *tile)
 
     across, down = lay_out(left, "_row", "_column"), lay_out(right, "_column", "_row")
-    return across.join(down.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+    return across.join(down.hint("merge"), tile).drop("_row", "_column")

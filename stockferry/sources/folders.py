@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 _WRITE_NAME = re.compile(r"(\d{6,})-(append|replace)(?:-(.+))?")
 _FINISHED = "_SUCCESS"
 
+# By default a file stream silently skips a file that was saved a week before the newest one it has seen.
+NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""

@@ -13,6 +13,7 @@ from stockferry.functions.text import empty_to_null
 from stockferry.operators.numbering import number_rows
 from stockferry.schemas import INTEGER, MONEY, QUANTITY, TEXT, columns
 from stockferry.sources.csv_files import DIALECT
+from stockferry.sources.folders import NO_FILE_TOO_OLD
 from stockferry.sources.tables import save_table
 
 PLAIN_HEADER = ("Code", "Area", "Particular", "Qty", "Rate")
@@ -44,7 +45,7 @@ def read_sheets(
 
 def stream_sheets(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """The raw lines of the numbered CSV files that land at `path`, as a stream."""
-    reader = spark.readStream.options(**SHEET_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**SHEET_OPTIONS, **NO_FILE_TOO_OLD, maxFilesPerTrigger=files_per_batch)
     return _raw_lines(reader.schema(sheet_schema(NUMBERED_HEADER)).csv(path))
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stockferry.sources.folders import NO_FILE_TOO_OLD
 from stockferry.sources.tables import FileTable
 
 
 def arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that land at `path`, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).options(**NO_FILE_TOO_OLD, maxFilesPerTrigger=files_per_batch).parquet(path)
 
 
 def batch_label(batch_id: int) -> str:

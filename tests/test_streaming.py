@@ -21,7 +21,7 @@ from stockferry.streaming.job import arrivals
 from stockferry.streaming.keyed_table import KeyedTable
 from stockferry.streaming.loads import NewClients, ReceiptMigration
 from stockferry.streaming.totals import DailyShipments, SheetImport
-from tests.support import arrow_table, bag, frame
+from tests.support import EARLIER, arrow_table, bag, frame
 
 
 @pytest.fixture
@@ -97,6 +97,8 @@ def test_a_sheet_line_that_arrives_late_can_still_be_first(spark, tmp_path):
     sheets = {"a": ["5,007,west,Bell,2,", "6,7,,,x,"], "b": ["1,007,east,,3,", "9,007,,,,4.5", "2,,,,1,1"]}
     for name, lines in sheets.items():
         (tmp_path / "in" / f"{name}.csv").write_text("\n".join(["row_no,Code,Area,Particular,Qty,Rate", *lines]))
+        if name == "b":
+            os.utime(tmp_path / "in" / "b.csv", (EARLIER.timestamp(),) * 2)
         stock = SheetImport(stream_sheets(spark, f"{tmp_path}/in", 1), products, f"{tmp_path}/job").catch_up()
     assert sorted(bag(stock).elements()) == [
         ("007", 3, 5, "Bell", "east", Decimal("4.5"), True),
