@@ -1,4 +1,4 @@
-"""The command line: `python -m stockferry migrate | master-data | export | sql | job`."""
+"""The command line: `python -m stockferry migrate | master-data | apply-script | export | sql | job`."""
 
 from __future__ import annotations
 
@@ -6,23 +6,26 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stockferry.errors import MigrationError
-from stockferry.migration.loader import load_report
+from stockferry.migration.loader import Loader, load_report
 from stockferry.migration.runs import migrate, migrate_master_data
+from stockferry.plans.scripts import plan_script
 from stockferry.schemas import TARGET, VARIANT_TARGET
 from stockferry.session import get_session
 from stockferry.sources.csv_files import export_tables
 from stockferry.sources.databases import Database, ParquetDatabase
 from stockferry.sources.jdbc import JdbcDatabase
 from stockferry.sources.legacy import LegacySource
-from stockferry.sources.sheets import PLAIN_HEADER, read_sheets
+from stockferry.sources.scripts import read_script
+from stockferry.sources.sheets import read_sheets, sheet_header
 from stockferry.sources.targets import FileTarget, JdbcTarget, Target
 
 _JOB_PACKAGES = ("migration", "sources", "audit", "maintenance", "reports", "matching", "models", "plans")
@@ -68,10 +71,12 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = command("migrate", _migrate, "source", "target")
     whole.add_argument("--sheet", help="stock sheet CSV file or folder")
-    whole.add_argument("--sheet-header", nargs="+", default=PLAIN_HEADER, help="the sheet's columns, in order")
     whole.add_argument("--movements", action="store_true", help="also migrate receipts and shipments")
     whole.add_argument("--unique-keys", action="store_true", help="fail a load whose natural key repeats")
     command("master-data", _master_data, "source", "target")
+    script = command("apply-script", _apply_script, "target")
+    script.add_argument("table", choices=TARGET)
+    script.add_argument("script", help="script file or folder")
     command("export", _export, "source")
     command("sql", _sql, "source").add_argument("query")
 
@@ -88,25 +93,37 @@ def _database(spark: SparkSession, location: str) -> Database:
     return ParquetDatabase(spark, location.rstrip("/").rpartition("/")[2], location)
 
 
-def _endpoints(spark: SparkSession, options: argparse.Namespace, schemas=TARGET) -> tuple[LegacySource, Target]:
+def _source(spark: SparkSession, options: argparse.Namespace) -> LegacySource:
+    return LegacySource(_database(spark, options.source))
+
+
+def _target(spark: SparkSession, options: argparse.Namespace, schemas: Mapping[str, StructType] = TARGET) -> Target:
     stored = _database(spark, options.target)
-    target = JdbcTarget(stored, schemas) if isinstance(stored, JdbcDatabase) else FileTarget.over(stored, schemas)
-    return LegacySource(_database(spark, options.source)), target
+    return JdbcTarget(stored, schemas) if isinstance(stored, JdbcDatabase) else FileTarget.over(stored, schemas)
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """export the legacy database, load it into the target and fold in a stock sheet"""
-    lines = read_sheets(spark, options.sheet, options.sheet_header) if options.sheet else None
+    lines = read_sheets(spark, options.sheet, sheet_header(spark, options.sheet)) if options.sheet else None
     switches = {"movements": options.movements, "unique_keys": options.unique_keys}
-    return load_report(migrate(*_endpoints(spark, options), lines, options.run_time, options.work_dir, **switches))
+    source, target = _source(spark, options), _target(spark, options)
+    return load_report(migrate(source, target, lines, options.run_time, options.work_dir, **switches))
 
 
 def _master_data(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """load master data into the variant target and show the receipts that match it"""
-    _, receipts = migrate_master_data(*_endpoints(spark, options, VARIANT_TARGET), options.run_time, options.work_dir)
+    source, target = _source(spark, options), _target(spark, options, VARIANT_TARGET)
+    _, receipts = migrate_master_data(source, target, options.run_time, options.work_dir)
     return receipts
 
 
+def _apply_script(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """append the rows of an INSERT script to a target table"""
+    change = plan_script(read_script(spark, options.script), options.table, TARGET[options.table])
+    loader = Loader(_target(spark, options), options.run_time, f"{options.work_dir}/quarantine")
+    return load_report([loader.apply(change)])
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """write every table of a database as CSV"""
     export_tables(_database(spark, options.source), options.output)

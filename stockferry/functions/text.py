@@ -37,8 +37,8 @@ def strip(column: str) -> Column:
     those are recognised by their outer bytes and passed through.
     """
     text = f"`{column}`"
-    is_bare = F.expr(f"{text} BETWEEN '!' AND '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'")
-    return F.when(is_bare, F.col(text)).otherwise(F.btrim(text, F.lit(WHITESPACE)))
+    is_bare = f"{text} BETWEEN '!' AND '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"if({is_bare}, {text}, btrim({text}, '{WHITESPACE}'))")
 
 
 def empty_to_null(text: Column | str) -> Column:

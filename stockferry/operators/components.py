@@ -61,7 +61,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     # Nested functions travel to the executors by value, so these need not have the package installed.
-    def contract(chunk: pa.Table) -> pa.RecordBatch:
+    def best_leaders(chunk: pa.Table) -> pa.RecordBatch:
         a, b, rank_a, rank_b = (column.to_numpy() for column in chunk.columns)
         ranks, first_seen, ends = np.unique(np.append(rank_a, rank_b), return_index=True, return_inverse=True)
         nodes, root, ends = np.append(a, b)[first_seen], np.arange(len(ranks)), ends.reshape(2, -1)
@@ -73,19 +73,19 @@ def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
             ends = ends[:, ends[0] != ends[1]]
         return pa.record_batch({"node": nodes, "leader": nodes[root], "rank": ranks[root]})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunk_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for start in range(0, len(batch), chunk_edges):
                 held.append(batch.slice(start, chunk_edges))
                 if sum(map(len, held)) >= chunk_edges:
-                    yield contract(pa.Table.from_batches(held))
+                    yield best_leaders(pa.Table.from_batches(held))
                     held = []
         if held:
-            yield contract(pa.Table.from_batches(held))
+            yield best_leaders(pa.Table.from_batches(held))
 
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
-    offers = ranked.mapInArrow(contract_chunks, "node bigint, leader bigint, rank bigint")
+    offers = ranked.mapInArrow(chunk_by_chunk, "node bigint, leader bigint, rank bigint")
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 

@@ -90,8 +90,8 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
-    held = shared.select("owner", "element")
+def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
+    held = elements.select("owner", "element")
     of_a = lookup_join(candidates, held.toDF("a", "element"), "a", "inner")
     of_both = lookup_join(of_a, held.toDF("b", "element"), ["b", "element"], "inner")
     overlap, size_a, size_b = F.col("overlap"), F.col("size_a"), F.col("size_b")
@@ -104,7 +104,7 @@ def _verified(candidates: DataFrame, shared: DataFrame, threshold: Fraction) ->
 
 
 def _expand_leaders(pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Turn pairs of leaders into the pairs of owners they stand for. Every row made here is a row of the result."""
+    """Turn pairs of leaders into the pairs of owners they stand for. These are results, not candidates."""
     with_size = lookup_join(pairs, owners.select(F.col("owner").alias("b"), "copies"), "b", "inner")
     of_a = owners.select(F.col("leader").alias("a"), F.col("owner").alias("first"))
     of_b = owners.select(F.col("leader").alias("b"), F.col("owner").alias("second"), "copies")

@@ -48,7 +48,7 @@ class ChangeSet:
     def new_rows(self, schema: StructType, run_time: datetime) -> DataFrame:
         """The rows to append, followed by their `source_id` if they had one. Ids are null until `NEW_ID` is added."""
         new_id = F.col(NEW_ID) if NEW_ID in self.pending.columns else F.lit(None)
-        values = {**self.values, **audit_values(run_time), "id": new_id}
+        values = {**audit_values(run_time), **self.values, "id": new_id}
         lineage = [F.col("id").alias("source_id")] if "id" in self.offered.columns else []
         return conform(self.pending.where(F.col("reason").isNull()), schema, values, lineage)
 

@@ -1,14 +1,16 @@
-"""A database as a named set of tables, and the kind that is a folder of Parquet files."""
+"""A database as a named set of tables: a folder of Parquet files, a catalog namespace or, in `jdbc`, a server."""
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockferry.runtime import stash
 from stockferry.sources.folders import list_names
 
 _SUFFIX = ".parquet"
@@ -29,6 +31,10 @@ class Database(ABC):
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
 
+    def stable(self) -> Database:
+        """The same tables in a form that is cheap to read again and gives the same rows each time."""
+        return self
+
     def query(self, sql: str) -> DataFrame:
         """Run a Spark SQL query that names the tables. Views of the same names in the session are left alone."""
         mentioned = set(re.findall(r"\w+", sql.lower()))
@@ -72,3 +78,32 @@ class ParquetDatabase(Database):
 
     def _location(self, table: str) -> str:
         return f"{self.path}/{table}{_SUFFIX}"
+
+
+class CatalogDatabase(Database):
+    """The tables of the namespace `name` in the session's catalog."""
+
+    def table_names(self) -> list[str]:
+        return sorted(table.name for table in self.spark.catalog.listTables(self.name) if table.namespace)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.name}.`{table}`")
+
+
+class LandedDatabase(Database):
+    """Copies each table of a live database to the shared folder when it is first read, one table at a time."""
+
+    def __init__(self, live: Database):
+        super().__init__(live.spark, live.name)
+        self._live = live
+        self._copies: dict[str, DataFrame] = {}
+        self._copying = Lock()
+
+    def table_names(self) -> list[str]:
+        return self._live.table_names()
+
+    def read(self, table: str) -> DataFrame:
+        with self._copying:
+            if table.lower() not in self._copies:
+                self._copies[table.lower()] = stash(self._live.read(table))
+        return self._copies[table.lower()]

@@ -12,7 +12,8 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _WRITE_NAME = re.compile(r"(\d{6,})-(append|replace)(?:-(.+))?")
 _FINISHED = "_SUCCESS"
@@ -94,3 +95,8 @@ class VersionedFolder:
 def readable_paths(spark: SparkSession, path: str) -> list[str]:
     """Where the files at `path` lie: its current writes if it is a versioned folder, else the path itself."""
     return [write.path for write in VersionedFolder(spark, path).current()] or [path]
+
+
+def place_in_files() -> Column:
+    """Sorts rows by file name and then by position. It must be selected straight from the scan, before any shuffle."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

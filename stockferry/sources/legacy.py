@@ -13,10 +13,13 @@ from stockferry.sources.databases import Database
 
 
 class LegacySource:
-    """Reads the legacy tables under their own names, narrowed and cast to the declared schemas."""
+    """Reads the legacy tables under their own names, narrowed and cast to the declared schemas.
+
+    Each table stays as it was when first read, so the export and all loads of a run agree. Make a new source per run.
+    """
 
     def __init__(self, database: Database):
-        self.database = database
+        self.database = database.stable()
 
     @cached_property
     def units(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,11 @@ def write_script(rows: DataFrame, statement: Column | str, path: str) -> str:
     return VersionedFolder(rows.sparkSession, path).publish("replace", rows.select(statement).write.text)
 
 
+def read_script(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the script file or folder at `path`, in the column `value`."""
+    return spark.read.text(readable_paths(spark, path))
+
+
 def read_statements(lines: DataFrame, table: str, schema: StructType) -> DataFrame:
     """Recover rows from the INSERT statements in the column `value`; blank lines are skipped.
 
@@ -45,7 +50,7 @@ def read_statements(lines: DataFrame, table: str, schema: StructType) -> DataFra
     named = F.lower(F.regexp_extract("value", opening, 1))
     listed = F.regexp_extract_all(F.regexp_extract("value", whole, 2), F.lit(LITERAL_PATTERN), 0)
     split = lines.where(strip("value") != "").select(
-        "value", F.split(F.regexp_replace(named, r"\s", ""), ",").alias("names"), listed.alias("literals")
+        "*", F.split(F.regexp_replace(named, r"\s", ""), ",").alias("names"), listed.alias("literals")
     )
 
     def literal_of(name: str) -> Column:
@@ -61,9 +66,8 @@ def read_statements(lines: DataFrame, table: str, schema: StructType) -> DataFra
     )
     checked = split.withColumn("row", F.struct(*values)).withColumn("reason", reason)
     is_sound = F.col("reason").isNull()
-    return checked.select(
-        F.when(is_sound, F.col("row")).alias("row"), F.when(~is_sound, F.col("value")).alias("statement"), "reason"
-    )
+    outcome = {"row": F.when(is_sound, F.col("row")), "statement": F.when(~is_sound, F.col("value"))}
+    return checked.withColumns(outcome).select(*lines.drop("value").columns, *outcome, "reason")
 
 
 def apply_script(path: str, table_name: str, table: FileTable, quarantine_path: str) -> DataFrame:
@@ -71,8 +75,7 @@ def apply_script(path: str, table_name: str, table: FileTable, quarantine_path:
 
     Returns those statements with their reasons. A script without sound statements leaves the table untouched.
     """
-    lines = table.spark.read.text(readable_paths(table.spark, path))
-    statements = pin(read_statements(lines, table_name, table.schema))
+    statements = pin(read_statements(read_script(table.spark, path), table_name, table.schema))
     rejects = save_table(statements.where(F.col("reason").isNotNull()).drop("row"), quarantine_path)
     rows = statements.where(F.col("reason").isNull()).select("row.*")
     if not rows.isEmpty():

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockferry.errors import MigrationError
 from stockferry.functions.numbers import plain_number
-from stockferry.functions.text import empty_to_null
+from stockferry.functions.text import empty_to_null, null_to_empty
 from stockferry.operators.numbering import number_rows
 from stockferry.schemas import INTEGER, MONEY, QUANTITY, TEXT, columns
 from stockferry.sources.csv_files import DIALECT
-from stockferry.sources.folders import NO_FILE_TOO_OLD
+from stockferry.sources.folders import NO_FILE_TOO_OLD, place_in_files
 from stockferry.sources.tables import save_table
 
 PLAIN_HEADER = ("Code", "Area", "Particular", "Qty", "Rate")
@@ -25,7 +26,22 @@ SHEET_OPTIONS = {**DIALECT, "enforceSchema": False, "multiLine": True}
 
 def sheet_schema(header: Sequence[str]) -> StructType:
     """Every cell is text, so that '007' and 'NA' stay codes and a mistyped number spoils nothing but itself."""
-    return columns(**{name: INTEGER if name == "row_no" else TEXT for name in header})
+    names = (name or f"unnamed_{position}" for position, name in enumerate(header))
+    return columns(**{name: INTEGER if name == "row_no" else TEXT for name in names})
+
+
+def sheet_header(spark: SparkSession, path: str) -> list[str]:
+    """The header that all sheets at `path` share, for when it is not known beforehand. Unnamed columns are ''."""
+    lines = spark.read.options(**{**DIALECT, "header": False}).csv(path)
+    placed = lines.select(F.array(*map(null_to_empty, lines.columns)).alias("cells"), place_in_files().alias("place"))
+    first_lines = placed.groupBy("place.file_path").agg(F.min_by("cells", "place").alias("cells"))
+    header, *others = [row.cells for row in first_lines.select("cells").distinct().take(2)] or [[]]
+    if others:
+        raise MigrationError(f"the stock sheets at {path} have different headers: {header} and {others[0]}")
+    missing = [name for name in PLAIN_HEADER if name not in header]
+    if missing:
+        raise MigrationError(f"the stock sheet at {path} lacks the columns {missing}")
+    return header
 
 
 def read_sheets(
@@ -35,11 +51,12 @@ def read_sheets(
 
     `header` may list the columns in another order or name more. Without `row_no` in it, lines are numbered by file
     name and then by position. Turn `line_breaks` off if no cell holds one; a large file is then read in parallel.
+    Spark cannot check a header with unnamed columns, so take such a header from `sheet_header`, which does.
     """
-    lines = spark.read.options(**{**SHEET_OPTIONS, "multiLine": line_breaks}).schema(sheet_schema(header)).csv(path)
+    options = {**SHEET_OPTIONS, "multiLine": line_breaks, "enforceSchema": "" in header}
+    lines = spark.read.options(**options).schema(sheet_schema(header)).csv(path)
     if "row_no" not in header:
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = number_rows(lines.withColumn("_place", place), ["_place"], "row_no").rows
+        lines = number_rows(lines.withColumn("_place", place_in_files()), ["_place"], "row_no").rows
     return _raw_lines(lines)
 
 

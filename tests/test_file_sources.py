@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stockferry.errors import MigrationError
 from stockferry.schemas import DAY, FLAG, INTEGER, MOMENT, MONEY, TEXT, columns
 from stockferry.sources.csv_files import export_table, export_tables, restore_table
-from stockferry.sources.databases import ParquetDatabase
+from stockferry.sources.databases import CatalogDatabase, ParquetDatabase
 from stockferry.sources.scripts import apply_script, insert_statement, write_script
-from stockferry.sources.sheets import faulty_lines, read_sheets, typed_lines
+from stockferry.sources.sheets import faulty_lines, read_sheets, sheet_header, typed_lines
 from stockferry.sources.tables import FileTable
 from tests.support import bag, frame
 
@@ -74,6 +75,14 @@ def test_export_finds_the_tables_by_listing(spark, tmp_path):
     assert [restore_table(spark, folder, NOTES).count() for folder in folders.values()] == [1, 0]
 
 
+def test_a_catalog_namespace_is_a_database(spark):
+    spark.range(3).createOrReplaceGlobalTempView("shared_ids")
+    spark.range(1).createOrReplaceTempView("own_ids")
+    database = CatalogDatabase(spark, "global_temp")
+    assert database.table_names() == ["shared_ids"]
+    assert database.query("SELECT sum(id) FROM shared_ids").first()[0] == 3
+
+
 def test_sql_over_a_database_leaves_the_session_alone(spark, tmp_path):
     database = ParquetDatabase(spark, "shop", str(tmp_path))
     database.create("notes", frame(spark, NOTES, [(1, "{a}"), (2, "{a}"), (3, "b")]))
@@ -135,6 +144,8 @@ def test_a_sheet_without_a_declared_column_is_refused(spark, tmp_path, header):
     (tmp_path / "count.csv").write_text(f"{header}\n1,A,x,y,2\n")
     with pytest.raises(Exception, match="CSV header"):
         read_sheets(spark, str(tmp_path)).select("code").collect()
+    with pytest.raises(MigrationError, match="Rate"):
+        sheet_header(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
@@ -146,3 +157,12 @@ def test_sheets_without_line_numbers_are_ordered_by_file_and_position(spark, tmp
         )
     lines = read_sheets(spark, str(tmp_path), header, line_breaks).orderBy("row_no").collect()
     assert [line.code for line in lines] == [f"a{n}" for n in range(3)] + [f"b{n}" for n in range(300)]
+
+
+def test_a_sheet_with_an_unnamed_index_column_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "count.csv").write_text(",Qty,Code,Area,Particular,Rate,\n0,2,A,x,y,3,\n")
+    lines = read_sheets(spark, str(tmp_path), sheet_header(spark, str(tmp_path)))
+    assert list(bag(lines)) == [(1, "A", "x", "y", "2", "3")]
+    (tmp_path / "other.csv").write_text(",Rate,Code,Area,Particular,Qty,\n0,3,A,x,y,2,\n")
+    with pytest.raises(MigrationError, match="different headers"):
+        sheet_header(spark, str(tmp_path))

@@ -1,4 +1,5 @@
 import json
+import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
@@ -18,9 +19,7 @@ from stockferry.migration.sampling import write_sample
 from stockferry.operators.shaping import conform
 from stockferry.sources.databases import ParquetDatabase
 from stockferry.sources.folders import readable_paths
-from stockferry.sources.scripts import apply_script
 from stockferry.sources.snapshot import RUN_TIME, Snapshot
-from stockferry.sources.tables import FileTable
 from stockferry.sources.targets import FileTarget, JdbcTarget
 from tests.support import DEFAULT_MEMBERS, bag, frame, memory_database, write_snapshot
 
@@ -72,16 +71,19 @@ def test_ids_are_distinct_and_references_resolve(migrated):
 
 
 @pytest.mark.parametrize("step", ["products", "shipment_headers"])
-def test_a_script_holds_the_rows_that_were_appended(spark, migrated, tmp_path, step):
+def test_applying_a_script_stores_the_rows_that_were_appended(spark, migrated, tmp_path, step):
     snapshot, _, loads, _ = migrated
     load = next(load for load in loads if load.step == step)
-    table = FileTable(spark, str(tmp_path / "table"), schemas.TARGET[load.table])
-    apply_script(f"{snapshot.work_dir}/scripts/{step}", load.table, table, str(tmp_path / "rejects"))
-    assert bag(table.read().drop("id")) == bag(load.rows.drop("id", "source_id"))
+    script = f"{snapshot.work_dir}/scripts/{step}"
+    cli.main(["apply-script", f"--target={tmp_path}/new", f"--work-dir={tmp_path}/work", load.table, script])
+    assert bag(FileTarget(spark, f"{tmp_path}/new").read(load.table)) == bag(load.rows.drop("source_id"))
 
 
-def test_a_second_run_doubles_only_sheet_inventory(migrated):
-    snapshot, target, first, predicted = migrated
+def test_a_second_run_doubles_only_sheet_inventory(spark, awkward_dir, migrated):
+    earlier, _, first, predicted = migrated
+    snapshot = Snapshot(spark, awkward_dir)
+    shutil.copytree(earlier.work_dir, snapshot.work_dir)
+    target = snapshot.working_target()
     second = migrate(snapshot.source, target, snapshot["stock_sheet"], RUN_TIME, snapshot.work_dir, movements=True)
     still_rejected = quarantined(snapshot, second)
     # The first run's sheet has stocked some items whose shipments it had to reject; these now get their details.
@@ -158,7 +160,7 @@ def test_database_to_database_stores_what_files_to_files_does(spark, tmp_path):
     in_files = FileTarget.over(
         parquet_database(spark, tmp_path / "new", {name: target_tables[name] for name in STORED})
     )
-    (tmp_path / "count.csv").write_text("Code,Area,Particular,Qty,Rate\n007,,Bell,2,10\n007,east,,3,12\n")
+    (tmp_path / "count.csv").write_text("S.N.,Code,Area,Particular,Rate,Qty\n1,007,,Bell,10,2\n2,007,east,,12,3\n")
     for kind in ("", ".json"):
         places = {"source": f"old{kind}", "target": f"new{kind}", "sheet": "count.csv", "work-dir": f"work{kind}"}
         options = [f"--{option}={tmp_path / place}" for option, place in places.items()]
