@@ -77,8 +77,11 @@ def _parser() -> argparse.ArgumentParser:
     script = command("apply-script", _apply_script, "target")
     script.add_argument("table", choices=TARGET)
     script.add_argument("script", help="script file or folder")
-    command("export", _export, "source")
-    command("sql", _sql, "source").add_argument("query")
+    export, sql = command("export", _export), command("sql", _sql)
+    sql.add_argument("query")
+    for either in (each.add_mutually_exclusive_group(required=True) for each in (export, sql)):
+        either.add_argument("--source", help=_LOCATION)
+        either.add_argument("--target", help=_LOCATION)
 
     jobs, job = snapshot_jobs(), command("job", _job)
     job.add_argument("name", choices=jobs, metavar="NAME")
@@ -102,6 +105,10 @@ def _target(spark: SparkSession, options: argparse.Namespace, schemas: Mapping[s
     return JdbcTarget(stored, schemas) if isinstance(stored, JdbcDatabase) else FileTarget.over(stored, schemas)
 
 
+def _either(spark: SparkSession, options: argparse.Namespace) -> Database:
+    return _database(spark, options.source) if options.source else _target(spark, options)
+
+
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """export the legacy database, load it into the target and fold in a stock sheet"""
     lines = read_sheets(spark, options.sheet, sheet_header(spark, options.sheet)) if options.sheet else None
@@ -126,12 +133,12 @@ def _apply_script(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """write every table of a database as CSV"""
-    export_tables(_database(spark, options.source), options.output)
+    export_tables(_either(spark, options), options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """run a query over the tables of a database"""
-    return _database(spark, options.source).query(options.query)
+    return _either(spark, options).query(options.query)
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -51,19 +51,24 @@ def null_to_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower-case by Unicode's rules alone. Plain `lower` follows the executor's locale, where 'I' may not give 'i'."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def slug(name: str) -> Column:
     """The code made from a name: stripped, lower-cased, each space a hyphen. Runs and punctuation stay."""
-    return F.lower(F.replace(strip(name), F.lit(" "), F.lit("-")))
+    return lower_case(F.replace(strip(name), F.lit(" "), F.lit("-")))
 
 
 def squeeze(text: Column | str) -> Column:
     """Lower-case and drop all white space."""
-    return F.regexp_replace(F.lower(text), f"[{_WHITESPACE_CLASS}]+", "")
+    return F.regexp_replace(lower_case(text), f"[{_WHITESPACE_CLASS}]+", "")
 
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of characters between white space."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{_WHITESPACE_CLASS}]+"), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(f"[^{_WHITESPACE_CLASS}]+"), 0)
 
 
 def composed(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.numbers import or_zero
-from stockferry.functions.text import strip, words
+from stockferry.functions.text import lower_case, strip, words
 from stockferry.operators.edit_distance import within_one_edit
 from stockferry.operators.joins import distinct_keys, key_difference, lookup_join
 from stockferry.operators.set_similarity import similar_sets
@@ -20,8 +20,10 @@ def code_suggestions(lines: DataFrame, products: DataFrame) -> DataFrame:
     """For each sheet code that is no catalogue item, the nearest item at most one edit away, padding and case aside."""
     items = distinct_keys(products, strip("item_no"), "item").where(F.col("item") != "")
     unknown = key_difference(lines.where(F.col("code") != ""), "code", items, "item")
-    unknown = unknown.withColumn("typed", F.lower(strip("code")))
-    known = items.groupBy(F.lower("item").alias("known")).agg(F.min("item").alias("item"), F.count("*").alias("items"))
+    unknown = unknown.withColumn("typed", lower_case(strip("code")))
+    known = items.groupBy(lower_case("item").alias("known")).agg(
+        F.min("item").alias("item"), F.count("*").alias("items")
+    )
     nearest = (
         within_one_edit(unknown.select("typed").distinct(), "typed", known, "known")
         .groupBy("typed")

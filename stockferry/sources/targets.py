@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -12,18 +12,21 @@ from pyspark.sql.types import StructType
 
 from stockferry.operators.shaping import conform
 from stockferry.schemas import TARGET
-from stockferry.sources.databases import ParquetDatabase
+from stockferry.sources.databases import Database, ParquetDatabase
 from stockferry.sources.jdbc import JdbcDatabase
 from stockferry.sources.tables import FileTable
 
 
-class Target(ABC):
+class Target(Database):
     """The ten target tables. An append is stored whole or not at all, and only one job writes at a time."""
 
     def __init__(self, spark: SparkSession, schemas: Mapping[str, StructType]):
-        self.spark = spark
+        super().__init__(spark, "target")
         self.schemas = schemas
 
+    def table_names(self) -> list[str]:
+        return list(self.schemas)
+
     @abstractmethod
     def read(self, table: str) -> DataFrame:
         """The rows of a table, in its declared schema."""

@@ -66,6 +66,12 @@ def test_slug_keeps_runs_and_punctuation(spark):
     assert evaluate(spark, text.slug("v"), names) == ["felt-bags", "wool--&-silk", "décor\tété", "", None]
 
 
+def test_lower_case_follows_unicode_and_stays_comparable_code_point_by_code_point(spark):
+    values = ["IÉ", "İ", "ΟΔΟΣ Α", unicodedata.normalize("NFD", "IÉ")]
+    assert evaluate(spark, text.lower_case("v"), values) == [value.lower() for value in values]
+    assert evaluate(spark, text.lower_case("v") == values[0].lower(), values) == [True, False, False, False]
+
+
 def test_loose_form_ignores_unicode_form_case_and_spacing(spark):
     names = ["Caf\xe9 Loom", unicodedata.normalize("NFD", " CAF\xc9\xa0LOOM"), "Cafe Loom", None]
     assert evaluate(spark, text.loose_form("v"), names) == ["caf\xe9loom", "caf\xe9loom", "cafeloom", None]

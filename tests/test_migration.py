@@ -17,6 +17,7 @@ from stockferry.migration.queries import rehearsal, sample_rehearsal_database
 from stockferry.migration.runs import migrate
 from stockferry.migration.sampling import write_sample
 from stockferry.operators.shaping import conform
+from stockferry.sources.csv_files import restore_table
 from stockferry.sources.databases import ParquetDatabase
 from stockferry.sources.folders import readable_paths
 from stockferry.sources.snapshot import RUN_TIME, Snapshot
@@ -197,6 +198,16 @@ def test_master_data_goes_to_the_variant_target(spark, tmp_path):
     assert matches == {("11__A1", None, "Bag"), ("12__A1", 2, "Bag")}
 
 
+def test_a_file_target_is_queried_and_exported_with_its_changes(spark, tmp_path):
+    units = schemas.TARGET[schemas.UNITS]
+    target = FileTarget.over(parquet_database(spark, tmp_path / "new", {schemas.UNITS: (units, [(1, "none", "none")])}))
+    target.append(schemas.UNITS, frame(spark, units, [(2, "kg", "kg")]))
+    cli.main(["sql", f"--target={target.path}", f"--output={tmp_path}/ids", "SELECT id FROM product_unit"])
+    cli.main(["export", f"--target={target.path}", f"--output={tmp_path}/backup"])
+    assert sorted(bag(spark.read.parquet(f"{tmp_path}/ids"))) == [(1,), (2,)]
+    assert bag(restore_table(spark, f"{tmp_path}/backup/target/product_unit", units)) == bag(target.read(schemas.UNITS))
+
+
 def test_a_sample_holds_whole_items(spark, small_dir):
     items = sample_rehearsal_database(spark, small_dir).collect()
     assert abs(sum(item.sampled for item in items) - len(items) / 10) <= 1.5 * len(items) ** 0.5
