@@ -15,7 +15,7 @@ from stockferry.functions.text import strip
 from stockferry.maintenance.merging import differs_from, update_where, with_inserted
 from stockferry.operators.joins import salted_join
 from stockferry.operators.lookups import attach_id
-from stockferry.operators.numbering import number_rows
+from stockferry.operators.numbering import number_where
 from stockferry.operators.shaping import conform, union_all
 from stockferry.plans.receipts import bill_code, unbilled_receipts
 from stockferry.plans.stock_sheet import consolidate
@@ -42,11 +42,11 @@ def _merge_changes(
     stored = table.read()
     placed = attach_id(changes, "product_id", stored, "product_id", "id")
     is_new = F.col("id").isNull()
-    placed = number_rows(placed, ["product_id"], "new_id", highest_id(stored), is_new).rows
+    placed = number_where(placed, ["product_id"], {"new_row": is_new}).rows
 
     matched = stored.join(placed.where(~is_new).select("id", "change"), "id", "left")
     merged = update_where(matched, table.schema, F.col("change").isNotNull() & condition, values, run_time, "change")
-    opening = {"id": F.col("new_id"), "comment": F.lit(""), **audit_values(run_time)}
+    opening = {"id": F.col("new_row") + highest_id(stored), "comment": F.lit(""), **audit_values(run_time)}
     blank_rows = conform(placed.where(is_new), table.schema, opening, ["change"])
     return table.replace(with_inserted(merged, conform(blank_rows, table.schema, values, ["change"])), label)
 

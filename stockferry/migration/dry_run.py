@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from stockferry.operators.shaping import union_all
 from stockferry.plans import catalog, parties
 from stockferry.plans.change_set import ChangeSet
-from stockferry.plans.receipts import plan_receipt_headers
-from stockferry.plans.shipments import plan_shipment_details, plan_shipment_headers
+from stockferry.plans.documents import UNASSIGNED_ID, DocumentChanges
+from stockferry.plans.receipts import plan_receipts
+from stockferry.plans.shipments import plan_shipments
 from stockferry.runtime import stash
 from stockferry.schemas import (
     CATEGORIES,
@@ -28,16 +29,13 @@ from stockferry.schemas import (
 from stockferry.sources.legacy import LegacySource
 from stockferry.sources.targets import Target
 
-# Whether a reference resolves does not depend on the id it resolves to, so rows yet to be appended all share this one.
-_UNASSIGNED_ID = -(1 << 63)
-
 
 def predict_rejects(source: LegacySource, target: Target) -> DataFrame:
     """One row per `step` and source row that it would reject, with the row's `source_key` and the `reason`."""
 
     def after(change: ChangeSet) -> DataFrame:
         added = change.new_rows(target.schemas[change.table], datetime.now())
-        return union_all([target.read(change.table), added.withColumn("id", F.lit(_UNASSIGNED_ID))])
+        return union_all([target.read(change.table), added.withColumn("id", F.lit(UNASSIGNED_ID))])
 
     units = catalog.plan_units(source.units, target.read(UNITS))
     categories = catalog.plan_categories(source.categories, target.read(CATEGORIES))
@@ -46,38 +44,35 @@ def predict_rejects(source: LegacySource, target: Target) -> DataFrame:
         target.read(PRODUCTS),
         catalog.unit_ids(source.units, target.read(UNITS)),
         catalog.category_ids(source.categories, after(categories)),
-        _UNASSIGNED_ID,
+        UNASSIGNED_ID,
     )
     producers = parties.plan_producers(source.producers, target.read(PRODUCERS))
     clients = parties.plan_clients(source.clients, target.read(CLIENTS))
 
-    # A receipt's detail and inventory stand or fall with its header, so the largest join is made only once.
     producer_ids = parties.producer_ids(source.producers, after(producers))
-    receipt_headers = plan_receipt_headers(source.receipts, target.read(RECEIPT_HEADERS), producer_ids)
-    headless = stash(receipt_headers.rejects().select("id", "reason"))
-    received = source.receipts.join(headless, "id", "left_anti").select(F.col("product").alias("product_id"))
-    held = (target.read(table).select("product_id") for table in (RECEIPT_DETAILS, INVENTORY))
-    stocked = union_all([received, *held])
+    receipts = plan_receipts(source.receipts, target.read(RECEIPT_HEADERS), target.read(RECEIPT_DETAILS), producer_ids)
+    # One pass over the receipts yields both their rejects and the distinct products that the others will stock.
+    is_loaded = receipts.details.reason.isNull()
+    outcomes = _document_verdicts(receipts, F.when(is_loaded, F.col("product")).alias("product_id"))
+    outcomes = stash(outcomes.distinct())
 
-    shipment_headers = plan_shipment_headers(source.shipments, target.read(SHIPMENT_HEADERS))
-    shipment_details = plan_shipment_details(
-        source.shipments,
-        target.read(SHIPMENT_DETAILS),
-        after(shipment_headers),
-        stocked.withColumn("id", F.lit(_UNASSIGNED_ID)),
-    )
+    holdings = (outcomes, target.read(RECEIPT_DETAILS), target.read(INVENTORY))
+    stocked = union_all(rows.select("product_id", F.lit(UNASSIGNED_ID).alias("id")) for rows in holdings)
+    shipments = plan_shipments(source.shipments, target.read(SHIPMENT_HEADERS), target.read(SHIPMENT_DETAILS), stocked)
 
-    by_id = (units, categories, producers, shipment_headers, shipment_details)
-    return union_all(
-        [
-            *(_listed(change.step, change.rejects(), F.col("id")) for change in by_id),
-            _listed(products.step, products.rejects(), F.col("item_no")),
-            _listed(clients.step, clients.rejects(), F.col("client_name")),
-            _listed(receipt_headers.step, headless, F.col("id")),
-            _listed("receipt_details", headless.withColumn("reason", F.lit("no_header")), F.col("id")),
-        ]
-    )
+    keys = ((units, "id"), (categories, "id"), (products, "item_no"), (producers, "id"), (clients, "client_name"))
+    listed = (change.pending.select(*_verdict(change, key, change.reason)) for change, key in keys)
+    rejects = union_all([*listed, outcomes.drop("product_id"), _document_verdicts(shipments)])
+    return rejects.where(F.col("reason").isNotNull())
+
+
+def _verdict(change: ChangeSet, key: str, reason: Column) -> list[Column]:
+    source_key = F.when(reason.isNotNull(), F.col(key).cast("string"))
+    return [F.lit(change.step).alias("step"), source_key.alias("source_key"), reason.alias("reason")]
 
 
-def _listed(step: str, rejects: DataFrame, key: Column) -> DataFrame:
-    return rejects.select(F.lit(step).alias("step"), key.cast("string").alias("source_key"), "reason")
+def _document_verdicts(changes: DocumentChanges, *extra: Column) -> DataFrame:
+    """The verdicts of the header step and the detail step on each pending row; sound rows have no key or reason."""
+    header = _verdict(changes.headers, "id", F.when(changes.lacks_header, changes.headers.reason))
+    detail = _verdict(changes.details, "id", changes.details.reason)
+    return changes.pending.select(F.inline(F.array(F.struct(*header), F.struct(*detail))), *extra)

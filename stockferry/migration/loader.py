@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockferry.operators.numbering import number_rows
+from stockferry.operators.numbering import number_where
 from stockferry.operators.shaping import union_all
-from stockferry.plans.change_set import NEW_ID, ChangeSet
+from stockferry.plans.change_set import ChangeSet, new_id_column
+from stockferry.plans.documents import DocumentChanges
 from stockferry.runtime import concurrently, pin
 from stockferry.sources.scripts import target_insert, write_script
 from stockferry.sources.tables import save_table
@@ -52,37 +54,63 @@ class Loader:
 
         The pending rows are pinned first: they come from comparing with the very table that is about to grow.
         """
-        schema = self.target.schemas[change.table]
-        is_sound = F.col("reason").isNull()
-        if "id" in schema.names:
-            last_id, (pending, appended, rejected) = concurrently(
-                self.target.spark,
-                [
-                    lambda: self.target.last_id(change.table),
-                    lambda: number_rows(change.pending, change.order, NEW_ID, where=is_sound),
-                ],
-            )
-            pending = pending.withColumn(NEW_ID, F.col(NEW_ID) + last_id)
+        verdicts = _verdicts(change)
+        if "id" in self.target.schemas[change.table].names:
+            pending, counts = self._number(change.pending, change.order, {change.table: verdicts})
         else:
             pending = pin(change.pending)
-            appended, rejected = pending.agg(F.count_if(is_sound), F.count("reason")).first()
-        change = change.with_pending(pending)
-        rows, rejects = change.new_rows(schema, self.run_time), change.rejects()
+            counts = {change.table: pending.agg(*map(F.count_if, verdicts)).first()}
+        return self._store(change.with_pending(pending), *counts[change.table])
+
+    def apply_documents(self, plan: Callable[[], DocumentChanges]) -> list[Load]:
+        """Append headers and then their details. `plan` compares with the target as it is when called."""
+        changes = plan()
+        if self.target.numbers_own_rows:
+            headers = self.apply(changes.headers)
+            return [headers, self.apply(plan().details)]
+
+        headers, details = changes.headers, changes.details
+        verdicts = {headers.table: _verdicts(headers, changes.lacks_header), details.table: _verdicts(details)}
+        pending, counts = self._number(changes.pending, details.order, verdicts)
+        header_id = F.coalesce(new_id_column(headers.table), changes.link)
+        changes = replace(changes, pending=pending.withColumn(changes.link, header_id))
+        return [self._store(change, *counts[change.table]) for change in (changes.headers, changes.details)]
+
+    def set_aside(self, step: str, rejects: DataFrame) -> DataFrame:
+        """Quarantine `rejects` in place of the step's earlier ones, so that a rerun does not list a row twice."""
+        return save_table(rejects, f"{self.quarantine_dir}/{step}") if self.quarantine_dir else rejects
 
+    def _number(
+        self, pending: DataFrame, order: Sequence[Column | str], verdicts: Mapping[str, tuple[Column, Column]]
+    ) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+        """Pin the rows with their new id in each table, and count what each table is to gain and reject."""
+        series = {new_id_column(table): is_sound for table, (is_sound, _) in verdicts.items()}
+        faulty = {table: is_faulty for table, (_, is_faulty) in verdicts.items()}
+        numbering = partial(number_where, pending, order, series, faulty)
+        lookups = (partial(self.target.last_id, table) for table in verdicts)
+        (rows, counts), *last_ids = concurrently(self.target.spark, [numbering, *lookups])
+        rows = rows.withColumns({name: F.col(name) + last_id for name, last_id in zip(series, last_ids, strict=True)})
+        return rows, {table: (counts[new_id_column(table)], counts[table]) for table in verdicts}
+
+    def _store(self, change: ChangeSet, appended: int, rejected: int) -> Load:
+        schema = self.target.schemas[change.table]
+        rows, rejects = change.new_rows(schema, self.run_time), change.rejects()
         writes = [
             lambda: self.target.append(change.table, rows) if appended else rows,
             lambda: self.set_aside(change.step, rejects if rejected else rejects.limit(0)),
         ]
         if self.script_dir:
             statement = target_insert(change.table, schema)
-            writes.append(lambda: write_script(rows, statement, f"{self.script_dir}/{change.step}"))
+            in_order = rows.sortWithinPartitions("id") if "id" in schema.names else rows
+            writes.append(lambda: write_script(in_order, statement, f"{self.script_dir}/{change.step}"))
         stored, quarantined, *_ = concurrently(self.target.spark, writes)
         log.info("%s: appended %d rows to %s, rejected %d", change.step, appended, change.table, rejected)
         return Load(change.step, change.table, change.offered, stored, quarantined, appended, rejected)
 
-    def set_aside(self, step: str, rejects: DataFrame) -> DataFrame:
-        """Quarantine `rejects` in place of the step's earlier ones, so that a rerun does not list a row twice."""
-        return save_table(rejects, f"{self.quarantine_dir}/{step}") if self.quarantine_dir else rejects
+
+def _verdicts(change: ChangeSet, takes_part: Column | bool = True) -> tuple[Column, Column]:
+    """Whether a pending row is to be appended, and whether it is to be rejected."""
+    return change.reason.isNull() & takes_part, change.reason.isNotNull() & takes_part
 
 
 def load_report(loads: Sequence[Load]) -> DataFrame:

@@ -86,10 +86,9 @@ def load_receipt_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_receipt_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append missing headers and then the details; `new_header` marks those whose header this run added."""
     snapshot = Snapshot(spark, data_dir)
-    migration = rehearsal(snapshot)
     last_header = highest_id(snapshot.stored(RECEIPT_HEADERS))
-    migration.receipt_headers()
-    details = migration.receipt_details().rows.withColumns(
+    _, load = rehearsal(snapshot).receipt_documents()
+    details = load.rows.withColumns(
         {"bill_code": document_code("source_id", "product_id"), "new_header": F.col("batch_entry_id") > last_header}
     )
     return _led_by(details, "bill_code", "id", "batch_entry_id", "new_header")
@@ -192,7 +191,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = snapshot.stored(RECEIPT_HEADERS)
     unbilled = unbilled_receipts(snapshot.source.receipts.where(F.col("product").isNotNull()), headers)
     bills = unbilled.select(F.col("id").alias("receipt_id"), bill_code().alias("bill_code"))
-    return number_rows(bills, ["receipt_id"], "id", after=highest_id(headers)).rows
+    return number_rows(bills, ["receipt_id"], "id", after=highest_id(headers))
 
 
 def build_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from stockferry.functions.text import empty_to_null, strip
 from stockferry.migration.loader import Load, Loader
 from stockferry.operators.duplicates import require_unique
 from stockferry.plans import catalog, parties, receipts, shipments, stock_sheet
+from stockferry.plans.documents import DocumentChanges
 from stockferry.runtime import concurrently, pin
 from stockferry.schemas import (
     CATEGORIES,
@@ -68,25 +69,24 @@ class Migration:
         return self.loader.apply(parties.plan_clients(self.source.clients, self._stored(CLIENTS)))
 
     def receipt_headers(self) -> Load:
-        producers = parties.producer_ids(self.source.producers, self._stored(PRODUCERS))
         stored = self._stored(RECEIPT_HEADERS)
-        return self.loader.apply(receipts.plan_receipt_headers(self.source.receipts, stored, producers))
+        return self.loader.apply(receipts.plan_receipt_headers(self.source.receipts, stored, self._producer_ids()))
 
     def receipt_details(self) -> Load:
         stored, headers = self._stored(RECEIPT_DETAILS), self._stored(RECEIPT_HEADERS)
         return self.loader.apply(receipts.plan_receipt_details(self.source.receipts, stored, headers))
 
-    def receipt_inventory(self) -> Load:
-        details, headers = self._stored(RECEIPT_DETAILS), self._stored(RECEIPT_HEADERS)
-        return self.loader.apply(receipts.plan_receipt_inventory(details, self._stored(INVENTORY), headers))
+    def receipt_inventory(self, details_from_one_run: bool = False) -> Load:
+        details, stored = self._stored(RECEIPT_DETAILS), self._stored(INVENTORY)
+        headers = None if details_from_one_run else self._stored(RECEIPT_HEADERS)
+        return self.loader.apply(receipts.plan_receipt_inventory(details, stored, headers))
 
-    def shipment_headers(self, only: Column | None = None) -> Load:
-        stored = self._stored(SHIPMENT_HEADERS)
-        return self.loader.apply(shipments.plan_shipment_headers(self._shipments(only), stored))
+    def shipment_headers(self) -> Load:
+        return self.loader.apply(shipments.plan_shipment_headers(self.source.shipments, self._stored(SHIPMENT_HEADERS)))
 
-    def shipment_details(self, only: Column | None = None) -> Load:
+    def shipment_details(self) -> Load:
         stored, headers, inventory = map(self._stored, (SHIPMENT_DETAILS, SHIPMENT_HEADERS, INVENTORY))
-        return self.loader.apply(shipments.plan_shipment_details(self._shipments(only), stored, headers, inventory))
+        return self.loader.apply(shipments.plan_shipment_details(self.source.shipments, stored, headers, inventory))
 
     def sheet_products(self, stock: DataFrame) -> Load:
         unit_id = catalog.default_unit(self._stored(UNITS))
@@ -105,18 +105,29 @@ class Migration:
         catalogue, *others = concurrently(self.loader.target.spark, [self.catalog, self.producers, self.clients])
         return [*catalogue, *others]
 
+    def receipt_documents(self) -> list[Load]:
+        """Receipt headers, then the details that carry their ids."""
+
+        def plan() -> DocumentChanges:
+            headers, details = self._stored(RECEIPT_HEADERS), self._stored(RECEIPT_DETAILS)
+            return receipts.plan_receipts(self.source.receipts, headers, details, self._producer_ids())
+
+        return self.loader.apply_documents(plan)
+
     def receipts(self) -> list[Load]:
-        """Headers, the details that carry their ids, and inventory for products not stocked yet."""
-        return [self.receipt_headers(), self.receipt_details(), self.receipt_inventory()]
+        """Receipt headers and details, then inventory for the products not stocked yet."""
+        is_first_run = self._stored(RECEIPT_DETAILS).isEmpty()
+        return [*self.receipt_documents(), self.receipt_inventory(details_from_one_run=is_first_run)]
 
     def shipments(self, only: Column | None = None) -> list[Load]:
         """Headers and details of all shipments, or of those that meet the condition `only`."""
-        return [self.shipment_headers(only), self.shipment_details(only)]
+        rows = self.source.shipments if only is None else self.source.shipments.where(only)
+        tables = (SHIPMENT_HEADERS, SHIPMENT_DETAILS, INVENTORY)
+        return self.loader.apply_documents(lambda: shipments.plan_shipments(rows, *map(self._stored, tables)))
 
     def movements(self) -> list[Load]:
-        """Receipts and shipments. Only the shipments' details have to wait for the inventory that receipts open."""
-        received, headers = concurrently(self.loader.target.spark, [self.receipts, self.shipment_headers])
-        return [*received, headers, self.shipment_details()]
+        """Receipts, then the shipments that draw on the inventory they open."""
+        return [*self.receipts(), *self.shipments()]
 
     def stock_sheet(self, lines: DataFrame) -> list[Load]:
         """Products for unknown codes, then inventory for all codes, from raw sheet lines.
@@ -136,8 +147,8 @@ class Migration:
     def _stored(self, table: str) -> DataFrame:
         return self.loader.target.read(table)
 
-    def _shipments(self, only: Column | None) -> DataFrame:
-        return self.source.shipments if only is None else self.source.shipments.where(only)
+    def _producer_ids(self) -> DataFrame:
+        return parties.producer_ids(self.source.producers, self._stored(PRODUCERS))
 
     def _gate(self, rows: DataFrame, key: Column, what: str) -> None:
         if self.unique_keys:

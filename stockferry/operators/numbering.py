@@ -6,7 +6,7 @@ one row per shuffle partition, to tell each slice where to start.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -22,11 +22,10 @@ _POSITION_MASK = (1 << 33) - 1
 
 
 class Numbered(NamedTuple):
-    """The rows with their numbers, how many got one and how many were passed over."""
+    """The rows with their numbers, and how many rows met each named condition."""
 
     rows: DataFrame
-    numbered: int
-    skipped: int
+    counts: dict[str, int]
 
 
 def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -39,22 +38,37 @@ def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], into: str, after: int = 0, where: Column | None = None
+def number_rows(rows: DataFrame, order: Sequence[Column | str], into: str, after: int = 0) -> DataFrame:
+    """Number all rows `after + 1`, `after + 2`, ... in `order`."""
+    return number_where(rows, order, {into: F.lit(True)}).rows.withColumn(into, F.col(into) + after)
+
+
+def number_where(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    series: Mapping[str, Column],
+    also_count: Mapping[str, Column] | None = None,
 ) -> Numbered:
-    """Number rows `after + 1`, `after + 2`, ... in `order`, without gaps. Rows that fail `where` get null."""
-    counts = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    sliced = pin(
-        range_slices(rows, order)
-        .sortWithinPartitions(counts.desc(), *order)
-        .withColumn(into, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
-    )
-    sizes = sliced.groupBy(SLICE).agg(F.count_if(counts).alias("numbered"), F.count("*").alias("size")).collect()
-    numbered = {size[SLICE]: size.numbered for size in sizes}
-    starts = accumulate((numbered.get(index, 0) for index in range(max(numbered, default=0))), initial=after + 1)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[F.col(SLICE)]
+    """Add a column per series that numbers the rows meeting its condition 1, 2, ... in `order`; others get null.
+
+    All series share one shuffle. The conditions in `also_count` are only counted.
+    """
+    sliced = range_slices(rows, order)
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    for name, condition in series.items():
+        sliced = sliced.sortWithinPartitions(condition.desc(), *order).withColumn(name, position)
+    sliced = pin(sliced)
+
+    conditions = {**series, **(also_count or {})}
+    counted = sliced.groupBy(SLICE).agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    sizes = {size[SLICE]: size for size in counted.collect()}
+
+    def number(name: str) -> Column:
+        steps = (sizes[index][name] if index in sizes else 0 for index in range(max(sizes, default=0)))
+        starts = F.split(F.lit(",".join(map(str, accumulate(steps, initial=1)))), ",").cast("array<bigint>")
+        return F.when(series[name], starts[F.col(SLICE)] + F.col(name))
+
     return Numbered(
-        rows=sliced.withColumn(into, F.when(counts, start + F.col(into))).drop(SLICE),
-        numbered=sum(numbered.values()),
-        skipped=sum(size.size - size.numbered for size in sizes),
+        rows=sliced.withColumns({name: number(name) for name in series}).drop(SLICE),
+        counts={name: sum(size[name] for size in sizes.values()) for name in conditions},
     )

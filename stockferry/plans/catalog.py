@@ -1,4 +1,7 @@
-"""Loads of units, categories and products. Names and item numbers are matched stripped; case matters."""
+"""Loads of units, categories and products.
+
+Names and item numbers are matched stripped; case matters. Source rows that share a new key all load.
+"""
 
 from __future__ import annotations
 
@@ -8,26 +11,22 @@ from pyspark.sql import functions as F
 from stockferry.functions.text import null_to_empty, slug, strip
 from stockferry.operators.joins import missing_rows
 from stockferry.operators.lookups import crosswalk, default_member_id, remap
-from stockferry.plans.change_set import ChangeSet, with_reason
+from stockferry.plans.change_set import ChangeSet, null_key
 from stockferry.schemas import CATEGORIES, PRODUCTS, UNITS
 
 
-def new_by_name(source: DataFrame, name: str, stored: DataFrame, stored_name: str) -> DataFrame:
-    """The source rows whose stripped name is not stored. All rows sharing a new name load; nameless ones do not."""
-    return with_reason(missing_rows(source, strip(name), stored, strip(stored_name)), null_key=F.col(name).isNull())
-
-
 def plan_units(units: DataFrame, stored: DataFrame) -> ChangeSet:
     """Units of measure. A unit's code is its name as it stands."""
     values = {"unit_code": strip("unit_name"), "unit_name": strip("unit_name")}
-    return ChangeSet("units", UNITS, units, new_by_name(units, "unit_name", stored, "unit_name"), values, ["id"])
+    pending = missing_rows(units, values["unit_name"], stored, strip("unit_name"))
+    return ChangeSet("units", UNITS, units, pending, values, ["id"], null_key("unit_name"))
 
 
 def plan_categories(categories: DataFrame, stored: DataFrame) -> ChangeSet:
     """Product categories, each with a code made from its name."""
     values = {"category_code": slug("category_name"), "name": strip("category_name")}
-    pending = new_by_name(categories, "category_name", stored, "name")
-    return ChangeSet("categories", CATEGORIES, categories, pending, values, ["id"])
+    pending = missing_rows(categories, values["name"], stored, strip("name"))
+    return ChangeSet("categories", CATEGORIES, categories, pending, values, ["id"], null_key("category_name"))
 
 
 def unit_ids(units: DataFrame, stored: DataFrame) -> DataFrame:
@@ -62,5 +61,6 @@ def plan_products(
     pending = missing_rows(products, strip("item_no"), stored, strip("item_no"))
     pending = remap(pending, "unit", units, "unit_id", default_unit_id)
     pending = remap(pending, "category", categories, "category_id")
-    pending = with_reason(pending, null_key=F.col("item_no").isNull(), no_category=F.col("category_id").isNull())
-    return ChangeSet("products", PRODUCTS, products, pending, {"item_no": strip("item_no"), **product_texts()})
+    values = {"item_no": strip("item_no"), **product_texts()}
+    faults = {**null_key("item_no"), "no_category": F.col("category_id").isNull()}
+    return ChangeSet("products", PRODUCTS, products, pending, values, faults=faults)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from pyspark.sql.types import StructType
 from stockferry.functions.clock import audit_values
 from stockferry.operators.shaping import conform
 
-NEW_ID = "_new_id"
+
+def new_id_column(table: str) -> str:
+    """The column in which pending rows are given their id in a target table."""
+    return f"_id_in_{table}"
 
 
 @dataclass(frozen=True)
@@ -24,10 +28,10 @@ class ChangeSet:
         step: the load's name in reports and in the quarantine.
         table: the target table.
         offered: all source rows, whether or not the target holds them.
-        pending: the offered rows that the target lacks, with what was looked up for them and a `reason` that is null
-            unless the row must be rejected.
+        pending: the offered rows that the target lacks, with what was looked up for them.
         values: expressions over `pending` for target columns; the others are copied by name.
         order: the order in which new rows take their ids.
+        faults: the reasons for rejecting a pending row, each with its condition; the first that applies is given.
     """
 
     step: str
@@ -36,24 +40,31 @@ class ChangeSet:
     pending: DataFrame
     values: Mapping[str, Column]
     order: Sequence[Column | str] = ()
+    faults: Mapping[str, Column] = field(default_factory=dict)
+
+    @cached_property
+    def reason(self) -> Column:
+        """Why a pending row must be rejected; null if it is sound."""
+        named = (F.when(condition, name) for name, condition in self.faults.items())
+        return F.coalesce(*named, F.lit(None).cast("string")).alias("reason")
 
     def with_pending(self, pending: DataFrame) -> ChangeSet:
-        """The same plan over a pinned, and perhaps numbered, copy of its pending rows."""
+        """The same plan over other pending rows, such as a pinned and numbered copy of its own."""
         return replace(self, pending=pending)
 
     def rejects(self) -> DataFrame:
         """The source rows that cannot be loaded, with the `reason`."""
-        return self.pending.where(F.col("reason").isNotNull()).select(*self.offered.columns, "reason")
+        return self.pending.where(self.reason.isNotNull()).select(*self.offered.columns, self.reason)
 
     def new_rows(self, schema: StructType, run_time: datetime) -> DataFrame:
-        """The rows to append, followed by their `source_id` if they had one. Ids are null until `NEW_ID` is added."""
-        new_id = F.col(NEW_ID) if NEW_ID in self.pending.columns else F.lit(None)
+        """The rows to append, followed by their `source_id` if they had one. Ids not yet given out are null."""
+        numbered = new_id_column(self.table)
+        new_id = F.col(numbered) if numbered in self.pending.columns else F.lit(None)
         values = {**audit_values(run_time), **self.values, "id": new_id}
         lineage = [F.col("id").alias("source_id")] if "id" in self.offered.columns else []
-        return conform(self.pending.where(F.col("reason").isNull()), schema, values, lineage)
+        return conform(self.pending.where(self.reason.isNull()), schema, values, lineage)
 
 
-def with_reason(rows: DataFrame, **faults: Column) -> DataFrame:
-    """Add `reason`: the name of the first fault that the row has, else null."""
-    named = (F.when(condition, name) for name, condition in faults.items())
-    return rows.withColumn("reason", F.coalesce(*named, F.lit(None).cast("string")))
+def null_key(column: str) -> dict[str, Column]:
+    """The fault of a row without its natural key, which could never be recognised as loaded."""
+    return {"null_key": F.col(column).isNull()}

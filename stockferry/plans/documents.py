@@ -2,9 +2,50 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockferry.plans.change_set import ChangeSet
+
+# Stands in for an id that has yet to be given out.
+UNASSIGNED_ID = -(1 << 63)
+
+
+@dataclass(frozen=True)
+class DocumentChanges:
+    """A header load and its detail load, planned over the same `pending` rows: those that still lack a detail.
+
+    Sharing the rows saves scanning, joining and ordering the largest tables a second time. Their column `link` holds
+    the header's id: `UNASSIGNED_ID` if the header load is about to add it, null if that load rejects the row.
+    """
+
+    pending: DataFrame
+    link: str
+    _headers: ChangeSet
+    _details: ChangeSet
+
+    @classmethod
+    def combine(cls, headers: ChangeSet, details: ChangeSet, link: str) -> DocumentChanges:
+        """Pair the two plans; `headers` must have been built on the pending rows of `details`."""
+        promised = F.coalesce(link, F.when(headers.reason.isNull(), UNASSIGNED_ID))
+        pending = headers.pending.withColumns({"_lacks_header": F.col(link).isNull(), link: promised})
+        return cls(pending, link, headers, details)
+
+    @property
+    def lacks_header(self) -> Column:
+        """Whether a pending row takes part in the header load."""
+        return F.col("_lacks_header")
+
+    @property
+    def headers(self) -> ChangeSet:
+        return self._headers.with_pending(self.pending.where(self.lacks_header))
+
+    @property
+    def details(self) -> ChangeSet:
+        return self._details.with_pending(self.pending)
+
 
 def with_header_id(rows: DataFrame, code: Column, headers: DataFrame, header_code: str, into: str) -> DataFrame:
     """Add the id of each row's header: the smallest if its `code` is stored twice, null if it is not stored.
@@ -21,3 +62,9 @@ def without_header(rows: DataFrame, code: Column, headers: DataFrame, header_cod
     """The rows that have no header, including those that cannot get one for lack of a code."""
     codes = headers.select(header_code, F.lit(True).alias("id"))
     return with_header_id(rows, code, codes, header_code, "_stored").where(F.col("_stored").isNull()).drop("_stored")
+
+
+def without_detail(rows: DataFrame, details: DataFrame, link: str) -> DataFrame:
+    """The rows whose header, named in the column `link`, has no detail. Rows without one are spread by their id."""
+    detailed = details.select(F.col(link).alias("_header")).distinct()
+    return rows.join(detailed, (F.coalesce(link, "id") == F.col("_header")) & F.col(link).isNotNull(), "left_anti")

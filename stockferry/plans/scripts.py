@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from stockferry.plans.change_set import ChangeSet
 from stockferry.sources.folders import place_in_files
-from stockferry.sources.scripts import read_statements
+from stockferry.sources.scripts import REASONS, read_statements
 
 
 def plan_script(lines: DataFrame, table: str, schema: StructType) -> ChangeSet:
@@ -18,4 +18,5 @@ def plan_script(lines: DataFrame, table: str, schema: StructType) -> ChangeSet:
     """
     statements = read_statements(lines.withColumn("place", place_in_files()), table, schema)
     values = {name: F.col("row")[name] for name in schema.names}
-    return ChangeSet(f"script_{table}", table, statements.select("statement"), statements, values, ["place"])
+    faults = {reason: F.col("reason") == reason for reason in REASONS}
+    return ChangeSet(f"script_{table}", table, statements.select("statement"), statements, values, ["place"], faults)

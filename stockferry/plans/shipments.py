@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.codes import document_code, status_id
 from stockferry.functions.numbers import or_zero
-from stockferry.operators.joins import missing_rows
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.skew import hot_keys
-from stockferry.plans.change_set import ChangeSet, with_reason
-from stockferry.plans.documents import with_header_id, without_header
+from stockferry.plans.change_set import ChangeSet, null_key
+from stockferry.plans.documents import DocumentChanges, with_header_id, without_detail, without_header
 from stockferry.schemas import SHIPMENT_DETAILS, SHIPMENT_HEADERS
 
 # The legacy system knew a single store.
@@ -25,32 +24,37 @@ def batch_code() -> Column:
 
 def plan_shipment_headers(shipments: DataFrame, stored: DataFrame) -> ChangeSet:
     """One header per shipment whose status the target has an id for."""
-    pending = without_header(shipments, batch_code(), stored, "batch_code")
-    pending = with_reason(
-        pending.withColumn("shipping_status_id", status_id("shipping_status")),
-        null_key=F.col("item_no").isNull(),
-        bad_status=F.col("shipping_status_id").isNull(),
-    )
-    values = {
-        "batch_code": batch_code(),
-        "estimated_delivery_date": F.col("shipped_date"),
-        "is_in_progress": F.lit(False),
-        "remarks": F.lit(""),
-        "store_id": F.lit(STORE_ID),
-    }
-    return ChangeSet("shipment_headers", SHIPMENT_HEADERS, shipments, pending, values, ["id"])
+    return _headers_for(without_header(shipments, batch_code(), stored, "batch_code"), shipments)
 
 
 def plan_shipment_details(
     shipments: DataFrame, stored: DataFrame, headers: DataFrame, inventory: DataFrame
 ) -> ChangeSet:
-    """One detail per shipment whose header has none yet, pointing at the oldest inventory row of its item."""
+    """One detail per shipment whose stored header has none yet, pointing at the oldest inventory row of its item."""
     linked = with_header_id(shipments, batch_code(), headers, "batch_code", "shipping_id")
-    pending = missing_rows(linked, "shipping_id", stored, "shipping_id")
-    pending = with_reason(
-        attach_id(pending, "item_no", inventory, "product_id", "shipping_product_id", hot_keys(shipments, "item_no")),
-        no_header=F.col("shipping_id").isNull(),
-        no_inventory=F.col("shipping_product_id").isNull(),
-    )
+    pending, hot = without_detail(linked, stored, "shipping_id"), hot_keys(shipments, "item_no")
+    pending = attach_id(pending, "item_no", inventory, "product_id", "shipping_product_id", hot)
     values = {"shipping_quantity": F.col("quantity"), "selling_price": or_zero("selling_price")}
-    return ChangeSet("shipment_details", SHIPMENT_DETAILS, shipments, pending, values, ["id"])
+    faults = {"no_header": F.col("shipping_id").isNull(), "no_inventory": F.col("shipping_product_id").isNull()}
+    return ChangeSet("shipment_details", SHIPMENT_DETAILS, shipments, pending, values, ["id"], faults)
+
+
+def plan_shipments(
+    shipments: DataFrame, headers: DataFrame, details: DataFrame, inventory: DataFrame
+) -> DocumentChanges:
+    """Both of the above, from one comparison with the stored `headers` and `details`."""
+    change = plan_shipment_details(shipments, details, headers, inventory)
+    return DocumentChanges.combine(_headers_for(change.pending, shipments), change, "shipping_id")
+
+
+def _headers_for(pending: DataFrame, shipments: DataFrame) -> ChangeSet:
+    pending = pending.withColumn("shipping_status_id", status_id("shipping_status"))
+    values = {
+        "batch_code": batch_code(),
+        "estimated_delivery_date": F.col("shipped_date"),
+        "is_in_progress": F.lit(False),
+        "remarks": F.lit(""),
+        "store_id": F.lit(STORE_ID),
+    }
+    faults = {**null_key("item_no"), "bad_status": F.col("shipping_status_id").isNull()}
+    return ChangeSet("shipment_headers", SHIPMENT_HEADERS, shipments, pending, values, ["id"], faults)

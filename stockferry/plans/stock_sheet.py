@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import first_present, total
 from stockferry.operators.joins import missing_groups
-from stockferry.plans.change_set import ChangeSet, with_reason
+from stockferry.plans.change_set import ChangeSet
 from stockferry.schemas import INVENTORY, PRODUCTS
 from stockferry.sources.sheets import typed_lines
 
@@ -40,7 +40,7 @@ def plan_sheet_products(stock: DataFrame, stored: DataFrame, unit_id: int, categ
         "image_url": F.lit(""),
         "unit_id": F.lit(unit_id),
     }
-    pending = with_reason(missing_groups(stock, "code", stored, "item_no"))
+    pending = missing_groups(stock, "code", stored, "item_no")
     return ChangeSet("sheet_products", PRODUCTS, stock, pending, values)
 
 
@@ -50,4 +50,4 @@ def plan_sheet_inventory(stock: DataFrame) -> ChangeSet:
     A sheet has no identity to be recognised by, so this is the one load that adds its rows again when repeated.
     """
     values = {"product_id": F.col("code"), "comment": F.lit("")}
-    return ChangeSet("sheet_inventory", INVENTORY, stock, with_reason(stock), values, ["code"])
+    return ChangeSet("sheet_inventory", INVENTORY, stock, stock, values, ["code"])

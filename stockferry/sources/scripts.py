@@ -15,6 +15,8 @@ from stockferry.runtime import pin
 from stockferry.sources.folders import VersionedFolder, readable_paths
 from stockferry.sources.tables import FileTable, save_table
 
+UNREADABLE, BAD_COLUMN, BAD_VALUE = REASONS = ("unreadable", "bad_column", "bad_value")
+
 
 def insert_statement(table: str, schema: StructType, names: Sequence[str] | None = None) -> Column:
     """The statement that inserts a row's columns `names`, by default all those of `schema`."""
@@ -60,9 +62,9 @@ def read_statements(lines: DataFrame, table: str, schema: StructType) -> DataFra
     lost = (F.col("row")[name].isNull() & ~is_null_literal(literal_of(name)) for name in schema.names)
     known = F.array_intersect("names", F.lit([name.lower() for name in schema.names]))
     reason = (
-        F.when(F.size("literals") != F.size("names"), "unreadable")
-        .when(F.size(known) != F.size("names"), "bad_column")
-        .when(F.array_contains(F.array(*lost), True), "bad_value")
+        F.when(F.size("literals") != F.size("names"), UNREADABLE)
+        .when(F.size(known) != F.size("names"), BAD_COLUMN)
+        .when(F.array_contains(F.array(*lost), True), BAD_VALUE)
     )
     checked = split.withColumn("row", F.struct(*values)).withColumn("reason", reason)
     is_sound = F.col("reason").isNull()

@@ -56,7 +56,7 @@ def read_sheets(
     options = {**SHEET_OPTIONS, "multiLine": line_breaks, "enforceSchema": "" in header}
     lines = spark.read.options(**options).schema(sheet_schema(header)).csv(path)
     if "row_no" not in header:
-        lines = number_rows(lines.withColumn("_place", place_in_files()), ["_place"], "row_no").rows
+        lines = number_rows(lines.withColumn("_place", place_in_files()), ["_place"], "row_no")
     return _raw_lines(lines)
 
 

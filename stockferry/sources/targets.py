@@ -20,6 +20,8 @@ from stockferry.sources.tables import FileTable
 class Target(Database):
     """The ten target tables. An append is stored whole or not at all, and only one job writes at a time."""
 
+    numbers_own_rows = False
+
     def __init__(self, spark: SparkSession, schemas: Mapping[str, StructType]):
         super().__init__(spark, "target")
         self.schemas = schemas
@@ -80,6 +82,8 @@ class FileTarget(Target):
 class JdbcTarget(Target):
     """Tables that number their own rows: the ids offered to `append` only decide the order of insertion."""
 
+    numbers_own_rows = True
+
     def __init__(self, database: JdbcDatabase, schemas: Mapping[str, StructType] = TARGET):
         super().__init__(database.spark, schemas)
         self.database = database

@@ -7,6 +7,7 @@ adds nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.codes import document_source_id
 from stockferry.functions.text import strip
-from stockferry.migration.loader import Load, Loader
+from stockferry.migration.loader import Loader
 from stockferry.operators.shaping import literal_rows
-from stockferry.plans.change_set import ChangeSet
+from stockferry.plans.documents import DocumentChanges
 from stockferry.plans.parties import plan_clients, producer_ids
-from stockferry.plans.receipts import plan_receipt_details, plan_receipt_headers
+from stockferry.plans.receipts import plan_receipts
 from stockferry.runtime import pin
 from stockferry.schemas import CLIENTS, INTEGER, PRODUCERS, RECEIPT_DETAILS, RECEIPT_HEADERS, TEXT, columns, extended
 from stockferry.sources.targets import Target
@@ -36,10 +37,13 @@ class _StreamedLoad(StreamJob):
         start = self._table("start", columns(last_id=INTEGER))
         if not start.folder.current():
             start.append(literal_rows(self.spark, [(target.last_id(table),)], start.schema))
-        self._is_own = F.col("id") > start.read().first().last_id
+        self._start_id = start.read().first().last_id
 
-    def _apply(self, change: ChangeSet) -> Load:
-        return Loader(self.target, self.clock()).apply(change)
+    def _loader(self) -> Loader:
+        return Loader(self.target, self.clock())
+
+    def _own_rows(self, table: str) -> DataFrame:
+        return self.target.read(table).where(F.col("id") > self._start_id)
 
 
 class ReceiptMigration(_StreamedLoad):
@@ -60,19 +64,21 @@ class ReceiptMigration(_StreamedLoad):
         receipts = batch.dropDuplicates(["id"])
         # Only headers of receipts in the batch's range of ids can match, so the others need not be shuffled.
         in_range = document_source_id("bill_code").between(*batch.agg(F.min("id"), F.max("id")).first())
-        stored = self.target.read(RECEIPT_HEADERS).where(in_range)
-        load = self._apply(plan_receipt_headers(receipts, stored, self._producer_ids))
+
+        def plan() -> DocumentChanges:
+            headers = self.target.read(RECEIPT_HEADERS).where(in_range)
+            first_own = headers.where(F.col("id") > self._start_id).agg(F.min("id")).first()[0]
+            is_own = F.col("batch_entry_id") >= first_own
+            details = self.target.read(RECEIPT_DETAILS).where(is_own)
+            changes = plan_receipts(receipts, headers, details, self._producer_ids)
+            return replace(changes, pending=changes.pending.where(changes.lacks_header | is_own))
+
+        load, _ = self._loader().apply_documents(plan)
         if load.rejected:
             self.quarantine.append(load.rejects.join(self.quarantine.read(), "id", "left_anti"))
 
-        headers = self.target.read(RECEIPT_HEADERS).where(in_range & self._is_own)
-        first_header = headers.agg(F.min("id")).first()[0]
-        if first_header is not None:
-            stored = self.target.read(RECEIPT_DETAILS).where(F.col("batch_entry_id") >= first_header)
-            self._apply(plan_receipt_details(receipts, stored, headers))
-
     def result(self) -> DataFrame:
-        headers = self.target.read(RECEIPT_HEADERS).where(self._is_own).withColumnRenamed("id", "header_id")
+        headers = self._own_rows(RECEIPT_HEADERS).withColumnRenamed("id", "header_id")
         details = self.target.read(RECEIPT_DETAILS).withColumnRenamed("batch_entry_id", "header_id")
         return headers.join(details, "header_id").select(
             "bill_code", "header_id", "bill_total", "producer_id", "product_id", "quantity"
@@ -91,9 +97,9 @@ class NewClients(_StreamedLoad):
         fullest = F.max(F.struct("address", "client_desc")).alias("details")
         named = batch.where(~is_nameless).groupBy(strip("client_name").alias("client_name")).agg(fullest)
         clients = named.select("client_name", "details.*").unionByName(batch.where(is_nameless))
-        load = self._apply(plan_clients(clients, self.target.read(CLIENTS)))
+        load = self._loader().apply(plan_clients(clients, self.target.read(CLIENTS)))
         if load.rejected:
             self.quarantine.append_once(load.rejects, batch_label(batch_id))
 
     def result(self) -> DataFrame:
-        return self.target.read(CLIENTS).where(self._is_own).select("name", "billing_address", "description")
+        return self._own_rows(CLIENTS).select("name", "billing_address", "description")

@@ -95,6 +95,15 @@ def test_a_second_run_doubles_only_sheet_inventory(spark, awkward_dir, migrated)
     assert set(bag(target.read(schemas.SHIPMENT_DETAILS), "shipping_id").values()) == {1}
 
 
+def test_loading_headers_and_details_together_equals_loading_them_one_by_one(spark, awkward_dir):
+    together, apart = (rehearsal(Snapshot(spark, awkward_dir)) for _ in range(2))
+    steps = ("receipt_headers", "receipt_details", "receipt_inventory", "shipment_headers", "shipment_details")
+    for joint, step in zip(together.movements(), steps, strict=True):
+        single = getattr(apart, step)()
+        assert (joint.step, joint.appended, joint.rejected) == (step, single.appended, single.rejected)
+        assert (bag(joint.rows), bag(joint.rejects)) == (bag(single.rows), bag(single.rejects))
+
+
 def test_a_run_that_stored_only_some_details_is_finished_by_the_next(spark, tmp_path):
     receipts = [(1, "A", None, 1, 1, 2, "first"), (2, "A", None, 1, 1, 3, "second")]
     snapshot = Snapshot(spark, write_snapshot(tmp_path / "all", old_product_entry=receipts))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockferry.operators.as_of import as_of_join
-from stockferry.operators.numbering import SLICE, number_rows, range_slices
+from stockferry.operators.numbering import SLICE, number_rows, number_where, range_slices
 from stockferry.operators.quantiles import exact_percentiles
 from stockferry.operators.running import count_so_far, max_so_far, running_by_key, running_overall, sum_so_far
 from stockferry.operators.runs import equal_runs
@@ -32,22 +32,28 @@ def events(seed, count=300):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_have_no_gaps_however_the_input_is_split(spark, partitions):
     rows = events(1)
-    result = number_rows(frame(spark, EVENTS, rows).repartition(partitions), ["id"], "n", 1 << 40, F.col("value") > 0)
-    chosen = sorted(row[0] for row in rows if (row[2] or 0) > 0)
-    expected = {row[0]: None for row in rows} | {row_id: n for n, row_id in enumerate(chosen, (1 << 40) + 1)}
-    assert dict(result.rows.select("id", "n").collect()) == expected
-    assert (result.numbered, result.skipped) == (len(chosen), len(rows) - len(chosen))
+    series = {"up": F.col("value") > 0, "down": F.col("value") < 10}
+    table = frame(spark, EVENTS, rows).repartition(partitions)
+    result = number_where(table, ["id"], series, also_count={"all": F.lit(True)})
+    for name, values in {"up": range(1, 99), "down": range(-99, 10)}.items():
+        chosen = sorted(row[0] for row in rows if row[2] in values)
+        expected = {row[0]: None for row in rows} | {row_id: n for n, row_id in enumerate(chosen, 1)}
+        assert dict(result.rows.select("id", name).collect()) == expected
+        assert result.counts[name] == len(chosen)
+    assert result.counts["all"] == len(rows)
+    numbers = number_rows(table, ["id"], "n", after=1 << 40).select("n", "id")
+    assert dict(numbers.collect()) == dict(enumerate(sorted(row[0] for row in rows), (1 << 40) + 1))
 
 
 def test_numbering_nothing(spark):
-    result = number_rows(frame(spark, EVENTS, []), ["id"], "n")
-    assert (result.rows.count(), result.numbered, result.skipped) == (0, 0, 0)
+    result = number_where(frame(spark, EVENTS, []), ["id"], {"n": F.lit(True)})
+    assert (result.rows.count(), result.counts) == (0, {"n": 0})
 
 
 def test_a_mass_of_copies_is_cut_into_slices_and_numbered(spark):
     copies = spark.range(1200, numPartitions=12).select((F.col("id") < 0).alias("same"))
     assert max(bag(range_slices(copies, ["same"]), SLICE).values()) <= 400
-    assert sorted(row.n for row in number_rows(copies, ["same"], "n").rows.collect()) == list(range(1, 1201))
+    assert sorted(row.n for row in number_rows(copies, ["same"], "n").collect()) == list(range(1, 1201))
 
 
 def test_running_measures_per_key(spark):
