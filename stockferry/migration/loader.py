@@ -95,15 +95,16 @@ class Loader:
     def _store(self, change: ChangeSet, appended: int, rejected: int) -> Load:
         schema = self.target.schemas[change.table]
         rows, rejects = change.new_rows(schema, self.run_time), change.rejects()
-        writes = [
-            lambda: self.target.append(change.table, rows) if appended else rows,
-            lambda: self.set_aside(change.step, rejects if rejected else rejects.limit(0)),
-        ]
-        if self.script_dir:
-            statement = target_insert(change.table, schema)
-            in_order = rows.sortWithinPartitions("id") if "id" in schema.names else rows
-            writes.append(lambda: write_script(in_order, statement, f"{self.script_dir}/{change.step}"))
-        stored, quarantined, *_ = concurrently(self.target.spark, writes)
+
+        def append() -> DataFrame:
+            # The script comes first: once the rows are stored, a rerun could not tell what they were.
+            if self.script_dir:
+                in_order = rows.sortWithinPartitions("id") if "id" in schema.names else rows
+                write_script(in_order, target_insert(change.table, schema), f"{self.script_dir}/{change.step}")
+            return self.target.append(change.table, rows) if appended else rows
+
+        quarantine = partial(self.set_aside, change.step, rejects if rejected else rejects.limit(0))
+        stored, quarantined = concurrently(self.target.spark, [append, quarantine])
         log.info("%s: appended %d rows to %s, rejected %d", change.step, appended, change.table, rejected)
         return Load(change.step, change.table, change.offered, stored, quarantined, appended, rejected)
 
