@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.text import strip
-from stockferry.operators.joins import salted_join
-from stockferry.operators.quantiles import exact_percentiles
+from stockferry.operators.quantiles import with_median
 from stockferry.operators.runs import equal_runs
 from stockferry.schemas import STOCK_TOTAL
 
@@ -24,10 +23,10 @@ def cost_outliers(receipts: DataFrame, factor: int = 5, min_receipts: int = 5) -
     costs = receipts.where(F.col("product").isNotNull() & (cost > 0)).select(
         "id", strip("product").alias("item_no"), cost
     )
-    medians = exact_percentiles(costs, "item_no", "cost_price", {"median_cost": 50})
     direction = F.when(cost >= median * factor, "high").when(cost * factor <= median, "low")
     return (
-        salted_join(costs, medians.where(F.col("size") >= min_receipts), "item_no", "inner")
+        with_median(costs, "item_no", "cost_price", "median_cost")
+        .where(F.col("size") >= min_receipts)
         .select(*costs.columns, median, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -41,14 +41,17 @@ class Migration:
     unique_keys: bool = False
 
     def units(self) -> Load:
+        """Append the units of measure that the target lacks."""
         self._gate(self.source.units, strip("unit_name"), "legacy unit names")
         return self.loader.apply(catalog.plan_units(self.source.units, self._stored(UNITS)))
 
     def categories(self) -> Load:
+        """Append the product categories that the target lacks."""
         self._gate(self.source.categories, strip("category_name"), "legacy category names")
         return self.loader.apply(catalog.plan_categories(self.source.categories, self._stored(CATEGORIES)))
 
     def products(self) -> Load:
+        """Append the missing products. Fails before writing unless the target has exactly one default unit."""
         self._gate(self.source.products, strip("item_no"), "legacy item numbers")
         stored_units = self._stored(UNITS)
         change = catalog.plan_products(
@@ -61,39 +64,48 @@ class Migration:
         return self.loader.apply(change)
 
     def producers(self) -> Load:
+        """Append the producers that the target lacks."""
         self._gate(self.source.producers, strip("producer_name"), "legacy producer names")
         return self.loader.apply(parties.plan_producers(self.source.producers, self._stored(PRODUCERS)))
 
     def clients(self) -> Load:
+        """Append the clients that the target lacks."""
         self._gate(self.source.clients, strip("client_name"), "legacy client names")
         return self.loader.apply(parties.plan_clients(self.source.clients, self._stored(CLIENTS)))
 
     def receipt_headers(self) -> Load:
+        """Append a header for each receipt that has none."""
         stored = self._stored(RECEIPT_HEADERS)
         return self.loader.apply(receipts.plan_receipt_headers(self.source.receipts, stored, self._producer_ids()))
 
     def receipt_details(self) -> Load:
+        """Append a detail for each receipt whose stored header has none."""
         stored, headers = self._stored(RECEIPT_DETAILS), self._stored(RECEIPT_HEADERS)
         return self.loader.apply(receipts.plan_receipt_details(self.source.receipts, stored, headers))
 
     def receipt_inventory(self, details_from_one_run: bool = False) -> Load:
+        """Open inventory, from the stored details, for the products that are not stocked yet."""
         details, stored = self._stored(RECEIPT_DETAILS), self._stored(INVENTORY)
         headers = None if details_from_one_run else self._stored(RECEIPT_HEADERS)
         return self.loader.apply(receipts.plan_receipt_inventory(details, stored, headers))
 
     def shipment_headers(self) -> Load:
+        """Append a header for each shipment that has none."""
         return self.loader.apply(shipments.plan_shipment_headers(self.source.shipments, self._stored(SHIPMENT_HEADERS)))
 
     def shipment_details(self) -> Load:
+        """Append a detail for each shipment whose stored header has none and whose item is stocked."""
         stored, headers, inventory = map(self._stored, (SHIPMENT_DETAILS, SHIPMENT_HEADERS, INVENTORY))
         return self.loader.apply(shipments.plan_shipment_details(self.source.shipments, stored, headers, inventory))
 
     def sheet_products(self, stock: DataFrame) -> Load:
+        """Append a product for each unknown code of a consolidated sheet. Needs both default members."""
         unit_id = catalog.default_unit(self._stored(UNITS))
         category_id = catalog.default_category(self._stored(CATEGORIES))
         return self.loader.apply(stock_sheet.plan_sheet_products(stock, self._stored(PRODUCTS), unit_id, category_id))
 
     def sheet_inventory(self, stock: DataFrame) -> Load:
+        """Append an inventory row for every code of a consolidated sheet."""
         return self.loader.apply(stock_sheet.plan_sheet_inventory(stock))
 
     def catalog(self) -> list[Load]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockferry.operators.joins import lookup_join
 from stockferry.operators.running import running_by_key, sum_so_far
+from stockferry.operators.skew import hot_keys, is_hot
 from stockferry.runtime import stash
 
 
@@ -27,3 +28,24 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[s
         for name, percent in percents.items()
     )
     return lookup_join(ranked.select("*", group), sizes, "_group", "inner").groupBy(key, "size").agg(*picks)
+
+
+def with_median(rows: DataFrame, key: str, value: str, into: str) -> DataFrame:
+    """Add to each row its key's `size` and lower median. Neither `key` nor `value` may be null.
+
+    An ordinary key takes one window. Hot keys go through their histograms, and their few medians are broadcast.
+    """
+
+    def in_windows(ordinary: DataFrame) -> DataFrame:
+        rising = Window.partitionBy(key).orderBy(value)
+        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        placed = ordinary.withColumns({"size": F.count("*").over(whole), "_place": F.row_number().over(rising)})
+        upper_half = F.when(F.col("_place") >= F.col("size") / 2, F.col(value))
+        return placed.withColumn(into, F.min(upper_half).over(whole)).drop("_place")
+
+    hot = hot_keys(rows, key)
+    if not hot:
+        return in_windows(rows)
+    heat = is_hot(key, hot)
+    medians = F.broadcast(exact_percentiles(rows.where(heat), key, value, {into: 50}))
+    return in_windows(rows.where(~heat)).unionByName(rows.where(heat).join(medians, key))

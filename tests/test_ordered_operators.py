@@ -45,6 +45,17 @@ def test_numbers_have_no_gaps_however_the_input_is_split(spark, partitions):
     assert dict(numbers.collect()) == dict(enumerate(sorted(row[0] for row in rows), (1 << 40) + 1))
 
 
+def test_numbers_survive_the_loss_of_all_shuffle_files(spark):
+    # Each evaluation of these rows gives other tokens, so recomputing them would change the numbering.
+    token = F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("token")
+    numbered = number_rows(spark.range(200).select(token), ["token"], "n")
+    before = bag(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(numbered, "token", "n") == before
+    assert [n for _, n in sorted(before)] == list(range(1, 201))
+
+
 def test_numbering_nothing(spark):
     result = number_where(frame(spark, EVENTS, []), ["id"], {"n": F.lit(True)})
     assert (result.rows.count(), result.counts) == (0, {"n": 0})
