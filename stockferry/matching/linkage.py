@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -120,29 +119,26 @@ def _with_forms(rows: DataFrame, into: str) -> DataFrame:
     return rows.withColumn(into, F.struct(*forms))
 
 
-def _blocking_keys(forms: Column) -> Column:
-    """One hash per combination of fields; a name takes part as it is and through each of its slip signatures."""
-    details = [subset for size in range(len(FIELDS)) for subset in combinations(FIELDS[1:], size)]
-    names = F.concat(F.array(F.xxhash64(F.lit("same"), forms["name"])), slip_signatures(forms["name"]))
-
-    def keys(subset: tuple[str, ...]) -> Column:
-        if not subset:
-            return names
-        values = [forms[field] for field in subset]
-        detail = F.xxhash64(F.lit(" ".join(subset)), *values)
-        with_names = F.array_append(F.transform(names, lambda name: F.xxhash64(name, detail)), detail)
-        return F.when(F.concat(*values).isNotNull(), with_names)
-
-    return F.flatten(F.array_compact(F.array(*map(keys, details))))
+def _blocking_keys(rows: DataFrame, row_id: str, forms: Column) -> DataFrame:
+    """One `key` per combination of a row's fields; the name takes part as it is or by one of its slip signatures."""
+    left_out = F.lit(0).cast("bigint")
+    names = F.concat(F.array(left_out, F.xxhash64(F.lit("same"), forms["name"])), slip_signatures(forms["name"]))
+    details = [left_out]
+    for fields in (["address"], ["description"], ["address", "description"]):
+        values = [forms[field] for field in fields]
+        details.append(F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(fields), *values)))
+    return (
+        rows.select(row_id, F.array(*details).alias("details"), F.explode(names).alias("name"))
+        .select(row_id, "name", F.explode("details").alias("detail"))
+        .where(F.col("detail").isNotNull() & ((F.col("name") != left_out) | (F.col("detail") != left_out)))
+        .select(row_id, F.xxhash64("name", "detail").alias("key"))
+    )
 
 
 def _candidates(legacy: DataFrame, records: DataFrame) -> DataFrame:
-    oldest = (
-        records.select(F.explode(_blocking_keys(F.col("theirs"))).alias("key"), "target_id")
-        .groupBy("key")
-        .agg(F.min("target_id").alias("target_id"))
-    )
-    asked = legacy.select("client", F.explode(_blocking_keys(F.col("mine"))).alias("key"))
+    offered = _blocking_keys(records, "target_id", F.col("theirs"))
+    oldest = offered.groupBy("key").agg(F.min("target_id").alias("target_id"))
+    asked = _blocking_keys(legacy, "client", F.col("mine"))
     found = lookup_join(asked, oldest.hint("merge"), "key", "inner").select("client", "target_id").distinct()
     return found.join(legacy.select("client", "mine"), "client")
 

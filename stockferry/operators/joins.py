@@ -78,8 +78,8 @@ def _filter_by_keys(
 def tiled_join(left: DataFrame, right: DataFrame, key: str, key_rows: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Inner join for keys that repeat on both sides, where the output outgrows the input.
 
-    Both sides carry the same estimate of their key's row count in the column `key_rows`. A key's matches are laid
-    out as a square of tiles, about `tile_rows` rows a side, and each tile is a join key of its own.
+    Both sides carry the same estimate of their key's row count in the column `key_rows`; null means few. A key's
+    matches are laid out as a square of tiles, about `tile_rows` rows a side, and each tile is a join key of its own.
     """
     side = F.greatest(F.ceil(F.col(key_rows) / tile_rows), F.lit(1))
     tile = [key, "_row", "_column"]

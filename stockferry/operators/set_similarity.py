@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import multiset_digest
-from stockferry.operators.joins import lookup_join, salted_join, tiled_join
+from stockferry.operators.joins import TILE_ROWS, lookup_join, salted_join, tiled_join
 from stockferry.operators.running import count_so_far, running_by_key
 from stockferry.runtime import stash
 
@@ -72,8 +72,10 @@ def _prefixes(elements: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         figures = (F.col(figure).alias(f"{figure}_{name}") for figure in ("size", "bitmap", "reach"))
-        return rows.select("element", "holders", F.col("owner").alias(name), *figures)
+        return rows.select("element", "postings", F.col("owner").alias(name), *figures)
 
+    crowded = prefixes.groupBy("element").agg(F.count("*").alias("postings")).where(F.col("postings") > TILE_ROWS)
+    prefixes = lookup_join(prefixes, stash(crowded), "element")
     # The smaller set of a pair must share more of itself, so a shorter prefix does for it.
     smaller = side(prefixes.where(_enough(F.col("reach"), F.col("size"), F.col("size"), threshold)), "a")
     larger = side(prefixes, "b")
@@ -83,7 +85,7 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     most = F.least("reach_a", "reach_b", F.shiftright(size_a + size_b - unshared, 1))
     a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
     return (
-        tiled_join(smaller, larger, "element", "holders")
+        tiled_join(smaller, larger, "element", "postings")
         .where(a_is_smaller & _enough(most, size_a, size_b, threshold))
         .select("a", "b", "size_a", "size_b")
         .distinct()
