@@ -25,6 +25,17 @@ def document_source_id(code: Column | str) -> Column:
     return F.substring_index(code, CODE_SEPARATOR, 1).try_cast("bigint")
 
 
+def source_id_between(code: str, first: int, last: int) -> Column:
+    """Whether a document code belongs to a legacy id from `first` to `last`.
+
+    Ids of equal length sort like their text. That range is then stated too, so a scan can skip the files outside it.
+    """
+    in_range = document_source_id(code).between(first, last)
+    if first < 0 or len(str(first)) != len(str(last)):
+        return in_range
+    return F.col(code).between(str(first), f"{last}~") & in_range
+
+
 def recode(value: Column | str, replacements: Mapping[str, str]) -> Column:
     """Replace whole values and pass all others through."""
     value = as_column(value)

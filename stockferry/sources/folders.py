@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stockferry.errors import MigrationError
+
 _WRITE_NAME = re.compile(r"(\d{6,})-(append|replace)(?:-(.+))?")
 _FINISHED = "_SUCCESS"
 
@@ -94,7 +96,10 @@ class VersionedFolder:
 
 def readable_paths(spark: SparkSession, path: str) -> list[str]:
     """Where the files at `path` lie: its current writes if it is a versioned folder, else the path itself."""
-    return [write.path for write in VersionedFolder(spark, path).current()] or [path]
+    finished = [write.path for write in VersionedFolder(spark, path).current()]
+    if not finished and any(map(_WRITE_NAME.fullmatch, list_names(spark, path))):
+        raise MigrationError(f"no write to {path} has finished")
+    return finished or [path]
 
 
 def place_in_files() -> Column:

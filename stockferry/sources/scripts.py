@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockferry.functions.literals import LITERAL_PATTERN, is_null_literal, literal_value, sql_literal
-from stockferry.functions.text import strip
+from stockferry.functions.text import lower_case, strip
 from stockferry.runtime import pin
 from stockferry.sources.folders import VersionedFolder, readable_paths
 from stockferry.sources.tables import FileTable, save_table
@@ -49,7 +49,7 @@ def read_statements(lines: DataFrame, table: str, schema: StructType) -> DataFra
     literal = rf"\s*+{LITERAL_PATTERN}\s*+"
     opening = rf"(?i)\A\s*insert\s+into\s+{re.escape(table)}\s*\(([\w\s,]++)\)\s*values\s*\("
     whole = rf"{opening}({literal}(?:,{literal})*+)\)\s*;\s*\z"
-    named = F.lower(F.regexp_extract("value", opening, 1))
+    named = lower_case(F.regexp_extract("value", opening, 1))
     listed = F.regexp_extract_all(F.regexp_extract("value", whole, 2), F.lit(LITERAL_PATTERN), 0)
     split = lines.where(strip("value") != "").select(
         "*", F.split(F.regexp_replace(named, r"\s", ""), ",").alias("names"), listed.alias("literals")

@@ -61,6 +61,7 @@ class FileTarget(Target):
         super().__init__(spark, schemas)
         self.path = path.rstrip("/")
         self._seeds = seeds or {}
+        self._last_ids: dict[str, int] = {}
 
     @classmethod
     def over(cls, database: ParquetDatabase, schemas: Mapping[str, StructType] = TARGET) -> FileTarget:
@@ -78,6 +79,13 @@ class FileTarget(Target):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         return self.table(table).append(rows)
 
+    def last_id(self, table: str) -> int:
+        # Looking from the previous answer upwards lets the scan skip all older files.
+        rows, previous = self.read(table), self._last_ids.get(table)
+        newer = highest_id(rows.where(F.col("id") >= previous)) if previous else 0
+        self._last_ids[table] = newer or highest_id(rows)
+        return self._last_ids[table]
+
 
 class JdbcTarget(Target):
     """Tables that number their own rows: the ids offered to `append` only decide the order of insertion."""

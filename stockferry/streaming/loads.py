@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockferry.functions.codes import document_source_id
+from stockferry.functions.codes import source_id_between
 from stockferry.functions.text import strip
 from stockferry.migration.loader import Loader
 from stockferry.operators.shaping import literal_rows
@@ -61,9 +61,12 @@ class ReceiptMigration(_StreamedLoad):
         self._producer_ids = pin(producer_ids(producers, target.read(PRODUCERS)))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min("id"), F.max("id")).first()
+        if first is None:
+            return
+        # Only headers of receipts in the batch's range of ids can match, so most of the table is never read.
+        in_range = source_id_between("bill_code", first, last)
         receipts = batch.dropDuplicates(["id"])
-        # Only headers of receipts in the batch's range of ids can match, so the others need not be shuffled.
-        in_range = document_source_id("bill_code").between(*batch.agg(F.min("id"), F.max("id")).first())
 
         def plan() -> DocumentChanges:
             headers = self.target.read(RECEIPT_HEADERS).where(in_range)

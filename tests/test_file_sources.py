@@ -14,6 +14,7 @@ from stockferry.sources.databases import CatalogDatabase, ParquetDatabase
 from stockferry.sources.scripts import apply_script, insert_statement, write_script
 from stockferry.sources.sheets import faulty_lines, read_sheets, sheet_header, typed_lines
 from stockferry.sources.tables import FileTable
+from stockferry.sources.targets import FileTarget
 from tests.support import bag, frame
 
 NOTES = columns(id=INTEGER, note=TEXT)
@@ -52,6 +53,21 @@ def test_rows_of_another_shape_are_refused(spark, tmp_path):
         FileTable(spark, str(tmp_path), NOTES).append(spark.range(1).withColumn("note", F.lit(1)))
 
 
+def test_the_last_id_follows_appends_and_deletions(spark, tmp_path):
+    target = FileTarget(spark, str(tmp_path), {"notes": NOTES})
+    assert target.last_id("notes") == 0
+    for write, new_id in ((FileTable.append, -5), (FileTable.append, 9), (FileTable.replace, 3)):
+        write(target.table("notes"), frame(spark, NOTES, [(new_id,)]))
+        assert target.last_id("notes") == new_id
+
+
+def test_an_export_that_never_finished_is_not_taken_for_an_empty_table(spark, tmp_path):
+    with pytest.raises(Exception, match="made to fail"):
+        export_table(spark.range(1).withColumn("note", F.raise_error("made to fail").cast("string")), str(tmp_path))
+    with pytest.raises(MigrationError, match="finished"):
+        restore_table(spark, str(tmp_path), NOTES)
+
+
 def test_csv_dialect(spark, tmp_path):
     folder = export_table(
         frame(spark, columns(a=TEXT, b=TEXT, c=TEXT, d=INTEGER), [(' a"b\\ ', None, "", 7)]), str(tmp_path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockferry.functions import text
 from stockferry.functions.aggregates import first_present, multiset_digest, total
 from stockferry.functions.clock import run_timestamp
-from stockferry.functions.codes import document_code, document_source_id, status_id
+from stockferry.functions.codes import document_code, document_source_id, source_id_between, status_id
 from stockferry.functions.literals import literal_value, sql_literal
 from stockferry.functions.numbers import line_total, plain_number
 from stockferry.schemas import DAY, FLAG, INTEGER, MONEY, QUANTITY, TEXT, columns
@@ -103,6 +103,13 @@ def test_document_codes(spark):
     assert evaluate(spark, document_source_id("v"), ["-12__A__1", "BILL/7"]) == [-12, None]
 
 
+@pytest.mark.parametrize(("first", "last"), [(11, 19), (9, 10), (-11, -10), (0, 0)])
+def test_codes_in_a_range_of_ids(spark, first, last):
+    ids = range(-20, 200)
+    codes = [f"{number}__~A" for number in ids]
+    assert evaluate(spark, source_id_between("v", first, last), codes) == [first <= number <= last for number in ids]
+
+
 def test_run_timestamp_ignores_time_zones(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30, 5, 999, timezone(timedelta(hours=5)))
     with support.settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
