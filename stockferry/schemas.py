@@ -58,6 +58,15 @@ LEGACY_RECEIPT = columns(
 LEGACY_SHIPMENT = columns(
     id=INTEGER, item_no=TEXT, shipping_status=TEXT, shipped_date=DAY, selling_price=MONEY, quantity=QUANTITY
 )
+LEGACY = {
+    "product_unit": LEGACY_UNIT,
+    "product_category": LEGACY_CATEGORY,
+    "product": LEGACY_PRODUCT,
+    "producer": LEGACY_PRODUCER,
+    "client": LEGACY_CLIENT,
+    "product_entry": LEGACY_RECEIPT,
+    "shipping": LEGACY_SHIPMENT,
+}
 
 UNITS = "product_unit"
 CATEGORIES = "product_category"

@@ -6,9 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stockferry import schemas
+from stockferry.schemas import LEGACY
 from stockferry.sources.databases import Database
 
 
@@ -23,32 +22,33 @@ class LegacySource:
 
     @cached_property
     def units(self) -> DataFrame:
-        return self._read("product_unit", schemas.LEGACY_UNIT)
+        return self.read("product_unit")
 
     @cached_property
     def categories(self) -> DataFrame:
-        return self._read("product_category", schemas.LEGACY_CATEGORY)
+        return self.read("product_category")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._read("product", schemas.LEGACY_PRODUCT)
+        return self.read("product")
 
     @cached_property
     def producers(self) -> DataFrame:
-        return self._read("producer", schemas.LEGACY_PRODUCER)
+        return self.read("producer")
 
     @cached_property
     def clients(self) -> DataFrame:
-        return self._read("client", schemas.LEGACY_CLIENT)
+        return self.read("client")
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return self._read("product_entry", schemas.LEGACY_RECEIPT)
+        return self.read("product_entry")
 
     @cached_property
     def shipments(self) -> DataFrame:
-        return self._read("shipping", schemas.LEGACY_SHIPMENT)
+        return self.read("shipping")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
+        """A table by its name in the legacy database."""
         rows = self.database.read(table)
-        return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+        return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in LEGACY[table]))

@@ -12,7 +12,7 @@ from stockferry.errors import MigrationError
 from stockferry.functions.numbers import plain_number
 from stockferry.functions.text import empty_to_null, null_to_empty
 from stockferry.operators.numbering import number_rows
-from stockferry.schemas import INTEGER, MONEY, QUANTITY, TEXT, columns
+from stockferry.schemas import INTEGER, MOMENT, MONEY, QUANTITY, TEXT, columns
 from stockferry.sources.csv_files import DIALECT
 from stockferry.sources.folders import NO_FILE_TOO_OLD, place_in_files
 from stockferry.sources.tables import save_table
@@ -45,19 +45,27 @@ def sheet_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_sheets(
-    spark: SparkSession, path: str, header: Sequence[str] = NUMBERED_HEADER, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    header: Sequence[str] = NUMBERED_HEADER,
+    line_breaks: bool = True,
+    with_files: bool = False,
 ) -> DataFrame:
     """The raw lines of the CSV files at `path`: `row_no` and the five cells. A file with another header is refused.
 
     `header` may list the columns in another order or name more. Without `row_no` in it, lines are numbered by file
     name and then by position. Turn `line_breaks` off if no cell holds one; a large file is then read in parallel.
     Spark cannot check a header with unnamed columns, so take such a header from `sheet_header`, which does.
+    `with_files` adds each line's `file_name` and the `file_time` at which that was saved.
     """
     options = {**SHEET_OPTIONS, "multiLine": line_breaks, "enforceSchema": "" in header}
     lines = spark.read.options(**options).schema(sheet_schema(header)).csv(path)
+    saved = F.col("_metadata.file_modification_time").cast(MOMENT)
+    origin = {"file_name": F.col("_metadata.file_name"), "file_time": saved} if with_files else {}
+    lines = lines.withColumns(origin)
     if "row_no" not in header:
         lines = number_rows(lines.withColumn("_place", place_in_files()), ["_place"], "row_no")
-    return _raw_lines(lines)
+    return _raw_lines(lines, *origin)
 
 
 def stream_sheets(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -84,8 +92,8 @@ def validate_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     return typed_lines(lines)
 
 
-def _raw_lines(lines: DataFrame) -> DataFrame:
-    return lines.select("row_no", *(F.col(name).alias(name.lower()) for name in PLAIN_HEADER))
+def _raw_lines(lines: DataFrame, *extra: str) -> DataFrame:
+    return lines.select("row_no", *extra, *(F.col(name).alias(name.lower()) for name in PLAIN_HEADER))
 
 
 def _problem() -> Column:

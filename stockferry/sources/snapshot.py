@@ -6,6 +6,7 @@ scratch folder, so the snapshot never changes and a job can be rehearsed any num
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property, partial
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockferry import schemas
-from stockferry.runtime import scratch_folder
+from stockferry.operators.shaping import conform, literal_rows, union_all
+from stockferry.runtime import concurrently, scratch_folder
 from stockferry.sources.databases import Database, ParquetDatabase
 from stockferry.sources.legacy import LegacySource
-from stockferry.sources.targets import FileTarget
+from stockferry.sources.targets import FileTarget, Target
 
 # Rehearsals on a snapshot stamp their rows with this time, so that their results can be compared.
 RUN_TIME = datetime(2024, 1, 1)
@@ -54,7 +56,7 @@ def _extract(files: Database, file: str, kind: str | None, renames: Mapping[str,
 
 
 class _SnapshotSource(LegacySource):
-    def _read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         return _extract(self.database, *_LEGACY_FILES[table])
 
 
@@ -67,6 +69,20 @@ class Snapshot:
         self.target_files = ParquetDatabase(spark, "target", path, schemas.SNAPSHOT, TARGET_PREFIX)
         self.source: LegacySource = _SnapshotSource(self.legacy_files)
 
+    @classmethod
+    def take(cls, source: LegacySource, target: Target, lines: DataFrame | None, path: str) -> Snapshot:
+        """Write a new snapshot of both databases and of the sheet `lines`, which must name their files."""
+        parts = defaultdict(list)
+        for read, places in ((source.read, _LEGACY_FILES), (target.read, _TARGET_FILES)):
+            for table, (file, kind, renames) in places.items():
+                values = {"kind": F.lit(kind), **{shared: F.col(own) for shared, own in renames.items()}}
+                parts[file].append(conform(read(table), schemas.SNAPSHOT[file], values))
+        sheet = schemas.SNAPSHOT["stock_sheet"]
+        parts["stock_sheet"].append(literal_rows(target.spark, [], sheet) if lines is None else conform(lines, sheet))
+        files = ParquetDatabase(target.spark, "snapshot", path)
+        concurrently(target.spark, [partial(files.create, file, union_all(rows)) for file, rows in parts.items()])
+        return cls(target.spark, path)
+
     def __getitem__(self, file: str) -> DataFrame:
         return self.legacy_files.read(file)
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stockferry import cli
+from stockferry.cli.inputs import snapshot_jobs
 from stockferry.errors import MigrationError
 from stockferry.runtime import concurrently, pin, shared_folder, stash
 from tests.support import bag, plan_of
@@ -52,13 +52,13 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     [("stock_balance", 2), ("reconcile_bill_totals", 2), ("compare_item_keys", 1), ("daily_stock_ledger", 3)],
 )
 def test_shuffle_budgets(spark, small_dir, name, shuffles):
-    plan = plan_of(cli.snapshot_jobs()[name](spark, small_dir))
+    plan = plan_of(snapshot_jobs()[name](spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == shuffles
     assert not any(step in plan for step in ("SinglePartition", "Python", "CartesianProduct", "NestedLoop"))
 
 
 def test_costing_without_hot_items_is_one_shuffle_of_filtered_narrow_scans(spark, small_dir):
-    plan = plan_of(cli.snapshot_jobs()["fifo_shipment_costs"](spark, small_dir))
+    plan = plan_of(snapshot_jobs()["fifo_shipment_costs"](spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PushedFilters: [IsNotNull" in plan
     assert "location_code" not in plan

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockferry.cli import snapshot_jobs
+from stockferry.cli.inputs import snapshot_jobs
 from stockferry.sql_specs import spec_files, sql_spec
 from tests.support import assert_matches_sql
 
