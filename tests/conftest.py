@@ -3,18 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from stockferry.operators.skew import HOT_KEY_SETTING
 from stockferry.session import get_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_snapshot
-
-# Makes a few rows behave like many: nothing is broadcast or coalesced, and a handful of rows make a key hot.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "6",
-    HOT_KEY_SETTING: "2",
-}
+from tests.support import AS_IF_LARGE, settings, write_snapshot
 
 
 @pytest.fixture(scope="session")

@@ -1,20 +1,43 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockferry.cli.inputs import snapshot_jobs
 from stockferry.sql_specs import spec_files, sql_spec
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 QUERIES = {name: query for name, query in snapshot_jobs().items() if name in spec_files()}
 
 
+def compare_selected(request, spark, data_dir):
+    """Run the comparisons of all selected tests that use the fixture. Each alone would leave most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_spec(name), data_dir)
+
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, small_dir):
+    return compare_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return compare_selected(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_snapshot(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_spec(name), small_dir)
+def test_on_the_sample_snapshot(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_spec(name), awkward_dir)
+def test_on_awkward_rows_with_hot_keys(awkward_comparisons, name):
+    awkward_comparisons[name].result()
