@@ -45,11 +45,55 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as a Parquet table: later steps read only the columns they use and know its true size."""
-    path = scratch_folder(rows.sparkSession, "stash")
+    return _written(rows, scratch_folder(rows.sparkSession, "stash"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+class Workspace:
+    """Stashes that last as long as a `with` block. They lie in a fresh folder, which is all that is ever deleted."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = scratch_folder(spark, "work")
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._delete(self._folder)
+
+    def new_path(self) -> str:
+        """A fresh path within the workspace."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def stash(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a Parquet table of the workspace."""
+        path = self.new_path()
+        table = _written(rows, path)
+        self._paths[table] = path
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Give back the space of this workspace's stashes before the block ends."""
+        for table in tables:
+            self._delete(self._paths.pop(table))
+
+    def _delete(self, path: str) -> None:
+        file_system, located = locate(self.spark, path)
+        file_system.delete(located, True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`; nothing is read."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -16,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stockferry.errors import MigrationError
+from stockferry.runtime import locate
 
 _WRITE_NAME = re.compile(r"(\d{6,})-(append|replace)(?:-(.+))?")
 _FINISHED = "_SUCCESS"
@@ -24,21 +25,15 @@ _FINISHED = "_SUCCESS"
 NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds `path`, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`, on any file system Spark can reach."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     if not file_system.exists(located):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
@@ -78,7 +73,7 @@ class VersionedFolder:
         number = max((write.number for write in self._attempts()), default=0) + 1
         path = f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
         write_to(path)
-        file_system, marker = _locate(self.spark, f"{path}/{_FINISHED}")
+        file_system, marker = locate(self.spark, f"{path}/{_FINISHED}")
         file_system.createNewFile(marker)
         return path
 

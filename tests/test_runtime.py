@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stockferry.cli.inputs import snapshot_jobs
 from stockferry.errors import MigrationError
-from stockferry.runtime import concurrently, pin, shared_folder, stash
+from stockferry.runtime import Workspace, concurrently, pin, shared_folder, stash
 from tests.support import bag, plan_of
 
 
@@ -40,6 +40,21 @@ def test_kept_rows_are_computed_once(spark, keep):
     assert bag(rows) == bag(rows.select("token"))
 
 
+def test_a_workspace_deletes_its_own_stashes_and_no_others(spark):
+    def on_disk(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with Workspace(spark) as work:
+        early, late = work.stash(spark.range(3)), work.stash(spark.range(4))
+        result = stash(early.union(late))
+        work.release(early)
+        assert (on_disk(early), on_disk(late)) == (False, True)
+        with pytest.raises(KeyError):
+            work.release(result)
+    assert not on_disk(late)
+    assert result.count() == 7
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
