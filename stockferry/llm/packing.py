@@ -90,24 +90,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def place_by_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces in the order given. Returns for each the piece that opened its sequence, and its offset there.
 
-    A new sequence competes with the open ones until there are as many as the total length requires; from then on one
-    is opened only for a piece that fits nowhere. Ties go to the tightest fit.
+    Ties go to the tightest fit. A sequence is opened only for a piece that fits nowhere: opening one merely to even
+    out the gaps pays off on an endless stream, but leaves a finite batch with more sequences.
     """
     if ((lengths < 1) | (lengths > capacity)).any():
         raise ValueError(f"the length of a piece must be from 1 to {capacity}")
     openers, offsets = np.empty((2, len(lengths)), np.int64)
     open_count, with_gap = np.zeros(capacity + 1, np.int64), defaultdict(list)
-    still_required = -(-lengths.sum() // capacity)
     for piece, length in enumerate(lengths.tolist()):
         gaps = np.flatnonzero(open_count[length:]) + length
-        growth = 1 - 2 * open_count[gaps] + 2 * open_count[gaps - length] + (gaps > length)
-        if len(gaps) and (still_required <= 0 or growth.min() <= 2 * open_count[capacity - length] + 1):
+        if len(gaps):
+            growth = 1 - 2 * open_count[gaps] + 2 * open_count[gaps - length] + (gaps > length)
             gap = int(gaps[growth.argmin()])
             opener = with_gap[gap].pop()
             open_count[gap] -= 1
         else:
             gap, opener = capacity, piece
-            still_required -= 1
         openers[piece], offsets[piece] = opener, capacity - gap
         if gap > length:
             with_gap[gap - length].append(opener)
