@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.operators.joins import lookup_join
-from stockferry.runtime import stash
+from stockferry.operators.shaping import literal_rows
+from stockferry.runtime import Workspace
 
 CHUNK_EDGES = 1_000_000
 
@@ -32,21 +33,24 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     Nodes are 64-bit integers. A task holds at most about `chunk_edges` edges in memory.
     """
-    moves = []
-    edges = stash(_simplified(edges))
-    while not edges.isEmpty():
-        move = stash(_choose_leaders(edges, len(moves), chunk_edges))
-        moves.append(move)
-        edges = stash(_simplified(_follow(_follow(edges, "a", move), "b", move)))
-    if not moves:
-        return edges.toDF("node", "component")
-
-    # The last passes are the smallest, so composing from the back joins each large pass only once.
-    leaders = moves.pop()
-    for move in reversed(moves):
-        leaders = stash(_follow(move, "leader", leaders))
-    smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
-    return lookup_join(leaders, smallest, "leader", "inner").drop("leader")
+    with Workspace(edges.sparkSession) as work:
+        moves = []
+        edges = work.stash(_simplified(edges))
+        while not edges.isEmpty():
+            move = work.stash(_choose_leaders(edges, len(moves), chunk_edges))
+            moves.append(move)
+            contracted = work.stash(_simplified(_follow(_follow(edges, "a", move), "b", move)))
+            work.release(edges)
+            edges = contracted
+        if not moves:
+            return literal_rows(work.spark, [], edges.toDF("node", "component").schema)
+
+        # The last passes are the smallest, so composing from the back joins each large pass only once.
+        leaders = moves.pop()
+        for move in reversed(moves):
+            leaders = work.stash(_follow(move, "leader", leaders))
+        smallest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
+        return work.keep(lookup_join(leaders, smallest, "leader", "inner").drop("leader"))
 
 
 def attach_component(rows: DataFrame, node: str, components: DataFrame, into: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
 
+_workspace: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a single-machine session may leave it unnamed."""
@@ -44,8 +47,15 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stash(rows: DataFrame) -> DataFrame:
-    """Like `pin`, but as a Parquet table: later steps read only the columns they use and know its true size."""
-    return _written(rows, scratch_folder(rows.sparkSession, "stash"))
+    """Like `pin`, but as a Parquet table: later steps read only the columns they use and know its true size.
+
+    The table lasts as long as the innermost open `Workspace`. Outside any, it stays in the shared folder.
+    """
+    return _stash_in(_workspace.get(), rows)
+
+
+def _stash_in(workspace: Workspace | None, rows: DataFrame) -> DataFrame:
+    return workspace.stash(rows) if workspace else _written(rows, scratch_folder(rows.sparkSession, "stash"))
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -55,22 +65,25 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 class Workspace:
-    """Stashes that last as long as a `with` block. They lie in a fresh folder, which is all that is ever deleted."""
+    """Holds what is stashed within a `with` block, in a fresh folder of its own that is deleted when the block ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = scratch_folder(spark, "work")
+        self._outer = _workspace.get()
         self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Workspace:
+        _workspace.set(self)
         return self
 
     def __exit__(self, *error) -> None:
+        _workspace.set(self._outer)
         self._delete(self._folder)
 
     def new_path(self) -> str:
@@ -78,12 +91,16 @@ class Workspace:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
     def stash(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once into a Parquet table of the workspace."""
+        """Compute `rows` once into a Parquet table of this workspace."""
         path = self.new_path()
         table = _written(rows, path)
         self._paths[table] = path
         return table
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Stash a result so that it outlasts this workspace."""
+        return _stash_in(self._outer, rows)
+
     def release(self, *tables: DataFrame) -> None:
         """Give back the space of this workspace's stashes before the block ends."""
         for table in tables:
@@ -110,5 +127,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Results come back in the order given. If one action fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
