@@ -13,7 +13,7 @@ from stockferry.llm.near_duplicates import drop_near_duplicates
 from stockferry.llm.personal_data import redact_personal_data
 from stockferry.llm.quality import clean_documents
 from stockferry.llm.queries import packing_plan, read_table
-from stockferry.runtime import Workspace, stash
+from stockferry.runtime import Workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read from there."""
     *filters, (_, last) = STAGES
     docs = source = read_table(spark, sf_dir, "documents")
-    with Workspace(spark) as work:
+    with Workspace(spark) as results:
         for _, stage in filters:
-            consumed, docs = docs, work.stash(stage(spark, docs, sf_dir))
+            with Workspace(spark) as work:
+                consumed, docs = docs, work.keep(stage(spark, docs, sf_dir))
             if consumed is not source:
-                work.release(consumed)
-        return stash(last(spark, docs, sf_dir))
+                results.release(consumed)
+        return results.keep(last(spark, docs, sf_dir))

@@ -61,7 +61,7 @@ def contamination(index: PositionalIndex, items: DataFrame, rule: ContaminationR
 def check_documents(docs: DataFrame, items: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
     """The `contamination` of documents, through an index that is built for this one search."""
     with Workspace(docs.sparkSession) as work:
-        return stash(contamination(PositionalIndex.build(docs, work.new_path()), items, rule))
+        return work.keep(contamination(PositionalIndex.build(docs, work.new_path()), items, rule))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:

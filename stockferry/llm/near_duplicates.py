@@ -22,7 +22,7 @@ from stockferry.llm.documents import document_key, keyed_rows, map_texts, whole_
 from stockferry.llm.prefix_join import PrefixJoin
 from stockferry.llm.words import offsets_of, split_words
 from stockferry.operators.joins import lookup_join, salted_join
-from stockferry.runtime import Workspace, stash
+from stockferry.runtime import Workspace
 
 # The screening prefix asks for one match, and for one more per so many shingles.
 _SHINGLES_PER_MATCH = 20
@@ -60,7 +60,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
         led = salted_join(linked, leaders, "component", "inner").select("digest", "leader")
         classes = sets.join(led, "digest", "left").select("digest", F.coalesce("leader", "key").alias("leader"))
         classed = salted_join(members, classes, "digest")
-        return stash(classed.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader")))
+        return work.keep(classed.select("key", "n_shingles", F.coalesce("leader", "key").alias("leader")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,7 +86,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         firsts = sets.select("digest", F.col("key").alias("first"))
         copies = salted_join(members, firsts, "digest", "inner").where(F.col("key") != F.col("first")).distinct()
         copies = copies.select("first.doc_id", "key.doc_id", F.lit(1.0))
-        return stash(links.select("doc_a", "doc_b", "similarity").union(copies))
+        return work.keep(links.select("doc_a", "doc_b", "similarity").union(copies))
 
 
 def _prepare(docs: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame, PrefixJoin]:

@@ -75,7 +75,7 @@ def extract_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -
         spans = F.concat(F.transform(seeds, lambda seed: _span(seed, False)), F.coalesce("learned", F.array()))
         spans = F.transform(F.sort_array(spans), lambda span: span.withField("kind", _kind_name(span["kind"])))
         documents = lookup_join(scanned, learned, "key").select("key", spans.alias("spans"))
-        return PersonalData(stash(documents), stash(patterns.withColumn("kind", _kind_name(F.col("kind")))))
+        return PersonalData(work.keep(documents), work.keep(patterns.withColumn("kind", _kind_name(F.col("kind")))))
 
 
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:

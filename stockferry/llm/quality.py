@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockferry.llm.documents import document_key, keyed_rows, map_texts, rewrite_texts, whole_text
 from stockferry.llm.words import as_lists, split_words, string_hashes
 from stockferry.operators.joins import lookup_join, salted_join
-from stockferry.runtime import Workspace, stash
+from stockferry.runtime import Workspace
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -70,7 +70,7 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
             F.coalesce(lost, F.lit(0)).alias("n_removed_words"),
         )
         depleted = 100 * F.col("n_removed_words") > rules.max_removed_percent * words
-        return stash(judged.withColumn("kept", ~F.col("base_failed") & ~depleted))
+        return work.keep(judged.withColumn("kept", ~F.col("base_failed") & ~depleted))
 
 
 def clean_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
