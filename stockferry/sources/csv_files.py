@@ -28,7 +28,7 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False, "lineSep":
 
 def export_table(rows: DataFrame, path: str) -> str:
     """Export `rows` in place of any earlier export at `path`; return the folder of the new files."""
-    return VersionedFolder(rows.sparkSession, path).publish("replace", rows.write.options(**WRITE_OPTIONS).csv)
+    return VersionedFolder(rows.sparkSession, path).hand_over(rows.write.options(**WRITE_OPTIONS).csv)
 
 
 def restore_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,11 +37,10 @@ def restore_table(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def export_tables(database: Database, path: str) -> dict[str, str]:
-    """Export every table to `<path>/<database>/<table>`; return that folder for each table."""
+    """Export every table under `<path>/<database>/<table>`; return for each the folder that holds its new files."""
 
-    def export(table: str, folder: str) -> None:
-        export_table(database.read(table), folder)
+    def export(table: str) -> str:
+        return export_table(database.read(table), f"{path}/{database.name}/{table}")
 
-    folders = {table: f"{path}/{database.name}/{table}" for table in database.table_names()}
-    concurrently(database.spark, [partial(export, table, folder) for table, folder in folders.items()])
-    return folders
+    tables = database.table_names()
+    return dict(zip(tables, concurrently(database.spark, [partial(export, table) for table in tables]), strict=True))

@@ -2,14 +2,16 @@
 
 Every write goes to a new numbered subfolder and counts only once that holds a `_SUCCESS` file. A failed job therefore
 leaves the earlier contents readable, and a job may replace the very data it is reading. Nothing is deleted here:
-subfolders before the latest `replace` are never read again and can be left to the storage's retention rules.
+superseded subfolders are never read again and can be left to the storage's retention rules.
 A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from stockferry.errors import MigrationError
 from stockferry.runtime import locate
 
-_WRITE_NAME = re.compile(r"(\d{6,})-(append|replace)(?:-(.+))?")
+POINTER = "_CURRENT"
+
+_WRITE_NAME = re.compile(r"(\d{6,})-(append|replace|merge)(?:-(.+))?")
 _FINISHED = "_SUCCESS"
 
 # By default a file stream silently skips a file that was saved a week before the newest one it has seen.
@@ -39,6 +43,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    file_system, located = locate(spark, path)
+    file_system.createNewFile(located)
+
+
 class Write(NamedTuple):
     """One attempt to change a folder, finished or not."""
 
@@ -47,21 +56,34 @@ class Write(NamedTuple):
     label: str | None
     path: str
 
+    @property
+    def first(self) -> int:
+        """The write stands in for all from this number on. A `merge` has the number as its label."""
+        if self.mode == "merge":
+            return int(self.label)
+        return self.number if self.mode == "append" else 0
+
 
 class VersionedFolder:
-    """A folder whose contents are the latest finished `replace` and the finished `append`s after it."""
+    """A folder whose contents are the finished writes that no later `replace` or `merge` stands in for.
+
+    The folder is listed once. Each attempt first leaves an empty file named after its number, so a single probe for
+    the next number tells whether anyone else has written since.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._listed: list[Write] | None = None
+        self._finished: set[Write] = set()
 
     def current(self) -> list[Write]:
         """The writes that make up the contents, oldest first."""
-        writes = []
-        for write in filter(self._is_finished, reversed(self._attempts())):
-            writes.append(write)
-            if write.mode == "replace":
-                break
+        writes, covered_from = [], math.inf
+        for write in reversed(self._attempts()):
+            if write.number < covered_from and self._is_finished(write):
+                writes.append(write)
+                covered_from = write.first
         return writes[::-1]
 
     def has_label(self, label: str) -> bool:
@@ -69,12 +91,22 @@ class VersionedFolder:
         return any(self._is_finished(write) for write in self._attempts() if write.label == label)
 
     def publish(self, mode: str, write_to: Callable[[str], None], label: str | None = None) -> str:
-        """Have `write_to` fill a new subfolder, make it count as an 'append' or a 'replace', and return its path."""
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        path = f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
-        write_to(path)
-        file_system, marker = locate(self.spark, f"{path}/{_FINISHED}")
-        file_system.createNewFile(marker)
+        """Have `write_to` fill a new subfolder, make it count in the given mode, and return its path."""
+        earlier = self._attempts()
+        number = self._next_number()
+        write = Write(number, mode, label, f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else ""))
+        _touch(self.spark, self._next_claim())
+        write_to(write.path)
+        _touch(self.spark, f"{write.path}/{_FINISHED}")
+        self._listed = [*earlier, write]
+        return write.path
+
+    def hand_over(self, write_to: Callable[[str], None]) -> str:
+        """Publish a `replace` for other tools to read: the file `POINTER` then holds the name of its subfolder."""
+        path = self.publish("replace", write_to)
+        file_system, pointer = locate(self.spark, f"{self.path}/{POINTER}")
+        with closing(file_system.create(pointer, True)) as stream:
+            stream.write(f"{path.rpartition('/')[2]}\n".encode())
         return path
 
     def mark(self, label: str) -> None:
@@ -82,11 +114,21 @@ class VersionedFolder:
         self.publish("append", lambda path: None, label)
 
     def _attempts(self) -> list[Write]:
-        names = filter(None, map(_WRITE_NAME.fullmatch, list_names(self.spark, self.path)))
-        return sorted(Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
+        if self._listed is None or exists(self.spark, self._next_claim()):
+            names = filter(None, map(_WRITE_NAME.fullmatch, list_names(self.spark, self.path)))
+            self._listed = sorted(Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names)
+        return self._listed
+
+    def _next_number(self) -> int:
+        return self._listed[-1].number + 1 if self._listed else 1
+
+    def _next_claim(self) -> str:
+        return f"{self.path}/_{self._next_number():06d}"
 
     def _is_finished(self, write: Write) -> bool:
-        return exists(self.spark, f"{write.path}/{_FINISHED}")
+        if write not in self._finished and exists(self.spark, f"{write.path}/{_FINISHED}"):
+            self._finished.add(write)
+        return write in self._finished
 
 
 def readable_paths(spark: SparkSession, path: str) -> list[str]:

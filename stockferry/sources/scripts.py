@@ -32,7 +32,7 @@ def target_insert(table: str, schema: StructType) -> Column:
 
 def write_script(rows: DataFrame, statement: Column | str, path: str) -> str:
     """Write each row's statement in place of any earlier script at `path`; return the folder of the new files."""
-    return VersionedFolder(rows.sparkSession, path).publish("replace", rows.select(statement).write.text)
+    return VersionedFolder(rows.sparkSession, path).hand_over(rows.select(statement).write.text)
 
 
 def read_script(spark: SparkSession, path: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockferry.operators.shaping import conform, literal_rows, union_all
-from stockferry.sources.folders import VersionedFolder
+from stockferry.sources.folders import VersionedFolder, Write
+
+WRITES_PER_MERGE = 8
 
 
 class FileTable:
@@ -30,8 +34,8 @@ class FileTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the frame."""
         writes = self.folder.current()
-        parts = [self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))] if writes else []
-        if self._seed and all(write.mode == "append" for write in writes):
+        parts = [self._rows_of(writes)] if writes else []
+        if self._seed and all(write.mode != "replace" for write in writes):
             seed = self._seed()
             parts.append(seed if seed.schema == self.schema else conform(seed, self.schema))
         return union_all(parts) if parts else literal_rows(self.spark, [], self.schema)
@@ -49,6 +53,18 @@ class FileTable:
         if not self.folder.has_label(label):
             self.append(rows, label)
 
+    def compact(self, key: str) -> None:
+        """Merge the latest appends into one write, sorted by `key`, once there are enough of them; merges likewise.
+
+        Called after each of n appends, this rewrites a row about log n times and leaves about log n folders to read.
+        """
+        while len(writes := _latest_peers(self.folder.current())) >= WRITES_PER_MERGE:
+            merged = self._rows_of(writes).repartitionByRange(key).sortWithinPartitions(key)
+            self.folder.publish("merge", merged.write.parquet, str(min(write.first for write in writes)))
+
+    def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
+
     def _write(self, mode: str, rows: DataFrame, label: str | None) -> DataFrame:
         given = {field.name: field.dataType.simpleString() for field in rows.schema}
         misfits = [field.name for field in self.schema if given.get(field.name) != field.dataType.simpleString()]
@@ -58,6 +74,15 @@ class FileTable:
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+def _latest_peers(writes: Sequence[Write]) -> list[Write]:
+    """The writes at the end that have been through no more merges than the last one."""
+
+    def merges(write: Write) -> int:
+        return int(math.log(write.number - write.first + 1, WRITES_PER_MERGE))
+
+    return list(takewhile(lambda write: write.first and merges(write) <= merges(writes[-1]), reversed(writes)))
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the table at `path`, in place of any earlier contents, and return them as stored."""
     return FileTable(rows.sparkSession, path, rows.schema).replace(rows)

@@ -1,18 +1,21 @@
+import csv
+import io
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockferry.errors import MigrationError
 from stockferry.schemas import DAY, FLAG, INTEGER, MOMENT, MONEY, TEXT, columns
+from stockferry.sources import folders, tables
 from stockferry.sources.csv_files import export_table, export_tables, restore_table
 from stockferry.sources.databases import CatalogDatabase, ParquetDatabase
 from stockferry.sources.scripts import apply_script, insert_statement, write_script
-from stockferry.sources.sheets import faulty_lines, read_sheets, sheet_header, typed_lines
 from stockferry.sources.tables import FileTable
 from stockferry.sources.targets import FileTarget
 from tests.support import bag, frame
@@ -86,9 +89,9 @@ def test_export_finds_the_tables_by_listing(spark, tmp_path):
     database = ParquetDatabase(spark, "shop", str(tmp_path / "db"))
     database.create("notes", frame(spark, NOTES, [(1, "a")]))
     database.create("nothing", frame(spark, NOTES, []))
-    folders = export_tables(database, str(tmp_path))
-    assert folders == {table: str(tmp_path / "shop" / table) for table in ("notes", "nothing")}
-    assert [restore_table(spark, folder, NOTES).count() for folder in folders.values()] == [1, 0]
+    exported = export_tables(database, str(tmp_path))
+    assert exported == {table: str(tmp_path / "shop" / table / "000001-replace") for table in ("notes", "nothing")}
+    assert [restore_table(spark, folder, NOTES).count() for folder in exported.values()] == [1, 0]
 
 
 def test_a_catalog_namespace_is_a_database(spark):
@@ -139,46 +142,45 @@ def test_statements_that_cannot_be_applied_are_set_aside(spark, tmp_path):
     assert set(bag(table.read())) == {(1, "a"), (2, None)}
 
 
-def test_sheet_cells_stay_text_and_problems_are_named(spark, tmp_path):
-    lines = [
-        "row_no,Code,Area,Particular,Qty,Rate", '1,007,NA,"a, ""b""\nc", 2.5 ,', "2,,x,y,12 pcs,1", "3,A, , ,1,1.234"
-    ]
-    (tmp_path / "count.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    raw = read_sheets(spark, str(tmp_path))
-    assert sorted(bag(typed_lines(raw))) == [
-        (1, "007", "NA", 'a, "b"\nc', Decimal("2.5"), None, None),
-        (2, None, "x", "y", None, 1, "no_code"),
-        (3, "A", " ", " ", 1, None, "bad_rate"),
-    ]
-    assert set(bag(faulty_lines(raw), "qty", "rate", "reason")) == {
-        ("12 pcs", "1", "no_code"), ("1", "1.234", "bad_rate")
-    }
+def test_other_tools_find_the_latest_export(spark, tmp_path):
+    rows = [(1, 'a "b"\nc'), (2, "x"), (2, "x")]
+    *_, folder = (export_table(frame(spark, NOTES, rows), str(tmp_path)) for _ in range(2))
+    assert tmp_path / (tmp_path / folders.POINTER).read_text().strip() == Path(folder)
+    texts = (file.read_text() for file in Path(folder).glob("*.csv"))
+    records = [record for text in texts for record in csv.DictReader(io.StringIO(text))]
+    assert sorted((int(record["id"]), record["note"]) for record in records) == rows
+
+
+def test_two_handles_on_a_table_see_each_others_writes(spark, tmp_path):
+    one, other = (FileTable(spark, str(tmp_path), NOTES) for _ in range(2))
+    for number, table in enumerate([one, other, one, one, other]):
+        table.append(frame(spark, NOTES, [(number, "")]))
+    assert sorted(bag(one.read(), "id")) == sorted(bag(other.read(), "id")) == [(n,) for n in range(5)]
 
 
-@pytest.mark.parametrize("header", ["row_no,Code,Area,Particular,Qty", "row_no,Code,Area,Particular,Qty,Price"])
-def test_a_sheet_without_a_declared_column_is_refused(spark, tmp_path, header):
-    (tmp_path / "count.csv").write_text(f"{header}\n1,A,x,y,2\n")
-    with pytest.raises(Exception, match="CSV header"):
-        read_sheets(spark, str(tmp_path)).select("code").collect()
-    with pytest.raises(MigrationError, match="Rate"):
-        sheet_header(spark, str(tmp_path))
-
-
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_sheets_without_line_numbers_are_ordered_by_file_and_position(spark, tmp_path, line_breaks):
-    header = ["Rate", "Note", "Code", "Area", "Particular", "Qty"]
-    for name, size in (("b", 300), ("a", 3)):
-        (tmp_path / f"{name}.csv").write_text(
-            "\n".join([",".join(header), *(f"1,,{name}{n},,,1" for n in range(size))])
-        )
-    lines = read_sheets(spark, str(tmp_path), header, line_breaks).orderBy("row_no").collect()
-    assert [line.code for line in lines] == [f"a{n}" for n in range(3)] + [f"b{n}" for n in range(300)]
-
-
-def test_a_sheet_with_an_unnamed_index_column_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "count.csv").write_text(",Qty,Code,Area,Particular,Rate,\n0,2,A,x,y,3,\n")
-    lines = read_sheets(spark, str(tmp_path), sheet_header(spark, str(tmp_path)))
-    assert list(bag(lines)) == [(1, "A", "x", "y", "2", "3")]
-    (tmp_path / "other.csv").write_text(",Rate,Code,Area,Particular,Qty,\n0,3,A,x,y,2,\n")
-    with pytest.raises(MigrationError, match="different headers"):
-        sheet_header(spark, str(tmp_path))
+def test_compaction_keeps_the_rows_the_seed_and_the_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+    table = FileTable(spark, str(tmp_path), NOTES, seed=lambda: frame(spark, NOTES, [(-1,)]))
+    for number in [*range(5), 0]:
+        table.append_once(frame(spark, NOTES, [(number,)]), f"batch-{number}")
+        table.compact("id")
+    assert sorted(bag(table.read(), "id").elements()) == [(n,) for n in range(-1, 5)]
+    assert [write.mode for write in folders.VersionedFolder(spark, str(tmp_path)).current()] == ["merge", "append"]
+
+
+def test_file_system_calls_per_batch_do_not_grow(spark, tmp_path, monkeypatch):
+    calls, costs, locate = [], [], folders.locate
+    monkeypatch.setattr(folders, "locate", lambda *arguments: calls.append(arguments) or locate(*arguments))
+    monkeypatch.setattr(FileTable, "_rows_of", lambda table, writes: calls.extend(writes) or Mock())
+    table = FileTable(spark, str(tmp_path), NOTES)
+    table.read()
+    monkeypatch.setattr(folders, "list_names", Mock(side_effect=AssertionError("listed again")))
+    for batch in range(500):
+        calls.clear()
+        assert not table.folder.has_label(f"batch-{batch}")
+        table.folder.mark(f"batch-{batch}")
+        table.compact("id")
+        table.read()
+        costs.append(len(calls))
+    assert max(costs) < 45
+    assert sum(costs[-100:]) < 1.5 * sum(costs[:100])
