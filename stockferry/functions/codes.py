@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,12 +30,14 @@ def document_source_id(code: Column | str) -> Column:
 def source_id_between(code: str, first: int, last: int) -> Column:
     """Whether a document code belongs to a legacy id from `first` to `last`.
 
-    Ids of equal length sort like their text. That range is then stated too, so a scan can skip the files outside it.
+    The digits that such a code can start with are stated too. A scan can skip files by them, and a database can use
+    its index, whatever its collation.
     """
-    in_range = document_source_id(code).between(first, last)
-    if first < 0 or len(str(first)) != len(str(last)):
+    in_range, unit = document_source_id(code).between(first, last), 10 ** (len(str(last - first)) - 1)
+    if first < unit:
         return in_range
-    return F.col(code).between(str(first), f"{last}~") & in_range
+    leads = (F.col(code).startswith(str(digits)) for digits in range(first // unit, last // unit + 1))
+    return reduce(or_, leads) & in_range
 
 
 def recode(value: Column | str, replacements: Mapping[str, str]) -> Column:

@@ -6,12 +6,14 @@ from abc import abstractmethod
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockferry.functions.text import strip
+from stockferry.operators.lookups import attach_id
 from stockferry.operators.shaping import conform
-from stockferry.schemas import TARGET
+from stockferry.schemas import INVENTORY, TARGET, TEXT, columns
 from stockferry.sources.databases import Database, ParquetDatabase
 from stockferry.sources.jdbc import JdbcDatabase
 from stockferry.sources.tables import FileTable
@@ -41,6 +43,17 @@ class Target(Database):
         """The largest id in a table, or 0 if it is empty."""
         return highest_id(self.read(table))
 
+    def read_where(self, table: str, condition: Column) -> DataFrame:
+        """The rows that meet a condition which no collation can make stricter, so that any store may apply it."""
+        return self.read(table).where(condition)
+
+    def stocked(self) -> DataFrame:
+        """Each `product_id` that has stock, with the `id` of every inventory row that holds it."""
+        return self.read(INVENTORY).select("id", "product_id")
+
+    def compact(self, table: str, key: str) -> None:
+        """Keep a table that is appended to very often cheap to read by `key`. Only some stores need that."""
+
 
 def highest_id(rows: DataFrame) -> int:
     """The largest `id`, or 0 without rows."""
@@ -49,7 +62,10 @@ def highest_id(rows: DataFrame) -> int:
 
 
 class FileTarget(Target):
-    """One file table per target table under `path`. `seeds` supply rows that tables start with."""
+    """One file table per target table under `path`. `seeds` supply rows that tables start with.
+
+    `merged_spellings` lists the padded item numbers whose stock was merged into the row of the stripped one.
+    """
 
     def __init__(
         self,
@@ -60,7 +76,11 @@ class FileTarget(Target):
     ):
         super().__init__(spark, schemas)
         self.path = path.rstrip("/")
-        self._seeds = seeds or {}
+        self.merged_spellings = FileTable(spark, f"{self.path}/merged_spellings", columns(product_id=TEXT))
+        self._tables = {
+            name: FileTable(spark, f"{self.path}/{name}", schema, (seeds or {}).get(name))
+            for name, schema in schemas.items()
+        }
         self._last_ids: dict[str, int] = {}
 
     @classmethod
@@ -71,7 +91,7 @@ class FileTarget(Target):
 
     def table(self, name: str) -> FileTable:
         """The table itself, for jobs that rewrite it."""
-        return FileTable(self.spark, f"{self.path}/{name}", self.schemas[name], self._seeds.get(name))
+        return self._tables[name]
 
     def read(self, table: str) -> DataFrame:
         return self.table(table).read()
@@ -86,6 +106,14 @@ class FileTarget(Target):
         self._last_ids[table] = newer or highest_id(rows)
         return self._last_ids[table]
 
+    def stocked(self) -> DataFrame:
+        rows = super().stocked()
+        merged = attach_id(self.merged_spellings.read(), strip("product_id"), rows, "product_id", "id")
+        return rows.unionByName(merged.where(F.col("id").isNotNull()))
+
+    def compact(self, table: str, key: str) -> None:
+        self.table(table).compact(key)
+
 
 class JdbcTarget(Target):
     """Tables that number their own rows: the ids offered to `append` only decide the order of insertion."""
@@ -100,11 +128,13 @@ class JdbcTarget(Target):
         schema = self.schemas[table]
         return conform(self.database.read(table).select(*schema.names), schema)
 
+    def read_where(self, table: str, condition: Column) -> DataFrame:
+        return conform(self.database.read(table, preselect=condition), self.schemas[table]).where(condition)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         names = self.schemas[table].names
         self.database.append(table, rows.select(*names), order="id" if "id" in names else None)
         return rows.drop("id")
 
     def last_id(self, table: str) -> int:
-        highest = self.database.remote_query(f"SELECT MAX(id) AS highest FROM {self.database.name}.{table}")
-        return highest.first()[0] or 0
+        return self.database.highest(table, "id") or 0
