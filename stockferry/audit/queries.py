@@ -7,12 +7,22 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockferry.audit import estimates, keys, profiling, receipts, reconciliation, sheets
+from stockferry.audit import estimates, keys, profiling, quantities, receipts, reconciliation, sheets
 from stockferry.functions.text import empty_to_null, strip
 from stockferry.operators.duplicates import key_uniqueness
 from stockferry.operators.shaping import union_all
 from stockferry.plans.receipts import bill_code
-from stockferry.schemas import CATEGORIES, CLIENTS, INVENTORY, PRODUCERS, PRODUCTS, RECEIPT_HEADERS, UNITS
+from stockferry.schemas import (
+    CLIENTS,
+    FOREIGN_KEYS,
+    INVENTORY,
+    PRODUCERS,
+    PRODUCTS,
+    RECEIPT_DETAILS,
+    RECEIPT_HEADERS,
+    SHIPMENT_DETAILS,
+    SHIPMENT_HEADERS,
+)
 from stockferry.sources.csv_files import export_table
 from stockferry.sources.snapshot import Snapshot
 from stockferry.sources.tables import save_table
@@ -79,12 +89,11 @@ def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_target_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the target's foreign keys still resolves after earlier runs and hand edits."""
-    stored = Snapshot(spark, data_dir).stored
+    snapshot = Snapshot(spark, data_dir, with_prior=True)
     references = {
-        "new_product.unit_id": (stored(PRODUCTS), "unit_id", stored(UNITS), "id"),
-        "new_product.category_id": (stored(PRODUCTS), "category_id", stored(CATEGORIES), "id"),
-        "new_batch_entry.producer_id": (stored(RECEIPT_HEADERS), "producer_id", stored(PRODUCERS), "id"),
-        "new_inventory.product_id": (stored(INVENTORY), "product_id", stored(PRODUCTS), "item_no"),
+        f"{snapshot.file_names[child]}.{column}": (snapshot.stored(child), column, snapshot.stored(parent), key)
+        for child, column, parent, key in FOREIGN_KEYS
+        if child in snapshot.file_names
     }
     return _per_reference(keys.reference_integrity, references)
 
@@ -156,6 +165,19 @@ def reconcile_bill_producers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def verify_migrated_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, item by item, the gap between the quantities received and shipped in source and target."""
+    snapshot = Snapshot(spark, data_dir, with_prior=True)
+    source, stored = snapshot.source, snapshot.stored
+    flows = {
+        "receipts": quantities.receipt_gaps(source.receipts, stored(RECEIPT_HEADERS), stored(RECEIPT_DETAILS)),
+        "shipments": quantities.shipment_gaps(
+            source.shipments, stored(SHIPMENT_HEADERS), stored(SHIPMENT_DETAILS), stored(INVENTORY)
+        ),
+    }
+    return union_all(gaps.select(F.lit(flow).alias("flow"), "*") for flow, gaps in flows.items())
+
+
 def estimate_pending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a key sketch per load and side, and estimate from these how many keys each load has yet to add."""
     snapshot = Snapshot(spark, data_dir)

@@ -138,6 +138,18 @@ TARGET = {
     ),
 }
 
+# Each reference within the target: its table and column, and the table and key that it points to.
+FOREIGN_KEYS = (
+    (PRODUCTS, "unit_id", UNITS, "id"),
+    (PRODUCTS, "category_id", CATEGORIES, "id"),
+    (RECEIPT_HEADERS, "producer_id", PRODUCERS, "id"),
+    (RECEIPT_DETAILS, "batch_entry_id", RECEIPT_HEADERS, "id"),
+    (RECEIPT_DETAILS, "product_id", PRODUCTS, "item_no"),
+    (INVENTORY, "product_id", PRODUCTS, "item_no"),
+    (SHIPMENT_DETAILS, "shipping_id", SHIPMENT_HEADERS, "id"),
+    (SHIPMENT_DETAILS, "shipping_product_id", INVENTORY, "id"),
+)
+
 # The variant target marks clients that are producers, and has no same-address flag.
 VARIANT_TARGET = {**TARGET, CLIENTS: _client("is_producer")}
 
@@ -160,3 +172,13 @@ SNAPSHOT = {
     "new_batch_entry": TARGET[RECEIPT_HEADERS],
     "new_inventory": TARGET[INVENTORY],
 }
+
+# Files that a snapshot may lack: the target's other three tables, and rows that earlier runs left in them.
+OPTIONAL_SNAPSHOT = {
+    "new_batch_detail": TARGET[RECEIPT_DETAILS],
+    "new_shipping": TARGET[SHIPMENT_HEADERS],
+    "new_shipping_detail": TARGET[SHIPMENT_DETAILS],
+    "prior_batch_detail": TARGET[RECEIPT_DETAILS],
+    "prior_shipping": TARGET[SHIPMENT_HEADERS],
+    "prior_shipping_detail": TARGET[SHIPMENT_DETAILS],
+}

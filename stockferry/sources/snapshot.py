@@ -27,6 +27,7 @@ RUN_TIME = datetime(2024, 1, 1)
 
 LEGACY_PREFIX = "old_"
 TARGET_PREFIX = "new_"
+PRIOR_PREFIX = "prior_"
 
 # For each table: the file that holds it, its `kind` if it shares the file, and the columns to rename.
 _LEGACY_FILES = {
@@ -46,8 +47,11 @@ _TARGET_FILES = {
     schemas.CLIENTS: ("new_party", "client", {"address": "billing_address"}),
     schemas.RECEIPT_HEADERS: ("new_batch_entry", None, {}),
     schemas.INVENTORY: ("new_inventory", None, {}),
+    schemas.RECEIPT_DETAILS: ("new_batch_detail", None, {}),
+    schemas.SHIPMENT_HEADERS: ("new_shipping", None, {}),
+    schemas.SHIPMENT_DETAILS: ("new_shipping_detail", None, {}),
 }
-TARGET_FILE_NAMES = {table: place[0] for table, place in _TARGET_FILES.items()}
+_SCHEMAS = schemas.SNAPSHOT | schemas.OPTIONAL_SNAPSHOT
 
 
 def _extract(files: Database, file: str, kind: str | None, renames: Mapping[str, str]) -> DataFrame:
@@ -61,12 +65,17 @@ class _SnapshotSource(LegacySource):
 
 
 class Snapshot:
-    """The snapshot at `path`; `snapshot["old_product"]` reads one of its files."""
+    """The snapshot at `path`; `snapshot["old_product"]` reads one of its files.
 
-    def __init__(self, spark: SparkSession, path: str):
+    It may lack the files of receipt details, shipment headers and shipment details. Such a table is empty, unless
+    `with_prior` is set and there is a `prior_` file for it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, with_prior: bool = False):
         self.spark = spark
-        self.legacy_files = ParquetDatabase(spark, "legacy", path, schemas.SNAPSHOT, LEGACY_PREFIX)
-        self.target_files = ParquetDatabase(spark, "target", path, schemas.SNAPSHOT, TARGET_PREFIX)
+        self._prefixes = (TARGET_PREFIX, PRIOR_PREFIX) if with_prior else (TARGET_PREFIX,)
+        self.legacy_files = ParquetDatabase(spark, "legacy", path, _SCHEMAS, LEGACY_PREFIX)
+        self.target_files = ParquetDatabase(spark, "target", path, _SCHEMAS, TARGET_PREFIX)
         self.source: LegacySource = _SnapshotSource(self.legacy_files)
 
     @classmethod
@@ -76,7 +85,7 @@ class Snapshot:
         for read, places in ((source.read, _LEGACY_FILES), (target.read, _TARGET_FILES)):
             for table, (file, kind, renames) in places.items():
                 values = {"kind": F.lit(kind), **{shared: F.col(own) for shared, own in renames.items()}}
-                parts[file].append(conform(read(table), schemas.SNAPSHOT[file], values))
+                parts[file].append(conform(read(table), _SCHEMAS[file], values))
         sheet = schemas.SNAPSHOT["stock_sheet"]
         parts["stock_sheet"].append(literal_rows(target.spark, [], sheet) if lines is None else conform(lines, sheet))
         files = ParquetDatabase(target.spark, "snapshot", path)
@@ -86,9 +95,22 @@ class Snapshot:
     def __getitem__(self, file: str) -> DataFrame:
         return self.legacy_files.read(file)
 
+    @cached_property
+    def file_names(self) -> dict[str, str]:
+        """The file of each target table that the snapshot has one for."""
+        held, names = ParquetDatabase(self.spark, "snapshot", self.target_files.path).table_names(), {}
+        for table, (file, _, _) in _TARGET_FILES.items():
+            options = [file.replace(TARGET_PREFIX, prefix) for prefix in self._prefixes]
+            if found := [name for name in options if name in held or name in schemas.SNAPSHOT]:
+                names[table] = found[0]
+        return names
+
     def stored(self, table: str) -> DataFrame:
         """The snapshot's rows of a target table."""
-        return _extract(self.target_files, *_TARGET_FILES[table])
+        if table not in self.file_names:
+            return literal_rows(self.spark, [], schemas.TARGET[table])
+        _, kind, renames = _TARGET_FILES[table]
+        return _extract(self.target_files, self.file_names[table], kind, renames)
 
     @cached_property
     def work_dir(self) -> str:
@@ -99,5 +121,5 @@ class Snapshot:
         self, table_schemas: Mapping[str, StructType] = schemas.TARGET, path: str | None = None
     ) -> FileTarget:
         """A writable target that starts with the snapshot's rows, at `path` or else in `work_dir`."""
-        seeds = {table: partial(self.stored, table) for table in _TARGET_FILES}
+        seeds = {table: partial(self.stored, table) for table in self.file_names}
         return FileTarget(self.spark, path or f"{self.work_dir}/target", table_schemas, seeds)

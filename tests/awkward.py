@@ -84,7 +84,8 @@ class _Dice(random.Random):
 def awkward_tables(seed):
     dice = _Dice(seed)
     legacy = _legacy(dice)
-    return {**legacy, "stock_sheet": _sheets(dice), **_target(dice, legacy)}
+    tables = {**legacy, "stock_sheet": _sheets(dice), **_target(dice, legacy)}
+    return tables | _earlier_runs(dice, tables)
 
 
 def _legacy(dice):
@@ -157,3 +158,31 @@ def _target(dice, legacy):
         "new_batch_entry": dice.numbered(dice.with_repeats([bill(*row) for row in legacy["old_product_entry"][:90]])),
         "new_inventory": dice.numbered([stock() for _ in range(36)]),
     }
+
+
+def _earlier_runs(dice, tables):
+    def link(header_id):
+        return dice.one_of([header_id] * 8 + [404, 1 << 60])
+
+    def receipt_detail(header_id, code, *_):
+        item = dice.one_of([code.partition("__")[2]] * 4 + [dice.item()])
+        return link(header_id), item, dice.price(), dice.quantity(), dice.text(), None, dice.price()
+
+    def shipment(shipment_id, item, _status, day, *_):
+        code = dice.choice([f"{shipment_id}__{item}"] * 8 + [f"{abs(shipment_id)}__gone", "SHIP/7"])
+        return code, day, False, "", dice.one_of([day, day, DAYS[0]]), dice.one_of([1, 1, 2]), 1
+
+    def shipment_details(header_id, code, *_):
+        rows = [row[0] for row in tables["new_inventory"] if row[1] == code.partition("__")[2]] or [404]
+        shared = dice.quantity(), dice.price()
+        return [(link(header_id), dice.one_of(rows), *shared) for _ in range(dice.choice([0, 0, 1, 3]))]
+
+    def stored(rows):
+        return dice.numbered([(*row, *dice.audit()) for row in dice.with_repeats(rows)])
+
+    headers = stored([shipment(*row) for row in tables["old_shipping"][:200]])
+    return {
+        "prior_batch_detail": stored([receipt_detail(*row) for row in tables["new_batch_entry"][:100]]),
+        "prior_shipping": headers,
+        "prior_shipping_detail": stored([detail for row in headers for detail in shipment_details(*row)]),
+    }

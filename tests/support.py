@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
 from stockferry.operators.skew import HOT_KEY_SETTING
-from stockferry.schemas import SNAPSHOT
+from stockferry.schemas import OPTIONAL_SNAPSHOT, SNAPSHOT
 from stockferry.sources.jdbc import JdbcDatabase
 
 EARLIER = datetime(2023, 3, 6, 21, 10)
@@ -54,7 +54,8 @@ def write_snapshot(path, **tables):
     """Write a snapshot folder. Tables not given are empty, except for the target's two default members."""
     Path(path).mkdir(parents=True, exist_ok=True)
     tables = {"new_lookup": DEFAULT_MEMBERS, **tables}
-    for name, schema in SNAPSHOT.items():
+    optional = {name: schema for name, schema in OPTIONAL_SNAPSHOT.items() if name in tables}
+    for name, schema in (SNAPSHOT | optional).items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), f"{path}/{name}.parquet")
     return str(path)
 
@@ -94,7 +95,7 @@ def memory_database(spark, connections=4):
 def duck(data_dir):
     connection = duckdb.connect()
     for file in Path(data_dir).glob("*.parquet"):
-        if file.stem in SNAPSHOT:
+        if file.stem in SNAPSHOT | OPTIONAL_SNAPSHOT:
             connection.read_parquet(f"{file}/*.parquet" if file.is_dir() else str(file)).create_view(file.stem)
     return connection
 

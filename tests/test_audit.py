@@ -58,3 +58,108 @@ def test_a_header_may_name_any_producer_of_the_right_name(spark, tmp_path):
     )
     found = bag(queries.reconcile_bill_producers(spark, data_dir), "header_id", "status")
     assert sorted(found) == list(enumerate(producers))[2:]
+
+
+def sheet(*lines):
+    return [dict(zip(("row_no", "code", "area", "particular", "qty", "rate"), (n, *line))) for n, line in enumerate(lines)]
+
+
+def test_products_are_compared_as_a_load_would_store_them(spark, tmp_path):
+    source = [(" A", "Bag", None, " a.png"), ("B", "Hat ", "x"), ("C",), ("C",), ("D",), (None,)]
+    stored = [("A", 1, "", "a.png", "Bag"), ("B", 1, "x", None, "Hat"), ("C",), ("d",)]
+    assert sorted(bag(queries.diff_products(spark, write_snapshot(tmp_path, old_product=source, new_product=stored)))) == [
+        ("A", 1, 1, "same", False, False, False),
+        ("B", 1, 1, "changed", True, False, False),
+        ("C", 2, 1, "ambiguous", None, None, None),
+        ("D", 1, 0, "source_only", None, None, None),
+        ("d", 0, 1, "target_only", None, None, None),
+    ]
+
+
+def test_a_unit_id_is_no_category_and_null_is_no_orphan(spark, tmp_path):
+    data_dir = write_snapshot(
+        tmp_path,
+        old_lookup=[(1, "unit", "kg")],
+        old_product=[("A ", None, None, None, 1, 1), (None,)],
+        old_product_entry=[(1, " A", 7), (2, "a", 7), (3, None, None)],
+        old_shipping=[(1, " ")],
+    )
+    assert sorted(bag(queries.find_orphan_references(spark, data_dir))) == [
+        ("old_product.category", "1", 1),
+        ("old_product_entry.producer", "7", 2),
+        ("old_product_entry.product", "a", 1),
+        ("old_shipping.item_no", "", 1),
+    ]
+
+
+def test_codes_collide_only_between_different_producer_names(spark, tmp_path):
+    legacy = [(1, "Red Loom"), (2, " red-loom"), (3, "Kiln"), (4, "Kiln "), (5, None)]
+    stored = [(1, "producer", "Red Loom ", "red-loom"), (2, "client", "Other", "kiln")]
+    collisions = queries.find_code_collisions(spark, write_snapshot(tmp_path, old_producer=legacy, new_party=stored))
+    assert sorted(bag(collisions)) == [("red-loom", "Red Loom", True, True, 2), ("red-loom", "red-loom", True, False, 2)]
+
+
+def test_each_reference_of_the_details_is_checked(spark, tmp_path):
+    data_dir = write_snapshot(
+        tmp_path,
+        new_product=[("A", 2, None, None, None, 2)],
+        new_batch_entry=[(1, "1__A")],
+        new_inventory=[(5, "A")],
+        prior_batch_detail=[(1, 1, "A "), (2, 404, "A"), (3, None, "A")],
+        prior_shipping_detail=[(1, 404, 5), (2, 404, None)],
+    )
+    assert sorted(bag(queries.check_target_references(spark, data_dir))) == [
+        ("new_batch_entry.producer_id", 1, 1, 0, True),
+        ("new_inventory.product_id", 1, 0, 0, True),
+        ("new_product.category_id", 1, 0, 0, True),
+        ("new_product.unit_id", 1, 0, 1, False),
+        ("prior_batch_detail.batch_entry_id", 3, 1, 1, False),
+        ("prior_batch_detail.product_id", 3, 0, 1, False),
+        ("prior_shipping_detail.shipping_id", 2, 0, 2, False),
+        ("prior_shipping_detail.shipping_product_id", 2, 1, 0, True),
+    ]
+
+
+def test_item_keys_are_compared_exactly(spark, tmp_path):
+    tables = {"old_product": [("007",), ("007",), ("",)], "old_shipping": [(1, "7"), (2, None)]}
+    data_dir = write_snapshot(tmp_path, stock_sheet=sheet(("007",)), new_inventory=[(1, "7 ")], **tables)
+    assert sorted(bag(queries.compare_item_keys(spark, data_dir))) == [
+        ("007", True, False, False, True, False, False),
+        ("7", False, False, True, False, False, False),
+        ("7 ", False, False, False, False, False, True),
+    ]
+
+
+def test_only_bills_with_a_problem_are_listed(spark, tmp_path):
+    receipts = [(n, "A", None, cost, None, 3) for n, cost in enumerate([2, None, 2, 2, 2], 1)]
+    headers = [(n, *header) for n, header in enumerate([("1__A", 6), ("2__A",), ("3__A",), *[("4__A", 3)] * 2, ("x", 1)])]
+    data_dir = write_snapshot(tmp_path, old_product_entry=receipts, new_batch_entry=headers)
+    assert sorted(bag(queries.reconcile_bill_totals(spark, data_dir))) == [
+        ("3__A", "differs", 1, 6, None),
+        ("4__A", "repeated", 2, 6, 6),
+        ("5__A", "missing", 0, 6, None),
+        ("x", "orphan", 1, None, 1),
+    ]
+
+
+def test_repeated_codes_and_what_consolidating_them_discards(spark, tmp_path):
+    lines = [("A", "", "Bag", "1", "12"), ("A", "east", "Bag", "1", "12.00"), *[("A", "East", None, "x", "n/a")] * 2]
+    data_dir = write_snapshot(tmp_path, stock_sheet=sheet(*lines, ("A ", "west"), ("", "x"), ("", "y")))
+    repeated = queries.report_duplicate_sheet_rows(spark, data_dir)
+    assert sorted(bag(repeated)) == [(n, *line, 4) for n, line in enumerate(lines)]
+    assert list(bag(queries.report_sheet_conflicts(spark, data_dir))) == [("A", "area", 2, 1, 2)]
+
+
+def test_the_gap_between_source_and_target_quantities_is_explained(spark, tmp_path):
+    details = [(3, 1, "A", 12), (4, 2, "A", 10), (5, 1, "B", 7), (6, None, "A", 100), (7, None, None, 2)]
+    data_dir = write_snapshot(
+        tmp_path,
+        old_product_entry=[(n, item, None, None, None, size) for n, item, size in [(1, "A", 10), (2, "A", 5), (3, None, 1)]],
+        new_batch_entry=[(1, "1__A"), (2, "1__A")],
+        prior_batch_detail=[(n, header, item, None, size) for n, header, item, size in details],
+    )
+    assert set(bag(queries.verify_migrated_quantities(spark, data_dir))) == {
+        ("receipts", "A", 15, 5, 2, 10, 100, 122),
+        ("receipts", "B", 0, 0, 0, 0, 7, 7),
+        ("receipts", None, 1, 1, 0, 0, 2, 2),
+    }
