@@ -20,14 +20,19 @@ def lookup_join(
     """Left, inner, semi or anti join of `rows`, in which a key may be hot, to a lookup with few rows per key.
 
     Rows whose first key is among the `hot` values are salted by the partition they come from, and their lookup rows
-    are repeated for every salt. Other skew is left to Spark, which broadcasts a lookup that it finds small and
-    otherwise splits oversized partitions. It cannot split a join that shares its shuffle with an aggregate or window
-    on the same key, as most lookups would; the salt, a hash of the key for ordinary rows, rules that sharing out.
+    are repeated for every salt. The values come largest first, so the n-th holds at most one n-th of the rows and gets
+    that share of the salts.
+
+    Other skew is left to Spark, which broadcasts a lookup that it finds small and otherwise splits oversized
+    partitions. It cannot split a join that shares its shuffle with an aggregate or window on the same key, as most
+    lookups would; the salt, a hash of the key for ordinary rows, rules that sharing out.
     """
     keys = [on] if isinstance(on, str) else list(on)
     salt = every_salt = F.hash(*keys)
     if hot:
-        heat, salts = is_hot(keys[0], hot), shuffle_partitions(rows.sparkSession)
+        heat, partitions = is_hot(keys[0], hot), shuffle_partitions(rows.sparkSession)
+        rank = F.greatest(F.array_position(F.lit(list(hot)), F.col(keys[0])), F.lit(1))
+        salts = F.ceil(partitions / rank).cast("int")
         every_salt = F.explode(F.when(heat, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(salt)))
         salt = F.when(heat, F.spark_partition_id() % salts).otherwise(salt)
     salted, repeated = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)

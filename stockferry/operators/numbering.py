@@ -6,16 +6,21 @@ one row per shuffle partition, to tell each slice where to start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockferry.runtime import pin
+from stockferry.runtime import shuffle_partitions, stash
 
 SLICE = "_slice"
+MIN_SLICE_ROWS = 20_000
+
+_MIN_QUANTILES = 256
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -38,9 +43,29 @@ def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], into: str, after: int = 0) -> DataFrame:
-    """Number all rows `after + 1`, `after + 2`, ... in `order`."""
-    return number_where(rows, order, {into: F.lit(True)}).rows.withColumn(into, F.col(into) + after)
+def id_slices(rows: DataFrame, column: str, ids: DataFrame, min_rows: int = MIN_SLICE_ROWS) -> DataFrame:
+    """Like `range_slices` by an integer `column`, but cut at quantiles of `ids`, one column that holds all its values.
+
+    `rows` is then computed only once, which matters if it comes from joins. Slices get even shares of `ids`.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    steps = max(_MIN_QUANTILES, partitions)
+    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps))})")
+    quantiles = F.percentile_approx(F.col(ids.columns[0]).cast("double"), shares, 4 * steps)
+    size, points = ids.agg(F.count("*"), quantiles).first()
+    slices = max(1, min(partitions, size // min_rows))
+    cuts = sorted({points[cut * steps // slices] for cut in range(1, slices)})
+    if cuts:
+        rows = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=SLICE).transform(rows)
+    numbered = rows.withColumn(SLICE, F.col(SLICE).cast("int") if cuts else F.lit(0))
+    return numbered.repartitionById(len(cuts) + 1, SLICE)
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], into: str, after: int = 0, ids: DataFrame | None = None
+) -> DataFrame:
+    """Number all rows `after + 1`, `after + 2`, ... in `order`. For `ids` see `number_where`."""
+    return number_where(rows, order, {into: F.lit(True)}, ids=ids).rows.withColumn(into, F.col(into) + after)
 
 
 def number_where(
@@ -48,16 +73,18 @@ def number_where(
     order: Sequence[Column | str],
     series: Mapping[str, Column],
     also_count: Mapping[str, Column] | None = None,
+    ids: DataFrame | None = None,
 ) -> Numbered:
     """Add a column per series that numbers the rows meeting its condition 1, 2, ... in `order`; others get null.
 
-    All series share one shuffle. The conditions in `also_count` are only counted.
+    All series share one shuffle. The conditions in `also_count` are only counted. If the order is a single id,
+    pass the table's column that it comes from as `ids`; see `id_slices`.
     """
-    sliced = range_slices(rows, order)
+    sliced = range_slices(rows, order) if ids is None else id_slices(rows, *order, ids)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     for name, condition in series.items():
         sliced = sliced.sortWithinPartitions(condition.desc(), *order).withColumn(name, position)
-    sliced = pin(sliced)
+    sliced = stash(sliced)
 
     conditions = {**series, **(also_count or {})}
     counted = sliced.groupBy(SLICE).agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))

@@ -18,7 +18,7 @@ from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import as_column
 from stockferry.operators.numbering import SLICE, range_slices
 from stockferry.operators.skew import hot_keys, is_hot
-from stockferry.runtime import pin
+from stockferry.runtime import pin, stash
 
 
 class Measure(NamedTuple):
@@ -51,14 +51,15 @@ def in_key_order(rows: DataFrame, key: str, job: Callable[[DataFrame, Accumulate
     """Run `job` once on the ordinary keys and once on the hot ones, and stack the results.
 
     The job is handed its rows and a function `accumulate(rows, order, measures)` that adds each measure, accumulated
-    per `key` in `order`. However often it is called, the ordinary keys are shuffled only once.
+    per `key` in `order`. However often it is called, the ordinary keys are shuffled only once. The hot rows are
+    copied aside first, so that sampling them for slices does not read all rows again.
     """
     in_windows, in_slices = partial(_in_windows, [key]), partial(_in_slices, key)
     hot = hot_keys(rows, key)
     if not hot:
         return job(rows, in_windows)
     heat = is_hot(key, hot)
-    return job(rows.where(~heat), in_windows).unionByName(job(rows.where(heat), in_slices))
+    return job(rows.where(~heat), in_windows).unionByName(job(stash(rows.where(heat)), in_slices))
 
 
 def running_by_key(

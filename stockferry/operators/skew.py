@@ -18,7 +18,7 @@ _BYTES_PER_ROW = 64
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more rows than both `spark.stockferry.hotKeyRows` and an average shuffle partition.
+    """The keys with more rows than both `spark.stockferry.hotKeyRows` and an average shuffle partition, largest first.
 
     There can be no more of them than partitions. They are judged from a sample, and an input of a few megabytes is
     not examined at all; the answer decides only how work is spread, never its result.

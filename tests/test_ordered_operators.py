@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockferry.operators.as_of import as_of_join
-from stockferry.operators.numbering import SLICE, number_rows, number_where, range_slices
+from stockferry.operators.numbering import SLICE, id_slices, number_rows, number_where, range_slices
 from stockferry.operators.quantiles import exact_percentiles
 from stockferry.operators.running import count_so_far, max_so_far, running_by_key, running_overall, sum_so_far
 from stockferry.operators.runs import equal_runs
@@ -56,6 +56,22 @@ def test_numbers_survive_the_loss_of_all_shuffle_files(spark):
     assert [n for _, n in sorted(before)] == list(range(1, 201))
 
 
+def test_slicing_by_the_source_ids_computes_the_rows_once(spark):
+    ids = spark.range(-500, 700).select((F.col("id") * (1 << 53) + 1).alias("id"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    sliced = id_slices(ids.mapInArrow(count_rows, ids.schema), "id", ids, min_rows=300)
+    rows = sorted(sliced.withColumn("partition", F.spark_partition_id()).collect())
+    assert computed.value == len(rows) == 1200
+    assert [row.partition for row in rows] == [row[SLICE] for row in rows] == sorted(row[SLICE] for row in rows)
+    assert sorted(Counter(row[SLICE] for row in rows).values()) == pytest.approx([300] * 4, abs=45)
+
+
 def test_numbering_nothing(spark):
     result = number_where(frame(spark, EVENTS, []), ["id"], {"n": F.lit(True)})
     assert (result.rows.count(), result.counts) == (0, {"n": 0})
