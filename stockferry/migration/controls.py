@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from stockferry.functions.aggregates import total
 from stockferry.functions.numbers import or_zero
 from stockferry.migration.loader import Load
-from stockferry.operators.joins import lookup_join
+from stockferry.operators.joins import lookup_join, salted_join
+from stockferry.operators.shaping import union_all
 from stockferry.schemas import AUDIT, INVENTORY, RECEIPT_DETAILS, RECEIPT_HEADERS, SHIPMENT_DETAILS, SHIPMENT_HEADERS
+from stockferry.sources.sheets import Sheets
 from stockferry.sources.targets import Target
 
 
@@ -50,3 +52,12 @@ def sheet_controls(products: Load, inventory: Load) -> DataFrame:
     added = products.rows.select(F.col("item_no").alias("product_id"), F.lit(True).alias("product_added"))
     marked = inventory.rows.join(added, "product_id", "left").fillna({"product_added": False})
     return marked.select(*marked.drop(*AUDIT).columns, *AUDIT)
+
+
+def line_outcomes(sheets: Sheets, inventory: Load) -> DataFrame:
+    """Every line of imported sheets with its `outcome`, and the quantity and price stored for its code, if any."""
+    stock = inventory.rows.select("product_id", "quantity", "selling_price").toDF("code", "stock_quantity", "stock_price")
+    outcome = F.when(F.col("code").isNull(), "no_code").otherwise("imported")
+    read = salted_join(sheets.lines, stock, "code").withColumn("outcome", outcome)
+    lines = union_all([read, sheets.malformed.withColumnRenamed("reason", "outcome")])
+    return lines.select("file_path", "line_no", "raw_line", "outcome", "stock_quantity", "stock_price")

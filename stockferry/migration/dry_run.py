@@ -17,7 +17,6 @@ from stockferry.runtime import stash
 from stockferry.schemas import (
     CATEGORIES,
     CLIENTS,
-    INVENTORY,
     PRODUCERS,
     PRODUCTS,
     RECEIPT_DETAILS,
@@ -56,7 +55,7 @@ def predict_rejects(source: LegacySource, target: Target) -> DataFrame:
     outcomes = _document_verdicts(receipts, F.when(is_loaded, F.col("product")).alias("product_id"))
     outcomes = stash(outcomes.distinct())
 
-    holdings = (outcomes, target.read(RECEIPT_DETAILS), target.read(INVENTORY))
+    holdings = (outcomes, target.read(RECEIPT_DETAILS), target.stocked())
     stocked = union_all(rows.select("product_id", F.lit(UNASSIGNED_ID).alias("id")) for rows in holdings)
     shipments = plan_shipments(source.shipments, target.read(SHIPMENT_HEADERS), target.read(SHIPMENT_DETAILS), stocked)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -15,17 +15,23 @@ from stockferry.operators.numbering import number_where
 from stockferry.operators.shaping import union_all
 from stockferry.plans.change_set import ChangeSet, new_id_column
 from stockferry.plans.documents import DocumentChanges
-from stockferry.runtime import concurrently, pin
+from stockferry.runtime import concurrently, stash
 from stockferry.sources.scripts import target_insert, write_script
 from stockferry.sources.tables import save_table
 from stockferry.sources.targets import Target
 
 log = logging.getLogger(__name__)
 
+# For each table, whether a pending row is to be appended to it and whether it is to be rejected.
+_Verdicts = Mapping[str, tuple[Column, Column]]
+
 
 @dataclass(frozen=True)
 class Load:
-    """What one load did: the `rows` it appended, the `rejects` it set aside and the source rows `offered` to it."""
+    """What one load did: the `rows` it appended, the `rejects` it set aside and the source rows `offered` to it.
+
+    `present` is the number of offered rows that the target held beforehand, or None if they were not counted.
+    """
 
     step: str
     table: str
@@ -34,6 +40,7 @@ class Load:
     rejects: DataFrame
     appended: int
     rejected: int
+    present: int | None
 
 
 @dataclass(frozen=True)
@@ -41,25 +48,24 @@ class Loader:
     """Writes change sets to `target`, stamped with `run_time`.
 
     Under `quarantine_dir` each step keeps the rows that its latest run rejected, and under `script_dir` the rows it
-    appended, as INSERT statements. Either is skipped if its folder is not given.
+    appended, as INSERT statements. Either is skipped if its folder is not given. `count_present` has each load count
+    the rows that the target holds already, by a comparison of its own, so that a lost row shows in `load_report`.
+    New ids of a table lie above its `reserved_ids` as well as above those it holds.
     """
 
     target: Target
     run_time: datetime
     quarantine_dir: str | None = None
     script_dir: str | None = None
+    count_present: bool = False
+    reserved_ids: Mapping[str, int] = field(default_factory=dict)
 
     def apply(self, change: ChangeSet) -> Load:
         """Append the change set's sound rows, with ids that continue the table's in source order.
 
-        The pending rows are pinned first: they come from comparing with the very table that is about to grow.
+        The pending rows are copied first: they come from comparing with the very table that is about to grow.
         """
-        verdicts = _verdicts(change)
-        if "id" in self.target.schemas[change.table].names:
-            pending, counts = self._number(change.pending, change.order, {change.table: verdicts})
-        else:
-            pending = pin(change.pending)
-            counts = {change.table: pending.agg(*map(F.count_if, verdicts)).first()}
+        pending, counts = self._settle(change, {change.table: _verdicts(change)}, [change])
         return self._store(change.with_pending(pending), *counts[change.table])
 
     def apply_documents(self, plan: Callable[[], DocumentChanges]) -> list[Load]:
@@ -71,7 +77,7 @@ class Loader:
 
         headers, details = changes.headers, changes.details
         verdicts = {headers.table: _verdicts(headers, changes.lacks_header), details.table: _verdicts(details)}
-        pending, counts = self._number(changes.pending, details.order, verdicts)
+        pending, counts = self._settle(details, verdicts, [headers, details])
         header_id = F.coalesce(new_id_column(headers.table), changes.link)
         changes = replace(changes, pending=pending.withColumn(changes.link, header_id))
         return [self._store(change, *counts[change.table]) for change in (changes.headers, changes.details)]
@@ -80,19 +86,37 @@ class Loader:
         """Quarantine `rejects` in place of the step's earlier ones, so that a rerun does not list a row twice."""
         return save_table(rejects, f"{self.quarantine_dir}/{step}") if self.quarantine_dir else rejects
 
-    def _number(
-        self, pending: DataFrame, order: Sequence[Column | str], verdicts: Mapping[str, tuple[Column, Column]]
-    ) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
-        """Pin the rows with their new id in each table, and count what each table is to gain and reject."""
+    def _settle(
+        self, change: ChangeSet, verdicts: _Verdicts, parts: Sequence[ChangeSet]
+    ) -> tuple[DataFrame, dict[str, tuple[int, int, int | None]]]:
+        """Copy the pending rows with their new ids, and count what each table is to gain, rejects and holds."""
+        tallies = (partial(self._present, part) for part in parts)
+        (rows, counts), *present = concurrently(self.target.spark, [partial(self._number, change, verdicts), *tallies])
+        return rows, {part.table: (*counts[part.table], held) for part, held in zip(parts, present, strict=True)}
+
+    def _present(self, change: ChangeSet) -> int | None:
+        if not self.count_present:
+            return None
+        return change.present().count() if change.present else 0
+
+    def _number(self, change: ChangeSet, verdicts: _Verdicts) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+        if "id" not in self.target.schemas[change.table].names:
+            rows = stash(change.pending)
+            return rows, {change.table: rows.agg(*map(F.count_if, verdicts[change.table])).first()}
         series = {new_id_column(table): is_sound for table, (is_sound, _) in verdicts.items()}
         faulty = {table: is_faulty for table, (_, is_faulty) in verdicts.items()}
-        numbering = partial(number_where, pending, order, series, faulty)
-        lookups = (partial(self.target.last_id, table) for table in verdicts)
+        ids = change.offered.select("id") if change.order == ["id"] else None
+        numbering = partial(number_where, change.pending, change.order, series, faulty, ids)
+        lookups = (partial(self._last_id, table) for table in verdicts)
         (rows, counts), *last_ids = concurrently(self.target.spark, [numbering, *lookups])
         rows = rows.withColumns({name: F.col(name) + last_id for name, last_id in zip(series, last_ids, strict=True)})
         return rows, {table: (counts[new_id_column(table)], counts[table]) for table in verdicts}
 
-    def _store(self, change: ChangeSet, appended: int, rejected: int) -> Load:
+    def _last_id(self, table: str) -> int:
+        last_id = self.target.last_id(table)
+        return max(last_id, self.reserved_ids.get(table, last_id))
+
+    def _store(self, change: ChangeSet, appended: int, rejected: int, present: int | None) -> Load:
         schema = self.target.schemas[change.table]
         rows, rejects = change.new_rows(schema, self.run_time), change.rejects()
 
@@ -100,13 +124,14 @@ class Loader:
             # The script comes first: once the rows are stored, a rerun could not tell what they were.
             if self.script_dir:
                 in_order = rows.sortWithinPartitions("id") if "id" in schema.names else rows
-                write_script(in_order, target_insert(change.table, schema), f"{self.script_dir}/{change.step}")
+                folder = write_script(in_order, target_insert(change.table, schema), f"{self.script_dir}/{change.step}")
+                log.info("%s: the script is in %s", change.step, folder)
             return self.target.append(change.table, rows) if appended else rows
 
         quarantine = partial(self.set_aside, change.step, rejects if rejected else rejects.limit(0))
         stored, quarantined = concurrently(self.target.spark, [append, quarantine])
         log.info("%s: appended %d rows to %s, rejected %d", change.step, appended, change.table, rejected)
-        return Load(change.step, change.table, change.offered, stored, quarantined, appended, rejected)
+        return Load(change.step, change.table, change.offered, stored, quarantined, appended, rejected, present)
 
 
 def _verdicts(change: ChangeSet, takes_part: Column | bool = True) -> tuple[Column, Column]:
@@ -121,7 +146,7 @@ def load_report(loads: Sequence[Load]) -> DataFrame:
             F.lit(step_no).alias("step_no"),
             F.lit(load.step).alias("step"),
             F.count("*").alias("offered"),
-            (F.count("*") - load.appended - load.rejected).alias("present"),
+            F.lit(load.present).cast("bigint").alias("present"),
             F.lit(load.appended).cast("bigint").alias("appended"),
             F.lit(load.rejected).cast("bigint").alias("rejected"),
         )

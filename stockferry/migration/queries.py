@@ -45,7 +45,7 @@ CUT_OVER_REHEARSAL = datetime(2023, 7, 1)
 def rehearsal(snapshot: Snapshot, target: Target | None = None, run_time: datetime = RUN_TIME) -> Migration:
     """A migration from the snapshot's legacy tables to `target`, by default its working copy."""
     loader = Loader(target or snapshot.working_target(), run_time, f"{snapshot.work_dir}/quarantine")
-    return Migration(snapshot.source, loader)
+    return Migration(loader, snapshot.source)
 
 
 def _led_by(rows: DataFrame, *first: str) -> DataFrame:
@@ -191,7 +191,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = snapshot.stored(RECEIPT_HEADERS)
     unbilled = unbilled_receipts(snapshot.source.receipts.where(F.col("product").isNotNull()), headers)
     bills = unbilled.select(F.col("id").alias("receipt_id"), bill_code().alias("bill_code"))
-    return number_rows(bills, ["receipt_id"], "id", after=highest_id(headers))
+    return number_rows(bills, ["receipt_id"], "id", highest_id(headers), snapshot.source.receipts.select("id"))
 
 
 def build_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stockferry.migration.loader import Load, Loader
-from stockferry.migration.steps import Migration
+from stockferry.migration.steps import Migration, SheetLoads
 from stockferry.plans.receipts import enriched
+from stockferry.runtime import concurrently
 from stockferry.schemas import PRODUCERS, PRODUCTS
 from stockferry.sources.csv_files import export_tables
 from stockferry.sources.legacy import LegacySource
-from stockferry.sources.sheets import read_sheets
+from stockferry.sources.sheets import Sheets, read_sheets, readable_lines
 from stockferry.sources.targets import Target
 
+log = logging.getLogger(__name__)
+
 
 def migrate(
     source: LegacySource,
@@ -26,24 +31,32 @@ def migrate(
     movements: bool = False,
     scripts: bool = True,
     unique_keys: bool = False,
+    skip_refused: bool = False,
 ) -> list[Load]:
     """Export the legacy database, load its master data into the target and fold in the stock sheet.
 
     Args:
-        sheet: the path of the sheet's CSV files, or lines from `read_sheets`. A sheet is counted again each time it
-            is imported, so it comes last; pass None to repeat a migration without it.
+        sheet: the path of the sheet's CSV files, which are all checked before the target is touched, or their lines.
+            A sheet is counted again each time it is imported, so it comes last; pass None to repeat a migration.
         run_time: stamped on every new row.
         work_dir: receives the folders `export`, `quarantine` and `scripts`.
         movements: also migrate receipts and shipments.
         scripts: leave each change set as an INSERT script.
         unique_keys: fail a load whose natural key repeats.
+        skip_refused: set a sheet with a wrong header or an unclosed quote aside, instead of failing.
 
     Returns the loads in order; `load_report` makes a table of them.
     """
-    lines = read_sheets(target.spark, sheet) if isinstance(sheet, str) else sheet
-    export_tables(source.database, f"{work_dir}/export")
-    loader = Loader(target, run_time, f"{work_dir}/quarantine", f"{work_dir}/scripts" if scripts else None)
-    migration = Migration(source, loader, unique_keys)
+    quarantine, spark = f"{work_dir}/quarantine", target.spark
+
+    def sheet_lines() -> DataFrame | None:
+        return readable_lines(read_sheets(spark, sheet, skip_refused), quarantine) if isinstance(sheet, str) else sheet
+
+    lines, exported = concurrently(spark, [sheet_lines, partial(export_tables, source.database, f"{work_dir}/export")])
+    for table, folder in exported.items():
+        log.info("%s: the export is in %s", table, folder)
+    loader = Loader(target, run_time, quarantine, f"{work_dir}/scripts" if scripts else None, count_present=True)
+    migration = Migration(loader, source, unique_keys=unique_keys)
     loads = migration.master_data()
     if movements:
         loads += migration.movements()
@@ -52,6 +65,15 @@ def migrate(
     return loads
 
 
+def import_sheets(
+    sheet: str, target: Target, run_time: datetime, work_dir: str, skip_refused: bool = False
+) -> tuple[list[Load], Sheets]:
+    """Import the CSV files at `sheet` alone, as `migrate` would. Returns both loads, and what was read."""
+    sheets = read_sheets(target.spark, sheet, skip_refused)
+    loader = Loader(target, run_time, f"{work_dir}/quarantine", f"{work_dir}/scripts", count_present=True)
+    return SheetLoads(loader).stock_sheet(readable_lines(sheets, loader.quarantine_dir)), sheets
+
+
 def migrate_master_data(
     source: LegacySource, target: Target, run_time: datetime, work_dir: str
 ) -> tuple[list[Load], DataFrame]:
@@ -59,5 +81,5 @@ def migrate_master_data(
 
     Returns the loads and, for inspection, the receipts beside the producers and products that they now match.
     """
-    loads = Migration(source, Loader(target, run_time, f"{work_dir}/quarantine")).master_data()
+    loads = Migration(Loader(target, run_time, f"{work_dir}/quarantine"), source).master_data()
     return loads, enriched(source.receipts, source.producers, target.read(PRODUCERS), target.read(PRODUCTS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
@@ -15,7 +15,6 @@ from stockferry.runtime import concurrently, pin
 from stockferry.schemas import (
     CATEGORIES,
     CLIENTS,
-    INVENTORY,
     PRODUCERS,
     PRODUCTS,
     RECEIPT_DETAILS,
@@ -29,16 +28,54 @@ from stockferry.sources.sheets import faulty_lines
 
 
 @dataclass(frozen=True)
-class Migration:
+class SheetLoads:
+    """The loads that need no legacy database. With `unique_keys`, one fails before writing if its key repeats."""
+
+    loader: Loader
+    unique_keys: bool = field(default=False, kw_only=True)
+
+    def sheet_products(self, stock: DataFrame) -> Load:
+        """Append a product for each unknown code of a consolidated sheet. Needs both default members."""
+        unit_id = catalog.default_unit(self._stored(UNITS))
+        category_id = catalog.default_category(self._stored(CATEGORIES))
+        return self.loader.apply(stock_sheet.plan_sheet_products(stock, self._stored(PRODUCTS), unit_id, category_id))
+
+    def sheet_inventory(self, stock: DataFrame) -> Load:
+        """Append an inventory row for every code of a consolidated sheet."""
+        return self.loader.apply(stock_sheet.plan_sheet_inventory(stock))
+
+    def stock_sheet(self, lines: DataFrame) -> list[Load]:
+        """Products for unknown codes, then inventory for all codes, from raw sheet lines.
+
+        Faulty lines are listed in the quarantine as 'sheet_lines'; whatever is readable in them still counts.
+        """
+        self._gate(lines, empty_to_null("code"), "stock sheet codes")
+        stock, _ = concurrently(
+            self.loader.target.spark,
+            [
+                lambda: pin(stock_sheet.consolidate(lines)),
+                lambda: self.loader.set_aside("sheet_lines", faulty_lines(lines)),
+            ],
+        )
+        return [self.sheet_products(stock), self.sheet_inventory(stock)]
+
+    def _stored(self, table: str) -> DataFrame:
+        return self.loader.target.read(table)
+
+    def _gate(self, rows: DataFrame, key: Column, what: str) -> None:
+        if self.unique_keys:
+            require_unique(rows, key, what)
+
+
+@dataclass(frozen=True)
+class Migration(SheetLoads):
     """Moves rows from `source` to the loader's target.
 
     Every load but `sheet_inventory` finds its work by comparing source and target, so a migration that stopped is
-    finished by running it again. With `unique_keys`, a load fails before writing if its natural key repeats.
+    finished by running it again.
     """
 
     source: LegacySource
-    loader: Loader
-    unique_keys: bool = False
 
     def units(self) -> Load:
         """Append the units of measure that the target lacks."""
@@ -85,9 +122,9 @@ class Migration:
 
     def receipt_inventory(self, details_from_one_run: bool = False) -> Load:
         """Open inventory, from the stored details, for the products that are not stocked yet."""
-        details, stored = self._stored(RECEIPT_DETAILS), self._stored(INVENTORY)
+        details, stocked = self._stored(RECEIPT_DETAILS), self.loader.target.stocked()
         headers = None if details_from_one_run else self._stored(RECEIPT_HEADERS)
-        return self.loader.apply(receipts.plan_receipt_inventory(details, stored, headers))
+        return self.loader.apply(receipts.plan_receipt_inventory(details, stocked, headers))
 
     def shipment_headers(self) -> Load:
         """Append a header for each shipment that has none."""
@@ -95,18 +132,8 @@ class Migration:
 
     def shipment_details(self) -> Load:
         """Append a detail for each shipment whose stored header has none and whose item is stocked."""
-        stored, headers, inventory = map(self._stored, (SHIPMENT_DETAILS, SHIPMENT_HEADERS, INVENTORY))
-        return self.loader.apply(shipments.plan_shipment_details(self.source.shipments, stored, headers, inventory))
-
-    def sheet_products(self, stock: DataFrame) -> Load:
-        """Append a product for each unknown code of a consolidated sheet. Needs both default members."""
-        unit_id = catalog.default_unit(self._stored(UNITS))
-        category_id = catalog.default_category(self._stored(CATEGORIES))
-        return self.loader.apply(stock_sheet.plan_sheet_products(stock, self._stored(PRODUCTS), unit_id, category_id))
-
-    def sheet_inventory(self, stock: DataFrame) -> Load:
-        """Append an inventory row for every code of a consolidated sheet."""
-        return self.loader.apply(stock_sheet.plan_sheet_inventory(stock))
+        tables = self._stored(SHIPMENT_DETAILS), self._stored(SHIPMENT_HEADERS), self.loader.target.stocked()
+        return self.loader.apply(shipments.plan_shipment_details(self.source.shipments, *tables))
 
     def catalog(self) -> list[Load]:
         """Units and categories side by side, then the products that point at them."""
@@ -134,34 +161,16 @@ class Migration:
     def shipments(self, only: Column | None = None) -> list[Load]:
         """Headers and details of all shipments, or of those that meet the condition `only`."""
         rows = self.source.shipments if only is None else self.source.shipments.where(only)
-        tables = (SHIPMENT_HEADERS, SHIPMENT_DETAILS, INVENTORY)
-        return self.loader.apply_documents(lambda: shipments.plan_shipments(rows, *map(self._stored, tables)))
+
+        def plan() -> DocumentChanges:
+            headers, details = self._stored(SHIPMENT_HEADERS), self._stored(SHIPMENT_DETAILS)
+            return shipments.plan_shipments(rows, headers, details, self.loader.target.stocked())
+
+        return self.loader.apply_documents(plan)
 
     def movements(self) -> list[Load]:
         """Receipts, then the shipments that draw on the inventory they open."""
         return [*self.receipts(), *self.shipments()]
 
-    def stock_sheet(self, lines: DataFrame) -> list[Load]:
-        """Products for unknown codes, then inventory for all codes, from raw sheet lines.
-
-        Faulty lines are listed in the quarantine as 'sheet_lines'; whatever is readable in them still counts.
-        """
-        self._gate(lines, empty_to_null("code"), "stock sheet codes")
-        stock, _ = concurrently(
-            self.loader.target.spark,
-            [
-                lambda: pin(stock_sheet.consolidate(lines)),
-                lambda: self.loader.set_aside("sheet_lines", faulty_lines(lines)),
-            ],
-        )
-        return [self.sheet_products(stock), self.sheet_inventory(stock)]
-
-    def _stored(self, table: str) -> DataFrame:
-        return self.loader.target.read(table)
-
     def _producer_ids(self) -> DataFrame:
         return parties.producer_ids(self.source.producers, self._stored(PRODUCERS))
-
-    def _gate(self, rows: DataFrame, key: Column, what: str) -> None:
-        if self.unique_keys:
-            require_unique(rows, key, what)

@@ -9,24 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.text import null_to_empty, slug, strip
-from stockferry.operators.joins import missing_rows
 from stockferry.operators.lookups import crosswalk, default_member_id, remap
-from stockferry.plans.change_set import ChangeSet, null_key
+from stockferry.plans.change_set import ChangeSet, compare, null_key
 from stockferry.schemas import CATEGORIES, PRODUCTS, UNITS
 
 
 def plan_units(units: DataFrame, stored: DataFrame) -> ChangeSet:
     """Units of measure. A unit's code is its name as it stands."""
     values = {"unit_code": strip("unit_name"), "unit_name": strip("unit_name")}
-    pending = missing_rows(units, values["unit_name"], stored, strip("unit_name"))
-    return ChangeSet("units", UNITS, units, pending, values, ["id"], null_key("unit_name"))
+    pending, present = compare(units, values["unit_name"], stored, strip("unit_name"))
+    return ChangeSet("units", UNITS, units, pending, values, ["id"], null_key("unit_name"), present)
 
 
 def plan_categories(categories: DataFrame, stored: DataFrame) -> ChangeSet:
     """Product categories, each with a code made from its name."""
     values = {"category_code": slug("category_name"), "name": strip("category_name")}
-    pending = missing_rows(categories, values["name"], stored, strip("name"))
-    return ChangeSet("categories", CATEGORIES, categories, pending, values, ["id"], null_key("category_name"))
+    pending, present = compare(categories, values["name"], stored, strip("name"))
+    return ChangeSet("categories", CATEGORIES, categories, pending, values, ["id"], null_key("category_name"), present)
 
 
 def unit_ids(units: DataFrame, stored: DataFrame) -> DataFrame:
@@ -58,9 +57,9 @@ def plan_products(
     products: DataFrame, stored: DataFrame, units: DataFrame, categories: DataFrame, default_unit_id: int
 ) -> ChangeSet:
     """Products, with ids translated by the crosswalks `units` and `categories`. Only the unit has a default."""
-    pending = missing_rows(products, strip("item_no"), stored, strip("item_no"))
+    pending, present = compare(products, strip("item_no"), stored, strip("item_no"))
     pending = remap(pending, "unit", units, "unit_id", default_unit_id)
     pending = remap(pending, "category", categories, "category_id")
     values = {"item_no": strip("item_no"), **product_texts()}
     faults = {**null_key("item_no"), "no_category": F.col("category_id").isNull()}
-    return ChangeSet("products", PRODUCTS, products, pending, values, faults=faults)
+    return ChangeSet("products", PRODUCTS, products, pending, values, faults=faults, present=present)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockferry.functions.clock import audit_values
+from stockferry.operators.joins import matching_rows, missing_rows
 from stockferry.operators.shaping import conform
 
 
@@ -32,6 +33,7 @@ class ChangeSet:
         values: expressions over `pending` for target columns; the others are copied by name.
         order: the order in which new rows take their ids.
         faults: the reasons for rejecting a pending row, each with its condition; the first that applies is given.
+        present: finds the offered rows that the target holds, independently of `pending`; None if it holds none.
     """
 
     step: str
@@ -39,8 +41,9 @@ class ChangeSet:
     offered: DataFrame
     pending: DataFrame
     values: Mapping[str, Column]
-    order: Sequence[Column | str] = ()
+    order: Sequence[str] = ()
     faults: Mapping[str, Column] = field(default_factory=dict)
+    present: Callable[[], DataFrame] | None = None
 
     @cached_property
     def reason(self) -> Column:
@@ -65,6 +68,13 @@ class ChangeSet:
         return conform(self.pending.where(self.reason.isNull()), schema, values, lineage)
 
 
+def compare(
+    offered: DataFrame, key: Column, stored: DataFrame, stored_key: Column
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """A change set's `pending` and `present`, by a natural key."""
+    return missing_rows(offered, key, stored, stored_key), partial(matching_rows, offered, key, stored, stored_key)
+
+
 def null_key(column: str) -> dict[str, Column]:
     """The fault of a row without its natural key, which could never be recognised as loaded."""
     return {"null_key": F.col(column).isNull()}

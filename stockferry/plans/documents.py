@@ -64,6 +64,16 @@ def without_header(rows: DataFrame, code: Column, headers: DataFrame, header_cod
     return with_header_id(rows, code, codes, header_code, "_stored").where(F.col("_stored").isNull()).drop("_stored")
 
 
+def already_stored(
+    rows: DataFrame, code: Column, headers: DataFrame, header_code: str, links: DataFrame | None = None
+) -> DataFrame:
+    """The rows that have a header or, given the details' column of header `links`, whose header has a detail."""
+    ids = headers.groupBy(F.col(header_code).alias("_code")).agg(F.min("id").alias("_header"))
+    if links is not None:
+        ids = ids.join(links.toDF("_header").distinct(), "_header")
+    return rows.join(ids, code == F.col("_code"), "left_semi")
+
+
 def without_detail(rows: DataFrame, details: DataFrame, link: str) -> DataFrame:
     """The rows whose header, named in the column `link`, has no detail. Rows without one are spread by their id."""
     detailed = details.select(F.col(link).alias("_header")).distinct()

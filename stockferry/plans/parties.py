@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.text import slug, strip
-from stockferry.operators.joins import missing_rows
 from stockferry.operators.lookups import crosswalk
-from stockferry.plans.change_set import ChangeSet, null_key
+from stockferry.plans.change_set import ChangeSet, compare, null_key
 from stockferry.schemas import CLIENTS, PRODUCERS
 
 
@@ -20,8 +19,8 @@ def producer_details() -> dict[str, Column]:
 def plan_producers(producers: DataFrame, stored: DataFrame) -> ChangeSet:
     """Producers, each with a code made from its name."""
     values = {"name": strip("producer_name"), "code": slug("producer_name"), **producer_details()}
-    pending = missing_rows(producers, values["name"], stored, strip("name"))
-    return ChangeSet("producers", PRODUCERS, producers, pending, values, ["id"], null_key("producer_name"))
+    pending, present = compare(producers, values["name"], stored, strip("name"))
+    return ChangeSet("producers", PRODUCERS, producers, pending, values, ["id"], null_key("producer_name"), present)
 
 
 def producer_ids(producers: DataFrame, stored: DataFrame) -> DataFrame:
@@ -40,6 +39,6 @@ def plan_clients(clients: DataFrame, stored: DataFrame) -> ChangeSet:
         "description": strip("client_desc"),
         "shipping_address": F.lit(None),
     }
-    pending = missing_rows(clients, values["name"], stored, strip("name"))
+    pending, present = compare(clients, values["name"], stored, strip("name"))
     order = ["client_name", "address", "client_desc"]
-    return ChangeSet("clients", CLIENTS, clients, pending, values, order, null_key("client_name"))
+    return ChangeSet("clients", CLIENTS, clients, pending, values, order, null_key("client_name"), present)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import first_present, total
 from stockferry.functions.codes import document_code, document_source_id
 from stockferry.functions.numbers import line_total
-from stockferry.operators.joins import distinct_keys, lookup_join, salted_join
+from stockferry.operators.joins import distinct_keys, lookup_join, missing_groups, salted_join
 from stockferry.operators.lookups import remap
 from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, null_key
-from stockferry.plans.documents import DocumentChanges, with_header_id, without_detail, without_header
+from stockferry.plans.documents import DocumentChanges, already_stored, with_header_id, without_detail, without_header
 from stockferry.schemas import INVENTORY, RECEIPT_DETAILS, RECEIPT_HEADERS
 
 
@@ -33,7 +35,7 @@ def unbilled_receipts(receipts: DataFrame, headers: DataFrame) -> DataFrame:
 
 def plan_receipt_headers(receipts: DataFrame, stored: DataFrame, producers: DataFrame) -> ChangeSet:
     """One header per receipt. A receipt may lack a producer, but one it names must be in the crosswalk `producers`."""
-    return _headers_for(unbilled_receipts(receipts, stored), receipts, producers)
+    return _headers_for(unbilled_receipts(receipts, stored), receipts, stored, producers)
 
 
 def plan_receipt_details(receipts: DataFrame, stored: DataFrame, headers: DataFrame) -> ChangeSet:
@@ -42,41 +44,43 @@ def plan_receipt_details(receipts: DataFrame, stored: DataFrame, headers: DataFr
     pending = without_detail(linked, stored, "batch_entry_id")
     values = {"product_id": F.col("product"), "sale_price": F.lit(None)}
     faults = {"no_header": F.col("batch_entry_id").isNull()}
-    return ChangeSet("receipt_details", RECEIPT_DETAILS, receipts, pending, values, ["id"], faults)
+    present = partial(already_stored, receipts, bill_code(), headers, "bill_code", stored.select("batch_entry_id"))
+    return ChangeSet("receipt_details", RECEIPT_DETAILS, receipts, pending, values, ["id"], faults, present)
 
 
 def plan_receipts(receipts: DataFrame, headers: DataFrame, details: DataFrame, producers: DataFrame) -> DocumentChanges:
     """Both of the above, from one comparison with the stored `headers` and `details`."""
     change = plan_receipt_details(receipts, details, headers)
-    return DocumentChanges.combine(_headers_for(change.pending, receipts, producers), change, "batch_entry_id")
+    return DocumentChanges.combine(_headers_for(change.pending, receipts, headers, producers), change, "batch_entry_id")
 
 
-def _headers_for(pending: DataFrame, receipts: DataFrame, producers: DataFrame) -> ChangeSet:
+def _headers_for(pending: DataFrame, receipts: DataFrame, stored: DataFrame, producers: DataFrame) -> ChangeSet:
     pending = remap(pending, "producer", producers, "producer_id", hot=hot_keys(receipts, "producer"))
     values = {"bill_code": bill_code(), "bill_total": bill_total()}
     faults = {**null_key("product"), "no_producer": F.col("producer").isNotNull() & F.col("producer_id").isNull()}
-    return ChangeSet("receipt_headers", RECEIPT_HEADERS, receipts, pending, values, ["id"], faults)
+    present = partial(already_stored, receipts, bill_code(), stored, "bill_code")
+    return ChangeSet("receipt_headers", RECEIPT_HEADERS, receipts, pending, values, ["id"], faults, present)
 
 
-def plan_receipt_inventory(details: DataFrame, stored: DataFrame, headers: DataFrame | None) -> ChangeSet:
+def plan_receipt_inventory(details: DataFrame, stocked: DataFrame, headers: DataFrame | None) -> ChangeSet:
     """One inventory row per received product that is not stocked yet; stocked products are not topped up.
 
     The area is the first location in order of receipt. Detail ids follow that order only within one run. Unless one
     run stored all details, pass their `headers`, whose codes give the order, and the result is the same either way.
     """
-    stocked = distinct_keys(stored, "product_id", "product_id")
-    unstocked = salted_join(details.where(F.col("product_id").isNotNull()), stocked, "product_id", "left_anti")
-    order = F.col("id")
+    received, order = details.where(F.col("product_id").isNotNull()), F.col("id")
     if headers is not None:
         sources = headers.select(F.col("id").alias("batch_entry_id"), document_source_id("bill_code").alias("receipt"))
-        unstocked = lookup_join(unstocked, sources, "batch_entry_id")
+        received = lookup_join(received, sources, "batch_entry_id")
         order = F.struct(F.col("receipt").isNull(), "receipt", "id")
-    stock = unstocked.groupBy("product_id").agg(
+    stock = received.groupBy("product_id").agg(
         total("quantity").alias("quantity"), first_present("location_code", order).alias("area")
     )
     offered = distinct_keys(details, "product_id", "product_id")
+    pending = missing_groups(stock, "product_id", stocked, "product_id")
+    present = partial(offered.join, distinct_keys(stocked, "product_id", "product_id"), "product_id")
     values = {"selling_price": F.lit(0), "comment": F.lit("")}
-    return ChangeSet("receipt_inventory", INVENTORY, offered, stock, values, ["product_id"])
+    return ChangeSet("receipt_inventory", INVENTORY, offered, pending, values, ["product_id"], present=present)
 
 
 def enriched(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from stockferry.functions.numbers import or_zero
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, null_key
-from stockferry.plans.documents import DocumentChanges, with_header_id, without_detail, without_header
+from stockferry.plans.documents import DocumentChanges, already_stored, with_header_id, without_detail, without_header
 from stockferry.schemas import SHIPMENT_DETAILS, SHIPMENT_HEADERS
 
 # The legacy system knew a single store.
@@ -24,7 +26,7 @@ def batch_code() -> Column:
 
 def plan_shipment_headers(shipments: DataFrame, stored: DataFrame) -> ChangeSet:
     """One header per shipment whose status the target has an id for."""
-    return _headers_for(without_header(shipments, batch_code(), stored, "batch_code"), shipments)
+    return _headers_for(without_header(shipments, batch_code(), stored, "batch_code"), shipments, stored)
 
 
 def plan_shipment_details(
@@ -36,7 +38,8 @@ def plan_shipment_details(
     pending = attach_id(pending, "item_no", inventory, "product_id", "shipping_product_id", hot)
     values = {"shipping_quantity": F.col("quantity"), "selling_price": or_zero("selling_price")}
     faults = {"no_header": F.col("shipping_id").isNull(), "no_inventory": F.col("shipping_product_id").isNull()}
-    return ChangeSet("shipment_details", SHIPMENT_DETAILS, shipments, pending, values, ["id"], faults)
+    present = partial(already_stored, shipments, batch_code(), headers, "batch_code", stored.select("shipping_id"))
+    return ChangeSet("shipment_details", SHIPMENT_DETAILS, shipments, pending, values, ["id"], faults, present)
 
 
 def plan_shipments(
@@ -44,10 +47,10 @@ def plan_shipments(
 ) -> DocumentChanges:
     """Both of the above, from one comparison with the stored `headers` and `details`."""
     change = plan_shipment_details(shipments, details, headers, inventory)
-    return DocumentChanges.combine(_headers_for(change.pending, shipments), change, "shipping_id")
+    return DocumentChanges.combine(_headers_for(change.pending, shipments, headers), change, "shipping_id")
 
 
-def _headers_for(pending: DataFrame, shipments: DataFrame) -> ChangeSet:
+def _headers_for(pending: DataFrame, shipments: DataFrame, stored: DataFrame) -> ChangeSet:
     pending = pending.withColumn("shipping_status_id", status_id("shipping_status"))
     values = {
         "batch_code": batch_code(),
@@ -57,4 +60,5 @@ def _headers_for(pending: DataFrame, shipments: DataFrame) -> ChangeSet:
         "store_id": F.lit(STORE_ID),
     }
     faults = {**null_key("item_no"), "bad_status": F.col("shipping_status_id").isNull()}
-    return ChangeSet("shipment_headers", SHIPMENT_HEADERS, shipments, pending, values, ["id"], faults)
+    present = partial(already_stored, shipments, batch_code(), stored, "batch_code")
+    return ChangeSet("shipment_headers", SHIPMENT_HEADERS, shipments, pending, values, ["id"], faults, present)

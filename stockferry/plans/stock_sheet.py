@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import first_present, total
-from stockferry.operators.joins import missing_groups
+from stockferry.operators.joins import matching_rows, missing_groups
 from stockferry.plans.change_set import ChangeSet
 from stockferry.schemas import INVENTORY, PRODUCTS
 from stockferry.sources.sheets import typed_lines
 
 
 def consolidate(lines: DataFrame) -> DataFrame:
-    """One row per code of the raw sheet lines, batch or stream.
+    """One row per code of the raw sheet lines.
 
     Quantities add up; `name`, `area` and `selling_price` each come from the first line that gives one.
     """
@@ -41,7 +43,8 @@ def plan_sheet_products(stock: DataFrame, stored: DataFrame, unit_id: int, categ
         "unit_id": F.lit(unit_id),
     }
     pending = missing_groups(stock, "code", stored, "item_no")
-    return ChangeSet("sheet_products", PRODUCTS, stock, pending, values)
+    present = partial(matching_rows, stock, "code", stored, "item_no")
+    return ChangeSet("sheet_products", PRODUCTS, stock, pending, values, present=present)
 
 
 def plan_sheet_inventory(stock: DataFrame) -> ChangeSet:

@@ -2,76 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockferry.errors import MigrationError
 from stockferry.functions.numbers import plain_number
-from stockferry.functions.text import empty_to_null, null_to_empty
-from stockferry.operators.numbering import number_rows
-from stockferry.schemas import INTEGER, MOMENT, MONEY, QUANTITY, TEXT, columns
-from stockferry.sources.csv_files import DIALECT
-from stockferry.sources.folders import NO_FILE_TOO_OLD, place_in_files
+from stockferry.functions.text import empty_to_null, lower_case
+from stockferry.operators.joins import salted_join
+from stockferry.operators.numbering import number_where
+from stockferry.runtime import stash
+from stockferry.schemas import MONEY, QUANTITY
+from stockferry.sources.csv_records import join_records, mark_records, scan_lines, split_cells
+from stockferry.sources.folders import NO_FILE_TOO_OLD
 from stockferry.sources.tables import save_table
 
+log = logging.getLogger(__name__)
+
 PLAIN_HEADER = ("Code", "Area", "Particular", "Qty", "Rate")
 NUMBERED_HEADER = ("row_no", *PLAIN_HEADER)
 CELLS = tuple(name.lower() for name in PLAIN_HEADER)
+ORIGIN = ("file_path", "file_name", "line_no", "raw_line")
+
+_FILES_NAMED = 100
+
 
-SHEET_OPTIONS = {**DIALECT, "enforceSchema": False, "multiLine": True}
-
-
-def sheet_schema(header: Sequence[str]) -> StructType:
-    """Every cell is text, so that '007' and 'NA' stay codes and a mistyped number spoils nothing but itself."""
-    names = (name or f"unnamed_{position}" for position, name in enumerate(header))
-    return columns(**{name: INTEGER if name == "row_no" else TEXT for name in names})
-
-
-def sheet_header(spark: SparkSession, path: str) -> list[str]:
-    """The header that all sheets at `path` share, for when it is not known beforehand. Unnamed columns are ''."""
-    lines = spark.read.options(**{**DIALECT, "header": False}).csv(path)
-    placed = lines.select(F.array(*map(null_to_empty, lines.columns)).alias("cells"), place_in_files().alias("place"))
-    first_lines = placed.groupBy("place.file_path").agg(F.min_by("cells", "place").alias("cells"))
-    header, *others = [row.cells for row in first_lines.select("cells").distinct().take(2)] or [[]]
-    if others:
-        raise MigrationError(f"the stock sheets at {path} have different headers: {header} and {others[0]}")
-    missing = [name for name in PLAIN_HEADER if name not in header]
-    if missing:
-        raise MigrationError(f"the stock sheet at {path} lacks the columns {missing}")
-    return header
-
-
-def read_sheets(
-    spark: SparkSession,
-    path: str,
-    header: Sequence[str] = NUMBERED_HEADER,
-    line_breaks: bool = True,
-    with_files: bool = False,
-) -> DataFrame:
-    """The raw lines of the CSV files at `path`: `row_no` and the five cells. A file with another header is refused.
-
-    `header` may list the columns in another order or name more. Without `row_no` in it, lines are numbered by file
-    name and then by position. Turn `line_breaks` off if no cell holds one; a large file is then read in parallel.
-    Spark cannot check a header with unnamed columns, so take such a header from `sheet_header`, which does.
-    `with_files` adds each line's `file_name` and the `file_time` at which that was saved.
+class Sheets(NamedTuple):
+    """Every line after a header is in one of the two, with its `ORIGIN`. A record over several lines is one row.
+
+    Attributes:
+        lines: `row_no`, `file_time` and the five cells as text, so that '007' and 'NA' stay codes.
+        malformed: the `reason`: `bad_header` or `unclosed_quote` for all lines of a refused file, `bad_cells` for a
+            line that does not split into its header's columns, or `bad_row_no`.
     """
-    options = {**SHEET_OPTIONS, "multiLine": line_breaks, "enforceSchema": "" in header}
-    lines = spark.read.options(**options).schema(sheet_schema(header)).csv(path)
-    saved = F.col("_metadata.file_modification_time").cast(MOMENT)
-    origin = {"file_name": F.col("_metadata.file_name"), "file_time": saved} if with_files else {}
-    lines = lines.withColumns(origin)
-    if "row_no" not in header:
-        lines = number_rows(lines.withColumn("_place", place_in_files()), ["_place"], "row_no")
-    return _raw_lines(lines, *origin)
+
+    lines: DataFrame
+    malformed: DataFrame
+
+
+def read_sheets(spark: SparkSession, path: str, skip_refused: bool = False) -> Sheets:
+    """Read and check all CSV files in and below `path`; see `parse_sheets`."""
+    return parse_sheets(scan_lines(spark.read, path), skip_refused)
 
 
 def stream_sheets(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The raw lines of the numbered CSV files that land at `path`, as a stream."""
-    reader = spark.readStream.options(**SHEET_OPTIONS, **NO_FILE_TOO_OLD, maxFilesPerTrigger=files_per_batch)
-    return _raw_lines(reader.schema(sheet_schema(NUMBERED_HEADER)).csv(path))
+    """The text of the CSV files that land at `path`, as a stream whose batches `parse_sheets` takes."""
+    return scan_lines(spark.readStream.options(**NO_FILE_TOO_OLD, maxFilesPerTrigger=files_per_batch), path)
+
+
+def parse_sheets(scanned: DataFrame, skip_refused: bool = False, after: int = 0) -> Sheets:
+    """Split scanned files into cells, each by its own header, which may order the columns freely and name more.
+
+    A file is refused if its header does not name each of the five columns once, or if it ends inside a quote. That
+    raises `MigrationError` naming the file; with `skip_refused` it is logged and only that file is set aside.
+    If all other files have a column `row_no`, it orders the lines. Else they are numbered by file path and position,
+    from `after` + 1.
+    """
+    lines = stash(mark_records(scanned))
+    files = stash(_judge_files(lines))
+    _report_refusals(files, skip_refused)
+    is_refused = F.col("reason").isNotNull()
+    is_numbered = files.where(~is_refused & ~F.array_contains("header", "row_no")).isEmpty()
+
+    body = salted_join(lines, files, "file_path", "inner").where(F.col("line_no") > 1)
+    records = join_records(body.where(~is_refused), "file_name", "file_time", "header")
+    records = records.withColumn("cells", split_cells("raw_line"))
+    row_no = _cell("row_no").try_cast("bigint")
+    reason = F.when(~F.array_size("cells").eqNullSafe(F.size("header")), "bad_cells")
+    reason = reason.when(row_no.isNull() & is_numbered, "bad_row_no").alias("reason")
+    records = records.select(row_no.alias("row_no"), *map(_cell, CELLS), "file_time", *ORIGIN, reason)
+    if is_numbered:
+        records = stash(records)
+    else:
+        records = number_where(records, ["file_path", "line_no"], {"row_no": ~is_refused}).rows
+        records = records.withColumn("row_no", F.col("row_no") + after)
+    malformed = [rows.where(is_refused).select(*ORIGIN, "reason") for rows in (body, records)]
+    return Sheets(records.where(~is_refused).drop("reason"), malformed[0].union(malformed[1]))
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -82,18 +90,48 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The lines without a code or with an unreadable number, cells as typed, with the `reason`."""
-    return lines.select("row_no", *CELLS, _problem().alias("reason")).where(F.col("reason").isNotNull())
+    """The lines without a code or with an unreadable number, as they were typed, with the `reason`."""
+    return lines.withColumn("reason", _problem()).where(F.col("reason").isNotNull())
+
+
+def validate_sheets(sheets: Sheets, quarantine_dir: str) -> DataFrame:
+    """Store the faulty lines as `sheet_lines` and set the malformed ones aside; return all others typed."""
+    save_table(faulty_lines(sheets.lines), f"{quarantine_dir}/sheet_lines")
+    return typed_lines(readable_lines(sheets, quarantine_dir)).select("row_no", *CELLS, "problem")
+
+
+def readable_lines(sheets: Sheets, quarantine_dir: str) -> DataFrame:
+    """Store the malformed lines as `malformed_sheet_lines`, warn if there are any, and return the others."""
+    path = f"{quarantine_dir}/malformed_sheet_lines"
+    if count := save_table(sheets.malformed, path).count():
+        log.warning("%d malformed stock sheet lines are left out and listed in %s", count, path)
+    return sheets.lines
+
+
+def _judge_files(lines: DataFrame) -> DataFrame:
+    """Per file its `header` in lower case, and the `reason` to refuse it, if there is one."""
+    files = lines.groupBy("file_path").agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("raw_line"))).alias("header"),
+        F.max_by("ends_in_quotes", "line_no").alias("ends_in_quotes"),
+    )
+    header = F.transform(split_cells("header"), lambda name: F.coalesce(lower_case(F.trim(name)), F.lit("")))
+    declared = F.sort_array(F.filter("header", lambda name: name.isin(*CELLS)))
+    reason = F.when(~declared.eqNullSafe(F.lit(sorted(CELLS))), "bad_header")
+    reason = reason.when(F.col("ends_in_quotes"), "unclosed_quote")
+    return files.withColumn("header", header).select("file_path", "header", reason.alias("reason"))
 
 
-def validate_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Store the faulty lines as the table at `quarantine_path`, and return all lines typed."""
-    save_table(faulty_lines(lines), quarantine_path)
-    return typed_lines(lines)
+def _report_refusals(files: DataFrame, skip_refused: bool) -> None:
+    refused = files.where(F.col("reason").isNotNull())
+    if named := [f"{file.file_path} ({file.reason})" for file in refused.orderBy("file_path").take(_FILES_NAMED)]:
+        message = f"{refused.count()} stock sheet(s) refused: {', '.join(named)}"
+        if not skip_refused:
+            raise MigrationError(message)
+        log.warning(message)
 
 
-def _raw_lines(lines: DataFrame, *extra: str) -> DataFrame:
-    return lines.select("row_no", *extra, *(F.col(name).alias(name.lower()) for name in PLAIN_HEADER))
+def _cell(name: str) -> Column:
+    return F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
 
 
 def _problem() -> Column:

@@ -1,19 +1,22 @@
 import shutil
 from collections import Counter
 from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from stockferry import cli, schemas
-from stockferry.errors import DefaultMemberError, DuplicateKeyError
+from stockferry.errors import DefaultMemberError, DuplicateKeyError, MigrationError
 from stockferry.migration.controls import receipt_controls
 from stockferry.migration.dry_run import predict_rejects
-from stockferry.migration.loader import load_report
-from stockferry.migration.queries import rehearsal, sample_rehearsal_database
+from stockferry.migration.loader import Loader, load_report
+from stockferry.migration.queries import catch_up_shipments, rehearsal, sample_rehearsal_database
 from stockferry.migration.runs import migrate
 from stockferry.migration.sampling import write_sample
+from stockferry.plans.parties import plan_clients
 from stockferry.sources.folders import readable_paths
+from stockferry.sources.scripts import read_script
 from stockferry.sources.snapshot import RUN_TIME, Snapshot
 from stockferry.sources.targets import FileTarget
 from tests.support import DEFAULT_MEMBERS, bag, write_snapshot
@@ -44,6 +47,37 @@ def test_the_dry_run_predicts_the_quarantine(migrated):
     assert sum(row.rejected for row in load_report(loads).collect()) == predicted.total()
 
 
+def test_each_of_the_twelve_loads_leaves_one_statement_per_row(spark, migrated):
+    snapshot, _, loads, _ = migrated
+    lines = [read_script(spark, f"{snapshot.work_dir}/scripts/{load.step}").count() for load in loads]
+    assert lines == [load.appended for load in loads] and len(lines) == 12
+
+
+def test_the_report_does_not_take_a_lost_row_for_present(spark, tmp_path):
+    tables = {"old_client": [("Held",), ("New",), ("Lost",), (None,)], "new_party": [(1, "client", "Held")]}
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, **tables))
+    change = plan_clients(snapshot.source.clients, snapshot.stored(schemas.CLIENTS))
+    lossy = change.with_pending(change.pending.where("client_name IS DISTINCT FROM 'Lost'"))
+    load = Loader(snapshot.working_target(), RUN_TIME, count_present=True).apply(lossy)
+    assert tuple(load_report([load]).first()) == (1, "clients", 4, 1, 1, 1)
+
+
+def test_a_migration_checks_its_five_column_sheets_before_it_touches_the_target(spark, tmp_path):
+    snapshot = Snapshot(spark, write_snapshot(tmp_path / "data", old_client=[("Acme",)]))
+    target, sheets = snapshot.working_target(), tmp_path / "sheets"
+    sheets.mkdir()
+    (sheets / "good.csv").write_text("Code,Area,Particular,Qty,Rate\nA1,east,Bag,2,15\nA1,east,Bag,1,200,15\n")
+    (sheets / "wrong.csv").write_text("Code,Area,Particular,Qty,Price\nA1,east,Bag,4,15\n")
+    with pytest.raises(MigrationError, match="wrong.csv"):
+        migrate(snapshot.source, target, str(sheets), RUN_TIME, snapshot.work_dir)
+    assert not Path(target.path).exists()
+
+    migrate(snapshot.source, target, str(sheets), RUN_TIME, snapshot.work_dir, skip_refused=True)
+    assert list(bag(target.read(schemas.INVENTORY), "product_id", "quantity", "selling_price")) == [("A1", 2, 15)]
+    set_aside = spark.read.parquet(*readable_paths(spark, f"{snapshot.work_dir}/quarantine/malformed_sheet_lines"))
+    assert sorted(bag(set_aside, "file_name", "line_no")) == [("good.csv", 3), ("wrong.csv", 2)]
+
+
 def test_ids_are_distinct_and_references_resolve(migrated):
     _, target, _, _ = migrated
     stored = {table: target.read(table).collect() for table in schemas.TARGET if table != schemas.PRODUCTS}
@@ -138,3 +172,14 @@ def test_a_sample_is_repeatable_and_keeps_its_references(spark, awkward_dir, tmp
     known = set(bag(snapshot.source.producers, "id"))
     assert set(bag(first.producers, "id")) == set(bag(first.receipts, "producer")) & known
     assert bag(first.units) == bag(snapshot.source.units)
+
+
+def test_catching_up_adds_only_the_later_and_the_undated_shipments(spark, tmp_path):
+    june, july = date(2023, 6, 30), date(2023, 7, 1)
+    shipments = [(1, "A", "pending", july), (2, "B", "007", None), (3, "A", "accepted", june), (4, "A", "lost", june)]
+    data_dir = write_snapshot(tmp_path, old_shipping=shipments, new_inventory=[(1, "A")])
+    assert sorted(bag(catch_up_shipments(spark, data_dir))) == [
+        ("1__A", 2, 2, RUN_TIME, 1),
+        ("2__B", 3, 7, RUN_TIME, 0),
+        ("3__A", 1, 1, datetime(2023, 7, 1), 1),
+    ]
