@@ -9,22 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import first_present, total
-from stockferry.functions.clock import audit_values
+from stockferry.functions.clock import audit_values, run_timestamp
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
 from stockferry.maintenance.merging import differs_from, update_where, with_inserted
-from stockferry.operators.joins import salted_join
+from stockferry.operators.joins import distinct_keys, missing_groups, salted_join
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.numbering import number_where
 from stockferry.operators.shaping import conform, union_all
 from stockferry.plans.receipts import bill_code, unbilled_receipts
 from stockferry.plans.stock_sheet import consolidate
-from stockferry.runtime import pin
-from stockferry.schemas import INVENTORY, QUANTITY, RECEIPT_HEADERS, SHIPMENT_DETAILS, TEXT, columns
+from stockferry.runtime import pin, stash
+from stockferry.schemas import INVENTORY, MOMENT, QUANTITY, RECEIPT_HEADERS, SHIPMENT_DETAILS, TEXT, columns
+from stockferry.sources.folders import Write
 from stockferry.sources.tables import FileTable
 from stockferry.sources.targets import FileTarget, highest_id
 
-LEDGER = columns(bill_code=TEXT, product_id=TEXT, quantity=QUANTITY)
+LEDGER = columns(bill_code=TEXT, product_id=TEXT, quantity=QUANTITY, booked_at=MOMENT)
 
 
 def _merge_changes(
@@ -54,8 +55,11 @@ def _merge_changes(
 def apply_stock_count(lines: DataFrame, target: FileTarget, run_time: datetime) -> DataFrame:
     """Set inventory to what the sheet lines count, so that importing a sheet twice does not double the stock.
 
-    Returns the stored table with each row's `action`.
+    A padded code whose stock was merged counts towards the stripped one. Returns the stored table with each row's
+    `action`.
     """
+    merged = target.merged_spellings.read().select(F.col("product_id").alias("code"), strip("product_id").alias("into"))
+    lines = salted_join(lines, merged, "code").withColumn("code", F.coalesce("into", "code"))
     counted = F.struct("quantity", "selling_price", "area").alias("change")
     changes = consolidate(lines).select(F.col("code").alias("product_id"), counted)
     values = {name: F.coalesce(F.col("change")[name], name) for name in ("quantity", "selling_price", "area")}
@@ -69,27 +73,52 @@ def book_receipts(receipts: DataFrame, target: FileTarget, run_time: datetime) -
     under a label that names the entry, and then the entry is marked as settled. Wherever a run stops, the next one
     settles an open entry before looking for more work, so no receipt is added twice or not at all.
     """
-    ledger = FileTable(target.spark, f"{target.path}/booked_receipts", LEDGER)
-    entries = ledger.folder.current()
-    raised = [_settle(ledger, target, run_time)] if entries and entries[-1].label == "open" else []
-
+    ledger, raised = _ledger(target), finish_bookings(target)
     seen = union_all(rows.select("bill_code") for rows in (target.read(RECEIPT_HEADERS), ledger.read()))
     unbooked = unbilled_receipts(receipts.where(F.col("product").isNotNull()), seen)
-    ledger.append(conform(unbooked, LEDGER, {"bill_code": bill_code(), "product_id": F.col("product")}), "open")
-    return union_all([*raised, _settle(ledger, target, run_time)])
+    values = {"bill_code": bill_code(), "product_id": F.col("product"), "booked_at": run_timestamp(run_time)}
+    ledger.append(conform(unbooked, LEDGER, values), "open")
+    return union_all([*raised, *finish_bookings(target)])
+
+
+def delete_stock(target: FileTarget, doomed: DataFrame) -> None:
+    """Delete inventory rows that were never changed, and strike the receipts that opened them from the ledger.
+
+    Those receipts can then be booked again. As with a booking, the intent is entered in the ledger first.
+    """
+    ledger, table, doomed = _ledger(target), target.table(INVENTORY), stash(doomed)
+    openings = doomed.select("product_id", F.col("date_created").alias("booked_at")).distinct()
+    ledger.append(ledger.read().join(openings, openings.columns, "left_semi"), "release")
+    table.replace(table.read().join(doomed, "id", "left_anti"), f"release-{ledger.folder.current()[-1].number}")
+    finish_bookings(target)
+
+
+def finish_bookings(target: FileTarget) -> list[DataFrame]:
+    """Complete the ledger's last entry if it is unfinished. Returns the rows that this raised, if it was a booking."""
+    ledger = _ledger(target)
+    for entry in ledger.folder.current()[-1:]:
+        if entry.label == "open":
+            return [_settle(ledger, entry, target.table(INVENTORY))]
+        # A release that never reached inventory has only repeated some ledger rows, which does no harm.
+        if entry.label == "release" and target.table(INVENTORY).folder.has_label(f"release-{entry.number}"):
+            released = target.spark.read.schema(LEDGER).parquet(entry.path)
+            ledger.replace(ledger.read().join(released, "bill_code", "left_anti"))
+    return []
+
+
+def _ledger(target: FileTarget) -> FileTable:
+    return FileTable(target.spark, f"{target.path}/booked_receipts", LEDGER)
 
 
-def _settle(ledger: FileTable, target: FileTarget, run_time: datetime) -> DataFrame:
-    entry, table = ledger.folder.current()[-1], target.table(INVENTORY)
-    label = f"booking-{entry.number}"
-    booked = target.spark.read.schema(LEDGER).parquet(entry.path)
+def _settle(ledger: FileTable, entry: Write, table: FileTable) -> DataFrame:
+    label, booked = f"booking-{entry.number}", table.spark.read.schema(LEDGER).parquet(entry.path)
     change = F.struct(F.count("*").alias("receipts"), total("quantity").alias("added"))
-    changes = booked.groupBy("product_id").agg(change.alias("change"))
-    if booked.isEmpty() or table.folder.has_label(label):
+    changes, first = booked.groupBy("product_id").agg(change.alias("change")), booked.first()
+    if first is None or table.folder.has_label(label):
         merged = conform(changes.limit(0), table.schema, extra=[F.lit("kept").alias("action"), "change"])
     else:
         values = {"quantity": or_zero("quantity") + F.col("change.added")}
-        merged = _merge_changes(table, changes, values, F.lit(True), run_time, label)
+        merged = _merge_changes(table, changes, values, F.lit(True), first.booked_at, label)
     ledger.folder.mark("settled")
     return merged.where(F.col("change").isNotNull()).select(*table.schema.names, "action", "change.*")
 
@@ -99,6 +128,7 @@ def collapse_duplicates(target: FileTarget, run_time: datetime, id_map_path: str
 
     Quantities add up, the price is the latest one above 0 and the area the first given. The table at `id_map_path`
     gains a `removed_id` and `surviving_id` for every row that goes, and shipment details are redirected accordingly.
+    The target remembers the padded spellings, so that a later load does not take them for unstocked.
     """
     table = target.table(INVENTORY)
     stored = table.read().withColumn("item", strip("product_id"))
@@ -124,6 +154,8 @@ def collapse_duplicates(target: FileTarget, run_time: datetime, id_map_path: str
     id_map = FileTable(target.spark, id_map_path, moves.schema)
     id_map.append(moves.join(id_map.read(), moves.columns, "left_anti"))
     _redirect_shipments(target.table(SHIPMENT_DETAILS), moves, run_time)
+    padded = distinct_keys(stored.where(F.col("product_id") != F.col("item")), "product_id", "product_id")
+    target.merged_spellings.append(missing_groups(padded, "product_id", target.merged_spellings.read(), "product_id"))
 
     values = {name: F.col("combined")[name] for name in ("product_id", "quantity", "selling_price", "area")}
     return table.replace(update_where(survivors, table.schema, differs_from(values), values, run_time, "merged_rows"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockferry.functions.codes import recode
-from stockferry.maintenance import history, inventory, products, repair, rollback
-from stockferry.schemas import PRODUCERS, STOCK_TOTAL
-from stockferry.sources.snapshot import RUN_TIME, TARGET_FILE_NAMES, Snapshot
+from stockferry.functions.numbers import or_zero
+from stockferry.maintenance import details, history, inventory, products, repair, rollback, shipments
+from stockferry.schemas import PRODUCERS, SHIPMENT_DETAILS, STOCK_TOTAL
+from stockferry.sources.snapshot import RUN_TIME, Snapshot
 
 
 def _old_id() -> Column:
@@ -58,15 +59,36 @@ def track_producer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_back_run(spark: SparkSession, data_dir: str, day: date = date(2023, 11, 20)) -> DataFrame:
     """Undo the migration run of `day`; return figures per snapshot file."""
-    report = rollback.roll_back(Snapshot(spark, data_dir).working_target(), day)
+    snapshot = Snapshot(spark, data_dir)
+    report = rollback.roll_back(snapshot.working_target(), day)
     return (
-        report.where(F.col("table_name").isin(*TARGET_FILE_NAMES))
-        .groupBy(recode("table_name", TARGET_FILE_NAMES).alias("table_name"))
+        report.where(F.col("table_name").isin(*snapshot.file_names))
+        .groupBy(recode("table_name", snapshot.file_names).alias("table_name"))
         .agg(*(F.sum(figure).alias(figure) for figure in rollback.FIGURES))
     )
 
 
 def repair_stored_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend doubled apostrophes and missing values stored as words; return every changed cell."""
-    changes = repair.repair_text(Snapshot(spark, data_dir).working_target())
-    return changes.withColumn("table_name", recode("table_name", TARGET_FILE_NAMES))
+    snapshot = Snapshot(spark, data_dir)
+    changes = repair.repair_text(snapshot.working_target())
+    return changes.withColumn("table_name", recode("table_name", snapshot.file_names))
+
+
+def remove_doubled_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the receipt and shipment details that earlier runs stored again; return them."""
+    snapshot = Snapshot(spark, data_dir, with_prior=True)
+    deleted = details.remove_copies(snapshot.working_target())
+    return deleted.withColumn("table_name", recode("table_name", snapshot.file_names))
+
+
+def sync_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the shipments of earlier runs in line with the source; return every header with what happened to it."""
+    snapshot = Snapshot(spark, data_dir, with_prior=True)
+    target = snapshot.working_target()
+    headers = shipments.synchronise(snapshot.source.shipments, target, RUN_TIME, f"{snapshot.work_dir}/quarantine")
+    counts = target.read(SHIPMENT_DETAILS).groupBy(F.col("shipping_id").alias("id")).count()
+    return headers.join(counts, "id", "left").select(
+        *("batch_code", _old_id().alias("prior_id"), "action", "shipping_status_id", "shipped_date"),
+        *("version", "last_updated", or_zero("count").alias("details")),
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockferry import schemas
 from stockferry.functions.clock import run_timestamp
+from stockferry.maintenance.inventory import delete_stock, finish_bookings
 from stockferry.operators.joins import distinct_keys, lookup_join
 from stockferry.operators.shaping import literal_rows
 from stockferry.runtime import concurrently
@@ -38,8 +39,10 @@ _REPORT = columns(table_name=TEXT, **dict.fromkeys(FIGURES, INTEGER))
 def roll_back(target: FileTarget, day: date) -> DataFrame:
     """Delete the rows created on `day`, except those edited since or still referred to; return figures per table.
 
-    Units and categories stay: they are few, and later work relies on them.
+    Units and categories stay: they are few, and later work relies on them. Receipts whose booking opened a deleted
+    inventory row count as unbooked again.
     """
+    finish_bookings(target)
     report = []
     for wave in WAVES:
         report += concurrently(target.spark, [lambda name=name: _roll_back_table(target, name, day) for name in wave])
@@ -63,6 +66,8 @@ def _roll_back_table(target: FileTarget, name: str, day: date) -> tuple:
 
     fates = dict(rows.groupBy("fate").count().collect())
     before, deleted = sum(fates.values()), fates.get("deleted", 0)
-    if deleted:
+    if deleted and name == schemas.INVENTORY:
+        delete_stock(target, rows.where(F.col("fate") == "deleted"))
+    elif deleted:
         table.replace(rows.where(F.col("fate") != "deleted").select(*table.schema.names))
     return name, before, deleted, fates.get("kept_edited", 0), fates.get("kept_referenced", 0), before - deleted

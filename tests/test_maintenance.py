@@ -1,16 +1,19 @@
 """What the maintenance jobs leave in the target, above all when they are repeated or stopped."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
 
 from stockferry import schemas
+from stockferry.maintenance.details import remove_copies
 from stockferry.maintenance.history import record_producer_changes
 from stockferry.maintenance.inventory import apply_stock_count, book_receipts, collapse_duplicates
 from stockferry.maintenance.products import merge_products
 from stockferry.maintenance.repair import repair_text
 from stockferry.maintenance.rollback import roll_back
+from stockferry.maintenance.shipments import synchronise
 from stockferry.migration.queries import rehearsal
 from stockferry.schemas import INVENTORY, LEGACY_PRODUCER, PRODUCERS, PRODUCTS, TARGET
 from stockferry.sources.folders import VersionedFolder, readable_paths
@@ -25,6 +28,21 @@ def snapshot(spark, awkward_dir):
     return Snapshot(spark, awkward_dir)
 
 
+@contextmanager
+def stopped_at(name):
+    """Expects the job to be stopped just before the write with this label, or this `<table>/<mode>`."""
+    publish = VersionedFolder.publish
+
+    def publish_or_fail(folder, mode, write_to, label=None):
+        if name == label or f"{folder.path}/{mode}".endswith(f"/{name}"):
+            raise InterruptedError
+        return publish(folder, mode, write_to, label)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedFolder, "publish", publish_or_fail)
+        yield
+
+
 def test_merging_products_twice_changes_nothing(snapshot, tmp_path):
     target = snapshot.working_target()
     first = merge_products(snapshot.source, target, RUN_TIME, str(tmp_path))
@@ -43,20 +61,12 @@ def test_applying_a_count_twice_changes_nothing(snapshot):
 
 
 @pytest.mark.parametrize("failing_write", [None, "open", "booking-1", "settled"])
-def test_a_receipt_is_booked_once_wherever_a_run_stops(spark, tmp_path, monkeypatch, failing_write):
+def test_a_receipt_is_booked_once_wherever_a_run_stops(spark, tmp_path, failing_write):
     receipts = [(1, "A", None, 1, 1, 2), (2, "A", None, 1, 1, 3), (3, "B", None, 1, 1, 4), (4, "A", None, 1, 1, 50)]
     tables = {"new_inventory": [(8, "A", 100), (7, "A", None)], "new_batch_entry": [(1, "4__A")]}
     snapshot = Snapshot(spark, write_snapshot(tmp_path, old_product_entry=receipts, **tables))
-    publish = VersionedFolder.publish
-
-    def publish_or_fail(folder, mode, write_to, label=None):
-        if label == failing_write:
-            raise InterruptedError
-        return publish(folder, mode, write_to, label)
-
     if failing_write:
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(VersionedFolder, "publish", publish_or_fail)
+        with stopped_at(failing_write):
             book_receipts(snapshot.source.receipts, snapshot.working_target(), RUN_TIME)
     book_receipts(snapshot.source.receipts, snapshot.working_target(), RUN_TIME)
     assert book_receipts(snapshot.source.receipts, snapshot.working_target(), LATER).count() == 0
@@ -124,3 +134,73 @@ def test_text_is_repaired_only_once(spark, tmp_path):
     assert repair_text(target).count() == 2
     assert repair_text(target).count() == 0
     assert set(bag(target.read(PRODUCTS), "description", "name")) == {("5'' and kid's", None), (None, "nan ")}
+
+
+def test_migrating_again_after_a_merge_conserves_the_stock(spark, tmp_path):
+    tables = {"old_product_entry": [(1, "A ", None, 1, 1, 5)], "old_shipping": [(1, "A ", "accepted")]}
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, **tables))
+    target = snapshot.working_target()
+    rehearsal(snapshot, target).receipts()
+    collapse_duplicates(target, LATER, f"{tmp_path}/ids")
+    assert [load.appended for load in rehearsal(snapshot, target).movements()] == [0, 0, 0, 1, 1]
+    assert list(bag(target.read(INVENTORY), "id", "product_id", "quantity")) == [(1, "A", 5)]
+    assert target.read(schemas.SHIPMENT_DETAILS).first().shipping_product_id == 1
+
+
+def test_counting_again_after_a_merge_conserves_the_stock(spark, tmp_path):
+    lines = [{"row_no": 1, "code": "A", "qty": "2"}, {"row_no": 2, "code": " A", "qty": "3"}]
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, stock_sheet=lines))
+    target = snapshot.working_target()
+    apply_stock_count(snapshot["stock_sheet"], target, RUN_TIME)
+    collapse_duplicates(target, LATER, f"{tmp_path}/ids")
+    assert list(bag(apply_stock_count(snapshot["stock_sheet"], target, LATER), "product_id", "quantity")) == [("A", 5)]
+
+
+@pytest.mark.parametrize("failing_write", [None, "release", "release-3", "booked_receipts/replace"])
+def test_booking_again_after_a_rollback_restores_the_stock(spark, tmp_path, failing_write):
+    receipts = [(1, "A", None, 1, 1, 5), (2, "B", None, 1, 1, 2)]
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, old_product_entry=receipts, new_inventory=[(1, "B", 10)]))
+    book_receipts(snapshot.source.receipts, snapshot.working_target(), RUN_TIME)
+    if failing_write:
+        with stopped_at(failing_write):
+            roll_back(snapshot.working_target(), RUN_TIME.date())
+    else:
+        roll_back(snapshot.working_target(), RUN_TIME.date())
+        assert list(bag(snapshot.working_target().read(INVENTORY), "product_id", "quantity")) == [("B", 12)]
+    book_receipts(snapshot.source.receipts, snapshot.working_target(), LATER)
+    assert bag(snapshot.working_target().read(INVENTORY), "product_id", "quantity") == Counter([("A", 5), ("B", 12)])
+
+
+def test_doubled_details_go_but_edited_and_headerless_ones_stay(spark, tmp_path):
+    received = [(1, 7, "A"), (2, 7, "A"), (3, 7, "A "), (4, None, "A"), (5, None, "A")]
+    received.append({"id": 6, "batch_entry_id": 7, "product_id": "A", "version": 1})
+    shipped = [(n, 7, row, 2) for n, row in enumerate([11, 10, 12, 404, 404, 405, None], 1)]
+    tables = {"prior_batch_detail": received, "prior_shipping_detail": shipped}
+    data_dir = write_snapshot(tmp_path, new_inventory=[(10, "A"), (11, "A"), (12, "a")], **tables)
+    target = Snapshot(spark, data_dir, with_prior=True).working_target()
+    assert sorted(bag(remove_copies(target), "id", "kept_id").elements()) == [(2, 1), (2, 1), (5, 4)]
+    assert remove_copies(target).count() == 0
+    assert [target.read(table).count() for table in (schemas.RECEIPT_DETAILS, schemas.SHIPMENT_DETAILS)] == [5, 5]
+
+
+@pytest.mark.parametrize("failing_write", ["shipping_details/append", "shipping_details/replace", "shipping/replace"])
+def test_shipments_end_up_in_step_wherever_a_run_stops(spark, tmp_path, failing_write):
+    codes = {1: "1__A", 2: "1__A", 3: "2__A", 4: "by hand", 30: "9__A"}
+    tables = {
+        "old_shipping": [(1, "A", "accepted"), (2, "A", "lost"), (3, "A", "pending"), (4, "A", "lost")],
+        "prior_shipping": [{"id": n, "batch_code": code, "shipping_status_id": 2} for n, code in codes.items()],
+        "prior_shipping_detail": [(1, 2), (2, 40), (8, 30)],
+    }
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, new_inventory=[(5, "A")], **tables), with_prior=True)
+
+    def run():
+        return synchronise(snapshot.source.shipments, snapshot.working_target(), RUN_TIME, f"{tmp_path}/rejects")
+
+    with stopped_at(failing_write):
+        run()
+    run()
+    assert set(bag(run(), "action")) == {("kept",)}
+    headers, details = map(snapshot.working_target().read, (schemas.SHIPMENT_HEADERS, schemas.SHIPMENT_DETAILS))
+    stored = sorted(bag(headers, "id", "shipping_status_id", "version").elements())
+    assert stored == [(1, 1, 1), (2, 1, 1), (3, 2, 0), (4, 2, 0), (41, 2, 0)]
+    assert sorted(bag(details, "id", "shipping_id").elements()) == [(1, 2), (2, 40), (9, 3), (10, 41)]
