@@ -1,7 +1,8 @@
 """Alerts that depend on all of an item's earlier shipments. Batches must arrive in order of id.
 
 What the earlier batches left is one row per item in a table. A per-key state function would hand all of an item's
-rows in a batch to one task; a running aggregate over the batch, started from that row, can split them.
+rows in a batch to one task; a running aggregate over the batch, started from that row, can split them. Only the rows
+of the batch's own items are taken from the table.
 """
 
 from __future__ import annotations
@@ -9,18 +10,18 @@ from __future__ import annotations
 from abc import abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
-from stockferry.operators.joins import lookup_join, missing_groups
+from stockferry.operators.joins import lookup_join
 from stockferry.operators.running import max_so_far, running_by_key, sum_so_far
 from stockferry.operators.shaping import conform
 from stockferry.reports.items import has_status, received_per_item
-from stockferry.runtime import pin
-from stockferry.schemas import DAY, INTEGER, ORDINAL, STOCK, TEXT, columns
+from stockferry.runtime import pin, stash
+from stockferry.schemas import DAY, FLAG, INTEGER, ORDINAL, STOCK, TEXT, columns
 from stockferry.streaming.job import StreamJob, batch_label
 from stockferry.streaming.keyed_table import KeyedTable
 
@@ -38,15 +39,21 @@ class _ItemAlerts(StreamJob):
         self.state = KeyedTable(self.spark, f"{self.job_dir}/items", self.state_schema, ["item_no"])
 
     @abstractmethod
-    def advance(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The batch's alerts, and the new state of the items in it."""
+    def summary(self) -> Column:
+        """The aggregate of an item's rows in a batch that moves its state on."""
+
+    @abstractmethod
+    def advance(self, batch: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The batch's alerts and the new state of its `items`, which have their `summary` and their earlier state."""
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.has_batch(batch_id):
             return
-        alerts, state = self.advance(batch, self.state.read())
+        items = stash(batch.groupBy("item_no").agg(self.summary().alias("summary")))
+        alerts, state = self.advance(batch, items.join(self.state.read(items), "item_no", "left"))
         self.alerts.append_once(conform(alerts, self.alert_schema), batch_label(batch_id))
         self.state.upsert(state, batch_id)
+        self.alerts.compact("item_no")
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -63,23 +70,25 @@ class LateShipments(_ItemAlerts):
         super().__init__(dated.select("id", "item_no", "shipped_date"), job_dir)
         self.grace_days = grace_days
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def summary(self) -> Column:
+        return F.max("shipped_date")
+
+    def advance(self, batch: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
         latest_date = F.greatest("latest_date", "latest_in_batch")
         ordered = running_by_key(batch, "item_no", ["id"], {"latest_in_batch": max_so_far("shipped_date")})
         late = (
-            lookup_join(ordered, state, "item_no")
+            lookup_join(ordered, items, "item_no")
             .withColumns({"latest_date": latest_date, "days_late": F.datediff(latest_date, "shipped_date")})
             .where(F.col("days_late") > self.grace_days)
         )
-        items = batch.groupBy("item_no").agg(F.max("shipped_date").alias("latest_in_batch"))
-        return late, items.join(state, "item_no", "left").withColumn("latest_date", latest_date)
+        return late, items.withColumn("latest_date", F.greatest("latest_date", "summary"))
 
 
 class OversoldAlerts(_ItemAlerts):
     """For each item, the accepted shipment that first takes it beyond the quantity in `receipts`."""
 
     alert_schema = columns(item_no=TEXT, shipment_id=INTEGER, shipped=STOCK, received=STOCK)
-    state_schema = columns(item_no=TEXT, shipped=STOCK)
+    state_schema = columns(item_no=TEXT, shipped=STOCK, alerted=FLAG)
 
     def __init__(self, shipments: DataFrame, receipts: DataFrame, job_dir: str):
         accepted = shipments.where(has_status("accepted") & F.col("quantity").isNotNull())
@@ -90,16 +99,20 @@ class OversoldAlerts(_ItemAlerts):
     def _received(self) -> DataFrame:
         return pin(received_per_item(self._receipts))
 
-    def advance(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        shipped = or_zero("shipped") + F.col("shipped_in_batch")
+    def summary(self) -> Column:
+        return F.sum("quantity")
+
+    def advance(self, batch: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        watched = items.where(~F.col("alerted").eqNullSafe(True))
+        watched = watched.join(self._received.join(items.select("item_no"), "item_no", "left_semi"), "item_no", "left")
         ordered = running_by_key(batch, "item_no", ["id"], {"shipped_in_batch": sum_so_far("quantity")})
-        oversold = (
-            lookup_join(ordered, state.join(self._received, "item_no", "full"), "item_no")
-            .withColumns({"shipped": shipped, "received": or_zero("received")})
+        alerts = stash(
+            lookup_join(ordered, watched, "item_no", "inner")
+            .withColumns({"shipped": or_zero("shipped") + F.col("shipped_in_batch"), "received": or_zero("received")})
             .where(F.col("shipped") > F.col("received"))
             .groupBy("item_no", "received")
             .agg(F.min("id").alias("shipment_id"), F.min_by("shipped", "id").alias("shipped"))
         )
-        alerts = missing_groups(oversold, "item_no", self.alerts.read(), "item_no")
-        items = batch.groupBy("item_no").agg(F.sum("quantity").alias("shipped_in_batch"))
-        return alerts, items.join(state, "item_no", "left").withColumn("shipped", shipped)
+        alerted = F.col("alerted").eqNullSafe(True) | F.col("shipment_id").isNotNull()
+        state = items.join(alerts.select("item_no", "shipment_id"), "item_no", "left")
+        return alerts, state.withColumns({"shipped": or_zero("shipped") + F.col("summary"), "alerted": alerted})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.codes import document_source_id
+from stockferry.operators.id_ranges import id_ranges, in_any
 from stockferry.operators.shaping import union_all
 from stockferry.plans.receipts import bill_code, bill_total
 from stockferry.schemas import AMOUNT, FLAG, INTEGER, columns
@@ -19,7 +20,7 @@ class HeaderMatching(StreamJob):
 
     Either side may be any number of batches late and a code may be stored again, so no row can ever be forgotten. A
     stream-stream join would keep them all in the state store, each code in one partition. Here they wait in a Parquet
-    table instead, of which a batch reads only the range of receipt ids that it touches.
+    table instead, of which a batch reads only the few ranges of receipt ids that it touches.
     """
 
     def __init__(self, receipts: DataFrame, headers: DataFrame, job_dir: str):
@@ -38,11 +39,11 @@ class HeaderMatching(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        in_range = F.col("receipt_id").between(*batch.agg(F.min("receipt_id"), F.max("receipt_id")).first())
-        earlier = self.seen.read().where(in_range)
+        earlier = self.seen.read().where(in_any(id_ranges(batch, "receipt_id"), F.col("receipt_id").between))
         pairs = _pairs(batch, earlier.unionByName(batch)).unionByName(_pairs(earlier, batch))
         self.pairs.append_once(pairs, label)
-        self.seen.append_once(batch, label)
+        self.seen.append_once(batch.sortWithinPartitions("receipt_id"), label)
+        self.seen.compact("receipt_id")
 
     def result(self) -> DataFrame:
         return self.pairs.read()

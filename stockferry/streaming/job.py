@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stockferry.runtime import Workspace
 from stockferry.sources.folders import NO_FILE_TOO_OLD
 from stockferry.sources.tables import FileTable
 
@@ -51,7 +52,7 @@ class StreamJob(ABC):
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.job_dir}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.handle)
+            .foreachBatch(self._handle_and_tidy_up)
             .start()
         )
 
@@ -60,5 +61,9 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self.result()
 
+    def _handle_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with Workspace(self.spark):
+            self.handle(batch, batch_id)
+
     def _table(self, name: str, schema: StructType) -> FileTable:
         return FileTable(self.spark, f"{self.job_dir}/{name}", schema)

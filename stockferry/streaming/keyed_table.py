@@ -34,9 +34,9 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_every = compact_every
 
-    def read(self) -> DataFrame:
-        """The latest row of each key."""
-        rows = self._table.read()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, or only of the given non-null `keys`; other rows are then not grouped."""
+        rows = self._table.read() if keys is None else self._table.read().join(keys, self._keys, "left_semi")
         return (self._latest(rows) if len(self._table.folder.current()) > 1 else rows).drop("batch_id")
 
     def has_batch(self, batch_id: int) -> bool:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from stockferry.functions.codes import source_id_between
 from stockferry.functions.text import strip
 from stockferry.migration.loader import Loader
+from stockferry.operators.id_ranges import id_ranges, in_any
 from stockferry.operators.shaping import literal_rows
 from stockferry.plans.documents import DocumentChanges
 from stockferry.plans.parties import plan_clients, producer_ids
 from stockferry.plans.receipts import plan_receipts
-from stockferry.runtime import pin
+from stockferry.runtime import pin, stash
 from stockferry.schemas import CLIENTS, INTEGER, PRODUCERS, RECEIPT_DETAILS, RECEIPT_HEADERS, TEXT, columns, extended
 from stockferry.sources.targets import Target
 from stockferry.streaming.job import StreamJob, batch_label
@@ -61,24 +63,28 @@ class ReceiptMigration(_StreamedLoad):
         self._producer_ids = pin(producer_ids(producers, target.read(PRODUCERS)))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("id"), F.max("id")).first()
-        if first is None:
+        ranges = id_ranges(batch, "id")
+        if not ranges:
             return
-        # Only headers of receipts in the batch's range of ids can match, so most of the table is never read.
-        in_range = source_id_between("bill_code", first, last)
+        # Only headers of receipts in the batch's ranges of ids can match, so most of the table is never read.
+        in_range = in_any(ranges, partial(source_id_between, "bill_code"))
         receipts = batch.dropDuplicates(["id"])
 
         def plan() -> DocumentChanges:
-            headers = self.target.read(RECEIPT_HEADERS).where(in_range)
-            first_own = headers.where(F.col("id") > self._start_id).agg(F.min("id")).first()[0]
-            is_own = F.col("batch_entry_id") >= first_own
-            details = self.target.read(RECEIPT_DETAILS).where(is_own)
+            headers = self.target.read_where(RECEIPT_HEADERS, in_range)
+            own_ids = id_ranges(headers.where(F.col("id") > self._start_id), "id")
+            details = self.target.read_where(RECEIPT_DETAILS, in_any(own_ids, F.col("batch_entry_id").between))
+            is_own = F.col("batch_entry_id") > self._start_id
             changes = plan_receipts(receipts, headers, details, self._producer_ids)
             return replace(changes, pending=changes.pending.where(changes.lacks_header | is_own))
 
         load, _ = self._loader().apply_documents(plan)
         if load.rejected:
-            self.quarantine.append(load.rejects.join(self.quarantine.read(), "id", "left_anti"))
+            listed = self.quarantine.read().where(in_any(ranges, F.col("id").between))
+            self.quarantine.append(load.rejects.join(listed, "id", "left_anti"))
+            self.quarantine.compact("id")
+        for table in (RECEIPT_HEADERS, RECEIPT_DETAILS):
+            self.target.compact(table, "id")
 
     def result(self) -> DataFrame:
         headers = self._own_rows(RECEIPT_HEADERS).withColumnRenamed("id", "header_id")
@@ -98,11 +104,13 @@ class NewClients(_StreamedLoad):
         is_nameless = F.col("client_name").isNull()
         # Nulls sort first, so the largest row of a name is one with an address if any has.
         fullest = F.max(F.struct("address", "client_desc")).alias("details")
-        named = batch.where(~is_nameless).groupBy(strip("client_name").alias("client_name")).agg(fullest)
+        named = stash(batch.where(~is_nameless).groupBy(strip("client_name").alias("client_name")).agg(fullest))
         clients = named.select("client_name", "details.*").unionByName(batch.where(is_nameless))
-        load = self._loader().apply(plan_clients(clients, self.target.read(CLIENTS)))
+        namesakes = self.target.read(CLIENTS).join(named, strip("name") == F.col("client_name"), "left_semi")
+        load = self._loader().apply(plan_clients(clients, namesakes))
         if load.rejected:
             self.quarantine.append_once(load.rejects, batch_label(batch_id))
+        self.target.compact(CLIENTS, "id")
 
     def result(self) -> DataFrame:
         return self._own_rows(CLIENTS).select("name", "billing_address", "description")

@@ -6,8 +6,6 @@ combines its rows before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,34 +13,42 @@ from stockferry.functions.aggregates import total
 from stockferry.functions.codes import status_group
 from stockferry.functions.numbers import line_total
 from stockferry.operators.joins import distinct_keys
-from stockferry.plans.stock_sheet import consolidate
-from stockferry.streaming.job import StreamJob
+from stockferry.operators.shaping import conform, union_all
+from stockferry.runtime import stash
+from stockferry.schemas import INTEGER, MONEY, STOCK, TEXT, columns
+from stockferry.sources.sheets import faulty_lines, parse_sheets, typed_lines
+from stockferry.streaming.job import StreamJob, batch_label
 from stockferry.streaming.keyed_table import KeyedTable
 
+# Sheets without `row_no` are numbered within their batch, after those of all earlier batches.
+_ROWS_PER_BATCH = 1 << 40
+# The columns that take their value from a code's first line that gives one: the line's cell and its type.
+_FIRST_GIVEN = {"name": ("particular", TEXT), "area": ("area", TEXT), "selling_price": ("rate", MONEY)}
+_SHEET_STOCK = columns(
+    code=TEXT,
+    line_count=INTEGER,
+    quantity=STOCK,
+    **{name: columns(row_no=INTEGER, value=data_type) for name, (_, data_type) in _FIRST_GIVEN.items()},
+)
+_SET_ASIDE = columns(file_path=TEXT, line_no=INTEGER, raw_line=TEXT, reason=TEXT)
 
-class _StoredAggregate(StreamJob):
-    """Writes the groups that each batch changed to the table `totals`."""
-
-    output_mode = "update"
 
-    def __init__(self, groups: DataFrame, keys: Sequence[str], job_dir: str):
-        super().__init__(groups, job_dir)
-        self.totals = KeyedTable(self.spark, f"{self.job_dir}/totals", groups.schema, keys)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch, batch_id)
-
-
-class DailyShipments(_StoredAggregate):
+class DailyShipments(StreamJob):
     """Shipments, quantity and amount per day and status. A late entry corrects its own day."""
 
+    output_mode = "update"
+
     def __init__(self, shipments: DataFrame, job_dir: str):
         days = shipments.groupBy("shipped_date", status_group("shipping_status").alias("status")).agg(
             F.count("*").alias("shipments"),
             total("quantity").alias("quantity"),
             total(line_total("selling_price", "quantity")).alias("amount"),
         )
-        super().__init__(days, ["shipped_date", "status"], job_dir)
+        super().__init__(days, job_dir)
+        self.totals = KeyedTable(self.spark, f"{self.job_dir}/totals", days.schema, ["shipped_date", "status"])
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("shipped_date").isNotNull())
@@ -52,13 +58,37 @@ class DailyShipments(_StoredAggregate):
         return self.totals.read().where(F.col("shipped_date").isNull()).drop("shipped_date")
 
 
-class SheetImport(_StoredAggregate):
-    """The consolidated stock of all sheets so far. Whether a code is `known` is looked up in the target's products."""
+class SheetImport(StreamJob):
+    """The consolidated stock of all `stream_sheets` so far. A code is `known` if it is among the target's products.
+
+    Malformed and faulty lines, and all lines of a refused file, are listed in `quarantine`; the stream goes on.
+    """
 
-    def __init__(self, lines: DataFrame, products: DataFrame, job_dir: str):
-        super().__init__(consolidate(lines), ["code"], job_dir)
+    def __init__(self, sheets: DataFrame, products: DataFrame, job_dir: str):
+        super().__init__(sheets, job_dir)
         self.products = products
+        self.totals = KeyedTable(self.spark, f"{self.job_dir}/totals", _SHEET_STOCK, ["code"])
+        self.quarantine = self._table("quarantine", _SET_ASIDE)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        if self.totals.has_batch(batch_id):
+            return
+        sheets = parse_sheets(batch, skip_refused=True, after=batch_id * _ROWS_PER_BATCH)
+        set_aside = union_all(conform(rows, _SET_ASIDE) for rows in (sheets.malformed, faulty_lines(sheets.lines)))
+        self.quarantine.append_once(set_aside, batch_label(batch_id))
+
+        values = {"line_count": F.lit(1), "quantity": F.col("qty")}
+        for name, (cell, _) in _FIRST_GIVEN.items():
+            values[name] = F.when(F.col(cell).isNotNull(), F.struct("row_no", cell))
+        counted = stash(_combined(conform(typed_lines(sheets.lines).dropna(subset="code"), _SHEET_STOCK, values)))
+        self.totals.upsert(_combined(counted.unionByName(self.totals.read(counted))), batch_id)
 
     def result(self) -> DataFrame:
+        stock = self.totals.read().withColumns({name: F.col(name)["value"] for name in _FIRST_GIVEN})
         known = distinct_keys(self.products, "item_no", "code").withColumn("known", F.lit(True))
-        return self.totals.read().join(known, "code", "left").fillna({"known": False})
+        return stock.join(known, "code", "left").fillna({"known": False})
+
+
+def _combined(stock: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in ("line_count", "quantity"))
+    return stock.groupBy("code").agg(*sums, *(F.min(name).alias(name) for name in _FIRST_GIVEN))

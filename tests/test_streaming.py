@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from stockferry import schemas
 from stockferry.migration.queries import load_clients, load_receipt_headers
+from stockferry.operators.id_ranges import id_ranges
 from stockferry.schemas import INTEGER, TEXT, columns
+from stockferry.sources import tables
 from stockferry.sources.folders import VersionedFolder
 from stockferry.sources.sheets import stream_sheets
 from stockferry.sources.snapshot import Snapshot
@@ -21,7 +23,12 @@ from stockferry.streaming.job import arrivals
 from stockferry.streaming.keyed_table import KeyedTable
 from stockferry.streaming.loads import NewClients, ReceiptMigration
 from stockferry.streaming.totals import DailyShipments, SheetImport
-from tests.support import EARLIER, arrow_table, bag, frame
+from tests.support import EARLIER, arrow_table, bag, frame, plan_of
+
+
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
 
 
 @pytest.fixture
@@ -106,6 +113,20 @@ def test_a_sheet_line_that_arrives_late_can_still_be_first(spark, tmp_path):
     ]
 
 
+def test_hand_typed_sheets_are_streamed_with_every_line_accounted_for(spark, tmp_path, run_with_crashes):
+    (tmp_path / "in").mkdir()
+    # Deliberately broken lines, made up for the test.
+    sheets = {"z": ["A,,Bag,2,", "A,east,Bag,1,200,15"], "y": ['A,east,"Bag,1,15', "A,east,Bag,9,9"], "x": ["A,w,Hat,3,4"]}
+    for saved, (name, lines) in enumerate(sheets.items(), 1):
+        (tmp_path / "in" / f"{name}.csv").write_text("\n".join(["Code,Area,Particular,Qty,Rate", *lines]))
+        os.utime(tmp_path / "in" / f"{name}.csv", (saved, saved))
+    stream, products = stream_sheets(spark, f"{tmp_path}/in", 1), frame(spark, columns(item_no=TEXT), [])
+    job = run_with_crashes(lambda: SheetImport(stream, products, f"{tmp_path}/job"), {2, 3})
+    assert list(bag(job.result())) == [("A", 2, 5, "Bag", "w", 4, False)]
+    expected = [(sheets["z"][1], "bad_cells"), *((line, "unclosed_quote") for line in sheets["y"])]
+    assert bag(job.quarantine.read(), "raw_line", "reason") == Counter(expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_late_shipments(snapshot, landed, run_with_crashes):
     rows, latest, expected = shipments_by_id(snapshot), {}, Counter()
@@ -180,3 +201,14 @@ def test_a_keyed_table_keeps_the_latest_rows_through_compaction(spark, tmp_path)
         table.upsert(frame(spark, schema, rows), batch_id)
     assert bag(table.read()) == Counter([("a", None), (None, 2), ("b", 9)])
     assert len(VersionedFolder(spark, str(tmp_path)).current()) == 2
+
+    wanted = table.read(frame(spark, columns(key=TEXT), [("b",)]))
+    plan = plan_of(wanted)
+    assert list(bag(wanted)) == [("b", 9)] and plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
+def test_one_lagging_id_does_not_widen_the_ranges_that_a_batch_reads(spark):
+    ids = [None, -(1 << 63), 7, *range(900_000, 920_000, 50)]
+    rows = frame(spark, columns(id=INTEGER), [(each,) for each in ids])
+    assert id_ranges(rows, "id", limit=3) == [(-(1 << 63), -(1 << 63)), (7, 7), (900_000, 919_950)]
+    assert id_ranges(spark.range(0, 1 << 40, 1 << 27), "id", limit=1) == [(0, (1 << 40) - (1 << 27))]
