@@ -1,107 +1,98 @@
-"""Exact Jaccard self-join of sets stored one element per row.
+"""Jaccard self-join of sets stored one element per row, by MinHash bands (Broder 1997; Indyk and Motwani 1998).
 
-Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008): with elements ordered rarest first, two
-similar sets must share one of their first few elements. Length, position and bitmap bounds discard most candidates
-inside that join, and the rest are counted exactly. Equal sets are searched for once, and no set is ever collected.
+Two sets become candidates if all the smallest hashes of one band agree. That is all but certain at the threshold and
+falls off steeply below it, so sets that merely share common elements hardly ever meet. Every candidate is then counted
+exactly. Equal sets are searched for once and always found, no bucket is capped, and no set is ever collected.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import multiset_digest
-from stockferry.operators.joins import TILE_ROWS, lookup_join, salted_join, tiled_join
-from stockferry.operators.running import count_so_far, running_by_key
-from stockferry.runtime import stash
+from stockferry.operators.joins import lookup_join, tiled_join
+from stockferry.runtime import Workspace
+
+MISS_CHANCE = 0.01
+MAX_BANDS = 64
+MAX_BAND_HASHES = 12
 
 
 def similar_sets(elements: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs `owner_a` < `owner_b` whose sets have a Jaccard `similarity` of at least `threshold`.
+    """The pairs `owner_a` < `owner_b` whose sets have a Jaccard `similarity` of at least `threshold`.
 
     `elements` has the columns `owner` and `element`, a 64-bit hash; rows may repeat. Sets of fewer than `min_size`
-    elements are left out.
+    elements are left out. A pair right at the threshold is missed with `MISS_CHANCE`, and a closer one more rarely.
     """
+    with Workspace(elements.sparkSession) as work:
+        elements = work.stash(elements.select("owner", "element").distinct())
+        owners = work.keep(_group_equal_sets(elements, min_size))
+        leaders = owners.where(F.col("owner") == F.col("leader"))
+        # With an owner's rows side by side, its smallest hashes are found before anything is shuffled per band.
+        sized = lookup_join(elements, leaders.select("owner", "size"), "owner", "inner")
+        elements = work.stash(sized.hint("rebalance", "owner").sortWithinPartitions("owner"))
+        alike = _verified(work.stash(candidate_pairs(elements, threshold, work)), elements, threshold)
+        equal = leaders.where(F.col("copies") > 1).select(
+            F.col("owner").alias("a"), F.col("owner").alias("b"), F.lit(1.0).alias("similarity")
+        )
+        return _expand_leaders(work.keep(alike.unionByName(equal)), owners)
+
+
+def banding(threshold: Fraction) -> tuple[int, int]:
+    """The number of bands and of hashes in each: the most selective choice within `MAX_BANDS` and `MISS_CHANCE`."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
-    elements = stash(elements.select("owner", "element").distinct())
-    owners = stash(_group_equal_sets(elements, min_size))
-    is_leader = F.col("owner") == F.col("leader")
-    elements = lookup_join(elements, stash(owners.where(~is_leader).select("owner")), "owner", "left_anti")
-    prefixes = stash(_prefixes(elements, owners.select("owner", "size", "bitmap"), threshold))
-    alike = _verified(stash(_candidates(prefixes, threshold)), elements, threshold)
-    equal = owners.where(is_leader & (F.col("copies") > 1)).select(
-        F.col("owner").alias("a"), F.col("owner").alias("b"), F.lit(1.0).alias("similarity")
-    )
-    return _expand_leaders(alike.unionByName(equal), owners)
 
+    def bands(hashes: int) -> int:
+        return 1 if threshold == 1 else math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**hashes)))
+
+    hashes = next((count for count in range(MAX_BAND_HASHES, 1, -1) if bands(count) <= MAX_BANDS), 1)
+    return bands(hashes), hashes
+
+
+def candidate_pairs(elements: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
+    """The owners `a` < `b` that share a bucket and whose sizes allow a match. `elements` also has each set's `size`."""
+    bands, hashes = banding(threshold)
+    banded = elements.withColumn("band", F.explode(F.lit(list(range(bands)))))
+    smallest = (F.min(F.xxhash64("element", F.col("band") * hashes + place)) for place in range(hashes))
+    buckets = work.stash(banded.groupBy("owner", "size", "band").agg(F.xxhash64(*smallest).alias("bucket")).drop("band"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    buckets = work.stash(lookup_join(buckets, shared, "bucket", "inner"))
+    sides = (buckets.withColumnsRenamed({"owner": side, "size": f"size_{side}"}) for side in "ab")
+    could_match = _enough(F.least("size_a", "size_b"), threshold)
+    pairs = tiled_join(*sides, "bucket", "members").where((F.col("a") < F.col("b")) & could_match)
+    return pairs.select("a", "b", "size_a", "size_b").distinct()
 
-def _enough(overlap: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
-    return overlap * threshold.denominator >= (size_a + size_b - overlap) * threshold.numerator
+
+def _enough(overlap: Column, threshold: Fraction) -> Column:
+    return overlap * threshold.denominator >= (F.col("size_a") + F.col("size_b") - overlap) * threshold.numerator
 
 
 def _group_equal_sets(elements: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's set `size` and `bitmap`, with the `leader` and number of `copies` among equal sets."""
+    """Each owner's set `size`, with the `leader` and number of `copies` among equal sets."""
     sets = (
         elements.groupBy("owner")
-        .agg(
-            F.count("*").alias("size"),
-            F.bit_xor(F.expr("shiftleft(1L, int(element & 63))")).alias("bitmap"),
-            multiset_digest("element").alias("digest"),
-        )
+        .agg(F.count("*").alias("size"), multiset_digest("element").alias("digest"))
         .where(F.col("size") >= min_size)
     )
     groups = sets.groupBy("digest").agg(F.min("owner").alias("leader"), F.count("*").alias("copies"))
     return lookup_join(sets, groups, "digest", "inner").drop("digest")
 
 
-def _prefixes(elements: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rarest elements of each set, of which a similar set must hold one. Those that no other set holds are skipped.
-
-    `reach` counts an element and all commoner ones: the most that two sets share if it is the rarest they share.
-    """
-    holders = elements.groupBy("element").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared = stash(salted_join(elements, holders, "element", "inner"))
-    ranked = running_by_key(shared, "owner", [F.desc("holders"), "element"], {"reach": count_so_far()})
-    reach = F.col("reach")
-    return lookup_join(ranked, sets, "owner", "inner").where(_enough(reach, reach, F.col("size"), threshold))
-
-
-def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        figures = (F.col(figure).alias(f"{figure}_{name}") for figure in ("size", "bitmap", "reach"))
-        return rows.select("element", "postings", F.col("owner").alias(name), *figures)
-
-    crowded = prefixes.groupBy("element").agg(F.count("*").alias("postings")).where(F.col("postings") > TILE_ROWS)
-    prefixes = lookup_join(prefixes, stash(crowded), "element")
-    # The smaller set of a pair must share more of itself, so a shorter prefix does for it.
-    smaller = side(prefixes.where(_enough(F.col("reach"), F.col("size"), F.col("size"), threshold)), "a")
-    larger = side(prefixes, "b")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    # Each bit in which the bitmaps differ proves an element that only one of the sets holds.
-    unshared = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
-    most = F.least("reach_a", "reach_b", F.shiftright(size_a + size_b - unshared, 1))
-    a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-    return (
-        tiled_join(smaller, larger, "element", "postings")
-        .where(a_is_smaller & _enough(most, size_a, size_b, threshold))
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
-    )
-
-
 def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
     held = elements.select("owner", "element")
     of_a = lookup_join(candidates, held.toDF("a", "element"), "a", "inner")
     of_both = lookup_join(of_a, held.toDF("b", "element"), ["b", "element"], "inner")
-    overlap, size_a, size_b = F.col("overlap"), F.col("size_a"), F.col("size_b")
+    overlap = F.col("overlap")
     return (
         of_both.groupBy(*candidates.columns)
         .agg(F.count("*").alias("overlap"))
-        .where(_enough(overlap, size_a, size_b, threshold))
-        .select("a", "b", (overlap / (size_a + size_b - overlap)).alias("similarity"))
+        .where(_enough(overlap, threshold))
+        .select("a", "b", (overlap / (F.col("size_a") + F.col("size_b") - overlap)).alias("similarity"))
     )
 
 
