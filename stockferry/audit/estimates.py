@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.functions.text import as_column
-from stockferry.operators.joins import matching_rows, missing_rows
-from stockferry.operators.quantiles import exact_percentiles
 from stockferry.runtime import shuffle_partitions
 
 # 2 ** 16 registers take 64 KB and give a standard error of about 0.4 percent.
@@ -19,11 +18,9 @@ HLL_BITS = 16
 # The frequent items sketch miscounts by at most 3.5 / this many of all rows.
 TRACKED_VALUES = 10_000
 
-# The quantile sketch misses a rank by at most 1 / this many of the group's rows.
-QUANTILE_ACCURACY = 1_000
-
-# That sketch works in doubles, which hold 15 decimal digits exactly.
-_DOUBLE_DIGITS = 15
+# A KLL sketch of this size is exact up to so many values. Beyond, it misses a rank by under 0.1 percent of the rows
+# in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def _in_few_tasks(rows: DataFrame) -> DataFrame:
@@ -72,19 +69,13 @@ def frequent_values(rows: DataFrame, names: Mapping[str, str], share: float = 0.
 def sketched_percentiles(rows: DataFrame, key: str, value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per key, null included, the `size` and estimated percentiles of a decimal column; each is one of its own values.
 
-    Keys with a value too long for the sketch to give back unchanged get exact percentiles instead.
+    The sketch holds the values as whole numbers of their smallest unit, so all of up to 18 digits come back.
     """
-
-    def sketched(values: DataFrame) -> DataFrame:
-        cuts = F.percentile_approx(value, [percent / 100 for percent in percents.values()], QUANTILE_ACCURACY)
-        summaries = _in_few_tasks(values).groupBy(key).agg(F.count("*").alias("size"), cuts.alias("cuts"))
-        return summaries.select(key, "size", *(F.col("cuts")[at].alias(name) for at, name in enumerate(percents)))
-
-    known = rows.where(F.col(value).isNotNull()).select(key, value)
-    limit = 10 ** (_DOUBLE_DIGITS - rows.schema[value].dataType.scale)
-    too_long = known.where((F.col(value) >= limit) | (F.col(value) <= -limit))
-    if too_long.isEmpty():
-        return sketched(known)
-    group = F.struct(key)
-    exact = exact_percentiles(matching_rows(known, group, too_long, group), key, value, percents)
-    return sketched(missing_rows(known, group, too_long, group)).unionByName(exact)
+    data_type = rows.schema[value].dataType
+    units = (F.col(value) * 10**data_type.scale).cast("bigint")
+    groups = _in_few_tasks(rows.where(F.col(value).isNotNull())).groupBy(key)
+    sketch = F.kll_sketch_agg_bigint(units, QUANTILE_SKETCH_SIZE)
+    cuts = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents.values()]))
+    values = ((F.col("cuts")[at] * Decimal(10) ** -data_type.scale).cast(data_type) for at in range(len(percents)))
+    summaries = groups.agg(F.count("*").alias("size"), cuts.alias("cuts"))
+    return summaries.select(key, "size", *(cut.alias(name) for cut, name in zip(values, percents)))

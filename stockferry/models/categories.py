@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -16,6 +18,8 @@ from stockferry.operators.joins import lookup_join, missing_groups
 from stockferry.operators.shaping import union_all
 from stockferry.plans.stock_sheet import consolidate
 
+log = logging.getLogger(__name__)
+
 # Terms are hashed, so the model's size is this times the number of categories, whatever the vocabulary.
 TERM_SLOTS = 1 << 14
 SMOOTHING = 0.05
@@ -27,7 +31,8 @@ def propose_categories(
     """A `predicted` category and its `confidence` for every catalogue row and every sheet code the catalogue lacks.
 
     Rows with a valid legacy category teach the model, except those `held_out` to measure it. They are held out by item
-    number, so that a repeated row cannot be both learnt and tested.
+    number, so that a repeated row cannot be both learnt and tested. If that would leave nothing to learn from, no
+    row is held out and a warning is logged.
     """
     valid = categories.select(F.col("id").alias("category"), F.col("id").alias("label"))
     catalog = lookup_join(products, valid, "category").select(
@@ -42,6 +47,7 @@ def propose_categories(
         catalog = catalog.withColumn("held_out", F.lit(False))
         if catalog.where(teaches).isEmpty():
             raise MigrationError("no product has a valid category to learn from")
+        log.warning("too few products have a valid category to hold any out; the model cannot be measured")
     unknown = missing_groups(consolidate(lines), "code", products, "item_no").select(
         F.lit("sheet").alias("origin"), F.col("code").alias("item_no"), "name", F.lit(False).alias("held_out")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockferry.functions.numbers import or_zero
 from stockferry.reports.items import with_category
 from stockferry.runtime import stash
+from stockferry.schemas import STOCK
 
 # A category's own seasonal pattern and the shared one count equally at this many shipments in a calendar month.
 SEASON_PRIOR_SHIPMENTS = 100
@@ -25,11 +26,14 @@ def forecast_demand(
     """
     month = (F.year("shipped_date") - first_month.year) * 12 + F.month("shipped_date") - first_month.month
     wanted = shipments.where((F.col("quantity") > 0) & month.between(0, training_months + horizon - 1))
+    per_item = wanted.groupBy("item_no", month.alias("month")).agg(
+        F.sum("quantity").alias("actual"), F.count("*").alias("shipments")
+    )
     monthly = stash(
-        with_category(wanted, "item_no", products)
+        with_category(per_item, "item_no", products)
         .where(F.col("category").isNotNull())
-        .groupBy("category", month.alias("month"))
-        .agg(F.sum("quantity").alias("actual"), F.count("*").alias("shipments"))
+        .groupBy("category", "month")
+        .agg(F.sum("actual").cast(STOCK).alias("actual"), F.sum("shipments").alias("shipments"))
     )
     history = monthly.where(F.col("month") < training_months)
 

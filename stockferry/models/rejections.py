@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,8 @@ from stockferry.operators.joins import lookup_join, salted_join
 from stockferry.reports.items import category_per_item, has_status
 from stockferry.runtime import stash
 
+log = logging.getLogger(__name__)
+
 # A category's rejection rate is blended with the overall one as if that came from this many shipments.
 RATE_PRIOR_SHIPMENTS = 20
 REGULARISATION = 1e-3
@@ -26,7 +29,8 @@ def rejection_risk(shipments: DataFrame, products: DataFrame, test_from: date) -
 
     Settled shipments that are undated or dated before `test_from` are the `split` 'train', and every statistic comes
     from them alone. Later ones are 'test' and pending ones 'score'. The features are the rejection rate of the item's
-    category, the quantity, the item's usual price and how far the shipment's price lies from that.
+    category, the quantity, the item's usual price and how far the shipment's price lies from that. Unless both
+    outcomes occur in training, nothing can be fitted: all get the smoothed base rate, and a warning is logged.
     """
     was_rejected = F.when(has_status("rejected"), True).when(has_status("accepted"), False)
     split = F.when(has_status("pending"), "score").when(F.col("shipped_date") >= test_from, "test").otherwise("train")
@@ -46,6 +50,7 @@ def rejection_risk(shipments: DataFrame, products: DataFrame, test_from: date) -
     )
     base_rate = (rejected + 1) / (size + 2)
     if rejected in (0, size):
+        log.warning("%d of %d training shipments were rejected; all get the base rate %.3f", rejected, size, base_rate)
         return rows.select("id", "split", "was_rejected", F.lit(base_rate).alias("probability"))
 
     features = {

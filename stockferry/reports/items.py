@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import total
 from stockferry.functions.text import strip
-from stockferry.operators.joins import salted_join
+from stockferry.operators.joins import lookup_join
 
 
 def has_status(status: str) -> Column:
@@ -30,6 +30,6 @@ def category_per_item(products: DataFrame) -> DataFrame:
     return by_item(products, "item_no").agg(F.min("category").alias("category"))
 
 
-def with_category(rows: DataFrame, item_column: str, products: DataFrame) -> DataFrame:
-    """Set `item_no` to the stripped `item_column` and add that item's `category`."""
-    return salted_join(rows.withColumn("item_no", strip(item_column)), category_per_item(products), "item_no")
+def with_category(totals: DataFrame, item_column: str, products: DataFrame) -> DataFrame:
+    """Set `item_no` to the stripped `item_column` and add that item's `category`. Aggregate facts by item first."""
+    return lookup_join(totals.withColumn("item_no", strip(item_column)), category_per_item(products), "item_no")

@@ -17,14 +17,15 @@ from stockferry.sources.sheets import typed_lines
 def monthly_totals(shipments: DataFrame, products: DataFrame) -> DataFrame:
     """Per legacy category and month: shipments by status, and accepted revenue against the year before."""
     status = status_group("shipping_status")
-    months = (
-        with_category(shipments.where(F.col("shipped_date").isNotNull()), "item_no", products)
-        .groupBy("category", F.trunc("shipped_date", "month").alias("month_start"))
-        .agg(
-            *(F.count_if(status == name).alias(name) for name in (*STATUS_IDS, "other")),
-            total(F.when(has_status("accepted"), line_total("selling_price", "quantity"))).alias("revenue"),
-        )
+    figures = {name: F.count_if(status == name) for name in (*STATUS_IDS, "other")}
+    figures["revenue"] = total(F.when(has_status("accepted"), line_total("selling_price", "quantity")))
+    per_item = (
+        shipments.where(F.col("shipped_date").isNotNull())
+        .groupBy("item_no", F.trunc("shipped_date", "month").alias("month_start"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
+    months = with_category(per_item, "item_no", products).groupBy("category", "month_start")
+    months = months.agg(*(F.sum(name).alias(name) for name in figures))
     same_month = Window.partitionBy("category", F.month("month_start")).orderBy(F.year("month_start"))
     return months.withColumn("revenue_year_before", F.max("revenue").over(same_month.rangeBetween(-1, -1)))
 

@@ -63,3 +63,63 @@ def test_a_sheet_saved_late_on_the_day_still_prices_the_shipment(spark, tmp_path
 def test_an_empty_warehouse_still_has_a_total(spark, tmp_path, inventory):
     value = queries.value_inventory(spark, write_snapshot(tmp_path, new_inventory=inventory))
     assert list(bag(value)) == [("total", None, None, 0, 0, 0, 0.0)]
+
+
+def test_only_accepted_and_pending_shipments_count_against_the_stock(spark, tmp_path):
+    receipts = [(1, "A ", None, 1, 1, 10), (2, "A", None, 1, 1, -1), (3, "A"), (4, None, None, 1, 1, 9)]
+    statuses = [("A", "accepted", 4), (" A", "pending", 7), ("A", "Accepted", 50), ("a", "rejected", 1)]
+    shipments = [(n, item, status, None, None, size) for n, (item, status, size) in enumerate(statuses)]
+    data_dir = write_snapshot(tmp_path, old_product_entry=receipts, old_shipping=shipments)
+    assert sorted(bag(queries.stock_balance(spark, data_dir))) == [("A", 9, 4, 7, 5, -2), ("a", 0, 0, 0, 0, 0)]
+
+
+def test_every_receipt_carries_its_products_totals(spark, tmp_path):
+    receipts = [(3, "A", 2, "S3"), (1, "A", None, None), (2, "A", -5, ""), (4, "A ", None, None), (5, None, 1, "S5")]
+    rows = [(n, item, None, None, None, size, shelf) for n, item, size, shelf in receipts]
+    assert sorted(bag(queries.attach_product_totals(spark, write_snapshot(tmp_path, old_product_entry=rows)))) == [
+        (1, "A", None, None, 3, -3, ""),
+        (2, "A", -5, "", 3, -3, ""),
+        (3, "A", 2, "S3", 3, -3, ""),
+        (4, "A ", None, None, 1, 0, None),
+    ]
+
+
+def test_the_latest_readable_count_is_held_against_the_books(spark, tmp_path):
+    counts = [(2, "A", "2"), (2, " A", "2"), (1, "A", "99"), (3, "A", "12 pcs"), (1, "B", "1"), (1, "C", "1")]
+    lines = [
+        {"row_no": n, "file_name": f"{day}.csv", "file_time": datetime(2022, 1, day), "code": code, "qty": qty}
+        for n, (day, code, qty) in enumerate(counts)
+    ]
+    inventory = [(1, "A", 3), (2, "A ", 3), (3, "B", None), (4, "D", 1)]
+    data_dir = write_snapshot(tmp_path, stock_sheet=lines, new_inventory=inventory)
+    assert sorted(bag(queries.reconcile_stock_count(spark, data_dir))) == [
+        ("A", "2.csv", 4, 6, -2, "short"),
+        ("B", "1.csv", 1, 0, 1, "surplus"),
+        ("C", "1.csv", 1, None, None, "not_booked"),
+        ("D", None, None, 1, None, "not_counted"),
+    ]
+
+
+def test_five_producers_are_ranked_and_ties_go_to_the_smaller_id(spark, tmp_path):
+    bought = [("A", n, 1) for n in range(1, 8)] + [(" A", 7, 3), ("B", 7, -1), ("A", 404, 99), ("C", 1, 99), ("A", 2, None)]
+    data_dir = write_snapshot(
+        tmp_path,
+        old_product=[(item, None, None, None, None, category) for item, category in [("A", 4), ("A ", 3), ("B", 3)]],
+        old_producer=[(n, "Loom") for n in range(1, 8)],
+        old_product_entry=[(n, item, producer, 10, None, size) for n, (item, producer, size) in enumerate(bought)],
+    )
+    ranking = sorted(bag(queries.top_producers_by_category(spark, data_dir)))
+    assert ranking == [(3, 1, 7, "Loom", 3, 2, 30), *((3, n + 1, n, "Loom", 1, 1, 10) for n in range(1, 5))]
+
+
+def test_a_month_is_compared_with_exactly_a_year_before(spark, tmp_path):
+    shipped = [("A", "accepted", 2020), ("A ", "accepted", 2020), ("A", None, 2021), ("A", "pending", 2023)]
+    shipments = [(n, item, status, date(year, 2, 9), 2, 3) for n, (item, status, year) in enumerate(shipped)]
+    shipments += [(8, "B", "rejected", date(2021, 2, 1), 2, 3), (9, "A", "accepted", None, 2, 3)]
+    data_dir = write_snapshot(tmp_path, old_product=[("A", None, None, None, None, 3)], old_shipping=shipments)
+    assert set(bag(queries.monthly_shipments_by_category(spark, data_dir))) == {
+        (3, date(2020, 2, 1), 2, 0, 0, 0, 12, None),
+        (3, date(2021, 2, 1), 0, 0, 0, 1, 0, 12),
+        (3, date(2023, 2, 1), 0, 1, 0, 0, 0, None),
+        (None, date(2021, 2, 1), 0, 0, 1, 0, 0, None),
+    }

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stockferry.cli.inputs import snapshot_jobs
 from stockferry.errors import MigrationError
+from stockferry.plans.receipts import plan_receipt_inventory
 from stockferry.runtime import Workspace, concurrently, pin, shared_folder, stash
+from stockferry.sources.snapshot import Snapshot
 from tests.support import bag, plan_of
 
 
@@ -45,8 +48,8 @@ def test_a_workspace_deletes_its_own_stashes_and_no_others(spark):
         return Path(table.inputFiles()[0].removeprefix("file:")).exists()
 
     with Workspace(spark) as work:
-        early, late = work.stash(spark.range(3)), work.stash(spark.range(4))
-        result = stash(early.union(late))
+        early, (late,) = work.stash(spark.range(3)), concurrently(spark, [lambda: stash(spark.range(4))])
+        result = work.keep(early.union(late))
         work.release(early)
         assert (on_disk(early), on_disk(late)) == (False, True)
         with pytest.raises(KeyError):
@@ -77,3 +80,24 @@ def test_costing_without_hot_items_is_one_shuffle_of_filtered_narrow_scans(spark
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PushedFilters: [IsNotNull" in plan
     assert "location_code" not in plan
+
+
+def steps_above(rows, column):
+    """The steps of the optimised plan that the rows of its leftmost table, which has `column`, pass through."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above, _, rest = plan.partition("Relation [")
+    assert column in rest.splitlines()[0]
+    return re.findall(r"\b(Aggregate|Join) ", above)[::-1]
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [("top_producers_by_category", "cost_price"), ("monthly_shipments_by_category", "shipped_date")]
+)
+def test_facts_are_aggregated_before_they_meet_their_category(spark, small_dir, name, column):
+    assert steps_above(snapshot_jobs()[name](spark, small_dir), column)[:2] == ["Aggregate", "Join"]
+
+
+def test_details_are_aggregated_before_they_meet_the_inventory(spark, small_dir):
+    snapshot = Snapshot(spark, small_dir)
+    change = plan_receipt_inventory(snapshot["prior_batch_detail"], snapshot["new_inventory"], None)
+    assert steps_above(change.pending, "batch_entry_id") == ["Aggregate", "Join"]
