@@ -11,6 +11,7 @@ from datetime import date, datetime
 from stockferry.cli import commands
 from stockferry.cli.inputs import snapshot_jobs
 from stockferry.errors import MigrationError
+from stockferry.runtime import Workspace
 from stockferry.schemas import TARGET
 from stockferry.session import get_session
 
@@ -32,6 +33,8 @@ _OPTIONS = {
     "run_time": {"type": datetime.fromisoformat, "help": "stamped on the rows written; now by default"},
     "movements": {"action": "store_true", "help": "also migrate receipts and shipments"},
     "unique_keys": {"action": "store_true", "help": "fail a load whose natural key repeats"},
+    "skip_refused": {"action": "store_true", "help": "quarantine a sheet with a wrong header or an unclosed quote"},
+    "in_database": {"action": "store_true", "help": "have the database run the query, in its own dialect"},
 }
 
 
@@ -41,14 +44,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, output = options.pop("command"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stockferry").setLevel(logging.INFO)
+    spark = get_session()
     try:
-        result = command(get_session(), **options)
+        with Workspace(spark):
+            result = command(spark, **options)
+            if output:
+                result.write.parquet(output)
+            elif result is not None:
+                result.show(truncate=60)
     except MigrationError as error:
         raise SystemExit(f"stockferry: {error}") from error
-    if output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,14 +7,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockferry import schemas
-from stockferry.cli.inputs import open_either, open_file_target, open_sheets, open_source, open_target, snapshot_jobs
+from stockferry.cli.inputs import (
+    open_database,
+    open_either,
+    open_file_target,
+    open_sheets,
+    open_source,
+    open_target,
+    snapshot_jobs,
+)
 from stockferry.errors import MigrationError
-from stockferry.maintenance import history, inventory, products, repair, rollback
+from stockferry.maintenance import details, history, inventory, products, repair, rollback, shipments
 from stockferry.migration import runs
 from stockferry.migration.dry_run import predict_rejects
 from stockferry.migration.loader import Loader, load_report
 from stockferry.plans.scripts import plan_script
 from stockferry.sources.csv_files import export_tables
+from stockferry.sources.jdbc import JdbcDatabase
 from stockferry.sources.scripts import read_script
 from stockferry.sources.snapshot import Snapshot
 
@@ -28,10 +37,19 @@ def migrate(
     sheet: str | None = None,
     movements: bool = False,
     unique_keys: bool = False,
+    skip_refused: bool = False,
 ) -> DataFrame:
     """Export the legacy database, load it into the target and fold in a stock sheet."""
-    inputs = open_source(spark, source), open_target(spark, target), open_sheets(spark, sheet)
-    return load_report(runs.migrate(*inputs, run_time, work_dir, movements=movements, unique_keys=unique_keys))
+    inputs = open_source(spark, source), open_target(spark, target), sheet, run_time, work_dir
+    return load_report(runs.migrate(*inputs, movements=movements, unique_keys=unique_keys, skip_refused=skip_refused))
+
+
+def import_sheets(
+    spark: SparkSession, sheet: str, target: str, work_dir: str, run_time: datetime, skip_refused: bool = False
+) -> DataFrame:
+    """Add the products and the inventory that stock sheets count."""
+    loads, _ = runs.import_sheets(sheet, open_target(spark, target), run_time, work_dir, skip_refused)
+    return load_report(loads)
 
 
 def master_data(spark: SparkSession, source: str, target: str, work_dir: str, run_time: datetime) -> DataFrame:
@@ -50,23 +68,33 @@ def apply_script(
     spark: SparkSession, script: str, table: str, target: str, work_dir: str, run_time: datetime
 ) -> DataFrame:
     """Append the rows of an INSERT script to a target table."""
-    loader = Loader(open_target(spark, target), run_time, f"{work_dir}/quarantine")
+    loader = Loader(open_target(spark, target), run_time, f"{work_dir}/quarantine", count_present=True)
     return load_report([loader.apply(plan_script(read_script(spark, script), table, schemas.TARGET[table]))])
 
 
 def export(spark: SparkSession, to: str, source: str | None = None, target: str | None = None) -> None:
-    """Write every table of a database as CSV."""
-    export_tables(open_either(spark, source, target), to)
+    """Write every table of a database as CSV, and print the folder that holds each table's new files."""
+    for table, folder in export_tables(open_either(spark, source, target), to).items():
+        print(table, folder, sep="\t")
 
 
-def sql(spark: SparkSession, query: str, source: str | None = None, target: str | None = None) -> DataFrame:
+def sql(
+    spark: SparkSession, query: str, source: str | None = None, target: str | None = None, in_database: bool = False
+) -> DataFrame:
     """Run a query over the tables of a database."""
-    return open_either(spark, source, target).query(query)
+    tables = open_either(spark, source, target)
+    if not in_database:
+        return tables.query(query)
+    database = open_database(spark, source or target)
+    if not isinstance(database, JdbcDatabase):
+        raise MigrationError("only a relational database can run a query itself")
+    return database.remote_query(query)
 
 
 def take_snapshot(spark: SparkSession, source: str, target: str, to: str, sheet: str | None = None) -> None:
     """Copy both databases and the stock sheets to a folder that `job` can work on."""
-    Snapshot.take(open_source(spark, source), open_target(spark, target), open_sheets(spark, sheet), to)
+    lines = open_sheets(spark, sheet, f"{to}/quarantine")
+    Snapshot.take(open_source(spark, source), open_target(spark, target), lines, to)
 
 
 def job(spark: SparkSession, name: str, snapshot: str) -> DataFrame:
@@ -85,7 +113,8 @@ def merge_products(spark: SparkSession, source: str, target: str, work_dir: str,
 
 def apply_count(spark: SparkSession, sheet: str, target: str, run_time: datetime) -> DataFrame:
     """Set inventory to what a stock sheet counts."""
-    return inventory.apply_stock_count(open_sheets(spark, sheet), open_file_target(spark, target), run_time)
+    stored = open_file_target(spark, target)
+    return inventory.apply_stock_count(open_sheets(spark, sheet, f"{stored.path}/quarantine"), stored, run_time)
 
 
 def book_receipts(spark: SparkSession, source: str, target: str, run_time: datetime) -> DataFrame:
@@ -113,3 +142,14 @@ def roll_back(spark: SparkSession, target: str, day: date) -> DataFrame:
 def repair_text(spark: SparkSession, target: str) -> DataFrame:
     """Mend doubled apostrophes and missing values stored as words."""
     return repair.repair_text(open_file_target(spark, target))
+
+
+def remove_doubled_details(spark: SparkSession, target: str) -> DataFrame:
+    """Delete receipt and shipment details that were stored more than once."""
+    return details.remove_copies(open_file_target(spark, target))
+
+
+def sync_shipments(spark: SparkSession, source: str, target: str, work_dir: str, run_time: datetime) -> DataFrame:
+    """Add, update and delete stored shipments so that they match the legacy ones."""
+    legacy, stored = open_source(spark, source).shipments, open_file_target(spark, target)
+    return shipments.synchronise(legacy, stored, run_time, f"{work_dir}/quarantine")

@@ -16,7 +16,7 @@ from stockferry.schemas import TARGET
 from stockferry.sources.databases import Database, ParquetDatabase
 from stockferry.sources.jdbc import JdbcDatabase
 from stockferry.sources.legacy import LegacySource
-from stockferry.sources.sheets import read_sheets, sheet_header
+from stockferry.sources.sheets import read_sheets, readable_lines
 from stockferry.sources.targets import FileTarget, JdbcTarget, Target
 
 _JOB_PACKAGES = ("migration", "sources", "audit", "maintenance", "reports", "matching", "models", "plans")
@@ -62,6 +62,6 @@ def open_either(spark: SparkSession, source: str | None, target: str | None) ->
     return open_database(spark, source) if source else open_target(spark, target)
 
 
-def open_sheets(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """The lines of the sheets at `path`, whatever the order of their columns; None without a path."""
-    return read_sheets(spark, path, sheet_header(spark, path), with_files=True) if path else None
+def open_sheets(spark: SparkSession, path: str | None, quarantine_dir: str) -> DataFrame | None:
+    """The readable lines of the sheets at `path`, after setting the others aside; None without a path."""
+    return readable_lines(read_sheets(spark, path), quarantine_dir) if path else None

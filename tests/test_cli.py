@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockferry import cli, schemas
+from stockferry.audit.queries import check_target_references
 from stockferry.operators.shaping import conform
 from stockferry.sources.csv_files import restore_table
 from stockferry.sources.databases import ParquetDatabase
@@ -95,12 +96,13 @@ def test_master_data_goes_to_the_variant_target(spark, tmp_path):
     assert matches == {("11__A1", None, "Bag"), ("12__A1", 2, "Bag")}
 
 
-def test_a_file_target_is_queried_and_exported_with_its_changes(spark, tmp_path):
+def test_a_file_target_is_queried_and_exported_with_its_changes(spark, tmp_path, capsys):
     units = schemas.TARGET[schemas.UNITS]
     target = FileTarget.over(parquet_database(spark, tmp_path / "new", {schemas.UNITS: (units, [(1, "none", "none")])}))
     target.append(schemas.UNITS, frame(spark, units, [(2, "kg", "kg")]))
     cli.main(["sql", f"--target={target.path}", f"--output={tmp_path}/ids", "--query=SELECT id FROM product_unit"])
     cli.main(["export", f"--target={target.path}", f"--to={tmp_path}/backup"])
+    assert f"product_unit\t{tmp_path}/backup/target/product_unit/000001-replace\n" in capsys.readouterr().out
     assert sorted(bag(spark.read.parquet(f"{tmp_path}/ids"))) == [(1,), (2,)]
     assert bag(restore_table(spark, f"{tmp_path}/backup/target/product_unit", units)) == bag(target.read(schemas.UNITS))
 
@@ -123,6 +125,26 @@ def test_jobs_run_on_a_snapshot_that_was_taken(spark, tmp_path, databases, capsy
     assert "felt-bags" in capsys.readouterr().out
 
 
+def test_a_snapshot_keeps_all_target_tables_and_shows_a_dangling_detail(spark, tmp_path, databases):
+    cli.main(["migrate", "--movements", *databases[:2], f"--work-dir={tmp_path}/work"])
+    target = FileTarget.over(ParquetDatabase(spark, "new", f"{tmp_path}/new"))
+    target.append(schemas.SHIPMENT_DETAILS, frame(spark, schemas.TARGET[schemas.SHIPMENT_DETAILS], [(9, 404, 1)]))
+    cli.main(["take-snapshot", *databases, f"--to={tmp_path}/snapshot"])
+    copy = Snapshot(spark, f"{tmp_path}/snapshot").working_target()
+    for table in schemas.TARGET:
+        assert bag(copy.read(table), *schemas.AUDIT) == bag(target.read(table), *schemas.AUDIT) != Counter()
+    checked = check_target_references(spark, f"{tmp_path}/snapshot").collect()
+    assert len(checked) == 8
+    assert [row.child_column for row in checked if not row.is_intact] == ["new_shipping_detail.shipping_id"]
+
+
+def test_the_database_can_run_a_query_itself(spark, tmp_path):
+    relational_database(spark, tmp_path / "old.json", {"producer": LEGACY["producer"]}, identity=False)
+    query = "--query=SELECT UCASE(producer_name) AS name FROM producer ORDER BY id FETCH FIRST ROW ONLY -- Derby"
+    cli.main(["sql", "--in-database", query, f"--source={tmp_path}/old.json", f"--output={tmp_path}/result"])
+    assert list(bag(spark.read.parquet(f"{tmp_path}/result"))) == [("KILN",)]
+
+
 def test_maintenance_commands_change_the_target_itself(spark, tmp_path, databases, capsys):
     source, target, sheet = databases
     stored = FileTarget(spark, f"{tmp_path}/new")
@@ -138,6 +160,11 @@ def test_maintenance_commands_change_the_target_itself(spark, tmp_path, database
         cli.main([*command, target])
     assert list(bag(stored.read(schemas.INVENTORY).drop(*schemas.AUDIT))) == [(1, "A1", 6, 10, None, "")]
 
+    cli.main(["sync-shipments", source, target, f"--work-dir={tmp_path}/work"])
+    stored.append(schemas.SHIPMENT_DETAILS, stored.read(schemas.SHIPMENT_DETAILS).withColumn("id", F.col("id") + 1))
+    cli.main(["remove-doubled-details", target])
+    assert list(bag(stored.read(schemas.SHIPMENT_DETAILS), "id", "shipping_quantity")) == [(1, 2)]
+
 
 @pytest.mark.parametrize("arguments", [["sql", "--query=SELECT 1"], ["job", "--name=nothing", "--snapshot=nowhere"]])
 def test_a_command_that_makes_no_sense_exits_with_a_reason(spark, arguments):
