@@ -67,8 +67,11 @@ class PrefixJoin:
         sets = shared.repartition("node").groupBy("node", "size").agg(ordered)
         sets = sets.withColumn("spare", (F.size("ordered") - least_overlap).cast("int")).where(F.col("spare") >= 0)
 
+        # Cost is reckoned for partners of the same size. A set that is just too far from a large group of those then
+        # stops short of the group's lists, instead of meeting every member there without ever matching often enough.
         def cost(matches: Column) -> Column:
-            lists = F.slice("ordered", 1, F.col("spare") + matches)
+            reach = (F.size("ordered") - self._overlap(size, size)).cast("int") + matches
+            lists = F.slice("ordered", 1, F.greatest(reach, F.lit(0)))
             postings = F.aggregate(lists, F.lit(0.0), lambda total, entry: total + entry["count"] - 1)
             # At most one candidate arises from every `matches` postings.
             total = postings * (1 + size / _SHINGLES_PER_POSTING / matches)

@@ -78,9 +78,9 @@ def test_the_join_of_sets_over_few_elements_in_small_tiles(spark, percent):
 
 
 def test_a_prefix_grows_only_while_its_lists_stay_short(spark):
-    common = set(range(85))
+    common = set(range(92))
     sets = {node: common | set(range(node * 100, node * 100 + 40)) for node in range(10, 400)}
-    sets |= {node: common | set(range(100, 118)) | {-node} for node in (1, 2)}
+    sets |= {node: common | set(range(100, 111)) | {-node} for node in (1, 2)}
     sets |= {node: set(range(200, 303)) | {-node} for node in (3, 4)}
     with Workspace(spark) as work:
         matches = dict(PrefixJoin(as_sets(spark, sets), 85, work).ranked.select("node", "matches").collect())
