@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stockferry.llm.words import cut_strings, joined_bytes, offsets_of
+from stockferry.llm.words import cut_strings, joined_bytes
 
 CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
+
+_SPECIAL_TOKEN = re.compile(r"<[A-Za-z0-9|/_]+>")
+# Latin, Greek or Cyrillic letters, which the tokenizer would not split before merging.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+")
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others as the code points from 256 on.
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
+_OTHER, _SPACE, _LINE_FEED, _VISIBLE, _PUNCTUATION, _LETTER, _TWO_BYTE_LEAD = range(7)
 
 
 def read_tokenizer(path: str) -> str:
@@ -29,7 +38,8 @@ def read_tokenizer(path: str) -> str:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
+        or any(token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
+        or not all(_SPECIAL_TOKEN.fullmatch(token["content"]) for token in parts["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
@@ -44,16 +54,13 @@ class Encoder:
     def __init__(self, definition: str, specials_as_text: bool = False, cache_bytes: int = CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = specials_as_text
-        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {number: len(str(token).encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
-        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._cache_bytes = cache_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the non-null `texts` back to back, and the offsets between the texts."""
         data, offsets = joined_bytes(texts)
-        cuts = _word_cuts(np.frombuffer(data, np.uint8), offsets)
+        cuts = _word_cuts(data, offsets)
         words = cut_strings(data, cuts).dictionary_encode()
         encoded = self._lookup(words.dictionary).take(words.indices)
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
@@ -61,37 +68,50 @@ class Encoder:
     def _lookup(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > self._cache_bytes:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        recurring, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[recurring.drop_null()] = pc.indices_nonzero(recurring.is_valid())
         unseen = np.flatnonzero(places < 0)
-        if len(unseen):
-            places[unseen] = len(self._words) + np.arange(len(unseen))
-            self._words = pa.concat_arrays([self._words, words.take(unseen)])
-            self._ids = pa.concat_arrays([self._ids, self._tokenize(words.take(unseen))])
+        places[unseen] = len(self._words) + np.arange(len(unseen))
+        self._words = pa.concat_arrays([self._words, words.take(unseen)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(words.take(unseen))])
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings, parts = words.to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            group = [strings[start : start + _WORDS_PER_CALL]]
-            (encoding,) = self._tokenizer.encode_batch_fast(group, is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(parts)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy()))
-        return pa.LargeListArray.from_arrays(bounds, ids)
+        merge, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            if _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return pa.LargeListArray.from_arrays(bounds, np.array(ids, np.uint32))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the places before a space that no token can reach across.
+def _byte_class(byte: int) -> int:
+    if chr(byte) in string.ascii_letters:
+        return _LETTER
+    if chr(byte) in string.punctuation and chr(byte) not in "|/_>":
+        return _PUNCTUATION
+    if 0x20 < byte < 0x7F:
+        return _VISIBLE
+    # These begin U+00C0 to U+07FF, none of which is white space.
+    if 0xC3 <= byte <= 0xDF:
+        return _TWO_BYTE_LEAD
+    return {" ": _SPACE, "\n": _LINE_FEED}.get(chr(byte), _OTHER)
+
+
+def _word_cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and places that no token, special or not, can reach across.
 
-    That is so after any character other than white space. Those recognised here are printable ASCII, and U+00C0 to
-    U+07FF by their lead byte.
+    These are where white space begins, after a lone line feed, and between a letter and punctuation.
     """
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:] = (data > 0x20) & (data < 0x7F)
-    cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cut[:-1] &= data == 0x20
+    classes = np.frombuffer(bytes(2) + data.translate(bytes(map(_byte_class, range(256)))) + bytes(1), np.uint8)
+    two_back, behind, ahead = classes[:-2], classes[1:-1], classes[2:]
+    cut = ((behind >= _VISIBLE) | (two_back == _TWO_BYTE_LEAD)) & ((ahead == _SPACE) | (ahead == _LINE_FEED))
+    cut |= (two_back >= _VISIBLE) & (behind == _LINE_FEED) & (ahead >= _VISIBLE)
+    cut |= (behind == _LETTER) & (ahead == _PUNCTUATION)
     cut[offsets] = True
     return np.flatnonzero(cut)

@@ -14,7 +14,7 @@ from stockferry.llm.bpe import Encoder, read_tokenizer
 from stockferry.llm.packing import assemble_sequences, cut_pieces, pack_pieces, place_by_squares
 from tests.llm.corpus import documents, odd_rows
 
-FRAGMENTS = [*" \n\t\xa0\x85 　\x1f\x00'.1aéя漢🎁", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\x85 　\x1f\x00'.1aéя漢🎁", "  ", "|", ",", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
