@@ -130,7 +130,8 @@ class _TemplateIndex:
             own, points = slice(*words.bounds[row : row + 2]), code_point_offsets(texts[row].as_py().encode())
             text, starts, ends = hashes[0][own].tolist(), points[words.starts[own]], points[words.ends[own]]
             matches = [match for entry in sorted(by_template.items()) for match in self._confirm(text, *entry)]
-            found[row] = [(m.license, m.coverage, starts[m.first], ends[m.last]) for m in _best_apart(matches, len(text))]
+            for match in _best_apart(matches, len(text)):
+                found[row].append((match.license, match.coverage, starts[match.first], ends[match.last]))
         return found
 
     def _confirm(self, text: list[int], number: int, hits: list[tuple[int, int]]) -> Iterator[_Match]:

@@ -103,7 +103,8 @@ def _kind_name(kind: Column) -> Column:
 
 def _graph(texts: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, work: Workspace) -> DataFrame:
     """The edges (`pattern`, `instance`) of the patterns that could reach the support, each with its `neighbours`."""
-    edges = work.stash(mentions.select("instance", F.inline("contexts")).groupBy("pattern", "phrase", "instance").count())
+    sightings = mentions.select("instance", F.inline("contexts"))
+    edges = work.stash(sightings.groupBy("pattern", "phrase", "instance").count())
     patterns = edges.groupBy("pattern", "phrase").agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
     patterns = work.stash(patterns.where(F.col("instances") >= bootstrap.min_support))
     neighbours = (F.col("occurrences") - F.col("mentions") + F.col("instances")).alias("neighbours")

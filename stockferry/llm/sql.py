@@ -4,7 +4,7 @@ PAGE_INDEX = r"""
 WITH payloads AS (
     SELECT page_id, coalesce(url, 'about:blank') AS url, coalesce(html, '') AS html FROM pages
 ), planned AS (
-    SELECT *, CASE WHEN strlen(html) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    SELECT *, if(strlen(html) >= 1000, nullif(max(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, strlen(html) AS payload_bytes, sha1(html) AS payload_digest,
@@ -19,8 +19,12 @@ WITH docs AS MATERIALIZED (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT n, i, count(*) OVER (PARTITION BY n, words[i:i + 2]) AS found
-    FROM (SELECT n, words, unnest(range(1, len(words) - 1)) AS i FROM docs)
+    SELECT n, i, count(*) OVER (PARTITION BY n, one, two, three) AS found
+    FROM (
+        SELECT n, generate_subscripts(words, 1) AS i,
+               unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three
+        FROM docs
+    )
 ), repeats AS (
     SELECT n, count(DISTINCT place) AS words
     FROM (SELECT n, unnest(range(i, i + 3)) AS place FROM windows WHERE found > 1) GROUP BY n
@@ -53,20 +57,22 @@ WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)]
-    ) AS shingles FROM docs
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+        FROM (SELECT doc_id, generate_subscripts(words, 1) AS i, unnest(words) AS word FROM docs)
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+        QUALIFY i = 1 OR count(*) OVER ahead = 4
+    )
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM docs UNION SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id) GROUP BY ALL
 """
 
 EXACT_CONTAMINATION = r"""
@@ -75,7 +81,9 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), items AS (
     SELECT id AS item_id, words, least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0
 ), sought AS (

@@ -60,8 +60,9 @@ def test_copies_revisit_the_largest_id_and_are_stored_once(spark, archive):
 
 def test_exported_files_hold_the_reconstructed_records(spark, archive, tmp_path):
     write_warc(archive.records(), f"{tmp_path}/files", records_per_file=7)
-    assert bag(read_warc(spark, f"{tmp_path}/files"), "header", "payload") == bag(archive.records(), "header", "payload")
-    assert bag(read_warc(spark, f"{tmp_path}/files"), "digest_ok") == {(True,): 7, (None,): 21}
+    read = read_warc(spark, f"{tmp_path}/files")
+    assert bag(read, "header", "payload") == bag(archive.records(), "header", "payload")
+    assert bag(read, "digest_ok") == {(True,): 7, (None,): 21}
 
 
 def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):

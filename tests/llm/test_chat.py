@@ -9,7 +9,15 @@ from tokenizers import Tokenizer
 
 from stockferry.llm import queries
 from stockferry.llm.chat import format_conversations, read_back, text_parts
-from stockferry.llm.chat_template import CONTROL_STRINGS, Expansion, Flattener, escape, parse_turns, typed_part, unescape
+from stockferry.llm.chat_template import (
+    CONTROL_STRINGS,
+    Expansion,
+    Flattener,
+    escape,
+    parse_turns,
+    typed_part,
+    unescape,
+)
 from stockferry.schemas import INTEGER, TEXT, columns
 from tests.llm.corpus import with_clashes
 from tests.support import bag, frame

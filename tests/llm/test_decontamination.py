@@ -32,7 +32,8 @@ def test_the_report_matches_its_sql(spark, small_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_report_matches_its_sql_on_odd_rows(spark, tmp_path):
     texts = [*ODD_TEXTS, QUESTION.upper().replace(" ", ", _"), "a " * 5000, WINDOW[:-1], f"{WINDOW} {WINDOW} x"]
-    items = [(9, QUESTION), (9, QUESTION), (10, WINDOW), (2, "One!"), (3, None), (4, "?"), (None, "écru"), (5, "a " * 14)]
+    items = [(9, QUESTION), (9, QUESTION), (10, WINDOW), (2, "One!"), (5, "a " * 14)]
+    items += [(3, None), (4, "?"), (None, "écru")]
     tables = {"documents": documents(spark, enumerate(texts)), "benchmark": with_clashes(frame(spark, ITEM, items))}
     for name, rows in tables.items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
@@ -44,7 +45,7 @@ def test_the_report_matches_its_sql_on_odd_rows(spark, tmp_path):
 def test_search_in_small_segments_and_blocks_finds_what_brute_force_does(spark, tmp_path, slop):
     dice = random.Random(slop)
     texts, items = (
-        [dice.choices("abcdef", [9, 5, 3, 2, 1, 1], k=dice.randint(0, longest)) for _ in range(40)] for longest in (50, 8)
+        [dice.choices("abcdef", [9, 5, 3, 2, 1, 1], k=dice.randint(0, most)) for _ in range(40)] for most in (50, 8)
     )
     expected, found = defaultdict(set), defaultdict(set)
     for item_id, item in enumerate(items):

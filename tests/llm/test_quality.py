@@ -22,13 +22,15 @@ def test_the_report_matches_its_sql(spark, small_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_report_matches_its_sql_on_odd_rows(spark, tmp_path):
     at_limits = [prose(0, 49), prose(0, 50), *(f"{'# ' * size}{prose(0, 30)}" for size in (30, 31))]
-    docs = documents(spark, [*shop(6), *enumerate(at_limits, 50), *odd_rows(), *((n, f"x\n{n}y") for n in range(70, 76))])
+    hostless = [(n, f"x\n{n}y") for n in range(70, 76)]
+    docs = documents(spark, [*shop(6), *enumerate(at_limits, 50), *odd_rows(), *hostless])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(queries.judge_quality(spark, str(tmp_path))) == sql_rows(QUALITY_VERDICTS, documents=docs)
 
 
 def test_boilerplate_goes_and_depleted_documents_with_it(spark):
-    untouched = [(20, f"{MENU}\n{prose(20, 30)}", None, "blog"), *((n, prose("copy", 60)) for n in (*range(30, 40), 30))]
+    copies = [(n, prose("copy", 60)) for n in (*range(30, 40), 30)]
+    untouched = [(20, f"{MENU}\n{prose(20, 30)}", None, "blog"), *copies]
     depleted = (21, f"{MENU}\n{prose(21, 39)}", None, "shop")
     cleaned = [(n, f"{prose(n, 60)}\n", None, "shop", 540) for n in range(5)]
     kept = clean_documents(documents(spark, [*shop(5), *untouched, depleted, *odd_rows()]))

@@ -31,7 +31,8 @@ def test_the_automaton_counts_what_greedy_matching_builds(vocabulary, word):
 
 def test_the_report_agrees_with_a_word_piece_tokenizer(spark, small_dir):
     pieces = ["[UNK]", *read_vocabulary(queries.tokenizer_file(queries.PIECE_VOCABULARY))]
-    tokenizer = Tokenizer(models.WordPiece({piece: n for n, piece in enumerate(pieces)}, max_input_chars_per_word=10**6))
+    numbered = {piece: n for n, piece in enumerate(pieces)}
+    tokenizer = Tokenizer(models.WordPiece(numbered, max_input_chars_per_word=10**6))
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     docs = queries.read_table(spark, small_dir, "documents").collect()
     encoded = ((doc.doc_id, tokenizer.encode(doc.text)) for doc in docs)
