@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockferry.operators.numbering import number_where
-from stockferry.operators.shaping import union_all
+from stockferry.operators.shaping import literal_rows, union_all
 from stockferry.plans.change_set import ChangeSet, new_id_column
 from stockferry.plans.documents import DocumentChanges
-from stockferry.runtime import concurrently, stash
+from stockferry.runtime import Workspace, concurrently, pin, stash
 from stockferry.sources.scripts import target_insert, write_script
 from stockferry.sources.tables import save_table
 from stockferry.sources.targets import Target
@@ -65,8 +65,9 @@ class Loader:
 
         The pending rows are copied first: they come from comparing with the very table that is about to grow.
         """
-        pending, counts = self._settle(change, {change.table: _verdicts(change)}, [change])
-        return self._store(change.with_pending(pending), *counts[change.table])
+        with Workspace(self.target.spark):
+            pending, counts = self._settle(change, {change.table: _verdicts(change)}, [change])
+            return self._store(change.with_pending(pending), *counts[change.table])
 
     def apply_documents(self, plan: Callable[[], DocumentChanges]) -> list[Load]:
         """Append headers and then their details. `plan` compares with the target as it is when called."""
@@ -77,14 +78,15 @@ class Loader:
 
         headers, details = changes.headers, changes.details
         verdicts = {headers.table: _verdicts(headers, changes.lacks_header), details.table: _verdicts(details)}
-        pending, counts = self._settle(details, verdicts, [headers, details])
         header_id = F.coalesce(new_id_column(headers.table), changes.link)
-        changes = replace(changes, pending=pending.withColumn(changes.link, header_id))
-        return [self._store(change, *counts[change.table]) for change in (changes.headers, changes.details)]
+        with Workspace(self.target.spark):
+            pending, counts = self._settle(details, verdicts, [headers, details])
+            changes = replace(changes, pending=pending.withColumn(changes.link, header_id))
+            return [self._store(change, *counts[change.table]) for change in (changes.headers, changes.details)]
 
     def set_aside(self, step: str, rejects: DataFrame) -> DataFrame:
         """Quarantine `rejects` in place of the step's earlier ones, so that a rerun does not list a row twice."""
-        return save_table(rejects, f"{self.quarantine_dir}/{step}") if self.quarantine_dir else rejects
+        return save_table(rejects, f"{self.quarantine_dir}/{step}") if self.quarantine_dir else pin(rejects)
 
     def _settle(
         self, change: ChangeSet, verdicts: _Verdicts, parts: Sequence[ChangeSet]
@@ -117,8 +119,9 @@ class Loader:
         return max(last_id, self.reserved_ids.get(table, last_id))
 
     def _store(self, change: ChangeSet, appended: int, rejected: int, present: int | None) -> Load:
-        schema = self.target.schemas[change.table]
+        spark, schema = self.target.spark, self.target.schemas[change.table]
         rows, rejects = change.new_rows(schema, self.run_time), change.rejects()
+        rows = rows if appended else literal_rows(spark, [], rows.schema)
 
         def append() -> DataFrame:
             # The script comes first: once the rows are stored, a rerun could not tell what they were.
@@ -129,7 +132,7 @@ class Loader:
             return self.target.append(change.table, rows) if appended else rows
 
         quarantine = partial(self.set_aside, change.step, rejects if rejected else rejects.limit(0))
-        stored, quarantined = concurrently(self.target.spark, [append, quarantine])
+        stored, quarantined = concurrently(spark, [append, quarantine])
         log.info("%s: appended %d rows to %s, rejected %d", change.step, appended, change.table, rejected)
         return Load(change.step, change.table, change.offered, stored, quarantined, appended, rejected, present)
 

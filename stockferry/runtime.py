@@ -49,13 +49,19 @@ def pin(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as a Parquet table: later steps read only the columns they use and know its true size.
 
-    The table lasts as long as the innermost open `Workspace`. Outside any, it stays in the shared folder.
+    The table lasts as long as the innermost open `Workspace`. Outside any, it lasts until the application ends.
     """
     return _stash_in(_workspace.get(), rows)
 
 
 def _stash_in(workspace: Workspace | None, rows: DataFrame) -> DataFrame:
-    return workspace.stash(rows) if workspace else _written(rows, scratch_folder(rows.sparkSession, "stash"))
+    if workspace:
+        return workspace.stash(rows)
+    path = scratch_folder(rows.sparkSession, "stash")
+    file_system, located = locate(rows.sparkSession, path)
+    table = _written(rows, path)
+    file_system.deleteOnExit(located)
+    return table
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

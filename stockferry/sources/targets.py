@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from stockferry.functions.text import strip
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.shaping import conform
+from stockferry.runtime import pin
 from stockferry.schemas import INVENTORY, TARGET, TEXT, columns
 from stockferry.sources.databases import Database, ParquetDatabase
 from stockferry.sources.jdbc import JdbcDatabase
@@ -37,7 +38,7 @@ class Target(Database):
 
     @abstractmethod
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Store `rows`, which have at least the table's columns, and return them."""
+        """Store `rows`, which have at least the table's columns, and return a copy that does not depend on them."""
 
     def last_id(self, table: str) -> int:
         """The largest id in a table, or 0 if it is empty."""
@@ -132,7 +133,7 @@ class JdbcTarget(Target):
         return conform(self.database.read(table, preselect=condition), self.schemas[table]).where(condition)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        names = self.schemas[table].names
+        names, rows = self.schemas[table].names, pin(rows)
         self.database.append(table, rows.select(*names), order="id" if "id" in names else None)
         return rows.drop("id")
 
