@@ -27,7 +27,8 @@ def shipment_gaps(shipments: DataFrame, headers: DataFrame, details: DataFrame,
     items = inventory.select(F.col("id").alias("shipping_product_id"), F.col("product_id").alias("item_no"))
     hot = hot_keys(details, "shipping_product_id")
     stored = lookup_join(salted_join(details, codes, "shipping_id"), items, "shipping_product_id", hot=hot)
-    return quantity_gaps(shipments, stored.select("id", "item_no", F.col("shipping_quantity").alias("quantity"), "code"))
+    quantity = F.col("shipping_quantity").alias("quantity")
+    return quantity_gaps(shipments, stored.select("id", "item_no", quantity, "code"))
 
 
 def quantity_gaps(source: DataFrame, details: DataFrame) -> DataFrame:
@@ -59,4 +60,5 @@ def quantity_gaps(source: DataFrame, details: DataFrame) -> DataFrame:
         "target_only": F.when(~is_paired, in_target),
         "target_quantity": in_target,
     }
-    return documents.groupBy("item_no").agg(*(total(term).cast(STOCK_TOTAL).alias(name) for name, term in terms.items()))
+    sums = (total(term).cast(STOCK_TOTAL).alias(name) for name, term in terms.items())
+    return documents.groupBy("item_no").agg(*sums)

@@ -27,8 +27,8 @@ def remove_copies(target: FileTarget) -> DataFrame:
         .withColumn("shipping_product_id", F.when(F.col("product_id").isNull(), F.col("shipping_product_id")))
         .withColumnsRenamed({"shipping_id": "header_id", "shipping_quantity": "quantity"})
     )
-    removals = [partial(_remove, target, RECEIPT_DETAILS, received), partial(_remove, target, SHIPMENT_DETAILS, shipped)]
-    return union_all(concurrently(target.spark, removals))
+    tables = {RECEIPT_DETAILS: received, SHIPMENT_DETAILS: shipped}
+    return union_all(concurrently(target.spark, [partial(_remove, target, *table) for table in tables.items()]))
 
 
 def _remove(target: FileTarget, name: str, details: DataFrame) -> DataFrame:

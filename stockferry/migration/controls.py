@@ -56,7 +56,8 @@ def sheet_controls(products: Load, inventory: Load) -> DataFrame:
 
 def line_outcomes(sheets: Sheets, inventory: Load) -> DataFrame:
     """Every line of imported sheets with its `outcome`, and the quantity and price stored for its code, if any."""
-    stock = inventory.rows.select("product_id", "quantity", "selling_price").toDF("code", "stock_quantity", "stock_price")
+    stock = inventory.rows.select("product_id", "quantity", "selling_price")
+    stock = stock.toDF("code", "stock_quantity", "stock_price")
     outcome = F.when(F.col("code").isNull(), "no_code").otherwise("imported")
     read = salted_join(sheets.lines, stock, "code").withColumn("outcome", outcome)
     lines = union_all([read, sheets.malformed.withColumnRenamed("reason", "outcome")])

@@ -59,7 +59,8 @@ def candidate_pairs(elements: DataFrame, threshold: Fraction, work: Workspace) -
     bands, hashes = banding(threshold)
     banded = elements.withColumn("band", F.explode(F.lit(list(range(bands)))))
     smallest = (F.min(F.xxhash64("element", F.col("band") * hashes + place)) for place in range(hashes))
-    buckets = work.stash(banded.groupBy("owner", "size", "band").agg(F.xxhash64(*smallest).alias("bucket")).drop("band"))
+    signatures = banded.groupBy("owner", "size", "band").agg(F.xxhash64(*smallest).alias("bucket"))
+    buckets = work.stash(signatures.drop("band"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     buckets = work.stash(lookup_join(buckets, shared, "bucket", "inner"))
     sides = (buckets.withColumnsRenamed({"owner": side, "size": f"size_{side}"}) for side in "ab")

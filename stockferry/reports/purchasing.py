@@ -19,7 +19,9 @@ LAST_CLASS = "C"
 def top_producers(receipts: DataFrame, products: DataFrame, producers: DataFrame, places: int = 5) -> DataFrame:
     """The producers with the largest spend in each legacy category; ties go to the smaller id."""
     priced = receipts.dropna(subset=["producer", "cost_price", "quantity"])
-    bought = priced.groupBy("product", "producer").agg(F.count("*").alias("receipts"), F.sum(bill_total()).alias("spend"))
+    bought = priced.groupBy("product", "producer").agg(
+        F.count("*").alias("receipts"), F.sum(bill_total()).alias("spend")
+    )
     spend = (
         with_category(bought, "product", products)
         .where(F.col("category").isNotNull())

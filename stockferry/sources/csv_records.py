@@ -59,7 +59,7 @@ def mark_records(scanned: DataFrame) -> DataFrame:
 
 
 def join_records(lines: DataFrame, *carried: str) -> DataFrame:
-    """One row per record of marked lines: its first `line_no`, its whole `raw_line`, and the file's `carried` columns."""
+    """Per record of marked lines: its first `line_no`, its whole `raw_line`, and the file's `carried` columns."""
     parts = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
     records = lines.groupBy("file_path", "record", *carried)
     return records.agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("raw_line")).drop("record")

@@ -6,6 +6,7 @@ from stockferry.audit import queries
 from stockferry.audit.profiling import column_overlaps, profile_columns
 from stockferry.schemas import INTEGER, TEXT, columns
 from stockferry.sources.databases import ParquetDatabase
+from stockferry.sources.sheets import CELLS
 from tests.support import bag, frame, write_snapshot
 
 
@@ -61,13 +62,14 @@ def test_a_header_may_name_any_producer_of_the_right_name(spark, tmp_path):
 
 
 def sheet(*lines):
-    return [dict(zip(("row_no", "code", "area", "particular", "qty", "rate"), (n, *line))) for n, line in enumerate(lines)]
+    return [dict(zip(CELLS, line), row_no=n) for n, line in enumerate(lines)]
 
 
 def test_products_are_compared_as_a_load_would_store_them(spark, tmp_path):
     source = [(" A", "Bag", None, " a.png"), ("B", "Hat ", "x"), ("C",), ("C",), ("D",), (None,)]
     stored = [("A", 1, "", "a.png", "Bag"), ("B", 1, "x", None, "Hat"), ("C",), ("d",)]
-    assert sorted(bag(queries.diff_products(spark, write_snapshot(tmp_path, old_product=source, new_product=stored)))) == [
+    data_dir = write_snapshot(tmp_path, old_product=source, new_product=stored)
+    assert sorted(bag(queries.diff_products(spark, data_dir))) == [
         ("A", 1, 1, "same", False, False, False),
         ("B", 1, 1, "changed", True, False, False),
         ("C", 2, 1, "ambiguous", None, None, None),
@@ -96,7 +98,10 @@ def test_codes_collide_only_between_different_producer_names(spark, tmp_path):
     legacy = [(1, "Red Loom"), (2, " red-loom"), (3, "Kiln"), (4, "Kiln "), (5, None)]
     stored = [(1, "producer", "Red Loom ", "red-loom"), (2, "client", "Other", "kiln")]
     collisions = queries.find_code_collisions(spark, write_snapshot(tmp_path, old_producer=legacy, new_party=stored))
-    assert sorted(bag(collisions)) == [("red-loom", "Red Loom", True, True, 2), ("red-loom", "red-loom", True, False, 2)]
+    assert sorted(bag(collisions)) == [
+        ("red-loom", "Red Loom", True, True, 2),
+        ("red-loom", "red-loom", True, False, 2),
+    ]
 
 
 def test_each_reference_of_the_details_is_checked(spark, tmp_path):
@@ -132,7 +137,7 @@ def test_item_keys_are_compared_exactly(spark, tmp_path):
 
 def test_only_bills_with_a_problem_are_listed(spark, tmp_path):
     receipts = [(n, "A", None, cost, None, 3) for n, cost in enumerate([2, None, 2, 2, 2], 1)]
-    headers = [(n, *header) for n, header in enumerate([("1__A", 6), ("2__A",), ("3__A",), *[("4__A", 3)] * 2, ("x", 1)])]
+    headers = [(1, "1__A", 6), (2, "2__A"), (3, "3__A"), (4, "4__A", 3), (5, "4__A", 3), (6, "x", 1)]
     data_dir = write_snapshot(tmp_path, old_product_entry=receipts, new_batch_entry=headers)
     assert sorted(bag(queries.reconcile_bill_totals(spark, data_dir))) == [
         ("3__A", "differs", 1, 6, None),
@@ -154,7 +159,7 @@ def test_the_gap_between_source_and_target_quantities_is_explained(spark, tmp_pa
     details = [(3, 1, "A", 12), (4, 2, "A", 10), (5, 1, "B", 7), (6, None, "A", 100), (7, None, None, 2)]
     data_dir = write_snapshot(
         tmp_path,
-        old_product_entry=[(n, item, None, None, None, size) for n, item, size in [(1, "A", 10), (2, "A", 5), (3, None, 1)]],
+        old_product_entry=[(1, "A", None, 1, 1, 10), (2, "A", None, 1, 1, 5), (3, None, None, 1, 1, 1)],
         new_batch_entry=[(1, "1__A"), (2, "1__A")],
         prior_batch_detail=[(n, header, item, None, size) for n, header, item, size in details],
     )

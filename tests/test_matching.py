@@ -160,7 +160,8 @@ def test_linkage_on_awkward_rows(spark, awkward_dir):
 
 
 def test_near_misses_differ_only_in_form_case_or_spacing(spark, tmp_path):
-    stored = [(2, "client", "CAF\xc9 LOOM"), (1, "client", "Caf\xe9loom "), (3, "client", "Kiln"), (4, "producer", "acme")]
+    stored = [(2, "client", "CAF\xc9 LOOM"), (1, "client", "Caf\xe9loom "), (3, "client", "Kiln")]
+    stored.append((4, "producer", "acme"))
     clients = [("Cafe\N{COMBINING ACUTE ACCENT} Loom",)] * 2 + [(" Kiln",), ("Acme",), (" ",), (None,)]
     found = find_near_miss_names(spark, write_snapshot(tmp_path, old_client=clients, new_party=stored))
     assert list(bag(found)) == [("client", clients[0][0], 2, 1, "Caf\xe9loom ")]

@@ -101,7 +101,8 @@ def test_the_latest_readable_count_is_held_against_the_books(spark, tmp_path):
 
 
 def test_five_producers_are_ranked_and_ties_go_to_the_smaller_id(spark, tmp_path):
-    bought = [("A", n, 1) for n in range(1, 8)] + [(" A", 7, 3), ("B", 7, -1), ("A", 404, 99), ("C", 1, 99), ("A", 2, None)]
+    bought = [("A", n, 1) for n in range(1, 8)] + [(" A", 7, 3), ("B", 7, -1)]
+    bought += [("A", 404, 99), ("C", 1, 99), ("A", 2, None)]
     data_dir = write_snapshot(
         tmp_path,
         old_product=[(item, None, None, None, None, category) for item, category in [("A", 4), ("A ", 3), ("B", 3)]],

@@ -72,8 +72,8 @@ def test_a_file_is_refused_by_name_and_takes_no_other_with_it(spark, tmp_path, c
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    files = {"a": [",Qty,Code,Area,Particular,Rate,", "0,2,A,x,y,3,"], "b": [f"row_no, {HEADER.upper()}", "0,B,x,y,4,5"]}
-    lines = read_sheets(spark, write(tmp_path, **files)).lines
+    reordered = [",Qty,Code,Area,Particular,Rate,", "0,2,A,x,y,3,"]
+    lines = read_sheets(spark, write(tmp_path, a=reordered, b=[f"row_no, {HEADER.upper()}", "0,B,x,y,4,5"])).lines
     assert sorted(bag(lines, "row_no", *CELLS)) == [(1, "A", "x", "y", "2", "3"), (2, "B", "x", "y", "4", "5")]
 
 

@@ -116,7 +116,11 @@ def test_a_sheet_line_that_arrives_late_can_still_be_first(spark, tmp_path):
 def test_hand_typed_sheets_are_streamed_with_every_line_accounted_for(spark, tmp_path, run_with_crashes):
     (tmp_path / "in").mkdir()
     # Deliberately broken lines, made up for the test.
-    sheets = {"z": ["A,,Bag,2,", "A,east,Bag,1,200,15"], "y": ['A,east,"Bag,1,15', "A,east,Bag,9,9"], "x": ["A,w,Hat,3,4"]}
+    sheets = {
+        "z": ["A,,Bag,2,", "A,east,Bag,1,200,15"],
+        "y": ['A,east,"Bag,1,15', "A,east,Bag,9,9"],
+        "x": ["A,w,Hat,3,4"],
+    }
     for saved, (name, lines) in enumerate(sheets.items(), 1):
         (tmp_path / "in" / f"{name}.csv").write_text("\n".join(["Code,Area,Particular,Qty,Rate", *lines]))
         os.utime(tmp_path / "in" / f"{name}.csv", (saved, saved))
