@@ -15,7 +15,7 @@ from stockferry.operators.numbering import number_where
 from stockferry.operators.shaping import literal_rows, union_all
 from stockferry.plans.change_set import ChangeSet, new_id_column
 from stockferry.plans.documents import DocumentChanges
-from stockferry.runtime import Workspace, concurrently, pin, stash
+from stockferry.runtime import Workspace, concurrently, pin
 from stockferry.sources.scripts import target_insert, write_script
 from stockferry.sources.tables import save_table
 from stockferry.sources.targets import Target
@@ -103,11 +103,11 @@ class Loader:
 
     def _number(self, change: ChangeSet, verdicts: _Verdicts) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
         if "id" not in self.target.schemas[change.table].names:
-            rows = stash(change.pending)
+            rows = pin(change.pending)
             return rows, {change.table: rows.agg(*map(F.count_if, verdicts[change.table])).first()}
         series = {new_id_column(table): is_sound for table, (is_sound, _) in verdicts.items()}
         faulty = {table: is_faulty for table, (_, is_faulty) in verdicts.items()}
-        ids = change.offered.select("id") if change.order == ["id"] else None
+        ids = change.offered.select("id") if change.is_large else None
         numbering = partial(number_where, change.pending, change.order, series, faulty, ids)
         lookups = (partial(self._last_id, table) for table in verdicts)
         (rows, counts), *last_ids = concurrently(self.target.spark, [numbering, *lookups])

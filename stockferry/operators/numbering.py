@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockferry.runtime import shuffle_partitions, stash
+from stockferry.runtime import pin, shuffle_partitions, stash
 
 SLICE = "_slice"
 MIN_SLICE_ROWS = 20_000
@@ -77,14 +77,14 @@ def number_where(
 ) -> Numbered:
     """Add a column per series that numbers the rows meeting its condition 1, 2, ... in `order`; others get null.
 
-    All series share one shuffle. The conditions in `also_count` are only counted. If the order is a single id,
-    pass the table's column that it comes from as `ids`; see `id_slices`.
+    All series share one shuffle. The conditions in `also_count` are only counted. For a large table that is
+    ordered by its id, pass the source's column as `ids`: the rows are then cut by `id_slices` and kept as Parquet.
     """
     sliced = range_slices(rows, order) if ids is None else id_slices(rows, *order, ids)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     for name, condition in series.items():
         sliced = sliced.sortWithinPartitions(condition.desc(), *order).withColumn(name, position)
-    sliced = stash(sliced)
+    sliced = pin(sliced) if ids is None else stash(sliced)
 
     conditions = {**series, **(also_count or {})}
     counted = sliced.groupBy(SLICE).agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))

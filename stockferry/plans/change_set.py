@@ -34,6 +34,7 @@ class ChangeSet:
         order: the order in which new rows take their ids.
         faults: the reasons for rejecting a pending row, each with its condition; the first that applies is given.
         present: finds the offered rows that the target holds, independently of `pending`; None if it holds none.
+        is_large: whether the rows are receipts or shipments, ordered by their id and costly to compute twice.
     """
 
     step: str
@@ -44,6 +45,7 @@ class ChangeSet:
     order: Sequence[str] = ()
     faults: Mapping[str, Column] = field(default_factory=dict)
     present: Callable[[], DataFrame] | None = None
+    is_large: bool = False
 
     @cached_property
     def reason(self) -> Column:

@@ -45,7 +45,9 @@ def plan_receipt_details(receipts: DataFrame, stored: DataFrame, headers: DataFr
     values = {"product_id": F.col("product"), "sale_price": F.lit(None)}
     faults = {"no_header": F.col("batch_entry_id").isNull()}
     present = partial(already_stored, receipts, bill_code(), headers, "bill_code", stored.select("batch_entry_id"))
-    return ChangeSet("receipt_details", RECEIPT_DETAILS, receipts, pending, values, ["id"], faults, present)
+    return ChangeSet(
+        "receipt_details", RECEIPT_DETAILS, receipts, pending, values, ["id"], faults, present, is_large=True
+    )
 
 
 def plan_receipts(receipts: DataFrame, headers: DataFrame, details: DataFrame, producers: DataFrame) -> DocumentChanges:
@@ -59,7 +61,9 @@ def _headers_for(pending: DataFrame, receipts: DataFrame, stored: DataFrame, pro
     values = {"bill_code": bill_code(), "bill_total": bill_total()}
     faults = {**null_key("product"), "no_producer": F.col("producer").isNotNull() & F.col("producer_id").isNull()}
     present = partial(already_stored, receipts, bill_code(), stored, "bill_code")
-    return ChangeSet("receipt_headers", RECEIPT_HEADERS, receipts, pending, values, ["id"], faults, present)
+    return ChangeSet(
+        "receipt_headers", RECEIPT_HEADERS, receipts, pending, values, ["id"], faults, present, is_large=True
+    )
 
 
 def plan_receipt_inventory(details: DataFrame, stocked: DataFrame, headers: DataFrame | None) -> ChangeSet:

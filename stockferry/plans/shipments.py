@@ -39,7 +39,9 @@ def plan_shipment_details(
     values = {"shipping_quantity": F.col("quantity"), "selling_price": or_zero("selling_price")}
     faults = {"no_header": F.col("shipping_id").isNull(), "no_inventory": F.col("shipping_product_id").isNull()}
     present = partial(already_stored, shipments, batch_code(), headers, "batch_code", stored.select("shipping_id"))
-    return ChangeSet("shipment_details", SHIPMENT_DETAILS, shipments, pending, values, ["id"], faults, present)
+    return ChangeSet(
+        "shipment_details", SHIPMENT_DETAILS, shipments, pending, values, ["id"], faults, present, is_large=True
+    )
 
 
 def plan_shipments(
@@ -61,4 +63,6 @@ def _headers_for(pending: DataFrame, shipments: DataFrame, stored: DataFrame) ->
     }
     faults = {**null_key("item_no"), "bad_status": F.col("shipping_status_id").isNull()}
     present = partial(already_stored, shipments, batch_code(), stored, "batch_code")
-    return ChangeSet("shipment_headers", SHIPMENT_HEADERS, shipments, pending, values, ["id"], faults, present)
+    return ChangeSet(
+        "shipment_headers", SHIPMENT_HEADERS, shipments, pending, values, ["id"], faults, present, is_large=True
+    )
