@@ -35,7 +35,7 @@ def code_suggestions(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def similar_articles(products: DataFrame, threshold: Fraction = Fraction(7, 10), min_shingles: int = 8) -> DataFrame:
-    """All pairs of items whose names and descriptions share at least `threshold` of their runs of three words."""
+    """The pairs of items whose names and descriptions share at least `threshold` of their runs of three words."""
     texts = products.where(F.col("item_no").isNotNull()).select(
         strip("item_no").alias("owner"), words(F.concat_ws(" ", "name", "description")).alias("words")
     )
