@@ -40,20 +40,23 @@ def keyed_rows(docs: DataFrame, *context: str) -> DataFrame:
 def rewrite_texts(rows: DataFrame, edits: str, rewrite: Callable[[str, list], str]) -> DataFrame:
     """Unpack `keyed_rows`, with `rewrite(text, edits)` as the text of those whose array of `edits` is not empty.
 
-    Only those texts reach Python. Their `n_chars`, if there is such a column, is brought up to date.
+    Their `n_chars`, if there is such a column, is brought up to date.
     """
+    schema, arrow_schema = result_schema(rows.select("row"), "rewritten string")
 
-    def rewrite_all(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), changes.to_pylist())
-        return pa.array([text and rewrite(text, change) for text, change in pairs], pa.string())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            pairs = zip(batch["text"].to_pylist(), batch[edits].to_pylist())
+            rewritten = [rewrite(text, changes) if changes else None for text, changes in pairs]
+            yield pa.record_batch([batch["row"], rewritten], schema=arrow_schema)
 
-    rewritten = F.arrow_udf(rewrite_all, "string")(F.when(F.size(edits) > 0, whole_text("row.text")), edits)
+    text = F.when(F.size(edits) > 0, whole_text("row.text")).otherwise("").alias("text")
     fields = rows.schema["row"].dataType
     edited = F.col("row").withField("text", F.col("rewritten"))
     if "n_chars" in fields.names:
         edited = edited.withField("n_chars", F.length("rewritten").cast(fields["n_chars"].dataType))
     chosen = F.when(F.col("rewritten").isNull(), F.col("row")).otherwise(edited)
-    return rows.select("row", rewritten.alias("rewritten")).select(chosen.alias("row")).select("row.*")
+    return rows.select("row", text, edits).mapInArrow(run, schema).select(chosen.alias("row")).select("row.*")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -65,6 +68,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             stop = max(start + 1, np.searchsorted(offsets, offsets[start] + limit, "right") - 1)
             yield batch.slice(start, stop - start)
             start = stop
+        # A worker outlives its task, and would otherwise hold on to the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def in_chunks(items: Iterable[Item], size: Callable[[Item], int], limit: int = SLICE_BYTES) -> Iterator[list[Item]]:
