@@ -8,6 +8,7 @@ hold, which saves most of the later passes. Edges are never grouped by node or c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,9 +37,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     with Workspace(edges.sparkSession) as work:
         moves = []
         edges = work.stash(_simplified(edges))
-        while not edges.isEmpty():
-            move = work.stash(_choose_leaders(edges, len(moves), chunk_edges))
+        while size := edges.count():
+            # Full chunks contract furthest, and the last pass is the one whose edges fit into a single chunk.
+            chunks = edges.coalesce(math.ceil(size / chunk_edges))
+            move = work.stash(_choose_leaders(chunks, len(moves), chunk_edges))
             moves.append(move)
+            if size <= chunk_edges:
+                break
             contracted = work.stash(_simplified(_follow(_follow(edges, "a", move), "b", move)))
             work.release(edges)
             edges = contracted
