@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockferry.llm.documents import keyed_rows
 from stockferry.llm.postings import PositionalIndex
-from stockferry.runtime import Workspace, stash
+from stockferry.runtime import Workspace
 
 _DOCUMENT = ["segment", "row"]
 
@@ -66,5 +66,7 @@ def check_documents(docs: DataFrame, items: DataFrame, rule: ContaminationRule =
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
     """The rows that are not contaminated, repeats and null texts included, with all their columns."""
-    tainted = stash(check_documents(docs, items, rule).where("contaminated").select("key").distinct())
+    with Workspace(docs.sparkSession) as work:
+        checked = contamination(PositionalIndex.build(docs, work.new_path()), items, rule)
+        tainted = work.keep(checked.where("contaminated").select("key").distinct())
     return keyed_rows(docs).join(tainted, "key", "left_anti").select("row.*")

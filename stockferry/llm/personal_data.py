@@ -129,6 +129,8 @@ def _propagate(
         scored = evidence.agg(F.count("*").alias("support"), confidence.alias("confidence"))
         enough = (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
         patterns = work.stash(scored.where(enough).select("pattern", "kind", "confidence"))
+        if patterns.isEmpty():
+            break
         vouched = salted_join(graph, patterns, "pattern", "inner").select(*seeds.columns)
         known, trusted = trusted.count(), best(seeds.union(vouched))
         if trusted.count() == known:

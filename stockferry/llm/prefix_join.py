@@ -57,6 +57,11 @@ class PrefixJoin:
         """The least number of common shingles that makes two sets of these sizes similar."""
         return ceil_ratio(size + other_size, self.percent, 100 + self.percent)
 
+    def _counts(self, posting: Column, other_size: Column, matches: Column) -> Column:
+        """Whether the posting can be among the first `matches` that its set shares with a similar one of that size."""
+        spare = posting["size"] - self._overlap(posting["size"], other_size)
+        return (posting["own"] <= spare) & (posting["position"] < spare + matches)
+
     def _rank(self, shared: DataFrame) -> DataFrame:
         """Per set that can still have a partner: its `shared` shingles, `prefix` and the `matches` it asks for.
 
@@ -106,18 +111,22 @@ class PrefixJoin:
         """Pair the postings `a` and `b` of each list that belong to different groups, `b` being the smaller set.
 
         Postings of a list's largest group are never joined with each other, so a list within one group costs nothing.
+        Nor is a posting joined that comes too late in its set to count even against the smallest set of its list.
         """
-        by_group = prefixes.groupBy("shingle", "posting.group").count()
+        by_group = prefixes.groupBy("shingle", "posting.group").agg(
+            F.count("*").alias("count"), F.min("posting.size").alias("least_size")
+        )
         lists = by_group.groupBy("shingle").agg(
-            F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("members")
+            F.max(F.struct("count", "group")).alias("largest"),
+            F.sum("count").alias("members"),
+            F.min("least_size").alias("least_size"),
         )
         lists = lists.withColumn("strays", F.col("members") - F.col("largest.count")).where(F.col("strays") > 0)
-        mixed = self.work.stash(lookup_join(prefixes, lists, "shingle", "inner"))
+        posting, mixed = F.col("posting"), lookup_join(prefixes, lists, "shingle", "inner")
+        mixed = self.work.stash(mixed.where(self._counts(posting, F.col("least_size"), posting["matches"])))
 
         # As the smaller of a pair, a set needs more overlap than its prefix allows for, so a part of that is enough.
-        posting = F.col("posting")
-        spare = posting["size"] - self._overlap(posting["size"], posting["size"])
-        smaller = mixed.where((posting["own"] <= spare) & (posting["position"] < spare + posting["matches"]))
+        smaller = mixed.where(self._counts(posting, posting["size"], posting["matches"]))
         stray = posting["group"] != F.col("largest.group")
         paired = self._tiled(mixed.where(stray), "strays", smaller, "members").union(
             self._tiled(mixed.where(~stray), "largest.count", smaller.where(stray), "strays")
@@ -146,11 +155,8 @@ class PrefixJoin:
     def _verified(self, paired: DataFrame) -> DataFrame:
         """Count the matches of paired postings and compare the sets that have enough; `a` and `b` become groups."""
         a, b = F.col("a"), F.col("b")
-        overlap = self._overlap(a["size"], b["size"])
         needed = F.least(a["matches"], b["matches"])
-        for side in (a, b):
-            spare = side["size"] - overlap
-            paired = paired.where((side["own"] <= spare) & (side["position"] < spare + needed))
+        paired = paired.where(self._counts(a, b["size"], needed) & self._counts(b, a["size"], needed))
         ends = [F.col(f"{side}.{field}").alias(f"{field}_{side}") for side in "ab" for field in ("node", "group")]
         counted = paired.groupBy(*ends, needed.alias("needed")).count()
         candidates = compared = self.work.stash(counted.where(F.col("count") >= F.col("needed")))
