@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockferry.errors import MigrationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
@@ -76,7 +77,11 @@ def locate(spark: SparkSession, path: str):
 
 
 class Workspace:
-    """Holds what is stashed within a `with` block, in a fresh folder of its own that is deleted when the block ends."""
+    """Holds what is stashed within a `with` block, in a fresh folder of its own that is deleted when the block ends.
+
+    Unless the session says otherwise, Spark also drops each action's shuffle files at once while the block lasts. They
+    would else stay on the executors until the next garbage collection, although the stash has taken their place.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -86,10 +91,15 @@ class Workspace:
 
     def __enter__(self) -> Workspace:
         _workspace.set(self)
+        self._sets_cleanup = self.spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if self._sets_cleanup:
+            self.spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         return self
 
     def __exit__(self, *error) -> None:
         _workspace.set(self._outer)
+        if self._sets_cleanup:
+            self.spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
         self._delete(self._folder)
 
     def new_path(self) -> str:
