@@ -81,7 +81,10 @@ def extract_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns, with a tag such as `[EMAIL]` for each span. Overlapping spans share the first one's tag."""
     found = extract_personal_data(docs, bootstrap).documents.where(F.size("spans") > 0).distinct()
-    return rewrite_texts(keyed_rows(docs).join(stash(found), "key", "left"), "spans", _redacted)
+    # Only a text with a telltale can have spans, so the others stay out of the join and its shuffle.
+    may_hold_some = whole_text().rlike(TELLTALE)
+    marked = keyed_rows(docs.where(may_hold_some)).join(stash(found), "key", "left")
+    return rewrite_texts(marked, "spans", _redacted).union(docs.where(~may_hold_some))
 
 
 def _redacted(text: str, spans: list[dict]) -> str:
