@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stockferry.functions.text import empty_to_null
+from stockferry.functions.text import as_column, empty_to_null
 from stockferry.operators.running import Accumulate, count_so_far, in_key_order, max_so_far, sum_so_far
 
 # A quote opens a cell only as its first character. Elsewhere, as in `5" bag`, it is ordinary text.
@@ -34,7 +34,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 def mark_records(scanned: DataFrame) -> DataFrame:
     """Add each line's `line_no` from 1, the number of its `record` from 0, and whether it `ends_in_quotes`.
 
-    The lines must come straight from `scan_lines`, before any shuffle.
+    A line that is a record by itself `stands_alone`. Lines must come straight from `scan_lines`, before any shuffle.
     """
     line, has_quote = F.col("raw_line"), F.col("raw_line").contains('"')
     effects = {
@@ -52,17 +52,24 @@ def mark_records(scanned: DataFrame) -> DataFrame:
         lines = accumulate(lines, order, {"settled": max_so_far(settles)})
         lines = lines.withColumn("ends_in_quotes", (F.col("flips") + F.coalesce("settled.flips", F.lit(0))) % 2 == 1)
         ends_record = (~F.col("ends_in_quotes")).cast("int")
-        lines = accumulate(lines, order, {"record": sum_so_far(ends_record)})
-        return lines.withColumn("record", F.col("record") - ends_record).drop("block", "flips", "settled", *effects)
+        left_open = F.when(F.col("ends_in_quotes"), F.col("line_no"))
+        lines = accumulate(lines, order, {"record": sum_so_far(ends_record), "last_open": max_so_far(left_open)})
+        stands_alone = F.coalesce(F.col("last_open") < F.col("line_no") - 1, F.lit(True))
+        lines = lines.withColumns({"record": F.col("record") - ends_record, "stands_alone": stands_alone})
+        return lines.drop("block", "flips", "settled", "last_open", *effects)
 
     return in_key_order(scanned.withColumns(effects), "file_path", follow_quotes)
 
 
 def join_records(lines: DataFrame, *carried: str) -> DataFrame:
-    """Per record of marked lines: its first `line_no`, its whole `raw_line`, and the file's `carried` columns."""
+    """Per record of marked lines: its first `line_no`, its whole `raw_line`, and the file's `carried` columns.
+
+    Only the records that span several lines are shuffled.
+    """
     parts = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
-    records = lines.groupBy("file_path", "record", *carried)
-    return records.agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("raw_line")).drop("record")
+    spanning = lines.where(~F.col("stands_alone")).groupBy("file_path", "record", *carried)
+    joined = spanning.agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("raw_line")).drop("record")
+    return lines.where("stands_alone").select(*joined.columns).union(joined)
 
 
 def split_cells(record: Column | str) -> Column:
@@ -74,4 +81,5 @@ def split_cells(record: Column | str) -> Column:
         return empty_to_null(F.when(cell.startswith('"'), inner).otherwise(cell))
 
     cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CELL}),"))
-    return F.when(text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(cells, unquote))
+    unquoted = F.when(~as_column(record).contains('"'), F.transform(F.split(text, ","), empty_to_null))
+    return unquoted.when(text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(cells, unquote))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockferry.errors import MigrationError
-from stockferry.sources.csv_records import scan_lines
+from stockferry.sources.csv_records import join_records, mark_records, scan_lines
 from stockferry.sources.sheets import CELLS, faulty_lines, read_sheets, typed_lines
 from tests.support import bag, settings
 
@@ -77,6 +77,14 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert sorted(bag(lines, "row_no", *CELLS)) == [(1, "A", "x", "y", "2", "3"), (2, "B", "x", "y", "4", "5")]
 
 
+def test_only_the_lines_of_a_longer_record_need_joining(spark, tmp_path):
+    path = write(tmp_path, a=["a,b", '"c', "", 'd",e', '"f",g', "", 'h,"i', '"', "j"])
+    lines = mark_records(scan_lines(spark.read, path))
+    assert sorted(bag(lines.where("stands_alone"), "line_no")) == [(1,), (5,), (6,), (9,)]
+    records = {1: "a,b", 2: '"c\n\nd",e', 5: '"f",g', 6: "", 7: 'h,"i\n"', 9: "j"}
+    assert bag(join_records(lines), "line_no", "raw_line") == Counter(records.items())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_file_with_line_breaks_in_its_cells_is_read_in_parallel(spark, tmp_path):
     dice, text = random.Random(1), io.StringIO()
