@@ -37,11 +37,21 @@ def keyed_rows(docs: DataFrame, *context: str) -> DataFrame:
     return docs.select(document_key(*context), F.struct("*").alias("row"))
 
 
-def rewrite_texts(rows: DataFrame, edits: str, rewrite: Callable[[str, list], str]) -> DataFrame:
-    """Unpack `keyed_rows`, with `rewrite(text, edits)` as the text of those whose array of `edits` is not empty.
+def replace_texts(rows: DataFrame, text: Column) -> DataFrame:
+    """Unpack `keyed_rows`, with `text` in place of their own wherever it is not null.
 
-    Their `n_chars`, if there is such a column, is brought up to date.
+    The `n_chars` of those rows, if there is such a column, is brought up to date.
     """
+    fields = rows.schema["row"].dataType
+    edited = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        edited = edited.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
+    chosen = F.when(F.col("text").isNull(), F.col("row")).otherwise(edited)
+    return rows.select("row", text.alias("text")).select(chosen.alias("row")).select("row.*")
+
+
+def rewrite_texts(rows: DataFrame, edits: str, rewrite: Callable[[str, list], str]) -> DataFrame:
+    """`replace_texts` by `rewrite(text, edits)`, in the rows whose array of `edits` is not empty."""
     schema, arrow_schema = result_schema(rows.select("row"), "rewritten string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,12 +61,7 @@ def rewrite_texts(rows: DataFrame, edits: str, rewrite: Callable[[str, list], st
             yield pa.record_batch([batch["row"], rewritten], schema=arrow_schema)
 
     text = F.when(F.size(edits) > 0, whole_text("row.text")).otherwise("").alias("text")
-    fields = rows.schema["row"].dataType
-    edited = F.col("row").withField("text", F.col("rewritten"))
-    if "n_chars" in fields.names:
-        edited = edited.withField("n_chars", F.length("rewritten").cast(fields["n_chars"].dataType))
-    chosen = F.when(F.col("rewritten").isNull(), F.col("row")).otherwise(edited)
-    return rows.select("row", text, edits).mapInArrow(run, schema).select(chosen.alias("row")).select("row.*")
+    return replace_texts(rows.select("row", text, edits).mapInArrow(run, schema), F.col("rewritten"))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockferry.llm.documents import document_key, keyed_rows, map_texts, rewrite_texts, whole_text
+from stockferry.llm.documents import document_key, keyed_rows, map_texts, replace_texts, whole_text
 from stockferry.llm.words import as_lists, split_words, string_hashes
 from stockferry.operators.joins import lookup_join, salted_join
 from stockferry.runtime import Workspace
@@ -76,12 +76,19 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
 def clean_documents(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge_documents` keeps, repeats included, with all their columns and without boilerplate lines."""
     kept = judge_documents(docs, host, rules).where("kept").select("key", "removed_lines").distinct()
-    return rewrite_texts(lookup_join(keyed_rows(docs, host), kept, "key", "inner"), "removed_lines", _without_lines)
+    cleaned = F.when(F.size("removed_lines") > 0, _without_lines(whole_text("row.text"), F.col("removed_lines")))
+    return replace_texts(lookup_join(keyed_rows(docs, host), kept, "key", "inner"), cleaned)
 
 
-def _without_lines(text: str, numbers: list[int]) -> str:
-    removed = set(numbers)
-    return "\n".join(line for number, line in enumerate(text.split("\n")) if number not in removed)
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers, in time linear in its length however many go."""
+
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    # As a lambda's argument the split is done once. As a column, a pushed-down filter would repeat it for each line.
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
 
 
 def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:

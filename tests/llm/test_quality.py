@@ -37,6 +37,21 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     assert bag(kept) == bag(documents(spark, cleaned + untouched))
 
 
+def test_a_long_document_loses_every_other_line(spark):
+    own = prose("long", 300_000).split()
+    lines = [" ".join(own[at : at + 5]) for at in range(0, len(own), 5)]
+    long = (50, "Page 1 of 9\n" + "\nPage 2 of 9\n".join(lines), None, "shop")
+    kept = clean_documents(documents(spark, [*shop(5), long])).where("doc_id = 50")
+    text = "\n".join(lines)
+    assert bag(kept, "text", "n_chars") == {(text, len(text)): 1}
+
+
+def test_lines_are_cut_out_with_one_split_and_no_python_pass(spark, capsys):
+    clean_documents(documents(spark, shop(5))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("split(") == 1 and "MapInArrow" not in plan
+
+
 @pytest.mark.parametrize("rules", [QualityRules(max_line_documents=5), QualityRules(max_line_share=0.5)])
 def test_a_line_must_exceed_both_limits(spark, rules):
     docs = documents(spark, [*shop(5), *((n, prose(n, 60), None, "shop") for n in range(5, 10))])
