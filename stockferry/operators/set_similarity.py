@@ -1,8 +1,9 @@
 """Jaccard self-join of sets stored one element per row, by MinHash bands (Broder 1997; Indyk and Motwani 1998).
 
 Two sets become candidates if all the smallest hashes of one band agree. That is all but certain at the threshold and
-falls off steeply below it, so sets that merely share common elements hardly ever meet. Every candidate is then counted
-exactly. Equal sets are searched for once and always found, no bucket is capped, and no set is ever collected.
+falls off steeply below it. Sets that merely share common elements still meet now and then, and such meetings grow with
+the square of the input, so a bitmap of each set (Sandes et al. 2020) turns them away on the spot. The other candidates
+are counted exactly. Equal sets are searched for once and always found, no bucket is capped, and no set is collected.
 """
 
 from __future__ import annotations
@@ -10,16 +11,19 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockferry.functions.aggregates import multiset_digest
 from stockferry.operators.joins import lookup_join, tiled_join
-from stockferry.runtime import Workspace
+from stockferry.runtime import Workspace, shuffle_partitions
 
 MISS_CHANCE = 0.01
 MAX_BANDS = 64
 MAX_BAND_HASHES = 12
+TASK_ELEMENTS = 150_000
+
+_BITMAP = ("bits_0", "bits_1", "bits_2")
 
 
 def similar_sets(elements: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -32,9 +36,7 @@ def similar_sets(elements: DataFrame, threshold: Fraction, min_size: int = 1) ->
         elements = work.stash(elements.select("owner", "element").distinct())
         owners = work.keep(_group_equal_sets(elements, min_size))
         leaders = owners.where(F.col("owner") == F.col("leader"))
-        # With an owner's rows side by side, its smallest hashes are found before anything is shuffled per band.
-        sized = lookup_join(elements, leaders.select("owner", "size"), "owner", "inner")
-        elements = work.stash(sized.hint("rebalance", "owner").sortWithinPartitions("owner"))
+        elements = work.stash(lookup_join(elements, leaders.select("owner", "size"), "owner", "inner"))
         alike = _verified(work.stash(candidate_pairs(elements, threshold, work)), elements, threshold)
         equal = leaders.where(F.col("copies") > 1).select(
             F.col("owner").alias("a"), F.col("owner").alias("b"), F.lit(1.0).alias("similarity")
@@ -55,18 +57,41 @@ def banding(threshold: Fraction) -> tuple[int, int]:
 
 
 def candidate_pairs(elements: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """The owners `a` < `b` that share a bucket and whose sizes allow a match. `elements` also has each set's `size`."""
+    """The owners `a` < `b` that share a bucket and whose sizes and bitmaps allow a match.
+
+    `elements` has no row twice, and also has each set's `size`.
+    """
+    tasks = max(shuffle_partitions(elements.sparkSession), math.ceil(elements.count() / TASK_ELEMENTS))
+    # A set that lies in one task needs no shuffle per band. Only the few that are too large for that stay spread out.
+    fits = F.col("size") <= TASK_ELEMENTS
+    whole, spread = elements.where(fits).drop("size").repartition(tasks, "owner"), elements.where(~fits)
+    buckets = _buckets(whole, threshold).union(_buckets(spread, threshold)).repartition(tasks, "bucket")
+    shared = buckets.withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).where(F.col("members") > 1)
+    shared = work.stash(lookup_join(shared, _bitmaps(elements), "owner", "inner"))
+    sides = (
+        shared.withColumnsRenamed({"owner": side, **{name: f"{name}_{side}" for name in ("size", *_BITMAP)}})
+        for side in "ab"
+    )
+    # Each bit in which two bitmaps differ stands for at least one element that only one of the sets has.
+    unshared = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _BITMAP)
+    most_shared = F.least("size_a", "size_b", F.shiftright(F.col("size_a") + F.col("size_b") - unshared, 1))
+    pairs = tiled_join(*sides, "bucket", "members").where(_enough(most_shared, threshold) & (F.col("a") < F.col("b")))
+    return pairs.select("a", "b", "size_a", "size_b").distinct()
+
+
+def _buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     bands, hashes = banding(threshold)
     banded = elements.withColumn("band", F.explode(F.lit(list(range(bands)))))
     smallest = (F.min(F.xxhash64("element", F.col("band") * hashes + place)) for place in range(hashes))
-    signatures = banded.groupBy("owner", "size", "band").agg(F.xxhash64(*smallest).alias("bucket"))
-    buckets = work.stash(signatures.drop("band"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    buckets = work.stash(lookup_join(buckets, shared, "bucket", "inner"))
-    sides = (buckets.withColumnsRenamed({"owner": side, "size": f"size_{side}"}) for side in "ab")
-    could_match = _enough(F.least("size_a", "size_b"), threshold)
-    pairs = tiled_join(*sides, "bucket", "members").where((F.col("a") < F.col("b")) & could_match)
-    return pairs.select("a", "b", "size_a", "size_b").distinct()
+    return banded.groupBy("owner", "band").agg(F.xxhash64(*smallest).alias("bucket")).drop("band")
+
+
+def _bitmaps(elements: DataFrame) -> DataFrame:
+    """Each owner's `size` and the words of its bitmap, in which every element flips one bit."""
+    placed = elements.withColumn("place", F.pmod(F.xxhash64("element"), F.lit(64 * len(_BITMAP))).cast("int"))
+    word, bit = F.shiftright("place", 6), F.expr("shiftleft(1L, place % 64)")
+    words = (F.bit_xor(F.when(word == index, bit).otherwise(0)).alias(name) for index, name in enumerate(_BITMAP))
+    return placed.groupBy("owner", "size").agg(*words)
 
 
 def _enough(overlap: Column, threshold: Fraction) -> Column:

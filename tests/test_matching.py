@@ -174,3 +174,18 @@ def test_a_master_client_takes_the_commonest_value_of_each_field(spark, tmp_path
         ("kiln", "Kiln", None, None, 1, False),
         ("redloom", "Red Loom", "Lane 1", None, 3, True),
     ]
+
+
+def test_sets_that_share_a_template_do_not_leave_their_bucket(spark):
+    sets = {str(owner): [*range(12), *range(100 * owner, 100 * owner + 8)] for owner in range(1, 401)}
+    rows = [(owner, element, 20) for owner, elements in sets.items() for element in elements]
+    with Workspace(spark) as work:
+        elements = frame(spark, columns(owner=TEXT, element=INTEGER, size=INTEGER), rows)
+        assert candidate_pairs(elements, Fraction(7, 10), work).count() < 40
+
+
+def test_a_set_too_large_for_one_task_still_meets_a_smaller_one(spark, monkeypatch):
+    monkeypatch.setattr("stockferry.operators.set_similarity.TASK_ELEMENTS", 39)
+    rows = [(owner, element) for owner, size in (("large", 40), ("small", 38)) for element in range(size)]
+    pairs = similar_sets(frame(spark, columns(owner=TEXT, element=INTEGER), rows), Fraction(7, 10))
+    assert bag(pairs) == Counter([("large", "small", 0.95)])
