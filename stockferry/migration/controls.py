@@ -8,23 +8,37 @@ from pyspark.sql import functions as F
 from stockferry.functions.aggregates import total
 from stockferry.functions.numbers import or_zero
 from stockferry.migration.loader import Load
-from stockferry.operators.joins import lookup_join, salted_join
+from stockferry.operators.joins import salted_join
 from stockferry.operators.shaping import union_all
-from stockferry.schemas import AUDIT, INVENTORY, RECEIPT_DETAILS, RECEIPT_HEADERS, SHIPMENT_DETAILS, SHIPMENT_HEADERS
+from stockferry.schemas import (
+    AUDIT,
+    INVENTORY,
+    RECEIPT_DETAILS,
+    RECEIPT_HEADERS,
+    SHIPMENT_DETAILS,
+    SHIPMENT_HEADERS,
+    STOCK,
+)
 from stockferry.sources.sheets import Sheets
 from stockferry.sources.targets import Target
 
 
 def receipt_controls(target: Target) -> DataFrame:
     """Per received product: its details, the distinct stored headers they point to, and its inventory."""
-    headers = target.read(RECEIPT_HEADERS).select(F.col("id").alias("batch_entry_id"), F.col("id").alias("header"))
+    headers = target.read(RECEIPT_HEADERS).select(F.col("id").alias("header")).hint("merge")
+    # Details without a header are spread by their id. The join's shuffle then also tells the distinct headers.
+    details = target.read(RECEIPT_DETAILS).withColumns(
+        {"link": F.coalesce("batch_entry_id", "id"), "is_linked": F.col("batch_entry_id").isNotNull()}
+    )
     received = (
-        lookup_join(target.read(RECEIPT_DETAILS), headers, "batch_entry_id")
+        details.join(headers, (F.col("link") == F.col("header")) & F.col("is_linked"), "left")
+        .groupBy("product_id", "link")
+        .agg(F.count("*").alias("details"), F.max("header").alias("header"), F.sum("quantity").alias("quantity"))
         .groupBy("product_id")
         .agg(
-            F.count("*").alias("details"),
-            F.count_distinct("header").alias("headers"),
-            total("quantity").alias("detail_quantity"),
+            total("details").alias("details"),
+            F.count("header").alias("headers"),
+            total("quantity").cast(STOCK).alias("detail_quantity"),
         )
     )
     stocked = (

@@ -11,7 +11,7 @@ from stockferry.migration.loader import Load, Loader
 from stockferry.operators.duplicates import require_unique
 from stockferry.plans import catalog, parties, receipts, shipments, stock_sheet
 from stockferry.plans.documents import DocumentChanges
-from stockferry.runtime import concurrently, pin
+from stockferry.runtime import Workspace, concurrently, pin
 from stockferry.schemas import (
     CATEGORIES,
     CLIENTS,
@@ -149,9 +149,12 @@ class Migration(SheetLoads):
 
         def plan() -> DocumentChanges:
             headers, details = self._stored(RECEIPT_HEADERS), self._stored(RECEIPT_DETAILS)
-            return receipts.plan_receipts(self.source.receipts, headers, details, self._producer_ids())
+            return receipts.plan_receipts(self.source.receipts, headers, details, producer_ids)
 
-        return self.loader.apply_documents(plan)
+        with Workspace(self.loader.target.spark) as work:
+            # Knowing the true size of the ids, Spark shuffles the receipts for them only if they are many.
+            producer_ids = work.stash(self._producer_ids().select("old_id", "new_id"))
+            return self.loader.apply_documents(plan)
 
     def receipts(self) -> list[Load]:
         """Receipt headers and details, then inventory for the products not stocked yet."""

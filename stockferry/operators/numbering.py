@@ -1,7 +1,7 @@
 """Numbering a whole table in order without sending it through one task.
 
 The table is cut into consecutive slices that are numbered side by side. Only the size of each slice is collected,
-one row per shuffle partition, to tell each slice where to start.
+one row per task, to tell each slice where to start.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockferry.runtime import pin, shuffle_partitions, stash
+from stockferry.runtime import DENSE_PARQUET, pin, shuffle_partitions, stash
 
 SLICE = "_slice"
 MIN_SLICE_ROWS = 20_000
+MAX_SLICE_ROWS = 1_000_000
 
 _MIN_QUANTILES = 256
 
@@ -48,16 +49,31 @@ def id_slices(rows: DataFrame, column: str, ids: DataFrame, min_rows: int = MIN_
 
     `rows` is then computed only once, which matters if it comes from joins. Slices get even shares of `ids`.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    steps = max(_MIN_QUANTILES, partitions)
+    return cut_at(rows, column, id_cuts(ids, min_rows))
+
+
+def id_cuts(ids: DataFrame, min_rows: int = MIN_SLICE_ROWS, min_steps: int = _MIN_QUANTILES) -> list[float]:
+    """The points that cut one column of integers into even shares.
+
+    There is at most one share per shuffle partition, unless it would then have more than `MAX_SLICE_ROWS`.
+    """
+    partitions = shuffle_partitions(ids.sparkSession)
+    steps = max(min_steps, partitions)
     shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps))})")
     quantiles = F.percentile_approx(F.col(ids.columns[0]).cast("double"), shares, 4 * steps)
     size, points = ids.agg(F.count("*"), quantiles).first()
-    slices = max(1, min(partitions, size // min_rows))
-    cuts = sorted({points[cut * steps // slices] for cut in range(1, slices)})
+    slices = max(1, min(partitions, size // min_rows), math.ceil(size / MAX_SLICE_ROWS))
+    if slices > steps:
+        return id_cuts(ids, min_rows, slices)
+    return sorted({points[cut * steps // slices] for cut in range(1, slices)})
+
+
+def cut_at(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    """One partition per `SLICE` between the `cuts`. Tables cut alike join on `SLICE` without another shuffle."""
     if cuts:
         rows = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=SLICE).transform(rows)
-    numbered = rows.withColumn(SLICE, F.col(SLICE).cast("int") if cuts else F.lit(0))
+    # A single slice is 0 too, but no literal, which Spark would drop from the keys of a join or window.
+    numbered = rows.withColumn(SLICE, (F.col(SLICE) if cuts else F.col(column) % 1).cast("int"))
     return numbered.repartitionById(len(cuts) + 1, SLICE)
 
 
@@ -79,12 +95,17 @@ def number_where(
 
     All series share one shuffle. The conditions in `also_count` are only counted. For a large table that is
     ordered by its id, pass the source's column as `ids`: the rows are then cut by `id_slices` and kept as Parquet.
+    Rows that have their `SLICE` from `cut_at` already are numbered where they lie.
     """
-    sliced = range_slices(rows, order) if ids is None else id_slices(rows, *order, ids)
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    for name, condition in series.items():
-        sliced = sliced.sortWithinPartitions(condition.desc(), *order).withColumn(name, position)
-    sliced = pin(sliced) if ids is None else stash(sliced)
+    if SLICE in rows.columns:
+        earlier = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        sliced = rows.withColumns({name: F.count_if(condition).over(earlier) for name, condition in series.items()})
+    else:
+        sliced = range_slices(rows, order) if ids is None else id_slices(rows, *order, ids)
+        position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+        for name, condition in series.items():
+            sliced = sliced.sortWithinPartitions(condition.desc(), *order).withColumn(name, position)
+    sliced = pin(sliced) if ids is None else stash(sliced, **DENSE_PARQUET)
 
     conditions = {**series, **(also_count or {})}
     counted = sliced.groupBy(SLICE).agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockferry.functions.codes import CODE_SEPARATOR, document_source_id
+from stockferry.operators.numbering import SLICE, cut_at, id_cuts
 from stockferry.plans.change_set import ChangeSet
 
 # Stands in for an id that has yet to be given out.
@@ -74,7 +76,26 @@ def already_stored(
     return rows.join(ids, code == F.col("_code"), "left_semi")
 
 
-def without_detail(rows: DataFrame, details: DataFrame, link: str) -> DataFrame:
-    """The rows whose header, named in the column `link`, has no detail. Rows without one are spread by their id."""
-    detailed = details.select(F.col(link).alias("_header")).distinct()
-    return rows.join(detailed, (F.coalesce(link, "id") == F.col("_header")) & F.col(link).isNotNull(), "left_anti")
+def without_detail(
+    rows: DataFrame, ids: DataFrame, code: Column, headers: DataFrame, header_code: str, links: DataFrame
+) -> DataFrame:
+    """The rows without a header, or whose header is not among the details' column of header `links`.
+
+    The header's id, as in `with_header_id`, is added under the name of that column. `ids` is the source's column of
+    ids. A code starts with its row's id, so rows and headers are cut into the same slices of ids and meet there. The
+    rows keep their `SLICE`, so this one shuffle also serves to number them: look everything else up beforehand.
+    """
+    (link,) = links.columns
+    stored = headers.select(F.col("id").alias(link), F.col(header_code).alias("_code"))
+    stored = stored.withColumn("id", document_source_id("_code"))
+    stored = stored.where(F.col("_code").contains(CODE_SEPARATOR) & F.col("id").isNotNull())
+    cuts, keys = id_cuts(ids.union(stored.select("id"))), [SLICE, "id", "_code"]
+    detailed = links.distinct().withColumn("_detailed", F.lit(True)).hint("merge")
+    first_is_detailed = F.min(link) == F.min(F.when(F.col("_detailed"), F.col(link)))
+    found = (
+        cut_at(stored.join(detailed, link, "left"), "id", cuts)
+        .groupBy(*keys)
+        .agg(F.min(link).alias(link), first_is_detailed.alias("_done"))
+    )
+    linked = cut_at(rows, "id", cuts).withColumn("_code", code).join(found.hint("merge"), keys, "left")
+    return linked.where(~F.col("_done").eqNullSafe(True)).select(*rows.columns, link, SLICE)

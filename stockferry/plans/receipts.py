@@ -14,7 +14,7 @@ from stockferry.operators.joins import distinct_keys, lookup_join, missing_group
 from stockferry.operators.lookups import remap
 from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, null_key
-from stockferry.plans.documents import DocumentChanges, already_stored, with_header_id, without_detail, without_header
+from stockferry.plans.documents import DocumentChanges, already_stored, without_detail, without_header
 from stockferry.schemas import INVENTORY, RECEIPT_DETAILS, RECEIPT_HEADERS
 
 
@@ -35,29 +35,36 @@ def unbilled_receipts(receipts: DataFrame, headers: DataFrame) -> DataFrame:
 
 def plan_receipt_headers(receipts: DataFrame, stored: DataFrame, producers: DataFrame) -> ChangeSet:
     """One header per receipt. A receipt may lack a producer, but one it names must be in the crosswalk `producers`."""
-    return _headers_for(unbilled_receipts(receipts, stored), receipts, stored, producers)
+    return _headers_for(_with_producer(unbilled_receipts(receipts, stored), receipts, producers), receipts, stored)
 
 
 def plan_receipt_details(receipts: DataFrame, stored: DataFrame, headers: DataFrame) -> ChangeSet:
     """One detail per receipt whose stored header has none yet."""
-    linked = with_header_id(receipts, bill_code(), headers, "bill_code", "batch_entry_id")
-    pending = without_detail(linked, stored, "batch_entry_id")
+    return _details_for(receipts, receipts, stored, headers)
+
+
+def plan_receipts(receipts: DataFrame, headers: DataFrame, details: DataFrame, producers: DataFrame) -> DocumentChanges:
+    """Both of the above, from one comparison with the stored `headers` and `details`."""
+    change = _details_for(_with_producer(receipts, receipts, producers), receipts, details, headers)
+    return DocumentChanges.combine(_headers_for(change.pending, receipts, headers), change, "batch_entry_id")
+
+
+def _with_producer(rows: DataFrame, receipts: DataFrame, producers: DataFrame) -> DataFrame:
+    return remap(rows, "producer", producers, "producer_id", hot=hot_keys(receipts, "producer"))
+
+
+def _details_for(rows: DataFrame, receipts: DataFrame, stored: DataFrame, headers: DataFrame) -> ChangeSet:
+    links = stored.select("batch_entry_id")
+    pending = without_detail(rows, receipts.select("id"), bill_code(), headers, "bill_code", links)
     values = {"product_id": F.col("product"), "sale_price": F.lit(None)}
     faults = {"no_header": F.col("batch_entry_id").isNull()}
-    present = partial(already_stored, receipts, bill_code(), headers, "bill_code", stored.select("batch_entry_id"))
+    present = partial(already_stored, receipts, bill_code(), headers, "bill_code", links)
     return ChangeSet(
         "receipt_details", RECEIPT_DETAILS, receipts, pending, values, ["id"], faults, present, is_large=True
     )
 
 
-def plan_receipts(receipts: DataFrame, headers: DataFrame, details: DataFrame, producers: DataFrame) -> DocumentChanges:
-    """Both of the above, from one comparison with the stored `headers` and `details`."""
-    change = plan_receipt_details(receipts, details, headers)
-    return DocumentChanges.combine(_headers_for(change.pending, receipts, headers, producers), change, "batch_entry_id")
-
-
-def _headers_for(pending: DataFrame, receipts: DataFrame, stored: DataFrame, producers: DataFrame) -> ChangeSet:
-    pending = remap(pending, "producer", producers, "producer_id", hot=hot_keys(receipts, "producer"))
+def _headers_for(pending: DataFrame, receipts: DataFrame, stored: DataFrame) -> ChangeSet:
     values = {"bill_code": bill_code(), "bill_total": bill_total()}
     faults = {**null_key("product"), "no_producer": F.col("producer").isNotNull() & F.col("producer_id").isNull()}
     present = partial(already_stored, receipts, bill_code(), stored, "bill_code")

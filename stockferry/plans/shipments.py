@@ -12,7 +12,7 @@ from stockferry.functions.numbers import or_zero
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.skew import hot_keys
 from stockferry.plans.change_set import ChangeSet, null_key
-from stockferry.plans.documents import DocumentChanges, already_stored, with_header_id, without_detail, without_header
+from stockferry.plans.documents import DocumentChanges, already_stored, without_detail, without_header
 from stockferry.schemas import SHIPMENT_DETAILS, SHIPMENT_HEADERS
 
 # The legacy system knew a single store.
@@ -33,12 +33,12 @@ def plan_shipment_details(
     shipments: DataFrame, stored: DataFrame, headers: DataFrame, inventory: DataFrame
 ) -> ChangeSet:
     """One detail per shipment whose stored header has none yet, pointing at the oldest inventory row of its item."""
-    linked = with_header_id(shipments, batch_code(), headers, "batch_code", "shipping_id")
-    pending, hot = without_detail(linked, stored, "shipping_id"), hot_keys(shipments, "item_no")
-    pending = attach_id(pending, "item_no", inventory, "product_id", "shipping_product_id", hot)
+    links, hot = stored.select("shipping_id"), hot_keys(shipments, "item_no")
+    rows = attach_id(shipments, "item_no", inventory, "product_id", "shipping_product_id", hot)
+    pending = without_detail(rows, shipments.select("id"), batch_code(), headers, "batch_code", links)
     values = {"shipping_quantity": F.col("quantity"), "selling_price": or_zero("selling_price")}
     faults = {"no_header": F.col("shipping_id").isNull(), "no_inventory": F.col("shipping_product_id").isNull()}
-    present = partial(already_stored, shipments, batch_code(), headers, "batch_code", stored.select("shipping_id"))
+    present = partial(already_stored, shipments, batch_code(), headers, "batch_code", links)
     return ChangeSet(
         "shipment_details", SHIPMENT_DETAILS, shipments, pending, values, ["id"], faults, present, is_large=True
     )

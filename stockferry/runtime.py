@@ -17,6 +17,8 @@ from stockferry.errors import MigrationError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
+# Writer options for large tables in order of their ids, which the default codec hardly shrinks.
+DENSE_PARQUET = {"compression": "zstd"}
 
 Result = TypeVar("Result")
 
@@ -47,26 +49,27 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, **options: str) -> DataFrame:
     """Like `pin`, but as a Parquet table: later steps read only the columns they use and know its true size.
 
     The table lasts as long as the innermost open `Workspace`. Outside any, it lasts until the application ends.
+    `options` go to the Parquet writer.
     """
-    return _stash_in(_workspace.get(), rows)
+    return _stash_in(_workspace.get(), rows, **options)
 
 
-def _stash_in(workspace: Workspace | None, rows: DataFrame) -> DataFrame:
+def _stash_in(workspace: Workspace | None, rows: DataFrame, **options: str) -> DataFrame:
     if workspace:
-        return workspace.stash(rows)
+        return workspace.stash(rows, **options)
     path = scratch_folder(rows.sparkSession, "stash")
     file_system, located = locate(rows.sparkSession, path)
-    table = _written(rows, path)
+    table = _written(rows, path, **options)
     file_system.deleteOnExit(located)
     return table
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -106,10 +109,10 @@ class Workspace:
         """A fresh path within the workspace."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def stash(self, rows: DataFrame) -> DataFrame:
+    def stash(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute `rows` once into a Parquet table of this workspace."""
         path = self.new_path()
-        table = _written(rows, path)
+        table = _written(rows, path, **options)
         self._paths[table] = path
         return table
 

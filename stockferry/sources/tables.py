@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +21,22 @@ class FileTable:
     `seed` supplies rows that the table starts with; they are read where they lie and never changed, so working on a
     copy of a large table costs nothing. Written rows may carry columns beyond `schema`, such as the id they had in
     the source. These stay in the files as a record of the change but are not part of the table.
+    `options` go to the Parquet writer.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, seed: Callable[[], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        seed: Callable[[], DataFrame] | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
         self.schema = schema
         self._seed = seed
+        self._options = options or {}
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the frame."""
@@ -60,7 +67,8 @@ class FileTable:
         """
         while len(writes := _latest_peers(self.folder.current())) >= WRITES_PER_MERGE:
             merged = self._rows_of(writes).repartitionByRange(key).sortWithinPartitions(key)
-            self.folder.publish("merge", merged.write.parquet, str(min(write.first for write in writes)))
+            writer = merged.write.options(**self._options)
+            self.folder.publish("merge", writer.parquet, str(min(write.first for write in writes)))
 
     def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
@@ -70,7 +78,7 @@ class FileTable:
         misfits = [field.name for field in self.schema if given.get(field.name) != field.dataType.simpleString()]
         if misfits:
             raise ValueError(f"rows for {self.folder.path} lack or mistype the columns {misfits}")
-        path = self.folder.publish(mode, rows.write.parquet, label)
+        path = self.folder.publish(mode, rows.write.options(**self._options).parquet, label)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from stockferry.functions.text import strip
 from stockferry.operators.lookups import attach_id
 from stockferry.operators.shaping import conform
-from stockferry.runtime import pin
+from stockferry.runtime import DENSE_PARQUET, pin
 from stockferry.schemas import INVENTORY, TARGET, TEXT, columns
 from stockferry.sources.databases import Database, ParquetDatabase
 from stockferry.sources.jdbc import JdbcDatabase
@@ -79,7 +79,7 @@ class FileTarget(Target):
         self.path = path.rstrip("/")
         self.merged_spellings = FileTable(spark, f"{self.path}/merged_spellings", columns(product_id=TEXT))
         self._tables = {
-            name: FileTable(spark, f"{self.path}/{name}", schema, (seeds or {}).get(name))
+            name: FileTable(spark, f"{self.path}/{name}", schema, (seeds or {}).get(name), DENSE_PARQUET)
             for name, schema in schemas.items()
         }
         self._last_ids: dict[str, int] = {}
