@@ -50,7 +50,7 @@ class Loader:
     Under `quarantine_dir` each step keeps the rows that its latest run rejected, and under `script_dir` the rows it
     appended, as INSERT statements. Either is skipped if its folder is not given. `count_present` has each load count
     the rows that the target holds already, by a comparison of its own, so that a lost row shows in `load_report`.
-    New ids of a table lie above its `reserved_ids` as well as above those it holds.
+    New ids of a table lie above its `reserved_ids` as well as above those it holds. `compress_scripts` gzips scripts.
     """
 
     target: Target
@@ -59,6 +59,7 @@ class Loader:
     script_dir: str | None = None
     count_present: bool = False
     reserved_ids: Mapping[str, int] = field(default_factory=dict)
+    compress_scripts: bool = False
 
     def apply(self, change: ChangeSet) -> Load:
         """Append the change set's sound rows, with ids that continue the table's in source order.
@@ -127,7 +128,8 @@ class Loader:
             # The script comes first: once the rows are stored, a rerun could not tell what they were.
             if self.script_dir:
                 in_order = rows.sortWithinPartitions("id") if "id" in schema.names else rows
-                folder = write_script(in_order, target_insert(change.table, schema), f"{self.script_dir}/{change.step}")
+                statement, path = target_insert(change.table, schema), f"{self.script_dir}/{change.step}"
+                folder = write_script(in_order, statement, path, self.compress_scripts)
                 log.info("%s: the script is in %s", change.step, folder)
             return self.target.append(change.table, rows) if appended else rows
 

@@ -30,6 +30,7 @@ def migrate(
     *,
     movements: bool = False,
     scripts: bool = True,
+    compress: bool | None = None,
     unique_keys: bool = False,
     skip_refused: bool = False,
 ) -> list[Load]:
@@ -42,20 +43,25 @@ def migrate(
         work_dir: receives the folders `export`, `quarantine` and `scripts`.
         movements: also migrate receipts and shipments.
         scripts: leave each change set as an INSERT script.
+        compress: gzip the export and the scripts. The default is to do so with `movements`, whose statements as plain
+            text are many times larger than the source.
         unique_keys: fail a load whose natural key repeats.
         skip_refused: set a sheet with a wrong header or an unclosed quote aside, instead of failing.
 
     Returns the loads in order; `load_report` makes a table of them.
     """
     quarantine, spark = f"{work_dir}/quarantine", target.spark
+    compress = movements if compress is None else compress
 
     def sheet_lines() -> DataFrame | None:
         return readable_lines(read_sheets(spark, sheet, skip_refused), quarantine) if isinstance(sheet, str) else sheet
 
-    lines, exported = concurrently(spark, [sheet_lines, partial(export_tables, source.database, f"{work_dir}/export")])
+    export = partial(export_tables, source.database, f"{work_dir}/export", compress)
+    lines, exported = concurrently(spark, [sheet_lines, export])
     for table, folder in exported.items():
         log.info("%s: the export is in %s", table, folder)
-    loader = Loader(target, run_time, quarantine, f"{work_dir}/scripts" if scripts else None, count_present=True)
+    script_dir = f"{work_dir}/scripts" if scripts else None
+    loader = Loader(target, run_time, quarantine, script_dir, count_present=True, compress_scripts=compress)
     migration = Migration(loader, source, unique_keys=unique_keys)
     loads = migration.master_data()
     if movements:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stockferry.runtime import concurrently
 from stockferry.sources.databases import Database
-from stockferry.sources.folders import VersionedFolder, readable_paths
+from stockferry.sources.folders import GZIPPED, VersionedFolder, readable_paths
 
 # Inner quotes are doubled and nothing is trimmed; by default Spark would use backslashes and trim on writing.
 DIALECT = {
@@ -26,9 +26,10 @@ WRITE_OPTIONS = {**DIALECT, "quoteAll": True, "maxRecordsPerFile": 1_000_000}
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False, "lineSep": "\n", "mode": "FAILFAST"}
 
 
-def export_table(rows: DataFrame, path: str) -> str:
+def export_table(rows: DataFrame, path: str, compress: bool = False) -> str:
     """Export `rows` in place of any earlier export at `path`; return the folder of the new files."""
-    return VersionedFolder(rows.sparkSession, path).hand_over(rows.write.options(**WRITE_OPTIONS).csv)
+    writer = rows.write.options(**WRITE_OPTIONS, **(GZIPPED if compress else {}))
+    return VersionedFolder(rows.sparkSession, path).hand_over(writer.csv)
 
 
 def restore_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -36,11 +37,11 @@ def restore_table(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(readable_paths(spark, path))
 
 
-def export_tables(database: Database, path: str) -> dict[str, str]:
+def export_tables(database: Database, path: str, compress: bool = False) -> dict[str, str]:
     """Export every table under `<path>/<database>/<table>`; return for each the folder that holds its new files."""
 
     def export(table: str) -> str:
-        return export_table(database.read(table), f"{path}/{database.name}/{table}")
+        return export_table(database.read(table), f"{path}/{database.name}/{table}", compress)
 
     tables = database.table_names()
     return dict(zip(tables, concurrently(database.spark, [partial(export, table) for table in tables]), strict=True))

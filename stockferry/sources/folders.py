@@ -27,6 +27,8 @@ _FINISHED = "_SUCCESS"
 
 # By default a file stream silently skips a file that was saved a week before the newest one it has seen.
 NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
+# Writer options for text and CSV files. Spark's readers recognise such files by their ending.
+GZIPPED = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from stockferry.functions.literals import LITERAL_PATTERN, is_null_literal, literal_value, sql_literal
 from stockferry.functions.text import lower_case, strip
 from stockferry.runtime import pin
-from stockferry.sources.folders import VersionedFolder, readable_paths
+from stockferry.sources.folders import GZIPPED, VersionedFolder, readable_paths
 from stockferry.sources.tables import FileTable, save_table
 
 UNREADABLE, BAD_COLUMN, BAD_VALUE = REASONS = ("unreadable", "bad_column", "bad_value")
@@ -30,9 +30,10 @@ def target_insert(table: str, schema: StructType) -> Column:
     return insert_statement(table, schema, ["version", *sorted(set(schema.names) - {"id", "version"})])
 
 
-def write_script(rows: DataFrame, statement: Column | str, path: str) -> str:
+def write_script(rows: DataFrame, statement: Column | str, path: str, compress: bool = False) -> str:
     """Write each row's statement in place of any earlier script at `path`; return the folder of the new files."""
-    return VersionedFolder(rows.sparkSession, path).hand_over(rows.select(statement).write.text)
+    writer = rows.select(statement).write.options(**(GZIPPED if compress else {}))
+    return VersionedFolder(rows.sparkSession, path).hand_over(writer.text)
 
 
 def read_script(spark: SparkSession, path: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import gzip
 import shutil
 from collections import Counter
 from dataclasses import replace
@@ -15,6 +16,7 @@ from stockferry.migration.queries import catch_up_shipments, rehearsal, sample_r
 from stockferry.migration.runs import migrate
 from stockferry.migration.sampling import write_sample
 from stockferry.plans.parties import plan_clients
+from stockferry.sources.csv_files import restore_table
 from stockferry.sources.folders import readable_paths
 from stockferry.sources.scripts import read_script
 from stockferry.sources.snapshot import RUN_TIME, Snapshot
@@ -183,3 +185,14 @@ def test_catching_up_adds_only_the_later_and_the_undated_shipments(spark, tmp_pa
         ("2__B", 3, 7, RUN_TIME, 0),
         ("3__A", 1, 1, datetime(2023, 7, 1), 1),
     ]
+
+
+def test_a_migration_with_movements_gzips_its_scripts_and_its_export(spark, migrated):
+    snapshot, _, loads, _ = migrated
+    work_dir, receipts = Path(snapshot.work_dir.removeprefix("file:")), snapshot["old_product_entry"]
+    scripts, exports = (list((work_dir / folder).rglob("part-*")) for folder in ("scripts", "export"))
+    assert scripts and exports and {file.suffix for file in scripts + exports} == {".gz"}
+    statements = sum(gzip.decompress(file.read_bytes()).count(b"\n") for file in scripts)
+    assert statements == sum(load.appended for load in loads)
+    restored = restore_table(spark, f"{work_dir}/export/legacy/old_product_entry", receipts.schema)
+    assert bag(restored, "id", "quantity") == bag(receipts, "id", "quantity")
