@@ -7,12 +7,16 @@ quoted cell depends only on the line and on whether it began inside one, so runn
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import as_column, empty_to_null
-from stockferry.operators.running import Accumulate, count_so_far, in_key_order, max_so_far, sum_so_far
+from stockferry.operators.joins import lookup_join
+from stockferry.runtime import stash
+
+STRETCH_LINES = 100_000
 
 # A quote opens a cell only as its first character. Elsewhere, as in `5" bag`, it is ordinary text.
 _TO_CLOSING_QUOTE = r'[^"]*+(?:""[^"]*+)*+"'
@@ -31,10 +35,12 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def mark_records(scanned: DataFrame) -> DataFrame:
+def mark_records(scanned: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
     """Add each line's `line_no` from 1, the number of its `record` from 0, and whether it `ends_in_quotes`.
 
     A line that is a record by itself `stands_alone`. Lines must come straight from `scan_lines`, before any shuffle.
+    Files are cut into stretches of at most `stretch_lines` lines, and each is followed both as if it began outside a
+    quoted cell and as if inside. The last lines of a file's stretches then tell which of the two holds.
     """
     line, has_quote = F.col("raw_line"), F.col("raw_line").contains('"')
     effects = {
@@ -42,23 +48,59 @@ def mark_records(scanned: DataFrame) -> DataFrame:
         "stays_open": ~has_quote | ~line.rlike(rf"\A{_TO_CLOSING_QUOTE}{_FURTHER_CELLS}"),
         "position": F.monotonically_increasing_id(),
     }
+    stretch = F.struct("block", F.expr(f"position div {stretch_lines}").alias("part"))
+    lines = scanned.withColumns(effects).withColumn("stretch", stretch)
+    in_stretch = Window.partitionBy("file_path", "stretch").orderBy("position")
+    marks = {"line_no": F.row_number().over(in_stretch), "is_last": F.lead("position").over(in_stretch).isNull()}
+    for case, began_inside in (("outside", False), ("inside", True)):
+        lines = lines.withColumn(case, _ends_in_quotes(F.col("opens"), F.col("stays_open"), in_stretch, began_inside))
+        marks[case] = F.struct(
+            F.lag(case, 1, began_inside).over(in_stretch).alias("begins"),
+            F.col(case).alias("ends"),
+            F.count_if(~F.col(case)).over(_so_far(in_stretch)).alias("records"),
+        )
+    lines = stash(lines.withColumns(marks).drop("block", *effects))
+    carried, kept = stash(_carried_over(lines.where("is_last"))), scanned.drop("block").columns
+    if carried.isEmpty():
+        nothing = {"began_inside": F.lit(False), "lines_before": F.lit(0).cast("bigint"), "records_before": F.lit(0)}
+        return _marked(lines.withColumns(nothing), kept)
+    return stash(_marked(lookup_join(lines, carried, ["file_path", "stretch"]), kept))
+
+
+def _marked(lines: DataFrame, kept: list[str]) -> DataFrame:
+    own = F.when(F.col("began_inside"), F.col("inside")).otherwise(F.col("outside"))
+    return lines.select(
+        *kept,
+        (or_zero("lines_before") + F.col("line_no")).alias("line_no"),
+        own["ends"].alias("ends_in_quotes"),
+        (or_zero("records_before") + own["records"] - (~own["ends"]).cast("int")).alias("record"),
+        (~own["begins"] & ~own["ends"]).alias("stands_alone"),
+    )
+
+
+def _carried_over(last_lines: DataFrame) -> DataFrame:
+    """For each stretch but a file's first: whether it `began_inside` quotes, and the lines and records before it."""
+    in_file = Window.partitionBy("file_path").orderBy("stretch")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    records = F.when(F.col("began_inside"), F.col("inside.records")).otherwise(F.col("outside.records"))
+    return (
+        last_lines.withColumn("ends", _ends_in_quotes(F.col("outside.ends"), F.col("inside.ends"), in_file))
+        .withColumn("began_inside", F.lag("ends", 1, False).over(in_file))
+        .withColumns({"lines_before": F.sum("line_no").over(earlier), "records_before": F.sum(records).over(earlier)})
+        .where(F.col("lines_before").isNotNull())
+        .select("file_path", "stretch", "began_inside", "lines_before", "records_before")
+    )
+
+
+def _ends_in_quotes(opens: Column, stays_open: Column, in_order: WindowSpec, began_inside: bool = False) -> Column:
+    # A line or a stretch keeps the state, flips it, or settles it whatever it was.
+    flips = F.count_if(opens & ~stays_open).over(_so_far(in_order))
+    settled = F.last(F.when(opens == stays_open, flips + opens.cast("int")), ignorenulls=True).over(_so_far(in_order))
+    return (flips + F.coalesce(settled, F.lit(int(began_inside)))) % 2 == 1
+
 
-    def follow_quotes(lines: DataFrame, accumulate: Accumulate) -> DataFrame:
-        # A line keeps the state, flips it, or settles it whatever it was.
-        opens, stays_open, order = F.col("opens"), F.col("stays_open"), ["block", "position"]
-        flips = sum_so_far((opens & ~stays_open).cast("int"))
-        lines = accumulate(lines, order, {"line_no": count_so_far(), "flips": flips})
-        settles = F.when(opens == stays_open, F.struct("line_no", (F.col("flips") + opens.cast("int")).alias("flips")))
-        lines = accumulate(lines, order, {"settled": max_so_far(settles)})
-        lines = lines.withColumn("ends_in_quotes", (F.col("flips") + F.coalesce("settled.flips", F.lit(0))) % 2 == 1)
-        ends_record = (~F.col("ends_in_quotes")).cast("int")
-        left_open = F.when(F.col("ends_in_quotes"), F.col("line_no"))
-        lines = accumulate(lines, order, {"record": sum_so_far(ends_record), "last_open": max_so_far(left_open)})
-        stands_alone = F.coalesce(F.col("last_open") < F.col("line_no") - 1, F.lit(True))
-        lines = lines.withColumns({"record": F.col("record") - ends_record, "stands_alone": stands_alone})
-        return lines.drop("block", "flips", "settled", "last_open", *effects)
-
-    return in_key_order(scanned.withColumns(effects), "file_path", follow_quotes)
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def join_records(lines: DataFrame, *carried: str) -> DataFrame:

@@ -60,7 +60,7 @@ def parse_sheets(scanned: DataFrame, skip_refused: bool = False, after: int = 0)
     If all other files have a column `row_no`, it orders the lines. Else they are numbered by file path and position,
     from `after` + 1.
     """
-    lines = stash(mark_records(scanned))
+    lines = mark_records(scanned)
     files = stash(_judge_files(lines))
     _report_refusals(files, skip_refused)
     is_refused = F.col("reason").isNotNull()

@@ -95,3 +95,18 @@ def test_a_large_file_with_line_breaks_in_its_cells_is_read_in_parallel(spark, t
         assert len(bag(scan_lines(spark.read, f"{path}/b.csv").select(F.spark_partition_id()))) > 5
         lines = read_sheets(spark, path).lines.orderBy("row_no").select(*CELLS).collect()
     assert [list(line) for line in lines] == [list("12345"), *rows]
+
+
+@pytest.mark.parametrize("stretch_lines", [1, 7])
+def test_marks_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, stretch_lines):
+    dice = random.Random(2)
+    files = {name: ["".join(dice.choices('a,"', k=dice.randint(0, 4))) for _ in range(150)] for name in "ab"}
+    scanned = scan_lines(spark.read, write(tmp_path, **files))
+    assert bag(mark_records(scanned, stretch_lines)) == bag(mark_records(scanned))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_long_file_is_marked_without_collecting_samples_of_its_lines(spark, tmp_path, monkeypatch):
+    scanned = scan_lines(spark.read, write(tmp_path, a=[str(number) for number in range(1, 301)]))
+    monkeypatch.setattr(type(scanned), "repartitionByRange", lambda *_: pytest.fail("the lines were sampled"))
+    assert sorted(bag(mark_records(scanned), "line_no", "raw_line")) == [(no, str(no)) for no in range(1, 301)]
