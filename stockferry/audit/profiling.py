@@ -2,38 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import strip
 from stockferry.operators.shaping import literal_rows, union_all
+from stockferry.runtime import concurrently, shuffle_partitions
 from stockferry.schemas import FLAG, INTEGER, TEXT, columns
 from stockferry.sources.databases import Database
 
+CHUNK_BYTES = 32 << 20
+TASK_CELLS = 2_000_000
+
+_COUNTS = columns(column_no=INTEGER, value=TEXT, count=INTEGER)
 _LABELS = columns(column_no=INTEGER, table_name=TEXT, column_name=TEXT, is_text=FLAG)
 
 
+def _labels(tables: Mapping[str, DataFrame]) -> tuple[dict[str, int], DataFrame]:
+    """The `column_no` of each table's first column, and one row of labels per column."""
+    starts, labels = {}, []
+    for table, rows in tables.items():
+        starts[table] = len(labels)
+        labels += [(no, table, field.name, field.dataType == TEXT) for no, field in enumerate(rows.schema, len(labels))]
+    return starts, literal_rows(next(iter(tables.values())).sparkSession, labels, _LABELS)
+
+
 def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Every cell as (`column_no`, `value`), read in one scan per table, and one row of labels per column."""
-    labels, cells = [], []
+    (starts, labels), cells = _labels(tables), []
     for table, rows in tables.items():
         values = F.array(*(F.col(name).cast("string") for name in rows.columns))
         exploded = rows.select(F.posexplode(values).alias("position", "value"))
-        cells.append(exploded.select((F.col("position") + len(labels)).cast(INTEGER).alias("column_no"), "value"))
-        labels += [(no, table, field.name, field.dataType == TEXT) for no, field in enumerate(rows.schema, len(labels))]
-    return union_all(cells), literal_rows(cells[0].sparkSession, labels, _LABELS)
+        cells.append(exploded.select((F.col("position") + starts[table]).cast(INTEGER).alias("column_no"), "value"))
+    return union_all(cells), labels
+
+
+def _chunk_counts(rows: DataFrame, start: int) -> DataFrame:
+    """The `count` of each `value` per `column_no`, from `start`, within each chunk of about `CHUNK_BYTES`.
+
+    This thins frequent values out before a shuffle. Spark's own partial aggregate would hold all values of a task.
+    """
+
+    def count(chunk: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for no, column in enumerate(pa.Table.from_batches(chunk).columns if chunk else [], start):
+            values, counts = column.value_counts().flatten()
+            yield pa.record_batch({"column_no": pa.repeat(no, len(values)), "value": values, "count": counts})
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += batch.nbytes
+            if size >= CHUNK_BYTES:
+                yield from count(chunk)
+                chunk, size = [], 0
+        yield from count(chunk)
+
+    return rows.select(*(F.col(name).cast("string") for name in rows.columns)).mapInArrow(count_chunks, _COUNTS)
 
 
 def profile_columns(database: Database) -> DataFrame:
-    """Exact counts of rows, nulls and distinct values per column, and for text its empties, padding and length."""
-    cells, labels = _cells({table: database.read(table) for table in database.table_names()})
+    """Exact counts of rows, nulls and distinct values per column, and for text its empties, padding and length.
+
+    Values are dealt over one task per `TASK_CELLS` cells, so that a task's memory does not grow with the database.
+    """
+    spark, tables = database.spark, {table: database.read(table) for table in database.table_names()}
+    starts, labels = _labels(tables)
+    sizes = concurrently(spark, [rows.count for rows in tables.values()])
+    cells = sum(size * len(rows.columns) for size, rows in zip(sizes, tables.values(), strict=True))
     value, copies = F.col("value"), F.col("count")
     figures = (
-        cells.groupBy("column_no", "value")
-        .count()
+        union_all(_chunk_counts(rows, starts[table]) for table, rows in tables.items())
+        .repartition(max(shuffle_partitions(spark), math.ceil(cells / TASK_CELLS)), "column_no", "value")
+        .groupBy("column_no", "value")
+        .agg(F.sum(copies).alias("count"))
         .groupBy("column_no")
         .agg(
             F.sum(copies).alias("row_count"),

@@ -1,5 +1,7 @@
 """Audits on cases worked out by hand."""
 
+import re
+
 import pytest
 
 from stockferry.audit import queries
@@ -7,7 +9,7 @@ from stockferry.audit.profiling import column_overlaps, profile_columns
 from stockferry.schemas import INTEGER, TEXT, columns
 from stockferry.sources.databases import ParquetDatabase
 from stockferry.sources.sheets import CELLS
-from tests.support import bag, frame, write_snapshot
+from tests.support import bag, frame, plan_of, write_snapshot
 
 
 def test_an_empty_table_is_profiled_too(spark, tmp_path):
@@ -168,3 +170,15 @@ def test_the_gap_between_source_and_target_quantities_is_explained(spark, tmp_pa
         ("receipts", "B", 0, 0, 0, 0, 7, 7),
         ("receipts", None, 1, 1, 0, 0, 2, 2),
     }
+
+
+def test_a_profile_takes_more_tasks_for_more_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockferry.audit.profiling.TASK_CELLS", 10, raising=False)
+    database, notes = ParquetDatabase(spark, "shop", str(tmp_path)), [None, "", " é", "é", "É"] * 20
+    database.create("notes", frame(spark, columns(id=INTEGER, note=TEXT), enumerate(notes)).repartition(3))
+    profile = profile_columns(database)
+    assert re.search(r"hashpartitioning\(column_no#\w+, value#\w+, 20\)", plan_of(profile))
+    assert sorted(bag(profile)) == [
+        ("notes", "id", 100, 0, 100, None, None, None),
+        ("notes", "note", 100, 20, 4, 20, 20, 2),
+    ]
