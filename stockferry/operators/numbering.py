@@ -102,11 +102,30 @@ def number_where(
         sliced = rows.withColumns({name: F.count_if(condition).over(earlier) for name, condition in series.items()})
     else:
         sliced = range_slices(rows, order) if ids is None else id_slices(rows, *order, ids)
-        position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-        for name, condition in series.items():
-            sliced = sliced.sortWithinPartitions(condition.desc(), *order).withColumn(name, position)
-    sliced = pin(sliced) if ids is None else stash(sliced, **DENSE_PARQUET)
+        sliced = _placed(sliced, order, series)
+    return _counted_on(pin(sliced) if ids is None else stash(sliced, **DENSE_PARQUET), series, also_count)
 
+
+def number_ranges(sliced: DataFrame, order: Sequence[Column | str], series: Mapping[str, Column]) -> Numbered:
+    """`number_where` for rows that `range_slices` has cut by the same `order`; they are kept as Parquet.
+
+    Cutting evaluates its input twice, so columns that are costly to compute are best added between the two calls.
+    """
+    return _counted_on(stash(_placed(sliced, order, series)), series)
+
+
+def _placed(sliced: DataFrame, order: Sequence[Column | str], series: Mapping[str, Column]) -> DataFrame:
+    """Number each series from 0 within each partition."""
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    for name, condition in series.items():
+        sliced = sliced.sortWithinPartitions(condition.desc(), *order).withColumn(name, position)
+    return sliced
+
+
+def _counted_on(
+    sliced: DataFrame, series: Mapping[str, Column], also_count: Mapping[str, Column] | None = None
+) -> Numbered:
+    """Have each stored slice's numbers continue those of the slices before it."""
     conditions = {**series, **(also_count or {})}
     counted = sliced.groupBy(SLICE).agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     sizes = {size[SLICE]: size for size in counted.collect()}

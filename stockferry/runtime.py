@@ -135,6 +135,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The size above which the session always spreads a file over several tasks."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

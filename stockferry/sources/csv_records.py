@@ -7,32 +7,78 @@ quoted cell depends only on the line and on whether it began inside one, so runn
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from stockferry.functions.numbers import or_zero
 from stockferry.functions.text import as_column, empty_to_null
 from stockferry.operators.joins import lookup_join
-from stockferry.runtime import stash
+from stockferry.runtime import estimated_bytes, split_bytes, stash
 
 STRETCH_LINES = 100_000
+SMALL_FILE_BYTES = 1 << 20
+TASK_BYTES = 16 << 20
+TASKS_PER_CORE = 8
 
 # A quote opens a cell only as its first character. Elsewhere, as in `5" bag`, it is ordinary text.
 _TO_CLOSING_QUOTE = r'[^"]*+(?:""[^"]*+)*+"'
 _CELL = rf'(?:"{_TO_CLOSING_QUOTE}|(?!")[^,]*+)'
 _FURTHER_CELLS = rf"[^,]*+(?:,{_CELL}[^,]*+)*+\z"
 
+_BYTEWISE = "ISO-8859-1"
+_STATE = "struct<begins: boolean, ends: boolean, records: bigint>"
+_MARKS = f"part bigint, line_no bigint, is_last boolean, outside {_STATE}, inside {_STATE}"
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Each `raw_line` of the files in and below `path`, with `file_path`, `file_name` and `file_time`."""
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    """Each `raw_line` of the files in and below `path`, with `file_path`, `file_name` and `file_time`.
+
+    Spark counts every file as several megabytes, and so would start a task for every few dozen small ones. Its line
+    reader also takes longer to set up than such a file takes to read. So small CSV files are read whole and share tasks
+    by their true size, except in a stream, which limits the files of a batch itself.
+    """
+    reader = reader.options(lineSep="\n", recursiveFileLookup=True)
+    if isinstance(reader, DataStreamReader):
+        return _text_lines(reader.text(path))
+    files = reader.load(path, "binaryFile")
+    spark, is_csv = files.sparkSession, F.col("_metadata.file_name").rlike(r"(?i)\.csv\z")
+    is_small = is_csv & (F.col("_metadata.file_size") < min(SMALL_FILE_BYTES, split_bytes(spark)))
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(files) / TASK_BYTES))
+    lines = _whole_file_lines(files.where(is_small)).coalesce(tasks)
+    return lines if files.where(~is_small).isEmpty() else _text_lines(reader.text(path).where(~is_small)).union(lines)
+
+
+def _text_lines(text: DataFrame) -> DataFrame:
+    return text.select(*_file(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("raw_line"))
+
+
+def _whole_file_lines(files: DataFrame) -> DataFrame:
+    """The same lines as the text source gives: without a byte order mark, and with bytes that are no UTF-8 intact."""
+    text = F.regexp_replace(F.decode("content", _BYTEWISE), r"\A\xEF\xBB\xBF", "")
+    line = F.explode(F.regexp_extract_all(text, F.lit(r"(?!\z)([^\n]*+)\n?")))
+    lines = files.select(*_file(), F.lit(0).cast("bigint").alias("block"), "content").withColumn("raw_line", line)
+    return lines.drop("content").withColumn("raw_line", F.encode("raw_line", _BYTEWISE).cast("string"))
+
+
+def _file() -> list[Column]:
+    return [
+        _decoded("_metadata.file_path").alias("file_path"),
+        _decoded("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_time"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("raw_line"),
-    )
+    ]
+
+
+def _decoded(url: str) -> Column:
+    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col(url).contains("%"), decoded).otherwise(F.col(url))
 
 
 def mark_records(scanned: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
@@ -46,20 +92,9 @@ def mark_records(scanned: DataFrame, stretch_lines: int = STRETCH_LINES) -> Data
     effects = {
         "opens": has_quote & ~line.rlike(rf"\A{_CELL}{_FURTHER_CELLS}"),
         "stays_open": ~has_quote | ~line.rlike(rf"\A{_TO_CLOSING_QUOTE}{_FURTHER_CELLS}"),
-        "position": F.monotonically_increasing_id(),
     }
-    stretch = F.struct("block", F.expr(f"position div {stretch_lines}").alias("part"))
-    lines = scanned.withColumns(effects).withColumn("stretch", stretch)
-    in_stretch = Window.partitionBy("file_path", "stretch").orderBy("position")
-    marks = {"line_no": F.row_number().over(in_stretch), "is_last": F.lead("position").over(in_stretch).isNull()}
-    for case, began_inside in (("outside", False), ("inside", True)):
-        lines = lines.withColumn(case, _ends_in_quotes(F.col("opens"), F.col("stays_open"), in_stretch, began_inside))
-        marks[case] = F.struct(
-            F.lag(case, 1, began_inside).over(in_stretch).alias("begins"),
-            F.col(case).alias("ends"),
-            F.count_if(~F.col(case)).over(_so_far(in_stretch)).alias("records"),
-        )
-    lines = stash(lines.withColumns(marks).drop("block", *effects))
+    lines = _follow_stretches(scanned.withColumns(effects), stretch_lines)
+    lines = stash(lines.withColumn("stretch", F.struct("block", "part")).drop("block", "part", *effects))
     carried, kept = stash(_carried_over(lines.where("is_last"))), scanned.drop("block").columns
     if carried.isEmpty():
         nothing = {"began_inside": F.lit(False), "lines_before": F.lit(0).cast("bigint"), "records_before": F.lit(0)}
@@ -67,6 +102,45 @@ def mark_records(scanned: DataFrame, stretch_lines: int = STRETCH_LINES) -> Data
     return stash(_marked(lookup_join(lines, carried, ["file_path", "stretch"]), kept))
 
 
+def _follow_stretches(lines: DataFrame, stretch_lines: int) -> DataFrame:
+    """Add the `_MARKS` of each line within its stretch. A scan yields a block's lines in order, so none is shuffled."""
+
+    def latest(flags: np.ndarray) -> np.ndarray:
+        return np.maximum.accumulate(np.where(flags, np.arange(len(flags)), 0))
+
+    def places(table: pa.Table) -> np.ndarray:
+        file, block = (pc.not_equal(table[name][1:], table[name][:-1]).to_numpy() for name in ("file_path", "block"))
+        return (np.arange(len(table)) - latest(np.append(True, np.logical_or(file, block)))) % stretch_lines
+
+    def marked(table: pa.Table, place: np.ndarray, passed: int) -> list[pa.RecordBatch]:
+        opens, stays_open, is_first = table["opens"].to_numpy(), table["stays_open"].to_numpy(), place == 0
+        # A line keeps the state, flips it, or settles it whatever it was.
+        first, settled = latest(is_first), latest(is_first | (opens == stays_open))
+        flips = np.cumsum(opens & ~stays_open)
+        marks = {"part": passed + first, "line_no": place + 1, "is_last": np.roll(is_first, -1)}
+        for case, began_inside in (("outside", False), ("inside", True)):
+            ends = np.where(is_first & began_inside, stays_open, opens)[settled] ^ ((flips - flips[settled]) % 2 == 1)
+            begins, closed = np.where(is_first, began_inside, np.roll(ends, 1)), np.cumsum(~ends)
+            records = closed - closed[first] + ~ends[first]
+            marks[case] = pa.StructArray.from_arrays([begins, ends, records], ["begins", "ends", "records"])
+        return pa.table({**dict(zip(table.column_names, table.columns)), **marks}).to_batches()
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last stretch of a batch may go on in the next, and waits for it.
+        waiting, passed = [], 0
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([*waiting, batch]).combine_chunks()
+            place = places(table)
+            if whole := len(table) - int(place[-1]) - 1:
+                yield from marked(table[:whole], place[:whole], passed)
+            waiting, passed = table[whole:].to_batches(), passed + whole
+        if waiting:
+            table = pa.Table.from_batches(waiting)
+            yield from marked(table, np.arange(len(table)), passed)
+
+    return lines.mapInArrow(follow, StructType([*lines.schema, *StructType.fromDDL(_MARKS)]).toNullable())
+
+
 def _marked(lines: DataFrame, kept: list[str]) -> DataFrame:
     own = F.when(F.col("began_inside"), F.col("inside")).otherwise(F.col("outside"))
     return lines.select(
@@ -92,11 +166,11 @@ def _carried_over(last_lines: DataFrame) -> DataFrame:
     )
 
 
-def _ends_in_quotes(opens: Column, stays_open: Column, in_order: WindowSpec, began_inside: bool = False) -> Column:
-    # A line or a stretch keeps the state, flips it, or settles it whatever it was.
+def _ends_in_quotes(opens: Column, stays_open: Column, in_order: WindowSpec) -> Column:
+    # Like a line, a stretch keeps the state, flips it, or settles it whatever it was.
     flips = F.count_if(opens & ~stays_open).over(_so_far(in_order))
     settled = F.last(F.when(opens == stays_open, flips + opens.cast("int")), ignorenulls=True).over(_so_far(in_order))
-    return (flips + F.coalesce(settled, F.lit(int(began_inside)))) % 2 == 1
+    return (flips + or_zero(settled)) % 2 == 1
 
 
 def _so_far(in_order: WindowSpec) -> WindowSpec:
@@ -116,12 +190,13 @@ def join_records(lines: DataFrame, *carried: str) -> DataFrame:
 
 def split_cells(record: Column | str) -> Column:
     """A record's cells, unquoted, with null for empty ones. Null if a quote is not closed or text follows it."""
-    text = F.regexp_replace(record, r"\r\z", "")
+    record = as_column(record)
+    text = F.when(record.endswith("\r"), F.regexp_replace(record, r"\r\z", "")).otherwise(record)
 
     def unquote(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return empty_to_null(F.when(cell.startswith('"'), inner).otherwise(cell))
 
     cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CELL}),"))
-    unquoted = F.when(~as_column(record).contains('"'), F.transform(F.split(text, ","), empty_to_null))
+    unquoted = F.when(~record.contains('"'), F.transform(F.split(text, ","), empty_to_null))
     return unquoted.when(text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(cells, unquote))

@@ -12,7 +12,7 @@ from stockferry.errors import MigrationError
 from stockferry.functions.numbers import plain_number
 from stockferry.functions.text import empty_to_null, lower_case
 from stockferry.operators.joins import salted_join
-from stockferry.operators.numbering import number_where
+from stockferry.operators.numbering import SLICE, number_ranges, range_slices
 from stockferry.runtime import stash
 from stockferry.schemas import MONEY, QUANTITY
 from stockferry.sources.csv_records import join_records, mark_records, scan_lines, split_cells
@@ -68,15 +68,16 @@ def parse_sheets(scanned: DataFrame, skip_refused: bool = False, after: int = 0)
 
     body = salted_join(lines, files, "file_path", "inner").where(F.col("line_no") > 1)
     records = join_records(body.where(~is_refused), "file_name", "file_time", "header")
-    records = records.withColumn("cells", split_cells("raw_line"))
     row_no = _cell("row_no").try_cast("bigint")
     reason = F.when(~F.array_size("cells").eqNullSafe(F.size("header")), "bad_cells")
     reason = reason.when(row_no.isNull() & is_numbered, "bad_row_no").alias("reason")
-    records = records.select(row_no.alias("row_no"), *map(_cell, CELLS), "file_time", *ORIGIN, reason)
+    cells, parsed = split_cells("raw_line"), [row_no.alias("row_no"), *map(_cell, CELLS), "file_time", *ORIGIN, reason]
     if is_numbered:
-        records = stash(records)
+        records = stash(records.withColumn("cells", cells).select(*parsed))
     else:
-        records = number_where(records, ["file_path", "line_no"], {"row_no": ~is_refused}).rows
+        order = ["file_path", "line_no"]
+        records = range_slices(records, order).withColumn("cells", cells).select(*parsed, SLICE)
+        records = number_ranges(records, order, {"row_no": ~is_refused}).rows
         records = records.withColumn("row_no", F.col("row_no") + after)
     malformed = [rows.where(is_refused).select(*ORIGIN, "reason") for rows in (body, records)]
     return Sheets(records.where(~is_refused).drop("reason"), malformed[0].union(malformed[1]))
@@ -110,7 +111,9 @@ def readable_lines(sheets: Sheets, quarantine_dir: str) -> DataFrame:
 
 def _judge_files(lines: DataFrame) -> DataFrame:
     """Per file its `header` in lower case, and the `reason` to refuse it, if there is one."""
-    files = lines.groupBy("file_path").agg(
+    # A line that is a record by itself begins and ends outside quotes, so the file ends the same without it.
+    telling = lines.where((F.col("line_no") == 1) | ~F.col("stands_alone"))
+    files = telling.groupBy("file_path").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("raw_line"))).alias("header"),
         F.max_by("ends_in_quotes", "line_no").alias("ends_in_quotes"),
     )

@@ -1,18 +1,21 @@
 """Hand-written CSV, with mistakes made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from collections import Counter
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockferry.errors import MigrationError
+from stockferry.sources import csv_records
 from stockferry.sources.csv_records import join_records, mark_records, scan_lines
 from stockferry.sources.sheets import CELLS, faulty_lines, read_sheets, typed_lines
-from tests.support import bag, settings
+from tests.support import bag, plan_of, settings
 
 HEADER = "Code,Area,Particular,Qty,Rate"
 
@@ -110,3 +113,54 @@ def test_a_long_file_is_marked_without_collecting_samples_of_its_lines(spark, tm
     scanned = scan_lines(spark.read, write(tmp_path, a=[str(number) for number in range(1, 301)]))
     monkeypatch.setattr(type(scanned), "repartitionByRange", lambda *_: pytest.fail("the lines were sampled"))
     assert sorted(bag(mark_records(scanned), "line_no", "raw_line")) == [(no, str(no)) for no in range(1, 301)]
+
+
+def test_many_small_files_share_tasks_and_a_large_one_among_them_does_not(spark, tmp_path):
+    count = 32 * spark.sparkContext.defaultParallelism
+    path = write(tmp_path, large=["x" * 999] * 1200, **{f"small{number}": [str(number)] for number in range(count)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        lines = scan_lines(spark.read, path).select("file_name", "raw_line", F.spark_partition_id()).collect()
+    assert Counter(line for _, line, _ in lines) == Counter(["x" * 999] * 1200 + list(map(str, range(count))))
+    assert len({task for name, _, task in lines if name == "large.csv"}) == 12
+    assert len({task for name, _, task in lines if name != "large.csv"}) <= count / 4
+
+
+def test_lines_are_marked_without_a_shuffle_and_short_files_are_not_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "stash", stash := Mock(wraps=csv_records.stash))
+    scanned = scan_lines(spark.read, write(tmp_path, **dict.fromkeys("abcd", "123"))).coalesce(1)
+    assert bag(mark_records(scanned, stretch_lines=4), "line_no", "raw_line") == {(no, str(no)): 4 for no in (1, 2, 3)}
+    lines, carried = (call.args[0] for call in stash.call_args_list)
+    assert "Exchange" not in plan_of(lines)
+    assert carried.isEmpty()
+
+
+@pytest.mark.parametrize(("batch_lines", "stretch_lines"), [(1, 5), (7, 3), (7, 1000)])
+def test_marks_agree_with_a_csv_parser_wherever_a_batch_ends(spark, tmp_path, batch_lines, stretch_lines):
+    dice, expected = random.Random(3), Counter()
+    files = {name: ["".join(dice.choices('a,"', k=dice.randint(1, 4))) for _ in range(40)] for name in "abc"}
+    for name, lines in files.items():
+        reader, start = csv.reader(lines), 0
+        for _ in reader:
+            expected[f"{name}.csv", start + 1, "\n".join(lines[start : reader.line_num])] += 1
+            start = reader.line_num
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines)}):
+        marked = mark_records(scan_lines(spark.read, write(tmp_path, **files)).coalesce(1), stretch_lines)
+    assert bag(join_records(marked, "file_name"), "file_name", "line_no", "raw_line") == expected
+
+
+def test_bytes_that_are_not_utf8_are_kept_and_an_empty_file_has_no_lines(spark, tmp_path):
+    path = write(tmp_path, empty=[])
+    assert read_sheets(spark, path).lines.isEmpty()
+    (tmp_path / "latin.csv").write_bytes(f"{HEADER}\né,,,1,\n".encode("latin-1"))
+    assert list(bag(read_sheets(spark, path).lines.select("row_no", F.hex("raw_line")))) == [(1, "E92C2C2C312C")]
+
+
+def test_files_read_whole_give_the_lines_of_the_text_source(spark, tmp_path):
+    mark = "".encode("utf-8-sig")
+    contents = [b"", b"\n", b"\n\na", b"a\r\n\rb\n\n", b"\xe9\x00\x85\n", "é🎁\u2028".encode()]
+    for number, content in enumerate([*contents, mark, mark + b"\n" + mark]):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(content))
+    scanned = scan_lines(spark.read, str(tmp_path)).select("file_name", F.hex("raw_line"))
+    text = spark.read.text(str(tmp_path), lineSep="\n").select("_metadata.file_name", F.hex("value"))
+    assert bag(scanned) == bag(text)
